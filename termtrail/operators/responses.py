@@ -52,12 +52,13 @@ def format_outputs(outputs: DataFrame, labels: Sequence[str] = SERVED_STATES) ->
 
 def top_states(responses: DataFrame, key: str, top: int = N_TOP_STATES) -> DataFrame:
     """The likeliest states of each response, with rank labels, bar lengths and percentages."""
-    rank, percent = F.col("place") + 1, F.col("entry.prob") * 100
+    rank, probability = F.col("place") + 1, F.col("entry.prob")
+    exact_percent = probability.cast("decimal(5, 4)") * 100
     return responses.select(key, F.posexplode(F.slice("probabilidades", 1, top)).alias("place", "entry")).select(
         key,
         rank.alias("rank"),
         F.concat(F.lit("#"), rank).alias("rank_label"),
         "entry.*",
-        percent.cast("int").alias("bar_percent"),
-        F.concat(percent.cast("decimal(4, 1)").cast("string"), F.lit("%")).alias("percent_text"),
+        (probability * 100).cast("int").alias("bar_percent"),
+        F.concat(F.round(exact_percent, 1).cast("string"), F.lit("%")).alias("percent_text"),
     )
