@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from termtrail import domain
 from termtrail.domain import Thresholds
+from termtrail.functions.lookups import pick
 from termtrail.functions.numbers import nan_to_null
 
 
-def period_class(ppp: Column, ppa: Column, thresholds: Thresholds) -> Column:
-    """The class of a period. A missing grade neither passes nor fails."""
+def class_code(ppp: Column, ppa: Column, thresholds: Thresholds) -> Column:
+    """A period's class by its place in ``PERIOD_CLASSES``. A missing grade neither passes nor fails."""
+    code = domain.PERIOD_CLASSES.index
     term_passes = nan_to_null(ppp) >= thresholds.ppp
     cumulative_passes = nan_to_null(ppa) >= thresholds.ppa
     return (
-        F.when(term_passes & cumulative_passes, domain.BOTH_PASS)
-        .when(term_passes & ~cumulative_passes, domain.CUMULATIVE_FAILS)
-        .when(term_passes, domain.CUMULATIVE_UNKNOWN)
-        .when(~term_passes & ~cumulative_passes, domain.BOTH_FAIL)
-        .otherwise(domain.TERM_FAILS)
+        F.when(term_passes & cumulative_passes, code(domain.BOTH_PASS))
+        .when(term_passes & ~cumulative_passes, code(domain.CUMULATIVE_FAILS))
+        .when(term_passes, code(domain.CUMULATIVE_UNKNOWN))
+        .when(~term_passes & ~cumulative_passes, code(domain.BOTH_FAIL))
+        .otherwise(code(domain.TERM_FAILS))
     )
 
 
+def period_class(ppp: Column, ppa: Column, thresholds: Thresholds) -> Column:
+    """A period's class by name."""
+    return pick(domain.PERIOD_CLASSES, class_code(ppp, ppa, thresholds))
+
+
 def same_grade(ppp: Column, ppa: Column) -> Column:
     """Whether both grades are present and equal; never null."""
     return F.coalesce(nan_to_null(ppp) == ppa, F.lit(False))

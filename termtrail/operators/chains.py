@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from termtrail.domain import EXCLUDED, STATE_COLUMN
 from termtrail.errors import InvalidInputError
-from termtrail.operators.histories import Histories, first_value, next_value
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import first_value, next_value
 from termtrail.operators.markov import PAIR
-from termtrail.sources.scratch import pin
+from termtrail.sources.scratch import pin, unshuffled
 
 # Tasks receive this module's code with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +110,7 @@ def forecast(enrolled: DataFrame, counts: DataFrame, terms: int) -> DataFrame:
 
 
 def _per_chain(counts: DataFrame, group: str, solve: Callable[[pa.Table], dict], schema: str) -> DataFrame:
-    counts = pin(counts)
+    counts = unshuffled(pin(counts))
     n_states = counts.select(F.explode(F.array(*PAIR))).distinct().count()
     if n_states > MAX_STATES:
         raise InvalidInputError(f"A chain can have up to {MAX_STATES:,} states, but this one has {n_states:,}")

@@ -9,10 +9,11 @@ from pyspark.sql.types import StringType
 
 from termtrail import domain
 from termtrail.domain import GRADES
-from termtrail.errors import InvalidInputError
+from termtrail.errors import InvalidInputError, require_columns
 from termtrail.functions.numbers import is_period, nan_to_null, to_period
 from termtrail.functions.text import distinct_names, is_blank, strip
-from termtrail.operators.histories import Histories, last_known, row_number
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import Measure, last_known, row_number
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ def align_columns(raw: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataF
     A table without term grades gets its cumulative grades in their place, and one without any grades
     gets zeros. A table that lacks only the cumulative grade stays so, and the automaton refuses it.
     """
+    require_columns(raw, keep, "cleaning")
     positional, columns = _by_position(raw)
     if "ppp" not in columns:
         logger.warning("No term grade column; using %s", "the cumulative grade" if "ppa" in columns else "zeros")
@@ -57,7 +59,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 def typed_records(aligned: DataFrame) -> DataFrame:
     """The usable rows of an aligned table, stripped and typed. Missing grades are null."""
     student, period = F.col("id").cast("string"), F.col("periodo").cast("string")
-    standing = strip(F.upper(F.col("estado_original").cast("string")))
+    standing = F.upper(strip(F.col("estado_original").cast("string")))
     typed = {
         "id": strip(student),
         "periodo": to_period(period),
@@ -74,24 +76,29 @@ def clean_program(program: Column) -> Column:
     return F.coalesce(strip(program.cast("string")), F.lit(domain.UNKNOWN_PROGRAM))
 
 
-def fill_grades(typed: DataFrame, keys: Sequence[str] = STUDENT, order: Sequence[str] = TERM_ORDER) -> Histories:
+def term_histories(typed: DataFrame) -> Histories:
+    """Typed records as one history per student, by period and then by input order."""
+    return Histories.of(typed, STUDENT, TERM_ORDER)
+
+
+def fill_grades(typed: Histories, **others: Measure) -> Histories:
     """Carry each student's last grades forward over missing ones, starting from 0.0.
 
     Adds ``step``, the row's place in its history, and ``ppp_given`` and ``ppa_given``, which tell a
-    row's own grades from filled ones.
+    row's own grades from filled ones. ``others`` are measured in the same window pass.
     """
-    grades = [grade for grade in GRADES if grade in typed.columns]
+    grades = [grade for grade in GRADES if grade in typed.rows.columns]
     return (
-        Histories.of(typed, keys, order)
-        .with_columns(**{f"{grade}_given": F.col(grade).isNotNull() for grade in grades})
-        .measure(step=row_number(), **{grade: last_known(F.col(grade)) for grade in grades})
+        typed.with_columns(**{f"{grade}_given": F.col(grade).isNotNull() for grade in grades})
+        .measure(step=row_number(), **{grade: last_known(F.col(grade)) for grade in grades}, **others)
         .with_columns(**{grade: F.coalesce(grade, F.lit(0.0)) for grade in grades})
     )
 
 
-def clean_histories(raw: DataFrame, keep: Sequence[str] = ()) -> Histories:
+def clean_histories(raw: DataFrame, keep: Sequence[str] = (), **others: Measure) -> Histories:
     """All of cleaning. ``raw`` needs a unique ``record_id``, which orders the rows of one period."""
-    return fill_grades(typed_records(align_columns(raw, ("record_id", *keep))))
+    aligned = align_columns(raw, ("record_id", *keep))
+    return fill_grades(Histories.of(aligned, STUDENT, TERM_ORDER, prepare=typed_records), **others)
 
 
 def _by_position(raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from termtrail.domain import ACTIVE_STATES, EXCLUDED, STATE_COLUMN
 from termtrail.functions.numbers import whole_quotient
-from termtrail.operators.histories import Histories, first_value, next_value, previous_value, running_total
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import first_value, next_value, previous_value, running_total
 
 ROW_ORDER = ("periodo", "row_id")
 ROUTE_SEPARATOR = " > "

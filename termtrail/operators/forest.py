@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from termtrail.domain import FEATURES, GRADES, TARGET_COLUMN, Feature
 from termtrail.errors import InvalidInputError
-from termtrail.functions.text import position_in, translate
+from termtrail.functions.lookups import constants, pick, position_in, translate
 from termtrail.operators.samples import MAX_CLASSES
-from termtrail.sources.scratch import cached, collect_bounded
+from termtrail.sources.scratch import cached, collect_bounded, stage
 
 # Up to this many training samples, the bootstrap draws each on its own. Beyond, it draws identical samples
 # in bundles that carry their combined weight.
@@ -81,11 +81,11 @@ class NextStateModel:
         scored = self._score(binned, list(inputs)).drop(*inputs)
         return scored.withColumns({name: F.when(only, F.col(name)) for name in ("probabilities", "prediccion")})
 
-    def tally(self, samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Count samples (``n``) by true and predicted class. Identical samples are predicted once."""
-        cells = _binned(samples, self.bin_edges).groupBy(*by, TARGET_COLUMN, *self.settings.columns).count()
+    def tally(self, counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add up counted samples (``n``) by true and predicted class, predicting each distinct one once."""
+        cells = _cells(counted, self.bin_edges, [*by, *self.settings.columns])
         # Scoring is slow per byte, so these rows must not be packed into few tasks for being small.
-        spread = cells.repartition(_tasks(samples), *self.settings.columns)
+        spread = cells.repartition(_tasks(counted), *self.settings.columns)
         return (
             self._score(spread, self.settings.columns)
             .groupBy(*by, F.col(TARGET_COLUMN).alias("y_true"), F.col("prediccion").alias("y_pred"))
@@ -109,21 +109,26 @@ class NextStateModel:
         likeliest = F.array_position(probabilities, F.array_max(probabilities)).cast("int")
         return (
             scored.withColumn("probabilities", F.slice(vector_to_array(F.col("_probability")), 1, len(self.labels)))
-            .withColumn("prediccion", F.element_at(F.lit(list(self.labels)), likeliest))
+            .withColumn("prediccion", pick(self.labels, likeliest - 1))
             .drop("_features", "_probability")
         )
 
 
+def count_samples(samples: DataFrame, *by: str) -> DataFrame:
+    """Store each distinct sample once, with its ``count``. Fitting and tallying then never read the samples."""
+    return stage(samples.groupBy(*by, TARGET_COLUMN, *(feature.column for feature in FEATURES)).count())
+
+
 def fit_forest(train: DataFrame, dictionary: DataFrame, settings: ForestSettings = SHALLOW_FOREST) -> NextStateModel:
-    """Fit a forest in which every class of the training samples has the same total weight."""
-    sizes = dict(sorted(collect_bounded(train.groupBy(TARGET_COLUMN).count(), MAX_CLASSES, "target classes")))
+    """Fit a forest on counted samples, in which every class has the same total weight."""
+    sizes = dict(sorted(collect_bounded(train.groupBy(TARGET_COLUMN).sum("count"), MAX_CLASSES, "target classes")))
     if not sizes:
         raise InvalidInputError("No samples are left for training")
     n_samples, labels = sum(sizes.values()), tuple(sizes)
     weight = translate(F.col(TARGET_COLUMN), {label: n_samples / (len(sizes) * n) for label, n in sizes.items()})
     edges = _bin_edges(train, weight, settings)
 
-    cells = _binned(train, edges).groupBy(TARGET_COLUMN, *settings.columns).count()
+    cells = _cells(train, edges, settings.columns)
     rows = _bundles(cells, math.ceil(n_samples / SINGLY_DRAWN_SAMPLES), settings.min_samples_leaf)
     # Spark seeds the bootstrap per partition. Fixing the rows and order of each makes the fit repeatable,
     # also when a lost partition is computed again.
@@ -165,8 +170,8 @@ def _bin_edges(train: DataFrame, weight: Column, settings: ForestSettings) -> di
     grades = [name for name in settings.columns if name in GRADES]
     if not grades:
         return {}
-    levels = [n / settings.max_bins for n in range(1, settings.max_bins)]
-    frequency = F.ceil(weight * 1000)
+    levels = constants([n / settings.max_bins for n in range(1, settings.max_bins)])
+    frequency = F.ceil(weight * 1000) * F.col("count")
 
     def thousandths(name: str) -> Column:
         return F.rint(F.greatest(F.least(name, F.lit(1000.0)), F.lit(-1000.0)) * 1000)
@@ -183,6 +188,11 @@ def _binned(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     return rows
 
 
+def _cells(counted: DataFrame, edges: Mapping[str, Sequence[float]], columns: Sequence[str]) -> DataFrame:
+    """Merge the counts of the samples that are identical once binned."""
+    return _binned(counted, edges).groupBy(TARGET_COLUMN, *columns).agg(F.sum("count").alias("count"))
+
+
 def _bundles(cells: DataFrame, bundle_size: int, leaf_size: int) -> DataFrame:
     """Divide each cell's ``count`` of identical samples evenly among rows, giving each its ``samples``.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from termtrail.domain import FEATURES, GRADES, SERVED_STATES
 from termtrail.errors import require_columns
 from termtrail.functions.numbers import is_finite, truncated_integer
-from termtrail.functions.text import loose_position_in, strip
+from termtrail.functions.lookups import loose_position_in
+from termtrail.functions.text import strip
 from termtrail.operators.forest import NextStateModel
-from termtrail.operators.histories import Histories, row_number
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import row_number
 from termtrail.operators.responses import ACCEPTED, N_TOP_STATES, with_ranking
 from termtrail.operators.samples import PROGRAM_DIMENSION, STATE_DIMENSION, encode_names
 from termtrail.sources.scratch import pin

@@ -11,14 +11,15 @@ just the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.errors import require_columns
-from termtrail.operators.skew import CUTS, find_cuts, same_keys
+from termtrail.operators.measures import Measure
+from termtrail.operators.skew import CUTS, Preparation, as_they_are, find_cuts, same_keys
 from termtrail.sources.scratch import pin
 
 # The number of a long history (null on the rows of all others) and of a segment within it, from 0.
@@ -26,69 +27,6 @@ LONG_HISTORY = "_long_history"
 SEGMENT = "_segment"
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A window function in three parts, so that it can be evaluated segment by segment.
-
-    ``summary(position)`` aggregates one segment. ``carry(summary, segments)`` is a window function over the
-    summaries of a history. ``value(carry, rows)`` is the result, given the window over one segment.
-    """
-
-    summary: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
-    value: Callable[[Column, WindowSpec], Column]
-
-
-def running_total(amount: Column) -> Measure:
-    """The sum of a non-null ``amount`` over the history up to and including this row."""
-    return Measure(
-        summary=lambda position: F.sum(amount),
-        carry=lambda summary, segments: F.sum(summary).over(_before(segments)),
-        value=lambda carry, rows: F.sum(amount).over(_so_far(rows)) + F.coalesce(carry, F.lit(0)),
-    )
-
-
-def row_number() -> Measure:
-    """The row's place in its history, from 1, as a 64-bit number."""
-    return running_total(F.lit(1))
-
-
-def last_known(value: Column) -> Measure:
-    """This row's ``value`` or, if that is null, the nearest earlier one that is not."""
-    return Measure(
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=lambda summary, segments: F.last(summary, ignorenulls=True).over(_before(segments)),
-        value=lambda carry, rows: F.coalesce(F.last(value, ignorenulls=True).over(_so_far(rows)), carry),
-    )
-
-
-def first_value(value: Column) -> Measure:
-    """The ``value`` of the history's first row, even if null."""
-    return Measure(
-        summary=lambda position: F.min_by(F.array(value), position),
-        carry=lambda summary, segments: F.first(summary).over(_so_far(segments)),
-        value=lambda carry, rows: F.coalesce(carry, F.array(F.first(value).over(_so_far(rows))))[0],
-    )
-
-
-def previous_value(value: Column) -> Measure:
-    """The ``value`` of the row before; null on the history's first row."""
-    return Measure(
-        summary=lambda position: F.max_by(value, position),
-        carry=lambda summary, segments: F.lag(summary).over(segments),
-        value=lambda carry, rows: F.call_function("lag", value, F.lit(1), carry).over(rows),
-    )
-
-
-def next_value(value: Column) -> Measure:
-    """The ``value`` of the row after; null on the history's last row."""
-    return Measure(
-        summary=lambda position: F.min_by(value, position),
-        carry=lambda summary, segments: F.lead(summary).over(segments),
-        value=lambda carry, rows: F.call_function("lead", value, F.lit(1), carry).over(rows),
-    )
-
-
 @dataclass(frozen=True)
 class Histories:
     """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a history."""
@@ -99,14 +37,16 @@ class Histories:
     has_long: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
-        """Divide ``rows`` into histories. This scans the key and order columns once, to find long ones."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Preparation = as_they_are) -> Histories:
+        """Divide ``prepare(rows)`` into histories. This scans the key and order columns once, to find long ones.
+
+        ``prepare`` filters or converts single rows. Passing it spares that scan its cost.
+        """
         require_columns(rows, [*keys, *order], "ordering histories")
         position = F.struct(*order)
-        cuts = find_cuts(rows, keys, position)
-        if cuts is not None:
-            rows = _assign_segments(rows, cuts, keys, position)
-        return cls(rows, tuple(keys), tuple(order), has_long=cuts is not None)
+        cuts = find_cuts(rows, keys, position, prepare)
+        segmented = prepare(rows) if cuts is None else _assign_segments(prepare(rows), cuts, keys, position)
+        return cls(segmented, tuple(keys), tuple(order), has_long=cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -131,6 +71,9 @@ class Histories:
         """Add or replace columns that depend on their own row only."""
         return replace(self, segmented=self.segmented.withColumns(columns))
 
+    def drop(self, *columns: str) -> Histories:
+        return replace(self, segmented=self.segmented.drop(*columns))
+
     def where(self, condition: Column) -> Histories:
         """Keep some rows. Later measures see only these."""
         return replace(self, segmented=self.segmented.where(condition))
@@ -143,18 +86,21 @@ class Histories:
     def measure(self, **measures: Measure) -> Histories:
         """Add or replace columns by measures along each history, all in one window pass."""
         rows = Window.partitionBy(*self.segment_keys).orderBy(*self.order)
+        local = {name: m.value(F.lit(None), rows) for name, m in measures.items()}
         if not self.has_long:
-            return self.with_columns(**{name: m.value(F.lit(None), rows) for name, m in measures.items()})
+            return self.with_columns(**local)
 
-        by_carry = {f"_carry_{name}": m for name, m in measures.items()}
-        segments = Window.partitionBy(LONG_HISTORY).orderBy(SEGMENT)
+        carry = {name: f"_carry_{name}" for name in measures}
+        position, segments = F.struct(*self.order), Window.partitionBy(LONG_HISTORY).orderBy(SEGMENT)
+        # Spark skips the local values, and the shuffle for them, unless a summary uses them.
         carries = (
-            self.long_rows.groupBy(LONG_HISTORY, SEGMENT)
-            .agg(*(m.summary(F.struct(*self.order)).alias(name) for name, m in by_carry.items()))
-            .withColumns({name: m.carry(F.col(name), segments) for name, m in by_carry.items()})
+            self.long_rows.withColumns({carry[name]: value for name, value in local.items()})
+            .groupBy(LONG_HISTORY, SEGMENT)
+            .agg(*(m.summary(position, F.col(carry[name])).alias(carry[name]) for name, m in measures.items()))
+            .withColumns({carry[name]: m.carry(F.col(carry[name]), segments) for name, m in measures.items()})
         )
-        values = {name: m.value(F.col(f"_carry_{name}"), rows) for name, m in measures.items()}
-        return replace(self, segmented=self.with_carries(carries).segmented.withColumns(values).drop(*by_carry))
+        values = {name: m.value(F.col(carry[name]), rows) for name, m in measures.items()}
+        return self.with_carries(carries).with_columns(**values).drop(*carry.values())
 
 
 def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
@@ -169,11 +115,3 @@ def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], posi
         further = segment + (1 << bit)
         rows = rows.withColumn(SEGMENT, F.when(F.get(CUTS, further - 1) <= position, further).otherwise(segment))
     return rows.drop(CUTS)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

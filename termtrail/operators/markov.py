@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtrail.domain import STATE_COLUMN
+from termtrail.domain import APPLICANT, STATE_COLUMN
 from termtrail.errors import InvalidInputError, require_columns
 from termtrail.functions.numbers import sum_where
-from termtrail.operators.histories import Histories, next_value, previous_value
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import next_value, previous_value
 from termtrail.operators.skew import join_per_key
-from termtrail.sources.scratch import pin, stage
+from termtrail.sources.scratch import pin, stage, unshuffled
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,15 @@ def pair_counts(histories: Histories, state: str = STATE_COLUMN, by: Sequence[st
 
 def count_transitions(histories: Histories, state: str = STATE_COLUMN) -> DataFrame:
     """The transitions that occur, with their count ``n``. Logs the null states and fails if there is no pair."""
-    return _checked(with_next_state(histories, state).groupBy(*PAIR).agg(F.count("*").alias("n")), state)
+    require_columns(histories.rows, [state], "counting transitions")
+    return _count_arrivals(histories.measure(from_state=previous_value(F.col(state))).rows, state)
+
+
+def count_automaton_transitions(trajectories: Histories, state: str = STATE_COLUMN) -> DataFrame:
+    """:func:`count_transitions` for the automaton's result, which knows its previous states without a window."""
+    if state != STATE_COLUMN:
+        return count_transitions(trajectories, state)
+    return _count_arrivals(trajectories.rows.withColumn("from_state", F.nullif("from_state", F.lit(APPLICANT))), state)
 
 
 def count_event_transitions(events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
@@ -47,13 +56,12 @@ def count_event_transitions(events: DataFrame, keys: Sequence[str], order: Seque
     """
     require_columns(events, [*keys, *order, state], "counting transitions")
     distinct = stage(events.groupBy(*keys, *order, state).agg(F.count("*").alias("_copies")))
-    own, repeats = F.col("from_state"), F.col("_copies") - 1
-    steps = F.array(
-        F.struct(F.col("to_state"), F.lit(1).cast("bigint").alias("n")),
-        F.struct(own.alias("to_state"), repeats.alias("n")),
+    rows = Histories.of(distinct, keys, [*order, state]).measure(_previous=previous_value(F.col(state))).rows
+    arrivals = F.array(
+        F.struct(F.col("_previous").alias("from_state"), F.lit(1).cast("bigint").alias("_weight")),
+        F.struct(F.col(state).alias("from_state"), (F.col("_copies") - 1).alias("_weight")),
     )
-    weighted = with_next_state(Histories.of(distinct, keys, [*order, state]), state).select(own, F.inline(steps))
-    return _checked(weighted.where(F.col("n") > 0).groupBy(*PAIR).agg(F.sum("n").alias("n")), state)
+    return _count_arrivals(rows.select(state, F.inline(arrivals)).where(F.col("_weight") > 0), state, "_weight")
 
 
 def contingency_table(counts: DataFrame) -> DataFrame:
@@ -151,17 +159,18 @@ def backtest(histories: Histories, period: str = "periodo", state: str = STATE_C
     )
 
 
-def _checked(steps: DataFrame, state: str) -> DataFrame:
-    """Reduce counts that cover every row, last and stateless ones too, to those of real transitions."""
-    steps = pin(steps)
+def _count_arrivals(rows: DataFrame, state: str, weight: str | None = None) -> DataFrame:
+    """Count all rows by ``from_state`` and their own state, check the counts, and keep those of real pairs."""
+    counted = F.sum(weight) if weight else F.count("*")
+    counts = pin(rows.groupBy("from_state", F.col(state).alias("to_state")).agg(counted.alias("n")))
     is_pair, n = F.col("from_state").isNotNull() & F.col("to_state").isNotNull(), F.col("n")
-    n_rows, n_null, n_pairs = steps.agg(
-        sum_where(F.lit(True), n), sum_where(F.col("from_state").isNull(), n), sum_where(is_pair, n)
+    n_rows, n_null, n_pairs = unshuffled(counts).agg(
+        sum_where(F.lit(True), n), sum_where(F.col("to_state").isNull(), n), sum_where(is_pair, n)
     ).first()
     logger.info("%s is null in %d of %d rows (%.1f%%)", state, n_null, n_rows, 100 * n_null / max(n_rows, 1))
     if not n_pairs:
         raise InvalidInputError(f"No transitions: no history has two consecutive rows with a value of {state}")
-    return steps.where(is_pair)
+    return unshuffled(counts).where(is_pair)
 
 
 def _total(*columns: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termtrail.domain import FEATURES
 from termtrail.functions.evaluate_once import once
 from termtrail.functions.json_text import as_integer, as_number, as_text, is_json, opens_object, parse_object
-from termtrail.functions.text import translate
+from termtrail.functions.lookups import translate
 from termtrail.operators.evaluation import matrix_cells
 
 _SCORES = """struct<

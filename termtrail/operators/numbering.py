@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.operators.histories import Histories, running_total
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import running_total
 from termtrail.operators.skew import join_per_key
 from termtrail.sources.scratch import pin
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import DoubleType, FloatType
 from termtrail.domain import GRADES, Thresholds
 from termtrail.functions.grades import same_grade
 from termtrail.functions.numbers import nan_to_null
-from termtrail.operators.cleaning import CLEAN_COLUMNS, STUDENT, TERM_ORDER, clean_program, fill_grades
-from termtrail.operators.histories import Histories, last_known
+from termtrail.operators.cleaning import CLEAN_COLUMNS, STUDENT, TERM_ORDER, clean_program, fill_grades, term_histories
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import last_known
 from termtrail.sources.scratch import pin
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -26,7 +27,7 @@ def preview(typed: DataFrame, size: int = 10) -> DataFrame:
     Grades are only ever carried forward, so cleaning these rows needs no others and the table is not shuffled.
     """
     order = (*STUDENT, *TERM_ORDER)
-    head = fill_grades(pin(typed.orderBy(*order).limit(size))).rows
+    head = fill_grades(term_histories(pin(typed.orderBy(*order).limit(size)))).rows
     return head.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *CLEAN_COLUMNS)
 
 

@@ -24,10 +24,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from termtrail import domain
 from termtrail.domain import Rule, Thresholds
 from termtrail.errors import InvalidInputError, require_columns
-from termtrail.functions.grades import period_class
-from termtrail.functions.text import position_in
-from termtrail.operators.automaton import mark_last_rows
+from termtrail.functions.grades import class_code
+from termtrail.functions.lookups import pick
 from termtrail.operators.histories import LONG_HISTORY, SEGMENT, Histories
+from termtrail.operators.measures import next_value
 from termtrail.sources.scratch import collect_bounded
 
 # Tasks receive this module's code with their work, so executors need not have the package installed.
@@ -63,8 +63,9 @@ def compare_with_current_rules(
     cleaned: Histories, rule_sets: Mapping[str, Iterable[Rule]], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Count students by their latest state under the regulation in force and under each rule set."""
-    walked = _walk(mark_last_rows(cleaned), [*rule_sets.values(), domain.CURRENT_RULES], ["is_last"], thresholds)
-    latest = walked.where("is_last").withColumnRenamed(f"state_{len(rule_sets)}", "current_state")
+    followed = cleaned.measure(next_step=next_value(F.col("step")))
+    walked = _walk(followed, [*rule_sets.values(), domain.CURRENT_RULES], ["next_step"], thresholds)
+    latest = walked.where(F.col("next_step").isNull()).withColumnRenamed(f"state_{len(rule_sets)}", "current_state")
     students = F.col("n_students")
     return (
         _per_rule_set(latest, rule_sets)
@@ -129,9 +130,10 @@ def _walk(
     """The ``keep`` columns, with ``state_<n>`` and ``symbol_<n>`` for the n-th rule set."""
     require_columns(cleaned.rows, domain.GRADES, "the automaton")
     automata = [_compile(rules) for rules in rule_sets]
-    code = F.when(F.col("step") == 1, _ADMISSION).otherwise(position_in(F.col("period_class"), domain.PERIOD_CLASSES))
-    coded = cleaned.with_columns(period_class=period_class(F.col("ppp"), F.col("ppa"), thresholds))
-    coded = coded.with_columns(_input=code)
+    code = class_code(F.col("ppp"), F.col("ppa"), thresholds)
+    coded = cleaned.with_columns(
+        period_class=pick(domain.PERIOD_CLASSES, code), _input=F.when(F.col("step") == 1, _ADMISSION).otherwise(code)
+    )
     if coded.has_long:
         coded = coded.with_carries(_entry_states(coded, automata))
         opens_segment = F.row_number().over(Window.partitionBy(*coded.segment_keys).orderBy(*coded.order)) == 1

@@ -16,11 +16,16 @@ PREFLIGHT = "preflight"
 ANSWERED, REFUSED = 200, 400
 BANDS_PER_POINT = 2
 N_GRADE_BANDS = 10
+VALIDATED_COLUMNS = ("request_id", "outcome", "detail", *(feature.column for feature in FEATURES))
 
 
-def distinct_requests(deliveries: DataFrame) -> DataFrame:
-    """One row per ``request_id``. Repeated deliveries are copies, and tasks drop them before the shuffle."""
-    return deliveries.dropDuplicates(["request_id"])
+def validate_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each request once, validated, with ``n_deliveries``. Only refused requests keep their body.
+
+    Repeated deliveries are identical rows, which tasks count before the shuffle.
+    """
+    validated = validate_requests(deliveries).withColumn("body", F.when(_is_refused(), F.col("body")))
+    return validated.groupBy(*validated.columns).agg(F.count("*").alias("n_deliveries"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.domain import SERVED_STATES
-from termtrail.functions.text import loose_position_in, position_in
+from termtrail.functions.lookups import loose_position_in, pick, position_in
 
 ACCEPTED = "ok"
 PROBABILITY_DECIMALS = 4
@@ -35,7 +35,7 @@ def with_ranking(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def format_outputs(outputs: DataFrame, labels: Sequence[str] = SERVED_STATES) -> DataFrame:
     """Responses from raw model outputs that name their class by ``raw_index`` or else by ``raw_label``."""
-    label = F.get(F.lit(list(labels)), F.coalesce("raw_index", loose_position_in(F.col("raw_label"), labels)))
+    label = pick(labels, F.coalesce("raw_index", loose_position_in(F.col("raw_label"), labels)))
     in_range = F.array(*(F.get("probabilities", place).between(0, 1) for place in range(len(labels))))
     outcome = (
         F.when(F.col("label").isNull(), "unknown_class")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from termtrail.domain import ACTIVE_STATES, RISK_STATES, STATE_COLUMN
 from termtrail.operators.cohorts import latest_rows
 from termtrail.operators.forest import NextStateModel
-from termtrail.operators.histories import Histories, row_number
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import row_number
 from termtrail.operators.samples import NEEDED_COLUMNS, with_features
 from termtrail.sources.scratch import stage
 

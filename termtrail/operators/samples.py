@@ -10,7 +10,8 @@ from termtrail.domain import FEATURES, GRADES, STATE_COLUMN, TARGET_COLUMN
 from termtrail.errors import InvalidInputError, require_columns
 from termtrail.functions.numbers import finite_or_zero
 from termtrail.operators.cohorts import student_histories
-from termtrail.operators.histories import Histories, next_value, running_total
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import next_value, running_total
 from termtrail.operators.skew import join_per_key
 from termtrail.session import run_together
 from termtrail.sources.scratch import collect_bounded, pin, stage

@@ -3,7 +3,7 @@
 A thin sample only decides how the work is divided. Every row is processed whatever the sample holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,20 @@ CUTS = "_cuts"
 _DRAWS_PER_SEGMENT = 16
 _SEED = 42
 
+Preparation = Callable[[DataFrame], DataFrame]
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
+
+def as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column, prepare: Preparation = as_they_are) -> DataFrame | None:
     """One row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot."""
     if rows.isLocal():
         return None
     segment_rows = SEGMENT_ROWS.of(rows.sparkSession)
     stride = min(_DRAWS_PER_SEGMENT, segment_rows)
-    with cached(rows.select(*keys, position.alias("_cut")).sample(stride / segment_rows, _SEED)) as draws:
+    with cached(prepare(rows.sample(stride / segment_rows, _SEED)).select(*keys, position.alias("_cut"))) as draws:
         per_key = draws.groupBy(*keys).agg(F.count("*").alias("_draws"))
         total, largest = per_key.agg(F.sum("_draws"), F.max("_draws")).first()
         if not total or largest < max(2 * stride, total / planned_tasks(rows.sparkSession)):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from termtrail.domain import TARGET_COLUMN
 from termtrail.errors import InvalidInputError
-from termtrail.operators.histories import Histories, row_number
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import row_number
 from termtrail.operators.samples import MAX_CLASSES, Samples
 from termtrail.sources.scratch import collect_bounded, pin
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from termtrail.domain import TARGET_COLUMN
 from termtrail.errors import InvalidInputError
 from termtrail.operators import evaluation
-from termtrail.operators.forest import SHALLOW_FOREST, ForestSettings, NextStateModel, fit_forest
+from termtrail.operators.forest import SHALLOW_FOREST, ForestSettings, NextStateModel, count_samples, fit_forest
 from termtrail.operators.samples import Samples, with_features
 from termtrail.operators.splits import N_FOLDS, TEST, TEST_SHARE, TRAIN, assign_folds, stratified_split
 from termtrail.session import run_together
-from termtrail.sources.scratch import pin, stage
+from termtrail.sources.scratch import pin, unshuffled
 
 # Two copies of a model agree if no probability differs by more than this.
 SAME_PROBABILITY = 1e-9
@@ -35,13 +35,14 @@ def fit_on_split(
 ) -> tuple[NextStateModel, DataFrame]:
     """Split the samples and fit on the training side. Returns the model and the samples with their ``split``."""
     split = stratified_split(samples, test_share, settings.seed)
-    return fit_forest(split.where(F.col("split") == TRAIN), samples.dictionary, settings), split
+    return fit_forest(count_samples(_training_side(split)), samples.dictionary, settings), split
 
 
 def hold_out(samples: Samples, settings: ForestSettings = SHALLOW_FOREST, test_share: float = TEST_SHARE) -> HoldOut:
     """Split, fit and predict."""
     started = time.perf_counter()
-    model, split = fit_on_split(samples, settings, test_share)
+    split = count_samples(stratified_split(samples, test_share, settings.seed), "split")
+    model = fit_forest(_training_side(split), samples.dictionary, settings)
     return HoldOut(model, _split_tally(model, split), time.perf_counter() - started)
 
 
@@ -49,7 +50,7 @@ def cross_validate(samples: Samples, settings: ForestSettings = SHALLOW_FOREST,
     """The tally of predicting each fold by a fresh forest of the other folds. The forests are fitted at once."""
     if samples.size < n_folds:
         raise InvalidInputError(f"{samples.size} samples cannot fill {n_folds} folds")
-    folded = stage(assign_folds(samples, n_folds).select("fold", TARGET_COLUMN, *settings.columns))
+    folded = count_samples(assign_folds(samples, n_folds), "fold")
 
     def predict_fold(fold: int) -> DataFrame:
         model = fit_forest(folded.where(F.col("fold") != fold), samples.dictionary, settings)
@@ -80,10 +81,10 @@ def compare_variants(
     samples: Samples, variants: Mapping[ForestSettings, str], test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Fit several forests on one split. ``variants`` gives a name for the feature set of each."""
-    split = stratified_split(samples, test_share)
+    split = count_samples(stratified_split(samples, test_share), "split")
 
     def measure(settings: ForestSettings) -> DataFrame:
-        tally = _split_tally(fit_forest(split.where(F.col("split") == TRAIN), samples.dictionary, settings), split)
+        tally = _split_tally(fit_forest(_training_side(split), samples.dictionary, settings), split)
         return (
             evaluation.accuracy_gap(tally)
             .join(evaluation.run_scores(tally), "run_id")
@@ -115,6 +116,10 @@ def compare_copies(samples: Samples, original: NextStateModel, copy: NextStateMo
     )
 
 
+def _training_side(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == TRAIN)
+
+
 def _split_tally(model: NextStateModel, split: DataFrame) -> DataFrame:
     return _as_tally(model.tally(split, ["split"]), F.col("split"), None)
 
@@ -122,4 +127,4 @@ def _split_tally(model: NextStateModel, split: DataFrame) -> DataFrame:
 def _as_tally(counts: DataFrame, stage_name: Column, fold: int | None) -> DataFrame:
     """A model's counts in the layout of :mod:`termtrail.operators.evaluation`, as a single run."""
     run = (F.lit(0).alias("run_id"), stage_name.alias("stage"), F.lit(fold).cast("int").alias("fold"))
-    return pin(counts.select(*run, "y_true", "y_pred", "n"))
+    return unshuffled(pin(counts.select(*run, "y_true", "y_pred", "n")))

@@ -14,15 +14,15 @@ RESPONSES, REJECTED_REQUESTS, REJECTED_FORMS = "responses", "rejected_requests",
 def validate_backlog(deliveries: DataFrame, folder: str) -> DataFrame:
     """Write and return each request's outcome and features. Refused ones are quarantined with their body."""
     output = Output(folder)
-    with cached(requests.validate_requests(requests.distinct_requests(deliveries))) as validated:
+    with cached(requests.validate_deliveries(deliveries)) as validated:
         output.table(REJECTED_REQUESTS, requests.rejected_requests(validated))
-        return output.table("validated_requests", validated.drop("http_method", "body"))
+        return output.table("validated_requests", validated.select(*requests.VALIDATED_COLUMNS))
 
 
 def score_backlog(deliveries: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer every request with the saved model, as JSON. Refused ones are also quarantined with their body."""
     spark, output = deliveries.sparkSession, Output(folder)
-    with cached(requests.validate_requests(requests.distinct_requests(deliveries))) as validated:
+    with cached(requests.validate_deliveries(deliveries)) as validated:
         model, _ = run_together(
             spark,
             lambda: load_model(spark, model_folder),

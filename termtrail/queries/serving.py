@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from termtrail.operators import forms, requests, responses, samples
 from termtrail.plans import scoring, training
 from termtrail.sources.scratch import new_folder
-from termtrail.sources.tables import read_table
+from termtrail.sources.tables import read_table, spread
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's typed features, or the reason for refusing it."""
-    deliveries = read_table(spark, folder, "score_requests")
-    return scoring.validate_backlog(deliveries, new_folder(spark, "requests")).drop("received_at")
+    deliveries = spread(read_table(spark, folder, "score_requests"))
+    return scoring.validate_backlog(deliveries, new_folder(spark, "requests"))
 
 
 def score_requests_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """A response to every request, from a model that is trained, saved and loaded first."""
-    deliveries = read_table(spark, folder, "score_requests")
+    deliveries = spread(read_table(spark, folder, "score_requests"))
     return scoring.score_backlog(deliveries, saved_model(spark, folder), new_folder(spark, "requests"))
 
 
 def request_grade_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The grades in requests beside those in the training samples; a shift calls for retraining."""
-    validated = requests.validate_requests(requests.distinct_requests(read_table(spark, folder, "score_requests")))
+    validated = requests.validate_deliveries(spread(read_table(spark, folder, "score_requests")))
     return requests.grade_drift(validated, samples.with_targets(read_table(spark, folder, "checkpoint_rows")))
 
 

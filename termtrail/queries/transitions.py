@@ -22,7 +22,7 @@ WIDE_COLUMNS = {
 def transition_matrix(spark: SparkSession, folder: str, state: str = domain.STATE_COLUMN) -> DataFrame:
     """The probability of each next state given the present one, estimated straight from the raw records."""
     trajectories = run_automaton(clean_histories(read_table(spark, folder, "term_records")))
-    return _full_matrix(markov.count_transitions(trajectories, state))
+    return _full_matrix(markov.count_automaton_transitions(trajectories, state))
 
 
 def registrar_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:

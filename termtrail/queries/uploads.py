@@ -6,7 +6,7 @@ from termtrail.operators import sheets
 from termtrail.operators.sheets import CSV, WORKBOOK
 from termtrail.plans import ingestion
 from termtrail.sources.scratch import new_folder
-from termtrail.sources.tables import read_table
+from termtrail.sources.tables import read_table, spread
 
 
 def upload_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def upload_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The first sheet of every workbook as one long table of cells."""
-    return ingestion.extract_cells(read_table(spark, folder, "workbooks"), WORKBOOK, new_folder(spark, "workbooks"))
+    return ingestion.extract_cells(spread(read_table(spark, folder, "workbooks")), WORKBOOK, new_folder(spark, "workbooks"))
 
 
 def upload_column_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +37,8 @@ def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The trajectories of all valid files in the inbox, each file on its own."""
-    return ingestion.ingest_files(read_table(spark, folder, "uploads"), CSV, new_folder(spark, "inbox")).drop("path")
+    return ingestion.ingest_files(spread(read_table(spark, folder, "uploads")), CSV, new_folder(spark, "inbox")).drop("path")
 
 
 def _opened_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.open_sheets(read_table(spark, folder, "uploads"), CSV)
+    return sheets.open_sheets(spread(read_table(spark, folder, "uploads")), CSV)

@@ -60,6 +60,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return stage(rows)
 
 
+def unshuffled(pinned: DataFrame) -> DataFrame:
+    """A result of :func:`pin` in one partition if it proved small, so that grouping it takes no shuffle."""
+    return pinned.coalesce(1) if pinned.isLocal() else pinned
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a vocabulary, such as a model's classes, failing if it has more than ``bound`` entries."""
     collected = rows.limit(bound + 1).collect()

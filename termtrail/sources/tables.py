@@ -29,6 +29,15 @@ def stream_parquet(spark: SparkSession, path: str, **options) -> DataFrame:
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table that was just read to all cores if it has too few splits for them; else leave it alone.
+
+    This pays where each row takes long to parse, so that even a small file holds much work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def require_rows(rows: DataFrame, what: str) -> DataFrame:
     """Return ``rows``, or fail if there are none."""
     if rows.isEmpty():

@@ -13,6 +13,7 @@ from termtrail.plans.ingestion import FAILED_FILES, REJECTED_LINES, TRAJECTORIES
 from termtrail.session import run_together
 from termtrail.sources.inbox import stream_inbox
 from termtrail.sources.scratch import stage
+from termtrail.sources.tables import spread
 from termtrail.streaming.batches import Pace, StreamJob
 
 
@@ -50,7 +51,7 @@ class InboxStream(StreamJob):
         return received.select(file_id, "path", "status", disposition.alias("disposition"), *counts).fillna(0, counts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        inspected = stage(sheets.inspect(batch, self.kind))
+        inspected = stage(sheets.inspect(spread(batch), self.kind))
         received = inspected.select(self.kind.id_column, "path", "arrived_at", "status")
         run_together(
             self.spark,

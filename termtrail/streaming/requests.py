@@ -10,6 +10,7 @@ from termtrail.operators.forest import NextStateModel
 from termtrail.plans.scoring import REJECTED_REQUESTS, RESPONSES
 from termtrail.session import run_together
 from termtrail.sources.scratch import stage
+from termtrail.sources.tables import spread
 from termtrail.sources.versioned import VersionedTable
 from termtrail.streaming.batches import StreamJob
 
@@ -29,7 +30,7 @@ class ScoringStream(StreamJob):
         return self.table(RESPONSES).read().unionByName(refusals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        validated = stage(requests.validate_requests(requests.distinct_requests(batch)))
+        validated = stage(requests.validate_deliveries(spread(batch)))
         fresh = _first_deliveries(validated, self.table("seen"), batch_id)
         responses = requests.answer_requests(fresh, self.model).where(F.col("status_code") != requests.REFUSED)
         run_together(
@@ -48,9 +49,9 @@ class OutcomeStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hourly = self.table("hourly_outcomes", *_HOURLY_KEY)
-        delivered = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries"))
+        validated = requests.validate_deliveries(spread(batch)).select("request_id", "received_at", "outcome", "n_deliveries")
         hour = {"day": F.to_date("received_at"), "hour": F.hour("received_at")}
-        outcomes = stage(requests.validate_requests(delivered).withColumns(hour).select("request_id", "received_at", *_HOURLY_KEY, "n_deliveries"))
+        outcomes = stage(validated.withColumns(hour))
         fresh = _first_deliveries(outcomes, self.table("seen"), batch_id).select(*_HOURLY_KEY, F.lit(1).alias("n_requests"))
         additions = fresh.unionByName(outcomes.select(*_HOURLY_KEY, "n_deliveries"), allowMissingColumns=True)
         if (earlier := hourly.before(batch_id)) is not None:
