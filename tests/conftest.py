@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from termtrail.operators.forest import ForestSettings
+from termtrail.plans.training import train_model
 from termtrail.session import PLANNED_TASKS, SEGMENT_ROWS, SMALL_TABLE_ROWS, build_session
+from termtrail.sources.tables import read_table
+from tests import awkward
 from tests.support import configured
 
 
@@ -43,3 +47,16 @@ def at_either_size(request):
     """Runs a test with the default settings, and again with those of ``as_if_huge``."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return awkward.write_all(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def saved_model(spark, tables, tmp_path_factory):
+    """The folder of a small forest, fitted on the archived checkpoints."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    train_model(read_table(spark, tables("sf0.001"), "checkpoint_rows"), folder, ForestSettings(n_trees=10))
+    return folder

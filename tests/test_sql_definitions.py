@@ -6,15 +6,13 @@ from termtrail.queries.catalog import QUERIES
 from tests.support import assert_matches_sql, sql_definition
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
-SIZE_BLIND_AREAS = ("evaluation", "dashboard")
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, tables, name, size):
-    assert_matches_sql(spark, QUERIES[name], tables(size))
+def test_on_realistic_tables(spark, tables, name):
+    assert_matches_sql(spark, QUERIES[name], tables("sf0.01"))
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if not QUERIES[name].__module__.endswith(SIZE_BLIND_AREAS)])
-def test_cutting_histories_and_not_broadcasting_changes_no_result(spark, tables, as_if_huge, name):
-    assert_matches_sql(spark, QUERIES[name], tables("sf0.001"))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_tables_with_histories_cut_and_nothing_small(spark, awkward_tables, as_if_huge, name):
+    assert_matches_sql(spark, QUERIES[name], awkward_tables)
