@@ -158,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command: Callable, *options: argparse.ArgumentParser, needs_input: bool = True) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(command)
-        added = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose, parents=options)
+        added = commands.add_parser(
+            command.__name__.replace("_", "-"), help=purpose, description=purpose, parents=options
+        )
         added.add_argument("--input", "-i", required=needs_input, help="file, folder or table to read")
         added.add_argument("--output", "-o", required=True, help="folder for the job's results")
         added.set_defaults(command=command)
@@ -166,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
 
     thresholds, file_format, model, pace = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     thresholds.add_argument("--ppp-threshold", type=float, default=PASSING_GRADE, help="lowest passing term grade")
-    thresholds.add_argument("--ppa-threshold", type=float, default=PASSING_GRADE, help="lowest passing cumulative grade")
+    thresholds.add_argument(
+        "--ppa-threshold", type=float, default=PASSING_GRADE, help="lowest passing cumulative grade"
+    )
     file_format.add_argument("--format", choices=FILE_FORMATS, default="csv", help="format of the inbox's files")
     model.add_argument("--model", required=True, help="folder of a saved model")
     pace.add_argument("--every", metavar="INTERVAL", help="keep watching, as in '1 minute'; else catch up and stop")

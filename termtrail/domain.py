@@ -111,3 +111,5 @@ FEATURES = (
 GRADE_FEATURES = FEATURES[:2]
 CODE_FEATURES = FEATURES[2:]
 TARGET_COLUMN = "target_estado"
+# What responses and metrics documents call the model.
+MODEL_NAME = "Random Forest Classifier"

@@ -154,7 +154,9 @@ def classification_report(tally: DataFrame) -> DataFrame:
         return line(kind, F.lit(""), [F.col(column.format(measure)) for measure in MEASURES], F.col("support"))
 
     classes = F.transform("classes", lambda c: line("class", c["label"], [c[m] for m in MEASURES], c["support"]))
-    totals = F.array(total("accuracy", "accuracy"), total("macro avg", "{}_macro"), total("weighted avg", "{}_weighted"))
+    totals = F.array(
+        total("accuracy", "accuracy"), total("macro avg", "{}_macro"), total("weighted avg", "{}_weighted")
+    )
     return run_scores(tally).select("run_id", F.inline(F.concat(classes, totals)))
 
 

@@ -200,7 +200,9 @@ def _bundles(cells: DataFrame, bundle_size: int, leaf_size: int) -> DataFrame:
     """
     count = F.col("count")
     n_bundles = F.greatest(F.ceil(count / bundle_size), F.least(count, F.lit(leaf_size)))
-    return cells.select("*", (count / n_bundles).alias("samples"), F.explode(F.sequence(F.lit(1), n_bundles)).alias("bundle"))
+    return cells.select(
+        "*", (count / n_bundles).alias("samples"), F.explode(F.sequence(F.lit(1), n_bundles)).alias("bundle")
+    )
 
 
 def _vector(columns: Sequence[str]) -> Column:

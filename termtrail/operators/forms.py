@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from termtrail.domain import FEATURES, GRADES, SERVED_STATES
 from termtrail.errors import require_columns
-from termtrail.functions.numbers import is_finite, truncated_integer
 from termtrail.functions.lookups import loose_position_in
+from termtrail.functions.numbers import is_finite, truncated_integer
 from termtrail.functions.text import strip
 from termtrail.operators.forest import NextStateModel
 from termtrail.operators.histories import Histories
@@ -23,9 +23,13 @@ def menu_codes(program_menu: DataFrame) -> DataFrame:
     """The dashboard's dictionary: each programme's and state's code is its place in its menu."""
     menu = pin(program_menu.select(F.lit(PROGRAM_DIMENSION).alias("dimension"), "menu_order", "programa"))
     places = Histories.of(menu, ["dimension"], ["menu_order", "programa"]).measure(place=row_number()).rows
-    programs = places.select("dimension", F.col("programa").alias("value"), (F.col("place") - 1).cast("int").alias("code"))
+    programs = places.select(
+        "dimension", F.col("programa").alias("value"), (F.col("place") - 1).cast("int").alias("code")
+    )
     states = pa.table({"value": SERVED_STATES, "code": pa.array(range(len(SERVED_STATES)), pa.int32())})
-    return programs.unionByName(menu.sparkSession.createDataFrame(states).withColumn("dimension", F.lit(STATE_DIMENSION)))
+    return programs.unionByName(
+        menu.sparkSession.createDataFrame(states).withColumn("dimension", F.lit(STATE_DIMENSION))
+    )
 
 
 def check_forms(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -53,7 +57,9 @@ def form_payloads(checked: DataFrame) -> DataFrame:
 def answer_forms(checked: DataFrame, model: NextStateModel) -> DataFrame:
     """The likeliest next states for each accepted form, which must be coded by the model's dictionary."""
     scored = with_ranking(model.predict(checked, only=F.col("outcome") == ACCEPTED), model.labels)
-    return scored.select(*_CHECKED_COLUMNS, "prediccion", "certeza", F.slice("probabilidades", 1, N_TOP_STATES).alias("top3"))
+    return scored.select(
+        *_CHECKED_COLUMNS, "prediccion", "certeza", F.slice("probabilidades", 1, N_TOP_STATES).alias("top3")
+    )
 
 
 def typed_state_codes(forms: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from termtrail.errors import require_columns
 from termtrail.operators.measures import Measure
-from termtrail.operators.skew import CUTS, Preparation, as_they_are, find_cuts, same_keys
-from termtrail.sources.scratch import pin
+from termtrail.operators.skew import CUTS, HOT_KEY_NUMBER, Preparation, as_they_are, find_cuts, same_keys
+from termtrail.sources.scratch import pin, unshuffled
 
 # The number of a long history (null on the rows of all others) and of a segment within it, from 0.
-LONG_HISTORY = "_long_history"
+LONG_HISTORY = HOT_KEY_NUMBER
 SEGMENT = "_segment"
 
 
@@ -37,7 +37,9 @@ class Histories:
     has_long: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Preparation = as_they_are) -> Histories:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Preparation = as_they_are
+    ) -> Histories:
         """Divide ``prepare(rows)`` into histories. This scans the key and order columns once, to find long ones.
 
         ``prepare`` filters or converts single rows. Passing it spares that scan its cost.
@@ -45,7 +47,8 @@ class Histories:
         require_columns(rows, [*keys, *order], "ordering histories")
         position = F.struct(*order)
         cuts = find_cuts(rows, keys, position, prepare)
-        segmented = prepare(rows) if cuts is None else _assign_segments(prepare(rows), cuts, keys, position)
+        rows = prepare(unshuffled(rows))
+        segmented = rows if cuts is None else _assign_segments(rows, cuts, keys, position)
         return cls(segmented, tuple(keys), tuple(order), has_long=cuts is not None)
 
     @property
@@ -105,8 +108,7 @@ class Histories:
 
 def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """Give each row of a long history the number of cuts at or before it, found by binary search."""
-    cuts = pin(cuts.withColumn(LONG_HISTORY, F.monotonically_increasing_id()))
-    most_cuts = cuts.agg(F.max(F.size(CUTS))).first()[0] or 0
+    most_cuts = unshuffled(cuts).agg(F.max(F.size(CUTS))).first()[0] or 0
     rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left").select(
         rows["*"], LONG_HISTORY, CUTS, F.lit(0).alias(SEGMENT)
     )

@@ -105,7 +105,9 @@ def second_before(rising: Column) -> Measure:
         own = F.when(carried[0].isNull(), second(rising, rows)).otherwise(F.min(rising).over(_before(rows)))
         return F.coalesce(carried[1], own)
 
-    return Measure(lambda position, local: F.array(F.min(rising), _second_in_segment(rising, local)), first_two_before, value)
+    return Measure(
+        lambda position, local: F.array(F.min(rising), _second_in_segment(rising, local)), first_two_before, value
+    )
 
 
 def _second_in_segment(rising: Column, local: Column) -> Column:

@@ -91,10 +91,9 @@ def importances(documents: DataFrame) -> DataFrame:
 def confusion_cells(documents: DataFrame) -> DataFrame:
     """The labelled cells of every well-formed, square confusion matrix."""
     section = F.col("matriz_confusion")
+    counts = F.transform(section["valores_absolutos"], lambda row: F.transform(row, lambda n: as_integer(n)))
     matrices = _members(documents, f"matriz_confusion {_CONFUSION}").select(
-        "report_id",
-        F.transform(section["etiquetas"], as_text).alias("labels"),
-        once(F.transform(section["valores_absolutos"], lambda row: F.transform(row, lambda n: as_integer(n)))).alias("matrix"),
+        "report_id", F.transform(section["etiquetas"], as_text).alias("labels"), once(counts).alias("matrix")
     )
 
     def is_full(values: Column) -> Column:
@@ -108,7 +107,7 @@ def _members(documents: DataFrame, schema: str) -> DataFrame:
     """The top-level members named in ``schema`` of each document that is one valid JSON object."""
     text = F.col("document")
     readable = documents.where(opens_object(text) & is_json(text))
-    return readable.select("report_id", once(parse_object(text, schema)).alias("members")).select("report_id", "members.*")
+    return readable.withColumn("members", once(parse_object(text, schema))).select("report_id", "members.*")
 
 
 def _validation() -> Column:

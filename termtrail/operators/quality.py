@@ -11,7 +11,7 @@ from termtrail.functions.grades import same_grade
 from termtrail.functions.numbers import nan_to_null
 from termtrail.operators.cleaning import CLEAN_COLUMNS, STUDENT, TERM_ORDER, clean_program, fill_grades, term_histories
 from termtrail.operators.histories import Histories
-from termtrail.operators.measures import last_known
+from termtrail.operators.measures import last_known, previous_value
 from termtrail.sources.scratch import pin
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -94,6 +94,20 @@ def repeated_periods(typed: DataFrame) -> DataFrame:
     )
 
 
+def implausible_cumulative_grades(typed: Histories, tolerance: float = 0.015) -> DataFrame:
+    """The records whose cumulative grade does not lie between the previous one and their own term grade.
+
+    A weighted mean of the two must, so one of the three grades is wrong or a term is missing. ``tolerance``
+    allows for grades that were rounded to two decimals. Records that lack one of the three are not judged.
+    """
+    rows = typed.measure(previous_ppa=previous_value(F.col("ppa"))).rows.dropna(subset=["previous_ppa", *GRADES])
+    above, below = F.col("ppa") - F.greatest("previous_ppa", "ppp"), F.least("previous_ppa", "ppp") - F.col("ppa")
+    judged = rows.select(
+        "record_id", "id", "periodo", "previous_ppa", *GRADES, F.greatest(above, below).alias("excess")
+    )
+    return judged.where(nan_to_null(F.col("excess")) > tolerance)
+
+
 def proxy_grades(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, whether the term grade only repeats the cumulative one, so that nobody reaches probation."""
     return (

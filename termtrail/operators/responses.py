@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.domain import SERVED_STATES
+from termtrail.domain import MODEL_NAME, SERVED_STATES
 from termtrail.functions.lookups import loose_position_in, pick, position_in
 
 ACCEPTED = "ok"
@@ -30,7 +30,11 @@ def with_ranking(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     ranked = F.when(F.col("prediccion").isNotNull(), F.sort_array(F.array(*entries), asc=False))
     pairs = F.arrays_zip("_ranked.label", "_ranked.prob").cast("array<struct<label: string, prob: double>>")
     certainty = probability(position_in(F.col("prediccion"), labels))
-    return scored.withColumn("_ranked", ranked).withColumns({"certeza": certainty, "probabilidades": pairs}).drop("_ranked")
+    return (
+        scored.withColumn("_ranked", ranked)
+        .withColumns({"certeza": certainty, "probabilidades": pairs})
+        .drop("_ranked")
+    )
 
 
 def format_outputs(outputs: DataFrame, labels: Sequence[str] = SERVED_STATES) -> DataFrame:
@@ -50,6 +54,14 @@ def format_outputs(outputs: DataFrame, labels: Sequence[str] = SERVED_STATES) ->
     return with_ranking(resolved, labels).select("output_id", "outcome", "prediccion", "certeza", "probabilidades")
 
 
+def response_bodies(responses: DataFrame, key: str) -> DataFrame:
+    """Each response as the JSON text that clients of the prediction service expect, or as an error object."""
+    ranking = F.map_from_entries("probabilidades").alias("probabilidades")
+    answer = F.to_json(F.struct("prediccion", "certeza", ranking, F.lit(MODEL_NAME).alias("modelo")))
+    error = F.to_json(F.struct(F.col("outcome").alias("error")))
+    return responses.select(key, F.when(F.col("outcome") == ACCEPTED, answer).otherwise(error).alias("body"))
+
+
 def top_states(responses: DataFrame, key: str, top: int = N_TOP_STATES) -> DataFrame:
     """The likeliest states of each response, with rank labels, bar lengths and percentages."""
     rank, probability = F.col("place") + 1, F.col("entry.prob")

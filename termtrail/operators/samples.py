@@ -23,6 +23,9 @@ MAX_CLASSES = 10_000
 
 NEEDED_COLUMNS = ("id", "periodo", "programa", *GRADES, STATE_COLUMN)
 SAMPLE_COLUMNS = ("row_id", "id", "periodo", *(feature.column for feature in FEATURES), TARGET_COLUMN)
+TARGET_PERIOD = "target_periodo"
+# Stored with the samples for reports; the model never sees them.
+CONTEXT_COLUMNS = ("programa", STATE_COLUMN, TARGET_PERIOD)
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,8 @@ def with_features(checkpoint: DataFrame, dictionary: DataFrame) -> DataFrame:
 def with_targets(checkpoint: DataFrame) -> DataFrame:
     """The checkpoint rows that are followed by a row with a state, which becomes their target."""
     require_columns(checkpoint, NEEDED_COLUMNS, "training samples")
-    rows = student_histories(checkpoint).measure(**{TARGET_COLUMN: next_value(F.col(STATE_COLUMN))}).rows
-    return rows.dropna(subset=[TARGET_COLUMN])
+    targets = {TARGET_COLUMN: next_value(F.col(STATE_COLUMN)), TARGET_PERIOD: next_value(F.col("periodo"))}
+    return student_histories(checkpoint).measure(**targets).rows.dropna(subset=[TARGET_COLUMN])
 
 
 def build_samples(checkpoint: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> Samples:
@@ -84,8 +87,8 @@ def build_samples(checkpoint: DataFrame, store: Callable[[DataFrame], DataFrame]
     targeted, dictionary = run_together(
         checkpoint.sparkSession, lambda: with_targets(checkpoint), lambda: pin(category_codes(checkpoint))
     )
-    rows = store(with_features(targeted, dictionary).select(*SAMPLE_COLUMNS, "programa", STATE_COLUMN))
+    rows = store(with_features(targeted, dictionary).select(*SAMPLE_COLUMNS, *CONTEXT_COLUMNS))
     class_sizes = dict(sorted(collect_bounded(rows.groupBy(TARGET_COLUMN).count(), MAX_CLASSES, "target classes")))
     if not class_sizes:
-        raise InvalidInputError("No samples: no row is followed by a row with a state")
+        raise InvalidInputError("No samples. No transitions were found, as no row is followed by a row with a state")
     return Samples(rows, dictionary, class_sizes)

@@ -15,6 +15,7 @@ from termtrail.sources.scratch import cached, pin
 # segment or per hot key can be broadcast at any scale.
 MAX_CUTS = 1 << 16
 CUTS = "_cuts"
+HOT_KEY_NUMBER = "_hot_key_number"
 
 _DRAWS_PER_SEGMENT = 16
 _SEED = 42
@@ -26,8 +27,10 @@ def as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column, prepare: Preparation = as_they_are) -> DataFrame | None:
-    """One row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot."""
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], position: Column, prepare: Preparation = as_they_are
+) -> DataFrame | None:
+    """One numbered row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot."""
     if rows.isLocal():
         return None
     segment_rows = SEGMENT_ROWS.of(rows.sparkSession)
@@ -39,8 +42,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column, prepare: P
             return None
         thinned = draws.sample(min(1.0, stride * (MAX_CUTS // 2) / total), _SEED + 1)
         ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        # The limit is twice the expected number. Were it ever reached, some segments would merely be longer.
         cuts = ranked.where(F.col("_rank") % stride == 0).limit(MAX_CUTS)
-        return pin(cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias(CUTS)))
+        hot_keys = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias(CUTS))
+        return pin(hot_keys.withColumn(HOT_KEY_NUMBER, F.monotonically_increasing_id()))
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:

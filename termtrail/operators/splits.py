@@ -14,7 +14,7 @@ from termtrail.errors import InvalidInputError
 from termtrail.operators.histories import Histories
 from termtrail.operators.measures import row_number
 from termtrail.operators.samples import MAX_CLASSES, Samples
-from termtrail.sources.scratch import collect_bounded, pin
+from termtrail.sources.scratch import collect_bounded, pin, unshuffled
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
@@ -46,7 +46,7 @@ def stratified_split(samples: Samples, test_share: float = TEST_SHARE, seed: int
     lot = F.struct((F.xxhash64(F.lit(seed), "row_id") / 2.0**64 + 0.5).alias("draw"), F.col("row_id"))
     quotas = {label: quota for label, quota in apportion(samples.class_sizes, test_share).items() if quota}
     margin = 3.0
-    while (cutoffs := _highest_test_lots(samples, lot, quotas, margin)).count() < len(quotas):
+    while unshuffled(cutoffs := _highest_test_lots(samples, lot, quotas, margin)).count() < len(quotas):
         margin *= 4
     return (
         samples.rows.join(F.broadcast(cutoffs), TARGET_COLUMN, "left")

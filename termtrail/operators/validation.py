@@ -12,7 +12,7 @@ from termtrail.domain import TARGET_COLUMN
 from termtrail.errors import InvalidInputError
 from termtrail.operators import evaluation
 from termtrail.operators.forest import SHALLOW_FOREST, ForestSettings, NextStateModel, count_samples, fit_forest
-from termtrail.operators.samples import Samples, with_features
+from termtrail.operators.samples import TARGET_PERIOD, Samples, with_features
 from termtrail.operators.splits import N_FOLDS, TEST, TEST_SHARE, TRAIN, assign_folds, stratified_split
 from termtrail.session import run_together
 from termtrail.sources.scratch import pin, unshuffled
@@ -63,20 +63,38 @@ def cross_validate(samples: Samples, settings: ForestSettings = SHALLOW_FOREST,
 
 def fold_scores(cross_validation: DataFrame) -> DataFrame:
     """One row per fold of :func:`cross_validate`, with the mean and spread of the accuracies."""
-    as_runs = cross_validation.withColumns({"run_id": F.col("fold"), "stage": F.lit(TEST)})
-    folds = evaluation.run_scores(as_runs).withColumn("validation", F.lit(0))
     all_folds = Window.partitionBy("validation")
-    return folds.select(
-        F.col("run_id").alias("fold"),
-        (F.sum("support").over(all_folds) - F.col("support")).alias("n_train"),
-        F.col("support").alias("n_test"),
+    return _scores_by(cross_validation, "fold").withColumn("validation", F.lit(0)).select(
+        "fold",
+        (F.sum("n_test").over(all_folds) - F.col("n_test")).alias("n_train"),
+        "n_test",
         "accuracy",
-        F.col("balanced_accuracy").alias("recall_macro"),
+        "recall_macro",
         F.avg("accuracy").over(all_folds).alias("cross_val_mean"),
         F.stddev_pop("accuracy").over(all_folds).alias("cross_val_std"),
     )
 
 
+def validate_on_latest_terms(samples: Samples, n_terms: int, settings: ForestSettings = SHALLOW_FOREST) -> DataFrame:
+    """Scores for each of the latest terms, of a forest that has seen no state from any of them.
+
+    A random split lets a model learn from the very terms and students it is tested on; this does not.
+    """
+    period = F.col(TARGET_PERIOD)
+    counted = count_samples(samples.rows, TARGET_PERIOD)
+    cutoff = counted.select(period).distinct().orderBy(period.desc()).limit(n_terms).agg(F.min(period)).first()[0]
+    model = fit_forest(counted.where(period < cutoff), samples.dictionary, settings)
+    scores = _scores_by(model.tally(counted.where(period >= cutoff), [TARGET_PERIOD]), TARGET_PERIOD)
+    return scores.withColumnRenamed(TARGET_PERIOD, "periodo")
+
+
+def program_scores(samples: Samples, settings: ForestSettings = SHALLOW_FOREST) -> DataFrame:
+    """The forest's hold-out scores within each programme."""
+    model, split = fit_on_split(samples, settings)
+    tested = count_samples(split.where(F.col("split") == TEST), "programa")
+    return _scores_by(model.tally(tested, ["programa"]), "programa")
+
+
 def compare_variants(
     samples: Samples, variants: Mapping[ForestSettings, str], test_share: float = TEST_SHARE
 ) -> DataFrame:
@@ -116,6 +134,16 @@ def compare_copies(samples: Samples, original: NextStateModel, copy: NextStateMo
     )
 
 
+def _scores_by(counts: DataFrame, group: str) -> DataFrame:
+    """Score the held-out predictions of each group as if it were a run of its own."""
+    return evaluation.run_scores(counts.withColumns({"run_id": F.col(group), "stage": F.lit(TEST)})).select(
+        F.col("run_id").alias(group),
+        F.col("support").alias("n_test"),
+        "accuracy",
+        F.col("balanced_accuracy").alias("recall_macro"),
+    )
+
+
 def _training_side(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == TRAIN)
 

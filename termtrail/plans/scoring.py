@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 
 from termtrail.operators import forms, requests
-from termtrail.session import run_together
 from termtrail.sources.model_store import load_model
 from termtrail.sources.outputs import Output
-from termtrail.sources.scratch import cached
 
 RESPONSES, REJECTED_REQUESTS, REJECTED_FORMS = "responses", "rejected_requests", "rejected_forms"
 
@@ -14,21 +12,15 @@ RESPONSES, REJECTED_REQUESTS, REJECTED_FORMS = "responses", "rejected_requests",
 def validate_backlog(deliveries: DataFrame, folder: str) -> DataFrame:
     """Write and return each request's outcome and features. Refused ones are quarantined with their body."""
     output = Output(folder)
-    with cached(requests.validate_deliveries(deliveries)) as validated:
-        output.table(REJECTED_REQUESTS, requests.rejected_requests(validated))
-        return output.table("validated_requests", validated.select(*requests.VALIDATED_COLUMNS))
+    validated = output.table("validated_requests", requests.validate_deliveries(deliveries))
+    output.table(REJECTED_REQUESTS, requests.rejected_requests(validated))
+    return validated.select(*requests.VALIDATED_COLUMNS)
 
 
 def score_backlog(deliveries: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer every request with the saved model, as JSON. Refused ones are also quarantined with their body."""
-    spark, output = deliveries.sparkSession, Output(folder)
-    with cached(requests.validate_deliveries(deliveries)) as validated:
-        model, _ = run_together(
-            spark,
-            lambda: load_model(spark, model_folder),
-            lambda: output.table(REJECTED_REQUESTS, requests.rejected_requests(validated)),
-        )
-        return output.json(RESPONSES, requests.answer_requests(validated, model))
+    model = load_model(deliveries.sparkSession, model_folder)
+    return Output(folder).json(RESPONSES, requests.answer_requests(validate_backlog(deliveries, folder), model))
 
 
 def score_forms(submitted: DataFrame, model_folder: str, folder: str) -> DataFrame:

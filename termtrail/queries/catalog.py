@@ -20,7 +20,20 @@ from termtrail.queries import (
     uploads,
 )
 
-_AREAS = (records, trajectories, transitions, cohorts, uploads, checkpoints, samples, models, evaluation, dashboard, serving, streams)
+_AREAS = (
+    records,
+    trajectories,
+    transitions,
+    cohorts,
+    uploads,
+    checkpoints,
+    samples,
+    models,
+    evaluation,
+    dashboard,
+    serving,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

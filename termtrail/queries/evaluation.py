@@ -47,7 +47,8 @@ def certainty_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's scores and confusion matrix as a JSON document."""
-    documents = training.write_run_documents(read_table(spark, folder, "logged_predictions"), new_folder(spark, "metrics"))
+    predictions = read_table(spark, folder, "logged_predictions")
+    documents = training.write_run_documents(predictions, new_folder(spark, "metrics"))
     return documents.select(
         "run_id",
         "matriz_confusion.etiquetas",

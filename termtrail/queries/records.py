@@ -43,6 +43,11 @@ def repeated_periods(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_periods(_typed_records(spark, folder))
 
 
+def cumulative_grade_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose cumulative grade cannot follow from the term before, as after a typing error."""
+    return quality.implausible_cumulative_grades(cleaning.term_histories(_typed_records(spark, folder)))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per export file and raw column."""
     return quality.missing_values(read_table(spark, folder, "term_records"), RAW_COLUMNS, by=["source_file"])

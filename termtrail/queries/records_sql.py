@@ -93,6 +93,17 @@ GROUP BY id, periodo
 HAVING n_records > 1
 """
 
+CUMULATIVE_GRADE_CHECK = f"""
+WITH steps AS (
+    SELECT record_id, id, periodo, lag(own_ppa) OVER (PARTITION BY id ORDER BY periodo, record_id) AS previous_ppa,
+           own_ppp AS ppp, own_ppa AS ppa
+    FROM ({TYPED_RECORDS})
+)
+SELECT *, least(abs(ppa - previous_ppa), abs(ppa - ppp)) AS excess
+FROM steps
+WHERE ((ppa > previous_ppa AND ppa > ppp) OR (ppa < previous_ppa AND ppa < ppp)) AND excess > 0.015
+"""
+
 NULL_PROFILE = """
 WITH flags AS (
     SELECT source_file,

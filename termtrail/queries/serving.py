@@ -54,6 +54,11 @@ def ranked_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.format_outputs(read_table(spark, folder, "model_outputs"))
 
 
+def response_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Those responses as JSON bodies, with the classes in ranked order, ready to be handed to clients."""
+    return responses.response_bodies(ranked_responses(spark, folder), "output_id")
+
+
 def top3_states(spark: SparkSession, folder: str) -> DataFrame:
     """The three likeliest states of every response, as advisors see them."""
     return responses.top_states(ranked_responses(spark, folder), "output_id")

@@ -36,7 +36,9 @@ def merge_late_records(spark: SparkSession, folder: str, cutoff: str = CHECKPOIN
     is_old = F.col("arrived_at").cast("timestamp_ntz") < F.lit(cutoff).cast("timestamp_ntz")
     trajectories.build_checkpoint(raw.where(is_old), output)
     changes = trajectories.merge_records(raw.where(~is_old), output)
-    return changes.select("record_id", "action", "id", "periodo", *GRADES, STATE_COLUMN, SYMBOL_COLUMN, "previous_state")
+    return changes.select(
+        "record_id", "action", "id", "periodo", *GRADES, STATE_COLUMN, SYMBOL_COLUMN, "previous_state"
+    )
 
 
 def rule_set_trajectories(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtrail.operators import sheets
-from termtrail.operators.sheets import CSV, WORKBOOK
+from termtrail.operators.sheets import CSV, WORKBOOK, SheetFormat
 from termtrail.plans import ingestion
 from termtrail.sources.scratch import new_folder
 from termtrail.sources.tables import read_table, spread
@@ -16,7 +16,7 @@ def upload_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The first sheet of every workbook as one long table of cells."""
-    return ingestion.extract_cells(spread(read_table(spark, folder, "workbooks")), WORKBOOK, new_folder(spark, "workbooks"))
+    return ingestion.extract_cells(_files(spark, folder, "workbooks"), WORKBOOK, new_folder(spark, "workbooks"))
 
 
 def upload_column_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,15 +30,32 @@ def upload_aligned_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each file can be processed and, if not, why."""
-    validated = sheets.validate(sheets.align(_opened_uploads(spark, folder)))
-    return validated.select("upload_id", "status", "missing_columns", "n_lines")
+    """Whether each CSV file can be processed and, if not, why."""
+    return _validation(_files(spark, folder, "uploads"), CSV)
+
+
+def workbook_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each workbook can be processed and, if not, why."""
+    return _validation(_files(spark, folder, "workbooks"), WORKBOOK)
 
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The trajectories of all valid files in the inbox, each file on its own."""
-    return ingestion.ingest_files(spread(read_table(spark, folder, "uploads")), CSV, new_folder(spark, "inbox")).drop("path")
+    """The trajectories of all valid CSV files in the inbox, each file on its own."""
+    return ingestion.ingest_files(_files(spark, folder, "uploads"), CSV, new_folder(spark, "inbox")).drop("path")
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The trajectories of all valid workbooks, earlier versions included, for reprocessing an inbox at once."""
+    return ingestion.ingest_files(_files(spark, folder, "workbooks"), WORKBOOK, new_folder(spark, "inbox"))
+
+
+def _files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spread(read_table(spark, folder, table))
 
 
 def _opened_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.open_sheets(spread(read_table(spark, folder, "uploads")), CSV)
+    return sheets.open_sheets(_files(spark, folder, "uploads"), CSV)
+
+
+def _validation(files: DataFrame, kind: SheetFormat) -> DataFrame:
+    return sheets.inspect(files, kind).select(kind.id_column, "status", "missing_columns", "n_lines")

@@ -24,7 +24,9 @@ fields AS (SELECT upload_id, line_no, generate_subscripts(fields, 1) AS place, u
 SELECT upload_id, line_no, place, if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw) AS field FROM fields
 """
 
-_HEADERS = f"SELECT upload_id, field AS column_name, min(place) AS place FROM ({_FIELDS}) WHERE line_no = 0 GROUP BY ALL"
+_HEADERS = f"""
+SELECT upload_id, field AS column_name, min(place) AS place FROM ({_FIELDS}) WHERE line_no = 0 GROUP BY ALL
+"""
 
 UPLOAD_CELLS = f"""
 SELECT upload_id, line_no, column_name, {unless_missing("field")} AS value

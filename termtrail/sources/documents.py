@@ -22,4 +22,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     whole = files.reader(spark, "*.json").text(files.literal(path), wholetext=True)
     whole = whole.where(~F.col("_metadata.file_name").startswith("part-")).select(file.alias("report_id"), text)
     lines = files.reader(spark, _SPARK_PARTS).text(files.literal(path))
-    return whole.unionByName(lines.select(F.concat_ws("#", file, F.get_json_object("value", "$.run_id")).alias("report_id"), text))
+    return whole.unionByName(
+        lines.select(F.concat_ws("#", file, F.get_json_object("value", "$.run_id")).alias("report_id"), text)
+    )

@@ -34,7 +34,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str | int]:
-        size = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        size = (
+            {"maxFilesPerTrigger": self.files_per_batch}
+            if self.files_per_batch
+            else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        )
         # By default Spark passes over files that are a week older than the newest one.
         return {**size, "maxFileAge": "36500d"}
 

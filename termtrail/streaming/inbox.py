@@ -44,7 +44,9 @@ class InboxStream(StreamJob):
             F.sum("n").alias("n_rows"), F.count("id").alias("n_students"), F.count_if("excluded").alias("n_excluded")
         )
         disposition = (
-            F.when(F.col("n_rows").isNotNull(), "published").when(F.col("status") == VALID, "superseded").otherwise("quarantined")
+            F.when(F.col("n_rows").isNotNull(), "published")
+            .when(F.col("status") == VALID, "superseded")
+            .otherwise("quarantined")
         )
         counts = ["n_rows", "n_students", "n_excluded"]
         received = self.table("received").read().join(held, file_id, "left")
@@ -63,17 +65,17 @@ class InboxStream(StreamJob):
 
     def _publish(self, inspected: DataFrame, received: DataFrame, batch_id: int) -> None:
         file_id = self.kind.id_column
-        versions = received.withColumn("is_new", F.lit(True))
-        if (earlier := self.table("received").before(batch_id)) is not None:
-            versions = versions.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        winners = stage(
-            versions.where(F.col("status") == VALID)
-            .groupBy("path")
-            .agg(F.max(F.struct("arrived_at", file_id, "is_new")).alias("latest"))
-            .where("latest.is_new")
-            .select("path", f"latest.{file_id}")
-        )
-        rows = sheets.file_trajectories(inspected.join(winners, file_id, "left_semi"), self.kind, self.thresholds)
+        chosen = inspected.join(self._newly_published(received, batch_id), file_id, "left_semi")
+        rows = sheets.file_trajectories(chosen, self.kind, self.thresholds)
         # A file without usable lines keeps one empty row, so that it still replaces its earlier version.
-        empty = winners.join(inspected.where(~sheets.has_students()).select(file_id), file_id, "left_semi")
+        empty = chosen.where(~sheets.has_students()).select("path", file_id)
         self.table(TRAJECTORIES, "path").write(rows.unionByName(empty, allowMissingColumns=True), batch_id)
+
+    def _newly_published(self, received: DataFrame, batch_id: int) -> DataFrame:
+        """The files of this batch that are now the latest valid version of their path."""
+        published, version = self.table("published", "path"), F.struct("arrived_at", self.kind.id_column)
+        latest = received.where(F.col("status") == VALID).groupBy("path").agg(F.max(version).alias("offered"))
+        if (earlier := published.before(batch_id)) is not None:
+            latest = latest.join(earlier.select("path", version.alias("held")), "path", "left")
+            latest = latest.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+        return published.write(latest.select("path", "offered.*"), batch_id)

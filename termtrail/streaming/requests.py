@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.operators import requests
@@ -25,8 +25,8 @@ class ScoringStream(StreamJob):
 
     def answers(self) -> DataFrame:
         """Everything written so far: the responses, and the refusals from the quarantine in the same layout."""
-        refused = self.table(REJECTED_REQUESTS).read()
-        refusals = refused.select("request_id", F.col("reason").alias("outcome"), F.lit(requests.REFUSED).alias("status_code"))
+        refused = self.table(REJECTED_REQUESTS).read().select("request_id", F.col("reason").alias("outcome"))
+        refusals = refused.withColumn("status_code", F.lit(requests.REFUSED))
         return self.table(RESPONSES).read().unionByName(refusals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,28 +48,33 @@ class OutcomeStream(StreamJob):
         return self.table("hourly_outcomes", *_HOURLY_KEY).read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hourly = self.table("hourly_outcomes", *_HOURLY_KEY)
-        validated = requests.validate_deliveries(spread(batch)).select("request_id", "received_at", "outcome", "n_deliveries")
-        hour = {"day": F.to_date("received_at"), "hour": F.hour("received_at")}
-        outcomes = stage(validated.withColumns(hour))
-        fresh = _first_deliveries(outcomes, self.table("seen"), batch_id).select(*_HOURLY_KEY, F.lit(1).alias("n_requests"))
-        additions = fresh.unionByName(outcomes.select(*_HOURLY_KEY, "n_deliveries"), allowMissingColumns=True)
+        validated = requests.validate_deliveries(spread(batch))
+        outcomes = stage(validated.select("request_id", "received_at", "outcome", "n_deliveries"))
+        fresh = _first_deliveries(outcomes, self.table("seen"), batch_id)
+        new_requests = _per_hour(fresh, n_requests=F.count("*"), n_deliveries=F.lit(0))
+        deliveries = _per_hour(outcomes, n_requests=F.lit(0), n_deliveries=F.sum("n_deliveries"))
+
+        hourly, parts = self.table("hourly_outcomes", *_HOURLY_KEY), new_requests.unionByName(deliveries)
         if (earlier := hourly.before(batch_id)) is not None:
-            additions = additions.unionByName(earlier.join(outcomes.select(*_HOURLY_KEY).distinct(), list(_HOURLY_KEY), "left_semi"))
-        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_requests", "n_deliveries"))
-        hourly.write(additions.groupBy(*_HOURLY_KEY).agg(*totals), batch_id)
+            parts = parts.unionByName(earlier.join(deliveries, list(_HOURLY_KEY), "left_semi"))
+        totals = (F.sum(name).alias(name) for name in ("n_requests", "n_deliveries"))
+        hourly.write(parts.groupBy(*_HOURLY_KEY).agg(*totals), batch_id)
+
+
+def _per_hour(outcomes: DataFrame, **counts: Column) -> DataFrame:
+    timed = outcomes.withColumns({"day": F.to_date("received_at"), "hour": F.hour("received_at")})
+    return timed.groupBy(*_HOURLY_KEY).agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def _first_deliveries(distinct: DataFrame, seen: VersionedTable, batch_id: int) -> DataFrame:
     """The requests that no earlier batch held. All requests of this batch are noted in ``seen``.
 
-    A repeated delivery carries the original ``received_at``, so files outside the batch's span of times are
-    skipped by their statistics.
+    A repeated delivery carries the original ``received_at``, so the files of ``seen`` that lie outside this
+    batch's days are skipped by their statistics.
     """
-    seen.write(distinct.select("request_id", "received_at"), batch_id)
+    noted = seen.write(distinct.select("request_id", F.to_date("received_at").alias("day")), batch_id)
     earlier = seen.before(batch_id)
     if earlier is None:
         return distinct
-    bounds = distinct.agg(*(bound("received_at").cast("string") for bound in (F.min, F.max))).first()
-    first, last = (F.lit(bound).cast(distinct.schema["received_at"].dataType) for bound in bounds)
-    return distinct.join(earlier.where(F.col("received_at").between(first, last)), "request_id", "left_anti")
+    same_days = earlier.where(F.col("day").between(*noted.agg(F.min("day"), F.max("day")).first()))
+    return stage(distinct.join(same_days, "request_id", "left_anti"))

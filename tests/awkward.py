@@ -91,7 +91,17 @@ def request_body(ppp="3.5", ppa="3", state="2", program="7", extra=""):
 
 def score_requests(pick):
     values = ["3.5", "2", "2.0", "1e0", "-1", "true", "false", "1e200"] * 4 + ['"3"', "null", "[3]", "{}", "NaN"]
-    bodies = [None, "", "null", "[]", "{}", '{"PPP": 1}', "{bad", request_body() + "x", request_body(extra=', "PPP": 1')]
+    bodies = [
+        None,
+        "",
+        "null",
+        "[]",
+        "{}",
+        '{"PPP": 1}',
+        "{bad",
+        request_body() + "x",
+        request_body(extra=', "PPP": 1'),
+    ]
     bodies += [request_body(*(pick(values) for _ in range(4))) for _ in range(60)]
     methods = ["POST"] * 6 + ["OPTIONS", "options", None]
     rows = [(n, START + timedelta(minutes=pick(range(400))), pick(methods), body) for n, body in enumerate(bodies)]
@@ -132,7 +142,13 @@ def metrics_files(pick):
         return pick([scores, scores, scores, {}, None, "", [scores]])
 
     def document():
-        matrices = [[[1, 2], [3, 4]]] * 5 + [[[1, 2], [3]], [[1, 2], None], [[1, 2.5], [3, 4]], [[1, "2"], [3, 4]], [1, 2]]
+        matrices = [[[1, 2], [3, 4]]] * 5 + [
+            [[1, 2], [3]],
+            [[1, 2], None],
+            [[1, 2.5], [3, 4]],
+            [[1, "2"], [3, 4]],
+            [1, 2],
+        ]
         parameters = {"n_estimators": pick([*numbers, 2**40]), "max_features": pick(["sqrt", 2])}
         confusion = {"valores_absolutos": pick(matrices), "etiquetas": pick([["é", "a"]] * 4 + [["a"], ["a", 1], "ab"])}
         members = {
@@ -152,7 +168,9 @@ def metrics_files(pick):
 
 def events(pick):
     times = [None, *(START + timedelta(microseconds=n) for n in range(5))]
-    return [(pick(range(3)), pick(times), pick([1, 1, 1, 2, 3, None]), pick(["a", "a", "B", "", None])) for _ in range(200)]
+    return [
+        (pick(range(3)), pick(times), pick([1, 1, 1, 2, 3, None]), pick(["a", "a", "B", "", None])) for _ in range(200)
+    ]
 
 
 def rows_of(name):

@@ -26,13 +26,7 @@ def spark(tmp_path_factory):
 def tables():
     """Gives the folder of a named set of tables."""
     root = Path(os.environ["TEST_DATA_DIR"])
-
-    def folder(name):
-        if name == "odd" and not (root / name).is_dir():
-            pytest.skip("the tables with extra nulls and repeats are not installed")
-        return str(root / name)
-
-    return folder
+    return lambda name: str(root / name)
 
 
 @pytest.fixture

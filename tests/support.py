@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RAW_SCHEMA = (
-    "record_id bigint, id string, periodo string, programa string, promedio double, promedio_acumulado double, estado string"
+    "record_id bigint, id string, periodo string, programa string, "
+    "promedio double, promedio_acumulado double, estado string"
 )
 CHECKPOINT_SCHEMA = (
     "row_id bigint, path string, id string, periodo bigint, programa string, ppp double, ppa double, "
@@ -104,7 +105,9 @@ def workbook(rows=(), *, sheet_data=None, shared=None, target="worksheets/sheet7
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     if sheet_data is None:
-        lines = ("".join(cell(f"{chr(65 + i)}{n}", value) for i, value in enumerate(row)) for n, row in enumerate(rows, 1))
+        lines = (
+            "".join(cell(f"{chr(65 + i)}{n}", value) for i, value in enumerate(row)) for n, row in enumerate(rows, 1)
+        )
         sheet_data = "".join(f"<row>{line}</row>" for line in lines)
     links = f'<Relationship Id="b" Target="worksheets/sheet1.xml"/><Relationship Id="a" Target="{target}"/>'
     parts = {

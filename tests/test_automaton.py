@@ -26,7 +26,11 @@ RESULT = ("id", "periodo", STATE_COLUMN, SYMBOL_COLUMN)
 
 
 def raw_records(spark, histories):
-    terms = [(str(s), str(t), "A", *GRADES_OF[kind], None) for s, kinds in enumerate(histories) for t, kind in enumerate(kinds)]
+    terms = [
+        (str(s), str(t), "A", *GRADES_OF[kind], None)
+        for s, kinds in enumerate(histories)
+        for t, kind in enumerate(kinds)
+    ]
     return frame(spark, RAW_SCHEMA, [(n, *term) for n, term in enumerate(terms)])
 
 
@@ -65,7 +69,9 @@ def test_both_forms_follow_the_rules_on_every_history_of_six_terms(spark):
 def test_milestones_are_carried_across_segments(spark, as_if_huge):
     chance = random.Random(1)
     histories = [chance.choices(list(GRADES_OF), [6, 2, 2, 1], k=25) for _ in range(150)]
-    assert_same_rows(run_automaton(clean_histories(raw_records(spark, histories))).rows.select(*RESULT), by_hand(histories))
+    assert_same_rows(
+        run_automaton(clean_histories(raw_records(spark, histories))).rows.select(*RESULT), by_hand(histories)
+    )
 
 
 def test_rules_that_never_forget_survive_segment_and_batch_borders(spark, at_either_size):
@@ -73,7 +79,9 @@ def test_rules_that_never_forget_survive_segment_and_batch_borders(spark, at_eit
     rules = [Rule(s, kind, t, t[0]) for kind in GRADES_OF for s, t in zip(states, chance.sample(states, len(states)))]
     histories = [chance.choices(list(GRADES_OF), k=length) for length in (1, 2, 9, 700)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
-        walked = regulations.run_rule_sets(clean_histories(raw_records(spark, histories)), {"x": rules}, ["id", "periodo"])
+        walked = regulations.run_rule_sets(
+            clean_histories(raw_records(spark, histories)), {"x": rules}, ["id", "periodo"]
+        )
         assert_same_rows(walked.drop("rule_set", "period_class"), by_hand(histories, rules))
 
 

@@ -46,7 +46,10 @@ def test_long_run_mix_of_periodic_reducible_and_slow_chains(spark):
 
 
 def test_each_programmes_long_run_mix_is_unchanged_by_another_step(spark, awkward_tables):
-    mix = {(program, state): share for program, state, _, share in tuples(transitions.long_run_state_mix(spark, awkward_tables))}
+    mix = {
+        (program, state): share
+        for program, state, _, share in tuples(transitions.long_run_state_mix(spark, awkward_tables))
+    }
     stepped = Counter(mix)
     for program, source, target, _, p, _ in tuples(transitions.program_transition_matrices(spark, awkward_tables)):
         stepped[program, source] -= mix[program, source] * p

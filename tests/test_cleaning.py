@@ -40,7 +40,9 @@ def test_the_first_alias_wins_and_unknown_columns_are_dropped(spark, tmp_path):
     raw = frame(spark, schema, [(1, "rival", 5, 20191.0, "A", " 3.5", "x"), (2, "rival", None, 20191.0, "A", "3", "y")])
     assert cleaning.align_columns(raw).columns == ["record_id", "id", "periodo", "programa", "ppp", "ppa"]
     assert cleaned(raw, *cleaning.TERM_COLUMNS) == [("5", 20191, "A", 3.5, 3.5, None)]
-    assert tuples(trajectories.quarantine_records(raw, str(tmp_path))) == [("missing_id", 2, "rival", None, 20191.0, "A", "3", "y")]
+    assert tuples(trajectories.quarantine_records(raw, str(tmp_path))) == [
+        ("missing_id", 2, "rival", None, 20191.0, "A", "3", "y")
+    ]
 
 
 def test_a_table_without_grades_gets_zeros(spark):
@@ -70,7 +72,9 @@ def test_exported_files_follow_student_order_by_name(spark, awkward_tables, tmp_
 
 def test_student_estimates_are_within_five_percent(spark, tables):
     sql = f"SELECT programa, periodo, count(*), count(DISTINCT id) FROM ({TYPED_RECORDS}) GROUP BY CUBE (1, 2)"
-    exact, estimated = tuples(run_sql(sql, tables("sf0.01"))), tuples(records.approx_student_counts(spark, tables("sf0.01")))
+    exact, estimated = tuples(run_sql(sql, tables("sf0.01"))), tuples(
+        records.approx_student_counts(spark, tables("sf0.01"))
+    )
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(abs(guess[3] - truth[3]) <= max(3, 0.05 * truth[3]) for guess, truth in zip(estimated, exact))
 

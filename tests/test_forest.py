@@ -54,7 +54,11 @@ def test_bundling_identical_samples_keeps_the_accuracy(samples, monkeypatch):
     def recall():
         heavy = count_samples(samples.rows.where("row_id % 2 = 0")).withColumn("count", F.col("count") * 20)
         tally = fit_forest(heavy, samples.dictionary, SMALL).tally(count_samples(samples.rows.where("row_id % 2 = 1")))
-        return evaluation.run_scores(tally.withColumns({"run_id": F.lit(0), "stage": F.lit("test")})).first().balanced_accuracy
+        return (
+            evaluation.run_scores(tally.withColumns({"run_id": F.lit(0), "stage": F.lit("test")}))
+            .first()
+            .balanced_accuracy
+        )
 
     monkeypatch.setattr(forest, "SINGLY_DRAWN_SAMPLES", 10**9)
     singly = recall()
@@ -77,6 +81,20 @@ def test_cross_validation_predicts_every_sample_once(samples):
     assert folds.recall_macro.mean() >= 0.6
 
 
+def test_the_latest_terms_are_predicted_from_earlier_ones(samples):
+    terms = sorted(samples.rows.groupBy("target_periodo").count().collect())
+    scores = sorted(validation.validate_on_latest_terms(samples, 3, SMALL).collect())
+    assert [row[:2] for row in scores] == terms[-3:]
+    assert all(row.accuracy > 0.7 for row in scores)
+
+
+def test_programme_scores_add_up_to_the_overall_ones(samples):
+    programs = validation.program_scores(samples, SMALL).toPandas()
+    overall = evaluation.run_scores(validation.hold_out(samples, SMALL).tally).first()
+    assert programs.n_test.sum() == overall.support
+    assert (programs.n_test * programs.accuracy).sum() == pytest.approx(overall.support * overall.accuracy)
+
+
 def test_all_features_beat_the_grades_alone(samples):
     variants = {SMALL: "all", replace(SMALL, features=GRADE_FEATURES): "grades"}
     scores = {row.features: row for row in validation.compare_variants(samples, variants).collect()}

@@ -37,7 +37,9 @@ FOLD_HITS = [9242, 9268, 9442, 9355, 9317]
 
 
 def test_the_document_of_a_known_run(spark):
-    tally = [(1, "test", None, t, p, n) for t, row in zip(SERVED_STATES, MATRIX) for p, n in zip(SERVED_STATES, row) if n]
+    tally = [
+        (1, "test", None, t, p, n) for t, row in zip(SERVED_STATES, MATRIX) for p, n in zip(SERVED_STATES, row) if n
+    ]
     for fold, hits in enumerate(FOLD_HITS, start=1):
         tally += [(1, "cv", fold, "PAP", "PAP", hits), (1, "cv", fold, "PAP", "PAT", 10_000 - hits)]
     schema = "run_id bigint, stage string, fold int, y_true string, y_pred string, n bigint"

@@ -11,7 +11,8 @@ from termtrail.domain import SERVED_STATES
 from termtrail.errors import MissingSourceError
 from termtrail.operators import forms, requests
 from termtrail.plans import scoring
-from termtrail.queries.serving_sql import REQUEST_VALIDATION
+from termtrail.queries.serving import response_bodies
+from termtrail.queries.serving_sql import RANKED_RESPONSES, REQUEST_VALIDATION
 from termtrail.sources.model_store import load_model
 from termtrail.sources.tables import read_table
 from tests import awkward
@@ -87,7 +88,9 @@ def test_typed_states_are_cut_without_rounding(spark):
 
 
 def test_a_backlog_is_answered_and_refusals_are_quarantined(spark, awkward_tables, saved_model, tmp_path):
-    answers = scoring.score_backlog(read_table(spark, awkward_tables, "score_requests"), saved_model, str(tmp_path)).collect()
+    answers = scoring.score_backlog(
+        read_table(spark, awkward_tables, "score_requests"), saved_model, str(tmp_path)
+    ).collect()
     expected = {row[0]: row[1:] for row in tuples(run_sql(REQUEST_VALIDATION, awkward_tables))}
     assert sorted(row[:2] for row in answers) == sorted((request, row[0]) for request, row in expected.items())
 
@@ -109,7 +112,9 @@ def test_a_backlog_is_answered_and_refusals_are_quarantined(spark, awkward_table
 
 def test_scoring_needs_a_model(spark, awkward_tables, tmp_path):
     with pytest.raises(MissingSourceError, match="No saved model"):
-        scoring.score_backlog(read_table(spark, awkward_tables, "score_requests"), str(tmp_path / "none"), str(tmp_path))
+        scoring.score_backlog(
+            read_table(spark, awkward_tables, "score_requests"), str(tmp_path / "none"), str(tmp_path)
+        )
 
 
 def test_forms_become_payloads_that_pass_validation(spark, awkward_tables, tmp_path, at_either_size):
@@ -125,14 +130,20 @@ def test_forms_become_payloads_that_pass_validation(spark, awkward_tables, tmp_p
             accepted.append((form, "ok", None, *grades, *reversed(codes)))
     assert_same_rows(payloads.drop("payload"), expected)
 
-    sent = payloads.dropna(subset=["payload"]).select("form_id", F.lit("POST"), "payload").toDF("request_id", "http_method", "body")
+    sent = (
+        payloads.dropna(subset=["payload"])
+        .select("form_id", F.lit("POST"), "payload")
+        .toDF("request_id", "http_method", "body")
+    )
     assert_same_rows(requests.validate_requests(sent).select(*requests.VALIDATED_COLUMNS), accepted)
     assert spark.read.parquet(str(tmp_path / "rejected_forms")).count() == len(expected) - len(accepted)
 
 
 def test_forms_are_coded_by_the_models_own_dictionary(spark, tables, saved_model, tmp_path):
     submitted = read_table(spark, tables("sf0.001"), "advisor_forms")
-    codes = {(row.dimension, row.value): row.code for row in load_model(spark, saved_model).dictionary.dropna().collect()}
+    codes = {
+        (row.dimension, row.value): row.code for row in load_model(spark, saved_model).dictionary.dropna().collect()
+    }
     answers = scoring.score_forms(submitted, saved_model, str(tmp_path)).join(submitted, "form_id").collect()
     assert len(answers) == submitted.count()
     for row in answers:
@@ -143,3 +154,13 @@ def test_forms_are_coded_by_the_models_own_dictionary(spark, tables, saved_model
             assert_ranked(row.prediccion, row.certeza, row.top3)
         else:
             assert (row.prediccion, row.certeza, row.top3) == (None, None, None)
+
+
+def test_response_bodies_keep_the_ranking(spark, awkward_tables):
+    bodies = {output: json.loads(body) for output, body in response_bodies(spark, awkward_tables).collect()}
+    for output, outcome, prediction, certainty, ranking in tuples(run_sql(RANKED_RESPONSES, awkward_tables)):
+        if outcome == "ok":
+            assert tuple(bodies[output].pop("probabilidades").items()) == ranking
+            assert list(bodies[output].values()) == [prediction, certainty, "Random Forest Classifier"]
+        else:
+            assert bodies[output] == {"error": outcome}

@@ -4,6 +4,8 @@ import csv
 import io
 from datetime import datetime
 
+import pytest
+
 from termtrail.operators import sheets
 from termtrail.operators.sheets import CSV, WORKBOOK
 from termtrail.plans import ingestion
@@ -19,7 +21,19 @@ WORKBOOK_SCHEMA = "workbook_id bigint, path string, arrived_at timestamp_ntz, co
 
 def as_workbook(content):
     lines = [line for line in (content or "").removeprefix("﻿").splitlines() if line.strip()]
-    return workbook([[field or "NA" if n else field or None for field in row] for n, row in enumerate(csv.reader(lines))])
+    return workbook(
+        [[field or "NA" if n else field or None for field in row] for n, row in enumerate(csv.reader(lines))]
+    )
+
+
+@pytest.fixture
+def awkward_workbooks(spark, tmp_path):
+    """The awkward CSV uploads, converted to workbooks."""
+    rows = [
+        (n, path.replace("csv", "xlsx").replace("CSV", "XLSX"), arrived_at, as_workbook(content))
+        for n, path, arrived_at, content in awkward.rows_of("uploads")
+    ]
+    return write_table(tmp_path, "workbooks", WORKBOOK_SCHEMA, rows)
 
 
 def test_cells_are_placed_by_address_and_texts_resolved():
@@ -46,12 +60,15 @@ def test_unreadable_workbooks_are_reported_and_stop_nothing(spark, tmp_path):
     assert faults == ["empty"] * 3 + ["unreadable"] * 4 + ["unsupported_format"]
 
 
-def test_workbooks_are_published_like_csv_files_of_the_same_content(spark, awkward_tables, tmp_path):
-    rows = [
-        (n, path.replace("csv", "xlsx").replace("CSV", "XLSX"), arrived_at, as_workbook(content))
-        for n, path, arrived_at, content in awkward.rows_of("uploads")
-    ]
-    published = streams.stream_ingest_workbooks(spark, write_table(tmp_path, "workbooks", WORKBOOK_SCHEMA, rows))
+def test_workbooks_are_validated_and_ingested_like_csv_files(spark, awkward_tables, awkward_workbooks):
+    validation = uploads.workbook_validation(spark, awkward_workbooks)
+    assert_same_rows(validation, run_sql(uploads_sql.UPLOAD_VALIDATION, awkward_tables))
+    ingested = uploads.ingest_workbooks(spark, awkward_workbooks).drop("path")
+    assert_same_rows(ingested, run_sql(uploads_sql.INGEST_UPLOADS, awkward_tables))
+
+
+def test_workbooks_are_published_like_csv_files(spark, awkward_tables, awkward_workbooks):
+    published = streams.stream_ingest_workbooks(spark, awkward_workbooks)
     expected = f"""
         SELECT line_no, * EXCLUDE line_no FROM ({uploads_sql.INGEST_UPLOADS})
         WHERE upload_id IN (SELECT upload_id FROM ({STREAM_INGEST_UPLOADS}) WHERE disposition = 'published')"""
@@ -69,7 +86,9 @@ def test_uploads_split_as_the_standard_csv_module_splits_them(spark, tables):
 
 def test_every_readable_workbook_gives_a_full_grid_of_cells(spark, tables):
     cells = uploads.workbook_cells(spark, tables("sf0.01")).toPandas()
-    sizes = cells.groupby("workbook_id").agg(n=("line_no", "size"), lines=("line_no", "max"), names=("column_name", "nunique"))
+    sizes = cells.groupby("workbook_id").agg(
+        n=("line_no", "size"), lines=("line_no", "max"), names=("column_name", "nunique")
+    )
     assert len(sizes) > 50
     assert (sizes.n == sizes.lines * sizes.names).all()
 
@@ -82,5 +101,7 @@ def test_an_inbox_folder_is_ingested_with_quarantines_and_a_rerun_replaces_the_o
     for _ in range(2):
         rows = ingestion.ingest_files(read_inbox(spark, str(inbox), CSV), CSV, str(output))
     assert tuples(rows.select("path", "id", "ppp")) == [("año 1/good.csv", "01", 4.0)]
-    assert tuples(spark.read.parquet(str(output / "failed_files")).select("path", "status")) == [("bad.csv", "bad_period")]
+    assert tuples(
+        spark.read.parquet(str(output / "failed_files")).select("path", "status")
+    ) == [("bad.csv", "bad_period")]
     assert tuples(spark.read.parquet(str(output / "rejected_lines")).select("line_no", "reason")) == [(2, "missing_id")]

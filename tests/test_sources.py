@@ -22,7 +22,11 @@ def test_csv_files_are_stacked_by_header_and_numbered_in_order(spark, tmp_path,
     (tmp_path / "notes.txt").write_text("not a table")
     rows = read_export(spark, str(tmp_path), "n")
     assert rows.columns == ["ID", "x", "id", "n"]
-    assert sorted(rows.collect()) == [("007", "two\nlines", "r", 1), ("008", None, None, 2), ("009", 'say "é"', None, 3)]
+    assert sorted(rows.collect()) == [
+        ("007", "two\nlines", "r", 1),
+        ("008", None, None, 2),
+        ("009", 'say "é"', None, 3),
+    ]
 
 
 def test_workbooks_and_parquet_files_are_numbered_too(spark, tmp_path):

@@ -49,7 +49,9 @@ def test_the_split_stays_exact_when_the_lots_are_far_from_uniform(spark):
     rows = spark.range(4_000).select(F.col("id").alias("row_id"), F.lit("a").alias("target_estado"))
     high = rows.where(F.xxhash64(F.lit(42), "row_id") > 0)
     size = high.count()
-    assert splits.stratified_split(Samples(high, None, {"a": size})).where("split = 'test'").count() == math.ceil(size / 5)
+    assert splits.stratified_split(
+        Samples(high, None, {"a": size})
+    ).where("split = 'test'").count() == math.ceil(size / 5)
 
 
 def test_samples_come_with_their_dictionary(spark, awkward_tables, tmp_path):

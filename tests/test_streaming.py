@@ -64,8 +64,12 @@ def test_request_outcomes(spark, awkward_tables, tmp_path, deliver_roughly):
 
 
 def test_scoring(spark, awkward_tables, saved_model, tmp_path, deliver_roughly):
-    job = deliver_roughly(ScoringStream(spark, str(tmp_path / "out"), load_model(spark, saved_model)), "score_requests", "responses")
-    bulk = scoring.score_backlog(read_table(spark, awkward_tables, "score_requests"), saved_model, str(tmp_path / "bulk"))
+    job = deliver_roughly(
+        ScoringStream(spark, str(tmp_path / "out"), load_model(spark, saved_model)), "score_requests", "responses"
+    )
+    bulk = scoring.score_backlog(
+        read_table(spark, awkward_tables, "score_requests"), saved_model, str(tmp_path / "bulk")
+    )
     assert_same_rows(job.answers(), bulk)
 
 
