@@ -38,12 +38,15 @@ def as_number(value: Column, booleans: bool = False) -> Column:
     return F.when(_kind(value).isin(*kinds), F.try_variant_get(value, "$", "double"))
 
 
-def as_integer(value: Column, booleans: bool = False) -> Column:
-    """A variant as a bigint if it is a whole number that fits one, such as 2 or 2.0; otherwise null."""
-    number, whole = as_number(value, booleans), F.try_variant_get(value, "$", "bigint")
+def as_integer(value: Column, number: Column | None = None) -> Column:
+    """A variant as a bigint if it is a whole number that fits one, such as 2 or 2.0; otherwise null.
+
+    ``number`` is its :func:`as_number`, if that is at hand.
+    """
+    number, whole = as_number(value) if number is None else number, F.try_variant_get(value, "$", "bigint")
     # A cast turns the double 2^63 into the largest bigint instead of failing.
     fits = (number < _BIGINT_RANGE) | (_kind(value) != "DOUBLE")
-    return F.when((number == whole) & fits, whole)
+    return F.when(number.isNotNull() & (number == whole) & fits, whole)
 
 
 def as_text(value: Column) -> Column:

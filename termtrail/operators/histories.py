@@ -110,10 +110,13 @@ def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], posi
     """Give each row of a long history the number of cuts at or before it, found by binary search."""
     most_cuts = unshuffled(cuts).agg(F.max(F.size(CUTS))).first()[0] or 0
     rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left").select(
-        rows["*"], LONG_HISTORY, CUTS, F.lit(0).alias(SEGMENT)
+        rows["*"], LONG_HISTORY, CUTS, F.when(F.col(CUTS).isNotNull(), position)
+        .alias("_position"), F.lit(0)
+        .alias(SEGMENT)
     )
     segment = F.col(SEGMENT)
     for bit in reversed(range(most_cuts.bit_length())):
         further = segment + (1 << bit)
-        rows = rows.withColumn(SEGMENT, F.when(F.get(CUTS, further - 1) <= position, further).otherwise(segment))
-    return rows.drop(CUTS)
+        is_passed = F.get(CUTS, further - 1) <= F.col("_position")
+        rows = rows.withColumn(SEGMENT, F.when(is_passed, further).otherwise(segment))
+    return rows.drop(CUTS, "_position")

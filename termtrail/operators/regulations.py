@@ -1,41 +1,51 @@
-"""The automaton under arbitrary rule tables, including ones with cycles.
+"""What if the regulation were another: the automaton under any rule tables and thresholds, all in one pass."""
 
-Such a walk is a left fold, which no window function expresses, so it runs on Arrow batches of the sorted
-segments. Long histories stay parallel because walking is associative: a first pass finds, for each of their
-segments, where every possible entry state would end up, and chaining those gives the true entry states.
-"""
-
-from __future__ import annotations
-
-import math
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from termtrail import domain
 from termtrail.domain import Rule, Thresholds
 from termtrail.errors import InvalidInputError, require_columns
 from termtrail.functions.grades import class_code
 from termtrail.functions.lookups import pick
-from termtrail.operators.histories import LONG_HISTORY, SEGMENT, Histories
-from termtrail.operators.measures import next_value
+from termtrail.operators.folding import Fold, run_folds
+from termtrail.operators.histories import Histories
+from termtrail.operators.measures import Measure, next_value
 from termtrail.sources.scratch import collect_bounded
 
-# Tasks receive this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_RULES = 100_000
-# The automaton reads a period's class by its position; a history's first row is read as one more class.
-_ADMISSION = len(domain.PERIOD_CLASSES)
+# A history's first row is read as a period class of its own, after the real ones.
+_ADMISSION = "admission"
+_INPUTS = (*domain.PERIOD_CLASSES, _ADMISSION)
+
+
+class Regulation:
+    """Rules, which may name any states and form cycles, with the thresholds that classify periods for them."""
+
+    def __init__(self, rules: Iterable[Rule] = domain.CURRENT_RULES, thresholds: Thresholds = Thresholds()) -> None:
+        rules = {rule for rule in rules if rule.period_class in domain.PERIOD_CLASSES}
+        listed = {(rule.state, rule.period_class): rule for rule in rules}
+        if len(listed) < len(rules):
+            raise InvalidInputError("A rule set has two different rules for one state and period class")
+        states = sorted({domain.FIRST_TIME, *(rule.state for rule in rules), *(rule.next_state for rule in rules)})
+        listed |= {(s, _ADMISSION): Rule(s, _ADMISSION, domain.FIRST_TIME, domain.ADMISSION_SYMBOL) for s in states}
+        self._codes = {state: code for code, state in enumerate(states)}
+        self._cases = [listed.get((s, i), Rule(s, i, s, domain.STAY_SYMBOL)) for i in _INPUTS for s in states]
+        self._thresholds = thresholds
+
+    def fold(self) -> Fold:
+        moves = np.reshape([self._codes[case.next_state] for case in self._cases], (len(_INPUTS), -1))
+        period = class_code(F.col("ppp"), F.col("ppa"), self._thresholds)
+        return Fold(moves, F.when(F.col("step") == 1, _INPUTS.index(_ADMISSION)).otherwise(period))
+
+    def state(self, move: Column) -> Column:
+        return pick([case.next_state for case in self._cases], move)
+
+    def symbol(self, move: Column) -> Column:
+        return pick([case.symbol for case in self._cases], move)
 
 
 def load_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
@@ -47,6 +57,11 @@ def load_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
     return rule_sets
 
 
+def continuation() -> dict[str, Measure]:
+    """The measure that comparisons of final states need from cleaning: ``continues`` is null on a last row."""
+    return {"continues": next_value(F.lit(True))}
+
+
 def run_rule_sets(
     cleaned: Histories,
     rule_sets: Mapping[str, Iterable[Rule]],
@@ -54,148 +69,55 @@ def run_rule_sets(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """One row per rule set and cleaned row: its ``keep`` columns, ``period_class``, ``state`` and ``symbol``."""
-    keep = [*keep, "period_class"]
-    walked = _walk(cleaned, list(rule_sets.values()), keep, thresholds)
-    return _per_rule_set(walked, rule_sets).select("rule_set", *keep, "state", "symbol")
+    regulations = {name: Regulation(rules, thresholds) for name, rules in rule_sets.items()}
+    classified = cleaned.with_columns(_class=class_code(F.col("ppp"), F.col("ppa"), thresholds))
+    walked = _per_rule_set(_walk(classified, regulations.values(), [*keep, "_class"]), regulations)
+    period_class = pick(domain.PERIOD_CLASSES, F.col("_class")).alias("period_class")
+    return walked.select("rule_set", *keep, period_class, "state", "symbol")
 
 
 def compare_with_current_rules(
     cleaned: Histories, rule_sets: Mapping[str, Iterable[Rule]], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Count students by their latest state under the regulation in force and under each rule set."""
-    followed = cleaned.measure(next_step=next_value(F.col("step")))
-    walked = _walk(followed, [*rule_sets.values(), domain.CURRENT_RULES], ["next_step"], thresholds)
-    latest = walked.where(F.col("next_step").isNull()).withColumnRenamed(f"state_{len(rule_sets)}", "current_state")
-    students = F.col("n_students")
+    """Count students by their final state today and under each rule set. Needs :func:`continuation`."""
+    proposals = {name: Regulation(rules, thresholds) for name, rules in rule_sets.items()}
+    current, students = Regulation(thresholds=thresholds), F.col("n_students")
+    last_rows = _walk(cleaned, [*proposals.values(), current], ["continues"]).where(F.col("continues").isNull())
+    current_state = current.state(F.col(f"move_{len(proposals)}"))
     return (
-        _per_rule_set(latest, rule_sets)
-        .groupBy("rule_set", "current_state", F.col("state").alias("proposed_state"))
+        _per_rule_set(last_rows, proposals)
+        .groupBy("rule_set", current_state.alias("current_state"), F.col("state").alias("proposed_state"))
         .agg(F.count("*").alias("n_students"))
         .withColumn("share", students / F.sum(students).over(Window.partitionBy("rule_set", "current_state")))
     )
 
 
-@dataclass(frozen=True)
-class _Automaton:
-    """A rule set as look-up tables. ``moves[input, state]`` is the next state's place in ``states``."""
-
-    states: pa.Array
-    moves: np.ndarray
-    symbols: pa.Array
-
-    def reached(self, inputs: np.ndarray, start: int, restarts: np.ndarray) -> np.ndarray:
-        """The state after each input. Where ``restarts`` is not negative, that state precedes the input."""
-        n_states = len(self.states)
-        jumps = np.repeat(np.arange(n_states)[:, None], n_states, axis=1)
-        inputs = np.where(restarts < 0, inputs, len(self.moves) + self.moves[inputs, restarts])
-        paths = _block_paths(np.vstack([self.moves, jumps]), inputs)
-        entries = list(accumulate(paths[-1, :-1], lambda state, block: block[state], initial=start))
-        return paths[:, np.arange(len(entries)), entries].T.ravel()[: len(inputs)]
-
-    def transfer(self, inputs: np.ndarray) -> np.ndarray:
-        """For every entry state, the state after all inputs."""
-        exits = np.arange(len(self.states))
-        for block in _block_paths(self.moves, inputs)[-1]:
-            exits = block[exits]
-        return exits
-
-
-def _block_paths(moves: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Walk about sqrt(n) blocks of the inputs side by side, from every state: ``[step, block, entry state]``."""
-    stay = np.arange(moves.shape[1])
-    moves = np.vstack([moves, stay])
-    width = math.isqrt(len(inputs))
-    steps = np.pad(inputs, (0, -len(inputs) % width), constant_values=len(moves) - 1).reshape(-1, width).T
-    return np.stack(list(accumulate(steps, lambda states, step: moves[step[:, None], states], initial=stay))[1:])
-
-
-def _compile(rules: Iterable[Rule]) -> _Automaton:
-    rules = {rule for rule in rules if rule.period_class in domain.PERIOD_CLASSES}
-    if len({(rule.state, rule.period_class) for rule in rules}) < len(rules):
-        raise InvalidInputError("A rule set has two different rules for one state and period class")
-    names = sorted({domain.FIRST_TIME, *(rule.state for rule in rules), *(rule.next_state for rule in rules)})
-    codes = {name: code for code, name in enumerate(names)}
-    moves = np.tile(np.arange(len(names)), (_ADMISSION + 1, 1))
-    symbols = np.full(moves.shape, domain.STAY_SYMBOL, dtype=object)
-    moves[_ADMISSION], symbols[_ADMISSION] = codes[domain.FIRST_TIME], domain.ADMISSION_SYMBOL
-    for rule in rules:
-        cell = domain.PERIOD_CLASSES.index(rule.period_class), codes[rule.state]
-        moves[cell], symbols[cell] = codes[rule.next_state], rule.symbol
-    return _Automaton(pa.array(names), moves, pa.array(symbols.ravel()))
-
-
-def _walk(
-    cleaned: Histories, rule_sets: Sequence[Iterable[Rule]], keep: Sequence[str], thresholds: Thresholds
-) -> DataFrame:
-    """The ``keep`` columns, with ``state_<n>`` and ``symbol_<n>`` for the n-th rule set."""
-    require_columns(cleaned.rows, domain.GRADES, "the automaton")
-    automata = [_compile(rules) for rules in rule_sets]
-    code = class_code(F.col("ppp"), F.col("ppa"), thresholds)
-    coded = cleaned.with_columns(
-        period_class=pick(domain.PERIOD_CLASSES, code), _input=F.when(F.col("step") == 1, _ADMISSION).otherwise(code)
-    )
-    if coded.has_long:
-        coded = coded.with_carries(_entry_states(coded, automata))
-        opens_segment = F.row_number().over(Window.partitionBy(*coded.segment_keys).orderBy(*coded.order)) == 1
-        coded = coded.with_columns(_entries=F.when(opens_segment, F.col("_entries")))
-    else:
-        coded = coded.with_columns(_entries=F.lit(None).cast("array<int>"))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latest = [0] * len(automata)
-        for batch in filter(len, batches):
-            inputs, result = batch["_input"].to_numpy(), batch.select(keep)
-            for n, automaton in enumerate(automata):
-                restarts = pc.list_element(batch["_entries"], n).fill_null(-1).to_numpy()
-                after = automaton.reached(inputs, latest[n], restarts)
-                before = np.where(restarts < 0, np.r_[latest[n], after[:-1]], restarts)
-                latest[n] = after[-1]
-                symbols = automaton.symbols.take(inputs * len(automaton.states) + before)
-                result = result.append_column(f"state_{n}", automaton.states.take(after))
-                result = result.append_column(f"symbol_{n}", symbols)
-            yield result
-
-    rows = coded.in_order(coded.segmented).select(*keep, "_input", "_entries")
-    added = [StructField(f"{part}_{n}", StringType()) for n in range(len(automata)) for part in ("state", "symbol")]
-    return rows.mapInArrow(walk, StructType([*rows.select(*keep).schema, *added]))
-
-
-def _entry_states(coded: Histories, automata: Sequence[_Automaton]) -> DataFrame:
-    """Per segment of a long history, the state in which each automaton enters it."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exits = {}
-        for batch in filter(len, batches):
-            history, segment, inputs = (column.to_numpy() for column in batch.columns)
-            borders = np.flatnonzero(np.diff(history) | np.diff(segment)) + 1
-            for start, stop in pairwise([0, *borders, len(inputs)]):
-                key = history[start], segment[start]
-                so_far = exits.get(key) or [np.arange(len(automaton.states)) for automaton in automata]
-                exits[key] = [a.transfer(inputs[start:stop])[states] for a, states in zip(automata, so_far)]
-        schema = pa.schema({LONG_HISTORY: pa.int64(), SEGMENT: pa.int32(), "exits": pa.list_(pa.list_(pa.int32()))})
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, exits[key]))) for key in exits], schema)
-
-    def chain(segments: pa.Table) -> pa.Table:
-        segments = segments.sort_by(SEGMENT)
-        entries = accumulate(
-            segments["exits"].to_pylist()[:-1],
-            lambda states, exits: [transfer[state] for transfer, state in zip(exits, states)],
-            initial=[0] * len(automata),
-        )
-        return segments.drop_columns("exits").append_column("_entries", pa.array(list(entries), pa.list_(pa.int32())))
-
-    segment_schema = f"{LONG_HISTORY} bigint, {SEGMENT} int"
-    return (
-        coded.in_order(coded.long_rows)
-        .select(LONG_HISTORY, SEGMENT, "_input")
-        .mapInArrow(summarise, f"{segment_schema}, exits array<array<int>>")
-        .groupBy(LONG_HISTORY)
-        .applyInArrow(chain, f"{segment_schema}, _entries array<int>")
+def sweep_thresholds(cleaned: Histories, grid: Iterable[Thresholds]) -> DataFrame:
+    """Rows and final students per state under every pair of thresholds. Needs :func:`continuation`."""
+    grid = list(dict.fromkeys(grid))
+    walked = _walk(cleaned, [Regulation(thresholds=pair) for pair in grid], ["continues"])
+    per_move = (
+        walked.select("continues", F.posexplode(F.array(*walked.columns[1:])).alias("pair", "move"))
+        .groupBy("pair", "move")
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("continues").isNull()).alias("last_rows"))
     )
+    return per_move.groupBy(
+        pick([float(pair.ppp) for pair in grid], F.col("pair")).alias("ppp_threshold"),
+        pick([float(pair.ppa) for pair in grid], F.col("pair")).alias("ppa_threshold"),
+        Regulation().state(F.col("move")).alias("state"),
+    ).agg(F.sum("rows").alias("n_records"), F.sum("last_rows").alias("n_students"))
+
+
+def _walk(cleaned: Histories, regulations: Iterable[Regulation], keep: Sequence[str]) -> DataFrame:
+    require_columns(cleaned.rows, [*domain.GRADES, *keep], "the automaton")
+    return run_folds(cleaned, [regulation.fold() for regulation in regulations], keep)
 
 
-def _per_rule_set(walked: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Turn the columns of each rule set into a row of their own."""
-    results: list[Column] = [F.struct(F.lit(name), f"state_{n}", f"symbol_{n}") for n, name in enumerate(names)]
+def _per_rule_set(walked: DataFrame, regulations: Mapping[str, Regulation]) -> DataFrame:
+    """Turn the move under each regulation into a row of its own."""
     result_type = "struct<rule_set: string, state: string, symbol: string>"
-    return walked.select("*", F.inline(F.array(*(r.cast(result_type) for r in results)).cast(f"array<{result_type}>")))
+    results = []
+    for n, (name, regulation) in enumerate(regulations.items()):
+        move = F.col(f"move_{n}")
+        results.append(F.struct(F.lit(name), regulation.state(move), regulation.symbol(move)).cast(result_type))
+    return walked.select("*", F.inline(F.array(*results).cast(f"array<{result_type}>")))

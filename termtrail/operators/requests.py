@@ -7,6 +7,7 @@ from termtrail.domain import CODE_FEATURES, FEATURES, GRADE_FEATURES, GRADES
 from termtrail.errors import require_columns
 from termtrail.functions.evaluate_once import once
 from termtrail.functions.json_text import as_integer, as_number, is_json, opens_object, parse_object
+from termtrail.functions.lookups import constants
 from termtrail.functions.numbers import finite_or_zero, is_finite, ratio_or_zero
 from termtrail.operators.forest import NextStateModel
 from termtrail.operators.responses import ACCEPTED, with_ranking
@@ -38,27 +39,30 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(body.isNull() | ~opens_object(body), "not_object")
     )
     schema = ", ".join(f"{feature.name} variant" for feature in FEATURES)
-    parsed = requests.withColumn("_fault", form_fault).withColumn(
-        "_fields", once(F.when(F.col("_fault").isNull(), parse_object(body, schema)))
+    numbers = F.struct(*(as_number(fields[f.name], booleans=True).alias(f.name) for f in FEATURES))
+    values = {f.column: F.col("_numbers")[f.name] for f in GRADE_FEATURES}
+    values |= {f.column: as_integer(fields[f.name], F.col("_numbers")[f.name]) for f in CODE_FEATURES}
+    typed = (
+        requests.withColumn("_fault", form_fault)
+        .withColumn("_fields", once(F.when(F.col("_fault").isNull(), parse_object(body, schema))))
+        .withColumn("_numbers", once(numbers))
+        .withColumns(values)
     )
 
-    numbers = {f.name: as_number(fields[f.name], booleans=True) for f in FEATURES}
-    integers = {f.name: as_integer(fields[f.name], booleans=True) for f in CODE_FEATURES}
-    values = {f.column: numbers[f.name] for f in GRADE_FEATURES} | {f.column: integers[f.name] for f in CODE_FEATURES}
-    problems = {
-        "missing_fields": F.nullif(F.concat_ws(", ", *(F.when(_lacks(name), name) for name in numbers)), F.lit("")),
-        "not_numeric": F.coalesce(*(F.when(~is_finite(number), name) for name, number in numbers.items())),
-        "not_integer": F.coalesce(*(F.when(integer.isNull(), name) for name, integer in integers.items())),
-    }
-    checked = parsed.withColumns(
-        values | {name: F.when(F.col("_fault").isNull(), detail) for name, detail in problems.items()}
-    )
-    outcome = F.coalesce("_fault", *(F.when(F.col(name).isNotNull(), name) for name in problems), F.lit(ACCEPTED))
-    return checked.withColumn("outcome", once(outcome)).select(
+    absent = F.concat_ws(", ", *(F.when(_lacks(f.name), f.name) for f in FEATURES))
+    verdict = F.when(F.col("_fault").isNotNull(), F.array("_fault"))
+    verdict = verdict.when(absent != "", F.array(F.lit("missing_fields"), absent))
+    for feature in FEATURES:
+        verdict = verdict.when(~is_finite(F.col("_numbers")[feature.name]), constants(["not_numeric", feature.name]))
+    for feature in CODE_FEATURES:
+        verdict = verdict.when(F.col(feature.column).isNull(), constants(["not_integer", feature.name]))
+
+    outcome = F.coalesce(F.get("_verdict", 0), F.lit(ACCEPTED))
+    return typed.withColumn("_verdict", once(verdict)).select(
         *requests.columns,
-        "outcome",
-        F.coalesce(*problems).alias("detail"),
-        *(F.when(F.col("outcome") == ACCEPTED, F.col(name)).alias(name) for name in values),
+        outcome.alias("outcome"),
+        F.get("_verdict", 1).alias("detail"),
+        *(F.when(outcome == ACCEPTED, F.col(name)).alias(name) for name in values),
     )
 
 

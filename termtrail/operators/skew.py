@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtrail.session import SEGMENT_ROWS, planned_tasks
+from termtrail.session import SEGMENT_ROWS, cores
 from termtrail.sources.scratch import cached, pin
 
 # Segments grow beyond their set size rather than exceed this number, so that tables with one row per
@@ -17,6 +17,8 @@ MAX_CUTS = 1 << 16
 CUTS = "_cuts"
 HOT_KEY_NUMBER = "_hot_key_number"
 
+# A key of this many segments is hot whatever its share, as a cluster may have more cores later than now.
+_ALWAYS_HOT_SEGMENTS = 200
 _DRAWS_PER_SEGMENT = 16
 _SEED = 42
 
@@ -33,12 +35,13 @@ def find_cuts(
     """One numbered row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot."""
     if rows.isLocal():
         return None
-    segment_rows = SEGMENT_ROWS.of(rows.sparkSession)
+    spark = rows.sparkSession
+    segment_rows = SEGMENT_ROWS.of(spark)
     stride = min(_DRAWS_PER_SEGMENT, segment_rows)
     with cached(prepare(rows.sample(stride / segment_rows, _SEED)).select(*keys, position.alias("_cut"))) as draws:
         per_key = draws.groupBy(*keys).agg(F.count("*").alias("_draws"))
         total, largest = per_key.agg(F.sum("_draws"), F.max("_draws")).first()
-        if not total or largest < max(2 * stride, total / planned_tasks(rows.sparkSession)):
+        if not total or largest < max(2 * stride, min(total / cores(spark), _ALWAYS_HOT_SEGMENTS * stride)):
             return None
         thinned = draws.sample(min(1.0, stride * (MAX_CUTS // 2) / total), _SEED + 1)
         ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))

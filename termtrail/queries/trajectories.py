@@ -9,6 +9,7 @@ from termtrail.domain import GRADES, STATE_COLUMN, SYMBOL_COLUMN, Thresholds
 from termtrail.functions.grades import period_class
 from termtrail.operators import automaton, cleaning, regulations
 from termtrail.operators.histories import Histories
+from termtrail.operators.measures import Measure
 from termtrail.plans import trajectories
 from termtrail.sources.scratch import new_folder
 from termtrail.sources.tables import read_table, table_path
@@ -50,13 +51,13 @@ def rule_set_trajectories(spark: SparkSession, folder: str) -> DataFrame:
 def rule_set_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Where the students of each state would stand today under each proposed regulation."""
     rule_sets = regulations.load_rule_sets(read_table(spark, folder, "transition_rules"))
-    return regulations.compare_with_current_rules(_cleaned(spark, folder), rule_sets)
+    return regulations.compare_with_current_rules(_cleaned(spark, folder, **regulations.continuation()), rule_sets)
 
 
 def threshold_sweep(spark: SparkSession, folder: str, values: tuple[float, ...] = SWEPT_THRESHOLDS) -> DataFrame:
     """How terms and students spread over the states for each combination of passing thresholds."""
     grid = [Thresholds(ppp, ppa) for ppp, ppa in product(values, repeat=2)]
-    return automaton.sweep_thresholds(_cleaned(spark, folder), grid)
+    return regulations.sweep_thresholds(_cleaned(spark, folder, **regulations.continuation()), grid)
 
 
 def rule_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,5 +70,5 @@ def registrar_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return automaton.registrar_agreement(automaton.run_automaton(_cleaned(spark, folder)).rows)
 
 
-def _cleaned(spark: SparkSession, folder: str) -> Histories:
-    return cleaning.clean_histories(read_table(spark, folder, "term_records"))
+def _cleaned(spark: SparkSession, folder: str, **others: Measure) -> Histories:
+    return cleaning.clean_histories(read_table(spark, folder, "term_records"), **others)

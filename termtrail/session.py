@@ -21,8 +21,8 @@ class Setting(NamedTuple):
 
 # A hot key is cut into segments of about this many rows. A key that would not fill two is never hot.
 SEGMENT_ROWS = Setting("spark.termtrail.segmentRows", 50_000)
-# A key is hot if it exceeds the fair share of one of this many tasks; 0 takes the session's parallelism.
-PLANNED_TASKS = Setting("spark.termtrail.plannedTasks", 0)
+# A key is hot if it exceeds the fair share of one of this many cores; 0 takes the session's parallelism.
+CORES = Setting("spark.termtrail.cores", 0)
 # An intermediate table of at most this many rows is kept in the plan and may be broadcast.
 SMALL_TABLE_ROWS = Setting("spark.termtrail.smallTableRows", 10_000)
 
@@ -44,10 +44,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def planned_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which a large shuffle is expected to spread."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return PLANNED_TASKS.of(spark) or max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that are expected to run at once."""
+    return CORES.of(spark) or spark.sparkContext.defaultParallelism
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

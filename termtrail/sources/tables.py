@@ -30,12 +30,13 @@ def stream_parquet(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table that was just read to all cores if it has too few splits for them; else leave it alone.
+    """Deal the rows of a small table that was just read to all cores; leave a large one as it is split.
 
-    This pays where each row takes long to parse, so that even a small file holds much work.
+    This pays where each row takes long to parse. A table with about one split per core may have all its rows
+    in a few of them, because a split cannot divide a Parquet row group.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < 2 * n_cores else scan
 
 
 def require_rows(rows: DataFrame, what: str) -> DataFrame:

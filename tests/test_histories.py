@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtrail.operators import measures, skew
 from termtrail.operators.histories import SEGMENT, Histories
 from termtrail.operators.numbering import number_rows
-from termtrail.session import PLANNED_TASKS, SEGMENT_ROWS
+from termtrail.session import CORES, SEGMENT_ROWS
 from termtrail.sources.scratch import stage
 from tests.support import assert_same_rows, configured, frame
 
@@ -42,7 +42,7 @@ def test_every_measure_equals_a_walk_by_hand(spark, segment_rows):
     keys = ["hot"] * 12 + [None] * 6 + list("abcdefghijklmnop")
     rows = [(pick(keys), place, pick([None] * 5 + [0, 3, 3, 7, -2])) for place in range(-50, 550)]
     value = F.col("value")
-    with configured(spark, {SEGMENT_ROWS.key: segment_rows, PLANNED_TASKS.key: 100}):
+    with configured(spark, {SEGMENT_ROWS.key: segment_rows, CORES.key: 100}):
         histories = Histories.of(frame(spark, "key string, place bigint, value bigint", rows), ["key"], ["place"])
         measured = histories.measure(
             number=measures.row_number(),
