@@ -23,7 +23,7 @@ SAME_PROBABILITY = 1e-9
 
 @dataclass(frozen=True)
 class HoldOut:
-    """A forest fitted on the training side of a split, with its tally on both sides and the time taken."""
+    """A forest fitted on the training side of a split, with the tally of its predictions and the time taken."""
 
     model: NextStateModel
     tally: DataFrame
@@ -38,12 +38,18 @@ def fit_on_split(
     return fit_forest(count_samples(_training_side(split)), samples.dictionary, settings), split
 
 
-def hold_out(samples: Samples, settings: ForestSettings = SHALLOW_FOREST, test_share: float = TEST_SHARE) -> HoldOut:
-    """Split, fit and predict."""
+def hold_out(
+    samples: Samples,
+    settings: ForestSettings = SHALLOW_FOREST,
+    test_share: float = TEST_SHARE,
+    sides: tuple[str, ...] = (TEST,),
+) -> HoldOut:
+    """Split the samples, fit on the training side, and predict the given ``sides``."""
     started = time.perf_counter()
     split = count_samples(stratified_split(samples, test_share, settings.seed), "split")
     model = fit_forest(_training_side(split), samples.dictionary, settings)
-    return HoldOut(model, _split_tally(model, split), time.perf_counter() - started)
+    tally = _split_tally(model, split.where(F.col("split").isin(*sides)))
+    return HoldOut(model, tally, time.perf_counter() - started)
 
 
 def cross_validate(samples: Samples, settings: ForestSettings = SHALLOW_FOREST, n_folds: int = N_FOLDS) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from termtrail.operators import forms, requests
-from termtrail.sources.model_store import load_model
+from termtrail.session import run_together
+from termtrail.sources.model_store import load_model, require_model
 from termtrail.sources.outputs import Output
 
 RESPONSES, REJECTED_REQUESTS, REJECTED_FORMS = "responses", "rejected_requests", "rejected_forms"
@@ -19,8 +20,12 @@ def validate_backlog(deliveries: DataFrame, folder: str) -> DataFrame:
 
 def score_backlog(deliveries: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer every request with the saved model, as JSON. Refused ones are also quarantined with their body."""
-    model = load_model(deliveries.sparkSession, model_folder)
-    return Output(folder).json(RESPONSES, requests.answer_requests(validate_backlog(deliveries, folder), model))
+    spark = deliveries.sparkSession
+    require_model(spark, model_folder)
+    model, validated = run_together(
+        spark, lambda: load_model(spark, model_folder), lambda: validate_backlog(deliveries, folder)
+    )
+    return Output(folder).json(RESPONSES, requests.answer_requests(validated, model))
 
 
 def score_forms(submitted: DataFrame, model_folder: str, folder: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """The folder in which a job publishes its results."""
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.ml.util import MLWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from termtrail.errors import InvalidInputError
 from termtrail.sources import files
 
-# Some clusters turn the completion marker off, but readers here rely on it.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Whatever a cluster's defaults are, a result is replaced as a whole and marked when it is complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The visible names in a folder that Spark wrote.
+_TABLE_PARTS = r"part-.*|\w+=.*"
+_MODEL_PARTS = "data|metadata|treesMetadata"
 
 
 @dataclass(frozen=True)
@@ -50,9 +55,17 @@ class Output:
             ignoreTrailingWhiteSpace=False,
         )
 
+    def model(self, name: str, writer: MLWriter) -> None:
+        """Save a Spark ML tree ensemble."""
+        self._check_replaceable(writer.sparkSession, name, _MODEL_PARTS)
+        writer.overwrite().save(self.path(name))
+
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        for entry in files.matching(rows.sparkSession, self.path(name), "[!_.]*"):
+        self._check_replaceable(rows.sparkSession, name, _TABLE_PARTS)
+        return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+
+    def _check_replaceable(self, spark: SparkSession, name: str, own_entries: str) -> None:
+        for entry in files.matching(spark, self.path(name), "[!_.]*"):
             entry_name = entry.rpartition("/")[2]
-            if not (entry_name.startswith("part-") or "=" in entry_name):
+            if not re.fullmatch(own_entries, entry_name):
                 raise InvalidInputError(f"Not replacing {self.path(name)}: {entry_name} is no job's output")
-        return rows.write.mode("overwrite").options(**MARK_SUCCESS)

@@ -85,6 +85,9 @@ def test_an_export_omits_an_unused_column_and_replaces_an_older_export(spark, aw
     checkpoints.export_csv(archive.where("path = 'data/x.csv'"), str(tmp_path))
     (file,) = tmp_path.rglob("part-*.csv")
     assert "estado_original" not in file.read_text().partition("\n")[0]
+    assert tuples(
+        checkpoints.import_csv(spark, str(tmp_path)).select("path", "estado_original").distinct()
+    ) == [("data/x.csv", None)]
 
 
 def test_an_output_never_replaces_foreign_files(spark, tmp_path):
