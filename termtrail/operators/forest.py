@@ -27,7 +27,10 @@ from termtrail.sources.scratch import cached, collect_bounded, stage
 # Up to this many training samples, the bootstrap draws each on its own. Beyond, it draws identical samples
 # in bundles that carry their combined weight.
 SINGLY_DRAWN_SAMPLES = 100_000
+# Up to this many rows, scoring each is faster than first looking for identical ones.
+DIRECTLY_SCORED_ROWS = 400_000
 
+_MAX_BROADCAST_PROBABILITIES = 8_000_000
 # Every task sends statistics for every open node, so more tasks than this cost more than they save.
 _MAX_TASKS = 128
 _MIN_ROWS_PER_TASK = 2_000
@@ -75,19 +78,28 @@ class NextStateModel:
 
         Rows that do not meet ``only`` get nulls, and their features may be anything.
         """
-        only = F.lit(True) if only is None else only
-        inputs = {f"_{name}": F.when(only, F.col(name)).otherwise(0) for name in self.settings.columns}
-        binned = _binned(rows.withColumns(inputs), {f"_{name}": edges for name, edges in self.bin_edges.items()})
-        scored = self._score(binned, list(inputs)).drop(*inputs)
-        return scored.withColumns({name: F.when(only, F.col(name)) for name in ("probabilities", "prediccion")})
+        scored = self._score(self._with_inputs(rows, only), self._inputs)
+        return _masked(scored.drop(*self._inputs), only)
+
+    def predict_stored(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """:meth:`predict` for a stored table. Of a large one, each distinct input goes through the trees once.
+
+        The answers are then broadcast, provided that they prove few enough.
+        """
+        if rows.count() <= DIRECTLY_SCORED_ROWS:
+            return self.predict(rows, only)
+        binned = self._with_inputs(rows, only)
+        distinct = stage(binned.select(*self._inputs).distinct())
+        if distinct.count() * len(self.labels) > _MAX_BROADCAST_PROBABILITIES:
+            return self.predict(rows, only)
+        answers = stage(self._score(_for_scoring(distinct, self._inputs), self._inputs))
+        return _masked(binned.join(F.broadcast(answers), self._inputs).drop(*self._inputs), only)
 
     def tally(self, counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add up counted samples (``n``) by true and predicted class, predicting each distinct one once."""
         cells = _cells(counted, self.bin_edges, [*by, *self.settings.columns])
-        # Scoring is slow per byte, so these rows must not be packed into few tasks for being small.
-        spread = cells.repartition(_tasks(counted), *self.settings.columns)
         return (
-            self._score(spread, self.settings.columns)
+            self._score(_for_scoring(cells, self.settings.columns), self.settings.columns)
             .groupBy(*by, F.col(TARGET_COLUMN).alias("y_true"), F.col("prediccion").alias("y_pred"))
             .agg(F.sum("count").alias("n"))
         )
@@ -103,6 +115,16 @@ class NextStateModel:
         }
         return self.dictionary.sparkSession.createDataFrame(pa.table(table))
 
+    @property
+    def _inputs(self) -> list[str]:
+        return [f"_{name}" for name in self.settings.columns]
+
+    def _with_inputs(self, rows: DataFrame, only: Column | None) -> DataFrame:
+        """Add the binned features beside the rows' own columns; zeros for rows that are not to be scored."""
+        wanted = F.lit(True) if only is None else only
+        inputs = {f"_{name}": F.when(wanted, F.col(name)).otherwise(0) for name in self.settings.columns}
+        return _binned(rows.withColumns(inputs), {f"_{name}": edges for name, edges in self.bin_edges.items()})
+
     def _score(self, binned: DataFrame, columns: Sequence[str]) -> DataFrame:
         scored = self.forest.transform(binned.withColumn("_features", _vector(columns)))
         probabilities = F.col("probabilities")
@@ -129,7 +151,7 @@ def fit_forest(train: DataFrame, dictionary: DataFrame, settings: ForestSettings
     edges = _bin_edges(train, weight, settings)
 
     cells = _cells(train, edges, settings.columns)
-    rows = _bundles(cells, math.ceil(n_samples / SINGLY_DRAWN_SAMPLES), settings.min_samples_leaf)
+    rows = _bundles(cells, math.ceil(n_samples / SINGLY_DRAWN_SAMPLES))
     # Spark seeds the bootstrap per partition. Fixing the rows and order of each makes the fit repeatable,
     # also when a lost partition is computed again.
     identity = [*reversed(settings.columns), TARGET_COLUMN, "bundle"]
@@ -193,16 +215,22 @@ def _cells(counted: DataFrame, edges: Mapping[str, Sequence[float]], columns: Se
     return _binned(counted, edges).groupBy(TARGET_COLUMN, *columns).agg(F.sum("count").alias("count"))
 
 
-def _bundles(cells: DataFrame, bundle_size: int, leaf_size: int) -> DataFrame:
-    """Divide each cell's ``count`` of identical samples evenly among rows, giving each its ``samples``.
+def _bundles(cells: DataFrame, bundle_size: int) -> DataFrame:
+    """Divide each cell's ``count`` of identical samples evenly among numbered bundles of ``samples`` each."""
+    n_bundles = F.ceil(F.col("count") / bundle_size)
+    sized = cells.withColumn("samples", F.col("count") / n_bundles)
+    return sized.withColumn("bundle", F.explode(F.sequence(F.lit(1), n_bundles)))
 
-    A cell keeps at least as many rows as a leaf needs, so bundling never forbids a split.
-    """
-    count = F.col("count")
-    n_bundles = F.greatest(F.ceil(count / bundle_size), F.least(count, F.lit(leaf_size)))
-    return cells.select(
-        "*", (count / n_bundles).alias("samples"), F.explode(F.sequence(F.lit(1), n_bundles)).alias("bundle")
-    )
+
+def _for_scoring(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scoring is slow per byte, so these rows must not be packed into few tasks for being small."""
+    return distinct.repartition(_tasks(distinct), *columns)
+
+
+def _masked(scored: DataFrame, only: Column | None) -> DataFrame:
+    if only is None:
+        return scored
+    return scored.withColumns({name: F.when(only, F.col(name)) for name in ("probabilities", "prediccion")})
 
 
 def _vector(columns: Sequence[str]) -> Column:

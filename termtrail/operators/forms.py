@@ -56,7 +56,7 @@ def form_payloads(checked: DataFrame) -> DataFrame:
 
 def answer_forms(checked: DataFrame, model: NextStateModel) -> DataFrame:
     """The likeliest next states for each accepted form, which must be coded by the model's dictionary."""
-    scored = with_ranking(model.predict(checked, only=F.col("outcome") == ACCEPTED), model.labels)
+    scored = with_ranking(model.predict_stored(checked, only=F.col("outcome") == ACCEPTED), model.labels)
     return scored.select(
         *_CHECKED_COLUMNS, "prediccion", "certeza", F.slice("probabilidades", 1, N_TOP_STATES).alias("top3")
     )

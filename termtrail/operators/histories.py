@@ -109,11 +109,8 @@ class Histories:
 def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """Give each row of a long history the number of cuts at or before it, found by binary search."""
     most_cuts = unshuffled(cuts).agg(F.max(F.size(CUTS))).first()[0] or 0
-    rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left").select(
-        rows["*"], LONG_HISTORY, CUTS, F.when(F.col(CUTS).isNotNull(), position)
-        .alias("_position"), F.lit(0)
-        .alias(SEGMENT)
-    )
+    rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left").select(rows["*"], LONG_HISTORY, CUTS)
+    rows = rows.withColumns({"_position": F.when(F.col(CUTS).isNotNull(), position), SEGMENT: F.lit(0)})
     segment = F.col(SEGMENT)
     for bit in reversed(range(most_cuts.bit_length())):
         further = segment + (1 << bit)

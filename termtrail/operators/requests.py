@@ -73,8 +73,8 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
 
 
 def answer_requests(validated: DataFrame, model: NextStateModel) -> DataFrame:
-    """A response to every request. Accepted ones are scored with their codes as sent."""
-    scored = with_ranking(model.predict(validated, only=F.col("outcome") == ACCEPTED), model.labels)
+    """A response to every stored, validated request. Accepted ones are scored with their codes as sent."""
+    scored = with_ranking(model.predict_stored(validated, only=F.col("outcome") == ACCEPTED), model.labels)
     status = F.when(_is_refused(), REFUSED).otherwise(ANSWERED).alias("status_code")
     return scored.select("request_id", "outcome", status, "prediccion", "certeza", "probabilidades")
 

@@ -7,10 +7,10 @@ import pytest
 
 from termtrail.operators.forest import ForestSettings
 from termtrail.plans.training import train_model
-from termtrail.session import CORES, SEGMENT_ROWS, SMALL_TABLE_ROWS, build_session
+from termtrail.session import build_session
 from termtrail.sources.tables import read_table
 from tests import awkward
-from tests.support import configured
+from tests.support import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +31,7 @@ def tables():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes a few rows take the paths meant for huge ones: histories are cut and no table counts as small."""
-    with configured(spark, {SEGMENT_ROWS.key: 3, CORES.key: 50_000, SMALL_TABLE_ROWS.key: 2}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termtrail.session import CORES, SEGMENT_ROWS, SMALL_TABLE_ROWS
+
+# Settings under which a few rows take the paths meant for huge ones: histories are cut and no table is small.
+AS_IF_HUGE = {SEGMENT_ROWS.key: 3, CORES.key: 50_000, SMALL_TABLE_ROWS.key: 2}
+
 RAW_SCHEMA = (
     "record_id bigint, id string, periodo string, programa string, "
     "promedio double, promedio_acumulado double, estado string"
@@ -91,6 +96,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(spark, query, folder):
+    """Compare a query's column names and rows with those of its SQL definition."""
     actual, expected = query(spark, folder), run_sql(sql_definition(query), folder)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)

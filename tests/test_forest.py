@@ -66,6 +66,12 @@ def test_bundling_identical_samples_keeps_the_accuracy(samples, monkeypatch):
     assert recall() == pytest.approx(singly, abs=0.03)
 
 
+def test_scoring_each_distinct_input_once_changes_no_answer(spark, samples, saved_model, monkeypatch):
+    monkeypatch.setattr(forest, "DIRECTLY_SCORED_ROWS", 0)
+    model, passed = load_model(spark, saved_model), F.col("ppp") >= 3.2
+    assert_same_rows(model.predict_stored(samples.rows, only=passed), model.predict(samples.rows, only=passed))
+
+
 def test_a_single_class_is_always_predicted(samples):
     model = fit_forest(count_samples(samples.rows.where("target_estado = 'PAT'")), samples.dictionary, SMALL)
     assert tuples(model.predict(samples.rows).select("prediccion", "probabilities").distinct()) == [("PAT", (1.0,))]

@@ -11,7 +11,7 @@ from termtrail.sources.exports import read_export
 from termtrail.sources.outputs import Output
 from termtrail.sources.tables import read_table
 from termtrail.sources.versioned import VersionedTable
-from tests.support import CHECKPOINT_SCHEMA, assert_same_rows, frame, tuples, workbook, write_table
+from tests.support import CHECKPOINT_SCHEMA, assert_same_rows, configured, frame, tuples, workbook, write_table
 
 CHECKPOINT_CSV = "ID,PERIODO,PROGRAMA,PPP,PPA,AUTOMATA_ESTADO_MATH\n{},20191.0,A,3.5,3,PAP\n"
 
@@ -29,6 +29,13 @@ def test_csv_files_are_stacked_by_header_and_numbered_in_order(spark, tmp_path,
     ]
 
 
+def test_a_large_csv_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("place,text\n" + "".join(f'{n},"a, ""b"""\n' for n in range(1, 3_001)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert read_export(spark, str(tmp_path), "place").rdd.getNumPartitions() > 5
+        assert_same_rows(read_export(spark, str(tmp_path), "n"), [(str(n), 'a, "b"', n) for n in range(1, 3_001)])
+
+
 def test_workbooks_and_parquet_files_are_numbered_too(spark, tmp_path):
     (tmp_path / "terms.xlsx").write_bytes(workbook([["ID", "PPA"], ["b", 3.5], ["a", "#N/A"]]))
     write_table(tmp_path, "terms", "ID string", [("b",), ("a",)])

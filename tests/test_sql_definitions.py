@@ -1,18 +1,35 @@
-"""Every query that has a SQL definition returns exactly its rows."""
+"""Every query that has a SQL definition returns exactly its rows.
+
+Each is compared on realistic tables, and on awkward ones under the settings that cut all histories. On tables this
+small a query mostly waits for planning, so the selected comparisons run a few at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from termtrail.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, sql_definition
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, sql_definition
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, tables, name):
-    assert_matches_sql(spark, QUERIES[name], tables("sf0.01"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, awkward_tables):
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cutting = spark.newSession()
+    setups = {"realistic": (spark, tables("sf0.01")), "awkward": (cutting, awkward_tables)}
+
+    def compare(name, data):
+        session, folder = setups[data]
+        assert_matches_sql(session, QUERIES[name], folder)
+
+    with configured(cutting, AS_IF_HUGE), ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["realistic", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_histories_cut_and_nothing_small(spark, awkward_tables, as_if_huge, name):
-    assert_matches_sql(spark, QUERIES[name], awkward_tables)
+def test_query_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
