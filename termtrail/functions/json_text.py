@@ -7,7 +7,14 @@ number. Here documents are checked as a whole, and their leaves are read as vari
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string member of this name in a schema is set if any other member could not be read.
+UNPARSED = "_unparsed"
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": UNPARSED,
+}
 _BIGINT_RANGE = 2.0**63
 
 

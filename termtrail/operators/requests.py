@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termtrail.domain import CODE_FEATURES, FEATURES, GRADE_FEATURES, GRADES
 from termtrail.errors import require_columns
 from termtrail.functions.evaluate_once import once
-from termtrail.functions.json_text import as_integer, as_number, is_json, opens_object, parse_object
+from termtrail.functions.json_text import UNPARSED, as_integer, as_number, is_json, opens_object, parse_object
 from termtrail.functions.lookups import constants
 from termtrail.functions.numbers import finite_or_zero, is_finite, ratio_or_zero
 from termtrail.operators.forest import NextStateModel
@@ -18,6 +18,7 @@ ANSWERED, REFUSED = 200, 400
 BANDS_PER_POINT = 2
 N_GRADE_BANDS = 10
 VALIDATED_COLUMNS = ("request_id", "outcome", "detail", *(feature.column for feature in FEATURES))
+_FIELDS = [feature.name for feature in FEATURES]
 
 
 def validate_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -38,22 +39,24 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(body.isNotNull() & ~is_json(body), "bad_json")
         .when(body.isNull() | ~opens_object(body), "not_object")
     )
-    schema = ", ".join(f"{feature.name} variant" for feature in FEATURES)
-    numbers = F.struct(*(as_number(fields[f.name], booleans=True).alias(f.name) for f in FEATURES))
+    numbers = [F.when(~_is_nested_text(name), as_number(fields[name], booleans=True)).alias(name) for name in _FIELDS]
     values = {f.column: F.col("_numbers")[f.name] for f in GRADE_FEATURES}
     values |= {f.column: as_integer(fields[f.name], F.col("_numbers")[f.name]) for f in CODE_FEATURES}
     typed = (
         requests.withColumn("_fault", form_fault)
-        .withColumn("_fields", once(F.when(F.col("_fault").isNull(), parse_object(body, schema))))
-        .withColumn("_numbers", once(numbers))
+        .withColumn("_fields", once(F.when(F.col("_fault").isNull(), _fields_as("variant"))))
+        # A variant cannot hold an object with repeated keys. The rare body that has one is also read as text.
+        .withColumn("_texts", F.when(fields[UNPARSED].isNotNull(), _fields_as("string")))
+        .withColumn("_numbers", once(F.struct(*numbers)))
         .withColumns(values)
     )
 
-    absent = F.concat_ws(", ", *(F.when(_lacks(f.name), f.name) for f in FEATURES))
+    # The verdict is the outcome and its detail, or null for a request without a fault.
+    absent = F.concat_ws(", ", *(F.when(fields[name].isNull() & ~_is_nested_text(name), name) for name in _FIELDS))
     verdict = F.when(F.col("_fault").isNotNull(), F.array("_fault"))
     verdict = verdict.when(absent != "", F.array(F.lit("missing_fields"), absent))
-    for feature in FEATURES:
-        verdict = verdict.when(~is_finite(F.col("_numbers")[feature.name]), constants(["not_numeric", feature.name]))
+    for name in _FIELDS:
+        verdict = verdict.when(~is_finite(F.col("_numbers")[name]), constants(["not_numeric", name]))
     for feature in CODE_FEATURES:
         verdict = verdict.when(F.col(feature.column).isNull(), constants(["not_integer", feature.name]))
 
@@ -103,9 +106,12 @@ def grade_drift(validated: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def _lacks(name: str) -> Column:
-    """A field is also null if it holds an object with repeated keys, so the keys decide in that rare case."""
-    return F.col("_fields")[name].isNull() & ~F.array_contains(F.json_object_keys("body"), name)
+def _fields_as(data_type: str) -> Column:
+    return parse_object(F.col("body"), ", ".join([*(f"{name} {data_type}" for name in _FIELDS), f"{UNPARSED} string"]))
+
+
+def _is_nested_text(name: str) -> Column:
+    return F.substring(F.col("_texts")[name], 1, 1).isin("{", "[").eqNullSafe(True)
 
 
 def _is_refused() -> Column:

@@ -38,6 +38,7 @@ BODIES = {
     request_body(ppa="1e999"): ("not_numeric", "PPA", None),
     request_body(ppp='"3"', ppa="[]"): ("not_numeric", "PPP", None),
     request_body(ppa='{"x": {"a": 1, "a": 2}}'): ("not_numeric", "PPA", None),
+    request_body(extra=', "PPA": [{"a": 1, "a": 2}]'): ("not_numeric", "PPA", None),
     '{"PPP": "x", "ppa": 1}': ("missing_fields", f"PPA, {STATE}, {PROGRAM}", None),
     f"[{request_body()}]": ("not_object", None, None),
     json.dumps(request_body()): ("not_object", None, None),
