@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from termtrail.domain import FEATURES, GRADES, TARGET_COLUMN, Feature
 from termtrail.errors import InvalidInputError
 from termtrail.functions.lookups import constants, pick, position_in, translate
+from termtrail.functions.numbers import ratio_or_zero
 from termtrail.operators.samples import MAX_CLASSES
+from termtrail.session import run_together
 from termtrail.sources.scratch import cached, collect_bounded, stage
 
 # Up to this many training samples, the bootstrap draws each on its own. Beyond, it draws identical samples
@@ -34,8 +37,10 @@ _MAX_BROADCAST_PROBABILITIES = 8_000_000
 # Every task sends statistics for every open node, so more tasks than this cost more than they save.
 _MAX_TASKS = 128
 _MIN_ROWS_PER_TASK = 2_000
-# In trees deeper than this, remembering each row's node is cheaper than finding it again at every level.
+# Trees deeper than this have so many nodes that handling them outweighs the work on the rows. They are grown
+# in several groves side by side, and remember each row's node instead of finding it again at every level.
 _SHALLOW_DEPTH = 5
+_DEEP_GROVES = 4
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,14 @@ class ForestSettings:
     def columns(self) -> list[str]:
         return [feature.column for feature in self.features]
 
+    @property
+    def groves(self) -> list[ForestSettings]:
+        """The settings of the independently seeded groups of trees that together make up the forest."""
+        n = min(self.n_trees, _DEEP_GROVES if self.max_depth > _SHALLOW_DEPTH else 1)
+        sizes = [len(range(grove, self.n_trees, n)) for grove in range(n)]
+        # Spark adds the partition number to the seed, so the groves' seeds lie further apart than that.
+        return [replace(self, n_trees=size, seed=self.seed + grove * _MAX_TASKS) for grove, size in enumerate(sizes)]
+
 
 SHALLOW_FOREST = ForestSettings()
 DEEP_FOREST = ForestSettings(n_trees=100, max_depth=10)
@@ -67,7 +80,7 @@ DEEP_FOREST = ForestSettings(n_trees=100, max_depth=10)
 class NextStateModel:
     """A fitted forest with all that is needed to use it: class labels, grade bins and the code dictionary."""
 
-    forest: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
     labels: tuple[str, ...]
     bin_edges: Mapping[str, Sequence[float]]
     dictionary: DataFrame
@@ -104,9 +117,14 @@ class NextStateModel:
             .agg(F.sum("count").alias("n"))
         )
 
+    def feature_importances(self) -> dict[Feature, float]:
+        """Each feature's mean share of the trees' impurity decrease; all 0 if no tree splits."""
+        totals = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        return dict(zip(self.settings.features, (totals / (totals.sum() or 1)).tolist()))
+
     def importances(self) -> DataFrame:
-        """Each feature's mean share of the trees' impurity decrease, with its caption and rank."""
-        ranked = sorted(zip(self.settings.features, self.forest.featureImportances.toArray()), key=lambda f: -f[1])
+        """The feature importances as a table, with captions and ranks."""
+        ranked = sorted(self.feature_importances().items(), key=lambda item: -item[1])
         table = {
             "feature": [feature.name for feature, _ in ranked],
             "display_name": [feature.display_name for feature, _ in ranked],
@@ -126,13 +144,18 @@ class NextStateModel:
         return _binned(rows.withColumns(inputs), {f"_{name}": edges for name, edges in self.bin_edges.items()})
 
     def _score(self, binned: DataFrame, columns: Sequence[str]) -> DataFrame:
-        scored = self.forest.transform(binned.withColumn("_features", _vector(columns)))
-        probabilities = F.col("probabilities")
-        likeliest = F.array_position(probabilities, F.array_max(probabilities)).cast("int")
+        votes = [f"_votes_{n}" for n in range(len(self.groves))]
+        scored = binned.withColumn("_features", _vector(columns))
+        for name, grove in zip(votes, self.groves):
+            # A grove's raw prediction is the sum of its trees' class distributions.
+            scored = grove.transform(scored).withColumn(name, vector_to_array(F.col("_raw"))).drop("_raw")
+        per_class = [sum(F.col(name)[n] for name in votes) for n in range(len(self.labels))]
+        likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
         return (
-            scored.withColumn("probabilities", F.slice(vector_to_array(F.col("_probability")), 1, len(self.labels)))
+            scored.withColumn("_total", sum(per_class))
+            .withColumn("probabilities", F.array(*(ratio_or_zero(part, F.col("_total")) for part in per_class)))
             .withColumn("prediccion", pick(self.labels, likeliest - 1))
-            .drop("_features", "_probability")
+            .drop("_features", "_total", *votes)
         )
 
 
@@ -155,7 +178,7 @@ def fit_forest(train: DataFrame, dictionary: DataFrame, settings: ForestSettings
     # Spark seeds the bootstrap per partition. Fixing the rows and order of each makes the fit repeatable,
     # also when a lost partition is computed again.
     identity = [*reversed(settings.columns), TARGET_COLUMN, "bundle"]
-    tasks = min(_tasks(train), math.ceil(n_samples / _MIN_ROWS_PER_TASK))
+    tasks = min(math.ceil(_tasks(train) / len(settings.groves)), math.ceil(n_samples / _MIN_ROWS_PER_TASK))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
     rows = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
     rows = rows.select(
@@ -164,7 +187,8 @@ def fit_forest(train: DataFrame, dictionary: DataFrame, settings: ForestSettings
         _vector(settings.columns).alias("_features"),
     )
     with cached(rows):
-        return NextStateModel(_classifier(settings).fit(rows), labels, edges, dictionary, settings)
+        groves = run_together(rows.sparkSession, *(partial(_classifier(grove).fit, rows) for grove in settings.groves))
+    return NextStateModel(tuple(groves), labels, edges, dictionary, settings)
 
 
 def _classifier(settings: ForestSettings) -> RandomForestClassifier:
@@ -181,8 +205,8 @@ def _classifier(settings: ForestSettings) -> RandomForestClassifier:
         checkpointInterval=-1,
         featuresCol="_features",
         weightCol="weight",
-        probabilityCol="_probability",
-        rawPredictionCol="",
+        rawPredictionCol="_raw",
+        probabilityCol="",
         predictionCol="",
     )
 

@@ -110,7 +110,9 @@ def test_all_features_beat_the_grades_alone(samples):
 
 def test_a_saved_model_replaces_an_older_one_and_predicts_the_same(spark, samples, saved_model, tmp_path):
     folder = str(shutil.copytree(saved_model, tmp_path / "model"))
-    model, _ = validation.fit_on_split(samples, SMALL)
+    model, _ = validation.fit_on_split(samples, ForestSettings(n_trees=10, max_depth=7))
+    assert [grove.getNumTrees for grove in model.groves] == [3, 3, 2, 2]
+    assert sum(model.predict(samples.rows).first().probabilities) == pytest.approx(1)
     save_model(model, folder)
     loaded = load_model(spark, folder)
     assert (loaded.settings, loaded.labels) == (model.settings, model.labels)
