@@ -1,4 +1,4 @@
-"""Judging a term by its two grades."""
+"""Classifying a term by its two grades."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -7,16 +7,11 @@ number. Here documents are checked as a whole, and their leaves are read as vari
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BIGINT_RANGE = 2.0**63
 # A string member of this name in a schema is set if any other member could not be read.
 UNPARSED = "_unparsed"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
-}
-_BIGINT_RANGE = 2.0**63
-
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value; never null.
@@ -36,7 +31,24 @@ def opens_object(text: Column) -> Column:
 
 def parse_object(text: Column, schema: str) -> Column:
     """Read the members named in ``schema``. A member of the wrong shape is null; the others are kept."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    return F.from_json(text, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": UNPARSED})
+
+
+def keys_and_values(text: Column) -> Column:
+    """The members of a valid object as variants: a key, its value, the next key, and so on.
+
+    A variant cannot hold an object with repeated keys, at any depth. So objects are read as arrays, by turning
+    braces into brackets and colons into commas. This alters strings that contain them, but no other scalar.
+    """
+    for old, new in ("{[", "}]", ":,"):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.from_json(text, "array<variant>", _STANDARD_JSON)
+
+
+def last_value_of(members: Column, key: str) -> Column:
+    """The last value that :func:`keys_and_values` has for ``key``; null if the key is absent."""
+    values = F.filter(members, lambda _, place: (place % 2 == 1) & (F.get(members, place - 1).cast("string") == key))
+    return F.try_element_at(values, F.lit(-1))
 
 
 def as_number(value: Column, booleans: bool = False) -> Column:

@@ -58,18 +58,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
 def typed_records(aligned: DataFrame) -> DataFrame:
     """The usable rows of an aligned table, stripped and typed. Missing grades are null."""
-    student, period = F.col("id").cast("string"), F.col("periodo").cast("string")
-    standing = F.upper(strip(F.col("estado_original").cast("string")))
-    typed = {
-        "id": strip(student),
-        "periodo": to_period(period),
-        "programa": clean_program(F.col("programa")),
-        "estado_original": F.coalesce(standing, F.lit(domain.UNKNOWN_STANDING))
-        if "estado_original" in aligned.columns
-        else F.lit(None).cast("string"),
-    }
-    typed |= {grade: _typed_grade(aligned, grade) for grade in GRADES if grade in aligned.columns}
-    return aligned.where(_is_usable(student, period)).withColumns(typed)
+    return _placed_records(aligned).withColumns(_tidy_texts(aligned))
 
 
 def clean_program(program: Column) -> Column:
@@ -98,7 +87,25 @@ def fill_grades(typed: Histories, **others: Measure) -> Histories:
 def clean_histories(raw: DataFrame, keep: Sequence[str] = (), **others: Measure) -> Histories:
     """All of cleaning. ``raw`` needs a unique ``record_id``, which orders the rows of one period."""
     aligned = align_columns(raw, ("record_id", *keep))
-    return fill_grades(Histories.of(aligned, STUDENT, TERM_ORDER, prepare=typed_records), **others)
+    placed = Histories.of(aligned, STUDENT, TERM_ORDER, prepare=_placed_records)
+    return fill_grades(placed, **others).with_columns(**_tidy_texts(aligned))
+
+
+def _placed_records(aligned: DataFrame) -> DataFrame:
+    """The usable rows, with all that ordering and filling need: student, period and grades."""
+    student, period = F.col("id").cast("string"), F.col("periodo").cast("string")
+    grades = {grade: _typed_grade(aligned, grade) for grade in GRADES if grade in aligned.columns}
+    usable = aligned.where(_is_usable(student, period))
+    return usable.withColumns({"id": strip(student), "periodo": to_period(period), **grades})
+
+
+def _tidy_texts(aligned: DataFrame) -> dict[str, Column]:
+    """The cleaned programme and standing. The standing is null only in a table that has no such column."""
+    standing = F.lit(None).cast("string")
+    if "estado_original" in aligned.columns:
+        recorded = F.upper(strip(F.col("estado_original").cast("string")))
+        standing = F.coalesce(recorded, F.lit(domain.UNKNOWN_STANDING))
+    return {"programa": clean_program(F.col("programa")), "estado_original": standing}
 
 
 def _by_position(raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from termtrail.operators.histories import LONG_HISTORY, SEGMENT, Histories
+from termtrail.operators.histories import LONG_HISTORY, SEGMENT, SEGMENT_KEYS, Histories, with_carries
 
 # Tasks receive this module's code with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,12 +43,6 @@ def run_folds(measured: Histories, folds: Sequence[Fold], keep: Sequence[str]) -
     tables = [fold.moves for fold in folds]
     inputs, entries = ([f"_{part}_{n}" for n in range(len(folds))] for part in ("input", "entry"))
     coded = measured.with_columns(**{name: fold.input for name, fold in zip(inputs, folds)})
-    if coded.has_long and folds:
-        opens_segment = F.row_number().over(Window.partitionBy(*coded.segment_keys).orderBy(*coded.order)) == 1
-        known = {name: F.when(opens_segment, F.col("_entries")[n]) for n, name in enumerate(entries)}
-        coded = coded.with_carries(_entry_states(coded, tables, inputs)).with_columns(**known)
-    else:
-        coded = coded.with_columns(**dict.fromkeys(entries, F.lit(None).cast("int")))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest = [0] * len(tables)
@@ -62,9 +56,18 @@ def run_folds(measured: Histories, folds: Sequence[Fold], keep: Sequence[str]) -
                 result = result.append_column(f"move_{n}", pa.array(codes * moves.shape[1] + before, pa.int32()))
             yield result
 
-    rows = coded.in_order(coded.segmented).select(*keep, *inputs, *entries)
-    added = [StructField(f"move_{n}", IntegerType()) for n in range(len(folds))]
-    return rows.mapInArrow(walk, StructType([*rows.select(*keep).schema, *added]))
+    def walked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ordered = rows.sortWithinPartitions(*keys, *coded.order).select(*keep, *inputs, *entries)
+        added = [StructField(f"move_{n}", IntegerType()) for n in range(len(folds))]
+        return ordered.mapInArrow(walk, StructType([*ordered.select(*keep).schema, *added]))
+
+    short = walked(coded.short.withColumns(dict.fromkeys(entries, F.lit(None).cast("int"))), coded.keys)
+    if coded.long is None:
+        return short
+    opens_segment = F.row_number().over(coded.segment_window) == 1
+    known = {name: F.when(opens_segment, F.col("_entries")[n]) for n, name in enumerate(entries)}
+    long = with_carries(coded.long, _entry_states(coded, tables, inputs)).withColumns(known)
+    return short.unionByName(walked(long, SEGMENT_KEYS))
 
 
 def _entry_states(coded: Histories, tables: Sequence[np.ndarray], inputs: Sequence[str]) -> DataFrame:
@@ -93,8 +96,8 @@ def _entry_states(coded: Histories, tables: Sequence[np.ndarray], inputs: Sequen
 
     segment_schema = f"{LONG_HISTORY} bigint, {SEGMENT} int"
     return (
-        coded.in_order(coded.long_rows)
-        .select(LONG_HISTORY, SEGMENT, *inputs)
+        coded.long.sortWithinPartitions(*SEGMENT_KEYS, *coded.order)
+        .select(*SEGMENT_KEYS, *inputs)
         .mapInArrow(summarise, f"{segment_schema}, exits array<array<int>>")
         .groupBy(LONG_HISTORY)
         .applyInArrow(chain, f"{segment_schema}, _entries array<int>")

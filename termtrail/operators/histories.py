@@ -1,40 +1,44 @@
 """Window functions over keyed, ordered rows that stay parallel when one key holds much of the table.
 
-A plain window sends all rows of a key to one task. :class:`Histories` cuts the few long histories into
-consecutive segments and runs the window per segment. What a segment needs from the rest of its history,
-such as a running total or the next row's state, is its *carry*: segments are summarised by an ordinary
-aggregation, a window over those few summaries yields the carries, and they are broadcast back.
+A plain window sends all rows of a key to one task. :class:`Histories` uses it for the short histories only. The
+few long ones are set aside, cut into consecutive segments, and windowed per segment. What a segment needs from
+the rest of its history, such as a running total or the next row's state, is its *carry*: segments are summarised
+by an ordinary aggregation, a window over those few summaries yields the carries, and they are broadcast back.
 
-The rows are shuffled once, however many measures follow one another. Without a long history the plan is
-just the plain window.
+Short histories are shuffled and sorted once, however many measures follow one another. Working out carries reads
+only the long ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termtrail.errors import require_columns
 from termtrail.operators.measures import Measure
 from termtrail.operators.skew import CUTS, HOT_KEY_NUMBER, Preparation, as_they_are, find_cuts, same_keys
-from termtrail.sources.scratch import pin, unshuffled
+from termtrail.sources.scratch import pin, stage, unshuffled
 
-# The number of a long history (null on the rows of all others) and of a segment within it, from 0.
+# The number of a long history, and of a segment within it.
 LONG_HISTORY = HOT_KEY_NUMBER
 SEGMENT = "_segment"
+SEGMENT_KEYS = [LONG_HISTORY, SEGMENT]
 
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a history."""
+    """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a history.
 
-    segmented: DataFrame
+    ``long`` has the rows of the long histories, with their ``SEGMENT_KEYS``; it is None if there are none.
+    """
+
+    short: DataFrame
+    long: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_long: bool
 
     @classmethod
     def of(
@@ -48,69 +52,64 @@ class Histories:
         position = F.struct(*order)
         cuts = find_cuts(rows, keys, position, prepare)
         rows = prepare(unshuffled(rows))
-        segmented = rows if cuts is None else _assign_segments(rows, cuts, keys, position)
-        return cls(segmented, tuple(keys), tuple(order), has_long=cuts is not None)
+        if cuts is None:
+            return cls(rows, None, tuple(keys), tuple(order))
+        short = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left_anti")
+        return cls(short, stage(_segmented(rows, cuts, keys, position)), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
-        """The rows, with every column added so far."""
-        return self.segmented.drop(LONG_HISTORY, SEGMENT)
-
-    @property
-    def segment_keys(self) -> tuple[str, ...]:
-        """The columns that identify a segment. A short history is a single segment."""
-        return (*self.keys, LONG_HISTORY, SEGMENT) if self.has_long else self.keys
+        """All rows, with every column added so far."""
+        return self.short if self.long is None else self.short.unionByName(self.long.drop(*SEGMENT_KEYS))
 
     @property
-    def long_rows(self) -> DataFrame:
-        """The rows of the long histories. This filter on a window key is applied before the shuffle."""
-        return self.segmented.where(F.col(LONG_HISTORY).isNotNull())
-
-    def in_order(self, measured: DataFrame) -> DataFrame:
-        """Rows that :meth:`measure` has brought together by segment, with their order made explicit."""
-        return measured.sortWithinPartitions(*self.segment_keys, *self.order)
+    def segment_window(self) -> WindowSpec:
+        return Window.partitionBy(*SEGMENT_KEYS).orderBy(*self.order)
 
     def with_columns(self, **columns: Column) -> Histories:
         """Add or replace columns that depend on their own row only."""
-        return replace(self, segmented=self.segmented.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> Histories:
-        return replace(self, segmented=self.segmented.drop(*columns))
+        return self._map(lambda rows: rows.drop(*columns))
 
     def where(self, condition: Column) -> Histories:
         """Keep some rows. Later measures see only these."""
-        return replace(self, segmented=self.segmented.where(condition))
-
-    def with_carries(self, carries: DataFrame) -> Histories:
-        """Attach a table with one row per segment of the long histories, whose number is bounded."""
-        joined = self.segmented.join(F.broadcast(pin(carries)), [LONG_HISTORY, SEGMENT], "left")
-        return replace(self, segmented=joined)
+        return self._map(lambda rows: rows.where(condition))
 
     def measure(self, **measures: Measure) -> Histories:
         """Add or replace columns by measures along each history, all in one window pass."""
-        rows = Window.partitionBy(*self.segment_keys).orderBy(*self.order)
-        local = {name: m.value(F.lit(None), rows) for name, m in measures.items()}
-        if not self.has_long:
-            return self.with_columns(**local)
-
-        carry = {name: f"_carry_{name}" for name in measures}
-        position, segments = F.struct(*self.order), Window.partitionBy(LONG_HISTORY).orderBy(SEGMENT)
-        # Spark skips the local values, and the shuffle for them, unless a summary uses them.
+        whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+        short = self.short.withColumns({name: m.value(F.lit(None), whole) for name, m in measures.items()})
+        return replace(self, short=short, long=None if self.long is None else self._measure_segments(measures))
+
+    def _measure_segments(self, measures: Mapping[str, Measure]) -> DataFrame:
+        by_carry = {f"_carry_{name}": m for name, m in measures.items()}
+        rows, segments = self.segment_window, Window.partitionBy(LONG_HISTORY).orderBy(SEGMENT)
+        # Spark skips the segments' local values, and the shuffle for them, unless a summary uses them.
         carries = (
-            self.long_rows.withColumns({carry[name]: value for name, value in local.items()})
-            .groupBy(LONG_HISTORY, SEGMENT)
-            .agg(*(m.summary(position, F.col(carry[name])).alias(carry[name]) for name, m in measures.items()))
-            .withColumns({carry[name]: m.carry(F.col(carry[name]), segments) for name, m in measures.items()})
+            self.long.withColumns({carry: m.value(F.lit(None), rows) for carry, m in by_carry.items()})
+            .groupBy(*SEGMENT_KEYS)
+            .agg(*(m.summary(F.struct(*self.order), F.col(carry)).alias(carry) for carry, m in by_carry.items()))
+            .withColumns({carry: m.carry(F.col(carry), segments) for carry, m in by_carry.items()})
         )
-        values = {name: m.value(F.col(carry[name]), rows) for name, m in measures.items()}
-        return self.with_carries(carries).with_columns(**values).drop(*carry.values())
+        values = {name: m.value(F.col(carry), rows) for name, (carry, m) in zip(measures, by_carry.items())}
+        return with_carries(self.long, carries).withColumns(values).drop(*by_carry)
+
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Histories:
+        return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
+
+
+def with_carries(long: DataFrame, carries: DataFrame) -> DataFrame:
+    """Attach a table with one row per segment. ``MAX_CUTS`` bounds their number."""
+    return long.join(F.broadcast(pin(carries)), SEGMENT_KEYS, "left")
 
 
-def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Give each row of a long history the number of cuts at or before it, found by binary search."""
+def _segmented(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """The rows of the long histories, each with the number of cuts at or before it, found by binary search."""
     most_cuts = unshuffled(cuts).agg(F.max(F.size(CUTS))).first()[0] or 0
-    rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left").select(rows["*"], LONG_HISTORY, CUTS)
-    rows = rows.withColumns({"_position": F.when(F.col(CUTS).isNotNull(), position), SEGMENT: F.lit(0)})
+    rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys)).select(rows["*"], LONG_HISTORY, CUTS)
+    rows = rows.withColumns({"_position": position, SEGMENT: F.lit(0)})
     segment = F.col(SEGMENT)
     for bit in reversed(range(most_cuts.bit_length())):
         further = segment + (1 << bit)

@@ -98,14 +98,12 @@ def implausible_cumulative_grades(typed: Histories, tolerance: float = 0.015) ->
     """The records whose cumulative grade does not lie between the previous one and their own term grade.
 
     A weighted mean of the two must, so one of the three grades is wrong or a term is missing. ``tolerance``
-    allows for grades that were rounded to two decimals. Records that lack one of the three are not judged.
+    allows for grades that were rounded to two decimals. Records that lack one of the three are left out.
     """
     rows = typed.measure(previous_ppa=previous_value(F.col("ppa"))).rows.dropna(subset=["previous_ppa", *GRADES])
     above, below = F.col("ppa") - F.greatest("previous_ppa", "ppp"), F.least("previous_ppa", "ppp") - F.col("ppa")
-    judged = rows.select(
-        "record_id", "id", "periodo", "previous_ppa", *GRADES, F.greatest(above, below).alias("excess")
-    )
-    return judged.where(nan_to_null(F.col("excess")) > tolerance)
+    shown = rows.select("record_id", "id", "periodo", "previous_ppa", *GRADES)
+    return shown.withColumn("excess", nan_to_null(F.greatest(above, below))).where(F.col("excess") > tolerance)
 
 
 def proxy_grades(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:

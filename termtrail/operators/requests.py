@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termtrail.domain import CODE_FEATURES, FEATURES, GRADE_FEATURES, GRADES
 from termtrail.errors import require_columns
+from termtrail.functions import json_text
 from termtrail.functions.evaluate_once import once
-from termtrail.functions.json_text import UNPARSED, as_integer, as_number, is_json, opens_object, parse_object
+from termtrail.functions.json_text import as_integer, as_number, is_json, opens_object
 from termtrail.functions.lookups import constants
 from termtrail.functions.numbers import finite_or_zero, is_finite, ratio_or_zero
 from termtrail.operators.forest import NextStateModel
@@ -39,20 +40,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(body.isNotNull() & ~is_json(body), "bad_json")
         .when(body.isNull() | ~opens_object(body), "not_object")
     )
-    numbers = [F.when(~_is_nested_text(name), as_number(fields[name], booleans=True)).alias(name) for name in _FIELDS]
+    numbers = [as_number(fields[name], booleans=True).alias(name) for name in _FIELDS]
     values = {f.column: F.col("_numbers")[f.name] for f in GRADE_FEATURES}
     values |= {f.column: as_integer(fields[f.name], F.col("_numbers")[f.name]) for f in CODE_FEATURES}
     typed = (
-        requests.withColumn("_fault", form_fault)
-        .withColumn("_fields", once(F.when(F.col("_fault").isNull(), _fields_as("variant"))))
-        # A variant cannot hold an object with repeated keys. The rare body that has one is also read as text.
-        .withColumn("_texts", F.when(fields[UNPARSED].isNotNull(), _fields_as("string")))
+        _with_fields(requests.withColumn("_fault", form_fault))
         .withColumn("_numbers", once(F.struct(*numbers)))
         .withColumns(values)
     )
 
     # The verdict is the outcome and its detail, or null for a request without a fault.
-    absent = F.concat_ws(", ", *(F.when(fields[name].isNull() & ~_is_nested_text(name), name) for name in _FIELDS))
+    absent = F.concat_ws(", ", *(F.when(fields[name].isNull(), name) for name in _FIELDS))
     verdict = F.when(F.col("_fault").isNotNull(), F.array("_fault"))
     verdict = verdict.when(absent != "", F.array(F.lit("missing_fields"), absent))
     for name in _FIELDS:
@@ -106,12 +104,21 @@ def grade_drift(validated: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def _fields_as(data_type: str) -> Column:
-    return parse_object(F.col("body"), ", ".join([*(f"{name} {data_type}" for name in _FIELDS), f"{UNPARSED} string"]))
+def _with_fields(requests: DataFrame) -> DataFrame:
+    """Add ``_fields``, a variant for each field that a well-formed body has.
 
-
-def _is_nested_text(name: str) -> Column:
-    return F.substring(F.col("_texts")[name], 1, 1).isin("{", "[").eqNullSafe(True)
+    Reading by a schema is fast, but fails on a field that holds an object with repeated keys. Only those rare
+    bodies are searched member by member.
+    """
+    body, by_schema, members = F.col("body"), F.col("_by_schema"), F.col("_members")
+    schema = ", ".join([*(f"{name} variant" for name in _FIELDS), f"{json_text.UNPARSED} string"])
+    searched = F.struct(*(json_text.last_value_of(members, name).alias(name) for name in _FIELDS))
+    fields = F.when(members.isNull(), by_schema.dropFields(json_text.UNPARSED)).otherwise(searched)
+    return (
+        requests.withColumn("_by_schema", F.when(F.col("_fault").isNull(), json_text.parse_object(body, schema)))
+        .withColumn("_members", F.when(by_schema[json_text.UNPARSED].isNotNull(), json_text.keys_and_values(body)))
+        .withColumn("_fields", once(fields))
+    )
 
 
 def _is_refused() -> Column:

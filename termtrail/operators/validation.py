@@ -130,8 +130,8 @@ def compare_variants(
 
 def compare_copies(samples: Samples, original: NextStateModel, copy: NextStateModel) -> DataFrame:
     """Per target class, how often two models agree and how often the copy, using its own dictionary, is right."""
-    first = original.predict(samples.rows).withColumnsRenamed({"probabilities": "before", "prediccion": "said"})
-    both = copy.predict(with_features(first, copy.dictionary))
+    first = original.predict_stored(samples.rows).withColumnsRenamed({"probabilities": "before", "prediccion": "said"})
+    both = copy.predict_stored(with_features(first, copy.dictionary))
     close = F.zip_with("before", "probabilities", lambda a, b: F.abs(a - b) <= SAME_PROBABILITY)
     return both.groupBy(TARGET_COLUMN).agg(
         F.count("*").alias("n_samples"),

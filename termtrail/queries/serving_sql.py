@@ -22,7 +22,7 @@ typed AS (
     SELECT *, [{number("item")} FOR item IN items] AS numbers, [{integer("item")} FOR item IN items] AS integers
     FROM fields
 ),
-judged AS (
+checked AS (
     SELECT *, [names[i] FOR i IN [1, 2, 3, 4] IF items[i] IS NULL] AS absent,
            [names[i] FOR i IN [1, 2, 3, 4] IF NOT coalesce(isfinite(numbers[i]), false)][1] AS no_number,
            [names[i] FOR i IN [3, 4] IF integers[i] IS NULL][1] AS no_integer
@@ -44,7 +44,7 @@ SELECT request_id,
        if(outcome = 'ok', numbers[1], NULL) AS ppp, if(outcome = 'ok', numbers[2], NULL) AS ppa,
        if(outcome = 'ok', integers[3], NULL) AS estado_actual_encoded,
        if(outcome = 'ok', integers[4], NULL) AS programa_encoded
-FROM judged
+FROM checked
 """
 
 REQUEST_GRADE_DRIFT = f"""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termtrail.sources import files
 from termtrail.sources.scratch import temporary_stages
 from termtrail.sources.tables import stream_parquet
-from termtrail.sources.versioned import VersionedTable
+from termtrail.sources.versioned import STREAM_PROGRESS, VersionedTable, require_sole_numbering
 
 _BYTES_PER_BATCH = 64 << 30
 
@@ -34,13 +34,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str | int]:
-        size = (
-            {"maxFilesPerTrigger": self.files_per_batch}
-            if self.files_per_batch
-            else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-        )
         # By default Spark passes over files that are a week older than the newest one.
-        return {**size, "maxFileAge": "36500d"}
+        options = {"maxFileAge": "36500d"}
+        if self.files_per_batch:
+            return options | {"maxFilesPerTrigger": self.files_per_batch}
+        return options | {"maxBytesPerTrigger": _BYTES_PER_BATCH}
 
 
 @dataclass(frozen=True)
@@ -65,6 +63,7 @@ class StreamJob(ABC):
 
     def consume(self, stream: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
         """Follow any streaming DataFrame that has the job's input columns."""
+        require_sole_numbering(self.spark, self.folder, as_stream=True)
 
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with temporary_stages(self.spark):
@@ -72,7 +71,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(process_and_tidy).trigger(**trigger)
-        return writer.option("checkpointLocation", files.join(self.folder, "progress")).start()
+        return writer.option("checkpointLocation", files.join(self.folder, STREAM_PROGRESS)).start()
 
     def table(self, name: str, *key: str) -> VersionedTable:
         """One of the job's tables. Without a ``key`` it is only appended to."""

@@ -13,12 +13,13 @@ from termtrail.domain import STATE_COLUMN, SYMBOL_COLUMN, Rule, Thresholds
 from termtrail.errors import InvalidInputError, MissingSourceError
 from termtrail.operators import regulations
 from termtrail.operators.automaton import TRAJECTORY_COLUMNS, run_automaton
-from termtrail.operators.cleaning import clean_histories
+from termtrail.operators.cleaning import clean_histories, rejected_records
 from termtrail.plans import trajectories
 from termtrail.queries.trajectories import threshold_sweep
 from termtrail.queries.trajectories_sql import BUILD_TRAJECTORIES
 from termtrail.sources.checkpoints import trajectory_table
 from termtrail.sources.tables import read_table
+from termtrail.sources.versioned import VersionedTable
 from tests.support import RAW_SCHEMA, assert_same_rows, configured, frame, run_sql
 
 GRADES_OF = {"regular": (3.2, 3.2), "recuperacion": (4.0, 3.1), "pap": (3.1, 4.0), "exclusion": (1.0, 1.0)}
@@ -134,6 +135,8 @@ def test_merges_can_be_stopped_and_repeated(spark, awkward_tables, tmp_path):
     trajectories.merge_records(raw.where(part > 0), folder)
     assert trajectories.merge_records(raw.where(part == 1), folder).isEmpty()
     assert_same_rows(table.read().select(*TRAJECTORY_COLUMNS), run_sql(BUILD_TRAJECTORIES, awkward_tables))
+    quarantine = VersionedTable(spark, str(tmp_path / "rejected_arrivals"), ("record_id",))
+    assert_same_rows(quarantine.read(), rejected_records(raw.where(part > 0)))
 
 
 def test_merging_needs_a_checkpoint(spark, tmp_path):

@@ -55,27 +55,27 @@ def test_every_measure_equals_a_walk_by_hand(spark, segment_rows):
             least=measures.least_before(value),
             second=measures.second_before(F.when(value == 3, F.col("place"))),
         )
-    assert histories.has_long == (segment_rows < 50_000)
+    assert (histories.long is not None) == (segment_rows < 50_000)
     assert_same_rows(measured.rows, by_hand(rows))
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_by_default(skewed):
     histories = Histories.of(skewed, ["key"], ["term", "n"])
-    segments = histories.segmented.groupBy(*histories.segment_keys).count()
+    segments = histories.long.groupBy(SEGMENT).count().union(histories.short.groupBy("key").count())
     assert segments.agg(F.max("count")).first()[0] < 100_000
     numbered = histories.measure(number=measures.row_number()).rows.where("key = -1")
     assert numbered.where(F.col("number") != F.col("n") / 3 + 1).isEmpty()
 
 
 def test_short_histories_are_left_whole(skewed):
-    assert not Histories.of(skewed.where("key >= 0"), ["key"], ["term", "n"]).has_long
+    assert Histories.of(skewed.where("key >= 0"), ["key"], ["term", "n"]).long is None
 
 
 def test_segments_grow_rather_than_exceed_their_bound(spark, skewed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_CUTS", 60)
     with configured(spark, {SEGMENT_ROWS.key: 100}):
         histories = Histories.of(skewed, ["key"], ["term", "n"])
-    assert 5 <= histories.long_rows.select(SEGMENT).distinct().count() <= 61
+    assert 5 <= histories.long.select(SEGMENT).distinct().count() <= 61
     assert histories.rows.count() == 600_000
 
 

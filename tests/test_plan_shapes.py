@@ -29,9 +29,10 @@ def empty_tables(spark, tmp_path_factory):
 
 
 def test_cleaning_and_the_automaton_share_one_shuffle_and_sort(spark, tables, plan_of, at_either_size):
-    plan = plan_of(run_automaton(clean_histories(read_table(spark, tables("sf0.001"), "term_records"))).rows)
-    assert [plan.count(f"- {node} ") for node in ("Exchange", "Sort", "Window")] == [1, 1, 2]
-    assert not re.search(f"{NEVER}|Arrow|observaciones", plan)
+    trajectories = run_automaton(clean_histories(read_table(spark, tables("sf0.001"), "term_records")))
+    for plan in (plan_of(rows) for rows in (trajectories.short, trajectories.long) if rows is not None):
+        assert [plan.count(f"- {node} ") for node in ("Exchange", "Sort", "Window")] == [1, 1, 2]
+        assert not re.search(f"{NEVER}|Arrow|observaciones", plan)
 
 
 @pytest.mark.parametrize(

@@ -30,6 +30,7 @@ BODIES = {
     request_body(program=str(-(2**63))): ("ok", None, -(2**63)),
     request_body(program='"x"', extra=f', "{PROGRAM}": 4, "other": {{"a": 1, "a": 2}}'): ("ok", None, 4),
     request_body().replace('"PPP"', r'"PPP"'): ("ok", None, 7),
+    request_body(ppa='{"x": {"a": 1, "a": 2}, "PPP": "}:{"}', extra=', "PPA": 3'): ("ok", None, 7),
     request_body(program=str(2**63)): ("not_integer", PROGRAM, None),
     request_body(program="9.223372036854775808e18"): ("not_integer", PROGRAM, None),
     request_body(program="1e30"): ("not_integer", PROGRAM, None),

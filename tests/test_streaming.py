@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from termtrail.plans import scoring
+from termtrail.errors import InvalidInputError
+from termtrail.plans import scoring, trajectories
 from termtrail.queries import streams_sql
 from termtrail.queries.records_sql import REJECTED_RECORDS
 from termtrail.sources.model_store import load_model
@@ -104,3 +105,13 @@ def test_a_running_stream_picks_up_a_corrected_loose_file(spark, tmp_path):
     finally:
         running.stop()
     assert tuples(job.trajectories().select("path", "id")) == [("a.csv", "new")]
+
+
+def test_streams_and_batch_jobs_do_not_share_a_checkpoint(spark, awkward_tables, tmp_path):
+    raw = read_table(spark, awkward_tables, "term_records")
+    trajectories.build_checkpoint(raw, str(tmp_path))
+    with pytest.raises(InvalidInputError, match="give the stream a new folder"):
+        StudentStateStream(spark, str(tmp_path)).catch_up(f"{awkward_tables}/term_records.parquet")
+    (tmp_path / "progress").mkdir()
+    with pytest.raises(InvalidInputError, match="belong to a stream"):
+        trajectories.merge_records(raw, str(tmp_path))
