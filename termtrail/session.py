@@ -28,9 +28,8 @@ SMALL_TABLE_ROWS = Setting("spark.termtrail.smallTableRows", 10_000)
 
 _SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
-    # Windows and parsers do much work per byte, so small inputs should still reach every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "512k",
+    # A micro-batch runs many small jobs. With room for their generated code, the next one need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression takes longer than planning most of these jobs.
