@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from termtrail.cli import main
 from termtrail.queries.records_sql import TYPED_RECORDS
 from termtrail.queries.transitions_sql import TRANSITION_MATRIX
-from termtrail.sources.checkpoints import export_csv
+from termtrail.sources.checkpoints import export_csv, trajectory_table
 from termtrail.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, tuples, workbook
+from tests.support import RAW_SCHEMA, assert_same_rows, run_sql, tuples, workbook, write_table
 
 FEW_TREES = ("--trees", "15")
 
@@ -68,13 +68,18 @@ def test_training_on_a_folder_of_csv_files_equals_training_on_their_table(spark,
     assert document["accuracy"] == from_table.accuracy
 
 
-def test_a_checkpoint_is_built_from_a_workbook_with_the_given_thresholds(spark, tmp_path):
+def test_a_checkpoint_is_built_from_a_workbook_and_merged_with_the_given_thresholds(spark, tmp_path):
     rows = [["ID", "PERIODO", "PROGRAMA", "PROMEDIO", "PPA"], [7, 20192, "A", 3.4, None], [7, 20191, "A", 4, 4]]
     (tmp_path / "raw.xlsx").write_bytes(workbook(rows))
     assert run("build", "-i", tmp_path / "raw.xlsx", "-o", tmp_path, "--ppp-threshold", "3.5") == 0
     checkpoint = spark.read.parquet(str(tmp_path / "checkpoint")).select("periodo", "ppa", "automata_estado_math")
     assert tuples(checkpoint) == [(20191, 4.0, "Primera vez en una carrera"), (20192, 4.0, "PAP")]
 
+    write_table(tmp_path, "late", RAW_SCHEMA, [(3, "7", "20191", "A", 3.4, 4.5, None)])
+    assert run("merge", "-i", tmp_path / "late.parquet", "-o", tmp_path, "--ppp-threshold", "3.5") == 0
+    merged = trajectory_table(spark, str(tmp_path)).read().where("periodo = 20192")
+    assert tuples(merged.select("ppa", "automata_estado_math")) == [(4.5, "PAT")]
+
 
 @pytest.mark.parametrize(
     ("command", "table", "result"),
@@ -83,6 +88,9 @@ def test_a_checkpoint_is_built_from_a_workbook_with_the_given_thresholds(spark,
         ("score --model {model}", "score_requests", "rejected_requests"),
         ("score-forms --model {model}", "advisor_forms", "answers"),
         ("watch-transitions", "checkpoint_rows", "matrix"),
+        ("watch-students --ppa-threshold 3", "term_records", "students"),
+        ("watch-requests --model {model}", "score_requests", "responses"),
+        ("watch-outcomes --files-per-batch 1", "score_requests", "hourly_outcomes"),
     ],
 )
 def test_other_commands_leave_their_results(spark, tables, saved_model, tmp_path, command, table, result):
