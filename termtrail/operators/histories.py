@@ -3,7 +3,7 @@
 A plain window sends all rows of a key to one task. :class:`Histories` uses it for the short histories only. The
 few long ones are set aside, cut into consecutive segments, and windowed per segment. What a segment needs from
 the rest of its history, such as a running total or the next row's state, is its *carry*: segments are summarised
-by an ordinary aggregation, a window over those few summaries yields the carries, and they are broadcast back.
+by an ordinary aggregation, a window over those few summaries yields the carries, and they are joined back.
 
 Short histories are shuffled and sorted once, however many measures follow one another. Working out carries reads
 only the long ones.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termtrail.errors import require_columns
 from termtrail.operators.measures import Measure
 from termtrail.operators.skew import CUTS, HOT_KEY_NUMBER, Preparation, as_they_are, find_cuts, same_keys
-from termtrail.sources.scratch import pin, stage, unshuffled
+from termtrail.sources.scratch import broadcast_if_small, pin, stage, unshuffled
 
 # The number of a long history, and of a segment within it.
 LONG_HISTORY = HOT_KEY_NUMBER
@@ -54,7 +54,7 @@ class Histories:
         rows = prepare(unshuffled(rows))
         if cuts is None:
             return cls(rows, None, tuple(keys), tuple(order))
-        short = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys), "left_anti")
+        short = rows.join(broadcast_if_small(cuts), same_keys(rows, cuts, keys), "left_anti")
         return cls(short, stage(_segmented(rows, cuts, keys, position)), tuple(keys), tuple(order))
 
     @property
@@ -101,14 +101,14 @@ class Histories:
 
 
 def with_carries(long: DataFrame, carries: DataFrame) -> DataFrame:
-    """Attach a table with one row per segment. ``MAX_CUTS`` bounds their number."""
-    return long.join(F.broadcast(pin(carries)), SEGMENT_KEYS, "left")
+    """Attach a table with one row per segment: by broadcast if it is small, else by the segments' even keys."""
+    return long.join(broadcast_if_small(pin(carries)), SEGMENT_KEYS, "left")
 
 
 def _segmented(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """The rows of the long histories, each with the number of cuts at or before it, found by binary search."""
     most_cuts = unshuffled(cuts).agg(F.max(F.size(CUTS))).first()[0] or 0
-    rows = rows.join(F.broadcast(cuts), same_keys(rows, cuts, keys)).select(rows["*"], LONG_HISTORY, CUTS)
+    rows = rows.join(broadcast_if_small(cuts), same_keys(rows, cuts, keys)).select(rows["*"], LONG_HISTORY, CUTS)
     rows = rows.withColumns({"_position": position, SEGMENT: F.lit(0)})
     segment = F.col(SEGMENT)
     for bit in reversed(range(most_cuts.bit_length())):

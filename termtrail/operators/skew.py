@@ -8,17 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtrail.session import SEGMENT_ROWS, cores
-from termtrail.sources.scratch import cached, pin
+from termtrail.session import SEGMENT_ROWS
+from termtrail.sources.scratch import broadcast_if_small, cached, is_small, pin
 
 # Segments grow beyond their set size rather than exceed this number, so that tables with one row per
-# segment or per hot key can be broadcast at any scale.
+# segment or per hot key stay small at any scale.
 MAX_CUTS = 1 << 16
 CUTS = "_cuts"
 HOT_KEY_NUMBER = "_hot_key_number"
 
-# A key of this many segments is hot whatever its share, as a cluster may have more cores later than now.
-_ALWAYS_HOT_SEGMENTS = 200
 _DRAWS_PER_SEGMENT = 16
 _SEED = 42
 
@@ -32,16 +30,18 @@ def as_they_are(rows: DataFrame) -> DataFrame:
 def find_cuts(
     rows: DataFrame, keys: Sequence[str], position: Column, prepare: Preparation = as_they_are
 ) -> DataFrame | None:
-    """One numbered row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot."""
+    """One numbered row per hot key, with the sorted positions that divide its rows evenly; None if no key is hot.
+
+    A key is hot by its own size, whatever the size of the table or the cluster.
+    """
     if rows.isLocal():
         return None
-    spark = rows.sparkSession
-    segment_rows = SEGMENT_ROWS.of(spark)
+    segment_rows = SEGMENT_ROWS.of(rows.sparkSession)
     stride = min(_DRAWS_PER_SEGMENT, segment_rows)
     with cached(prepare(rows.sample(stride / segment_rows, _SEED)).select(*keys, position.alias("_cut"))) as draws:
         per_key = draws.groupBy(*keys).agg(F.count("*").alias("_draws"))
         total, largest = per_key.agg(F.sum("_draws"), F.max("_draws")).first()
-        if not total or largest < max(2 * stride, min(total / cores(spark), _ALWAYS_HOT_SEGMENTS * stride)):
+        if not total or largest < 2 * stride:
             return None
         thinned = draws.sample(min(1.0, stride * (MAX_CUTS // 2) / total), _SEED + 1)
         ranked = thinned.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
@@ -59,16 +59,16 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Attach a pinned or staged table that is unique on ``keys`` to ``rows``, however skewed they are.
 
-    A table known to be small is broadcast. Of any other, only the entries of hot keys are, so that the
+    A table measured to be small is broadcast. Of any other, only the entries of hot keys are, so that the
     rows of those keys stay where they are while the rest take part in an ordinary join.
     """
-    if per_key.isLocal():
+    if is_small(per_key):
         return rows.join(F.broadcast(per_key), keys, how)
     cuts = find_cuts(rows, keys, F.lit(0))
     if cuts is None:
         return rows.join(per_key, keys, how)
-    hot_keys = F.broadcast(cuts.select(*keys))
+    hot_keys = broadcast_if_small(cuts).select(*keys)
     hot_rows = rows.join(hot_keys, same_keys(rows, hot_keys, keys), "left_semi")
     other_rows = rows.join(hot_keys, same_keys(rows, hot_keys, keys), "left_anti")
-    hot_entries = F.broadcast(per_key.join(hot_keys, keys, "left_semi"))
+    hot_entries = broadcast_if_small(pin(per_key.join(hot_keys, keys, "left_semi")))
     return hot_rows.join(hot_entries, keys, how).unionByName(other_rows.join(per_key, keys, how))

@@ -19,12 +19,14 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A hot key is cut into segments of about this many rows. A key that would not fill two is never hot.
+# A key is hot if it would fill two segments of this many rows, into which it is then cut.
 SEGMENT_ROWS = Setting("spark.termtrail.segmentRows", 50_000)
-# A key is hot if it exceeds the fair share of one of this many cores; 0 takes the session's parallelism.
-CORES = Setting("spark.termtrail.cores", 0)
-# An intermediate table of at most this many rows is kept in the plan and may be broadcast.
+# An intermediate table of at most this many rows is kept in the plan rather than stored.
 SMALL_TABLE_ROWS = Setting("spark.termtrail.smallTableRows", 10_000)
+# A stored table is broadcast only if its rows were measured to take at most this many bytes.
+BROADCAST_BYTES = Setting("spark.termtrail.broadcastBytes", 16 << 20)
+# 1 declares that a ``file:`` scratch folder is mounted on every machine of the cluster.
+SHARED_MOUNT = Setting("spark.termtrail.sharedMount", 0)
 
 _SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,11 +45,6 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def cores(spark: SparkSession) -> int:
-    """The number of tasks that are expected to run at once."""
-    return CORES.of(spark) or spark.sparkContext.defaultParallelism
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

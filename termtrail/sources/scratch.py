@@ -6,17 +6,20 @@ keeps its lineage, so the loss of an executor never loses one.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 
 from termtrail.errors import InvalidInputError
-from termtrail.session import SMALL_TABLE_ROWS
+from termtrail.session import BROADCAST_BYTES, SHARED_MOUNT, SMALL_TABLE_ROWS
 from termtrail.sources import files
 
 _SMALL_TABLE_BYTES = 16 << 20
+_FIELD_BYTES = 8
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
 
@@ -47,17 +50,42 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, then remove the stages that it made on the way."""
+    outside = copy_context()
+    with temporary_stages(spark):
+        return outside.run(stage, compute())
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a table that is expected to be small.
+    """Compute, once, a table that is expected to be small.
 
     If its measured size confirms that, the result is a local relation. Otherwise it is staged.
     """
     spark = rows.sparkSession
     bound = SMALL_TABLE_ROWS.of(spark)
-    table = rows.limit(bound + 1).toArrow()
-    if table.num_rows <= bound and table.nbytes <= _SMALL_TABLE_BYTES:
-        return spark.createDataFrame(table, rows.schema)
-    return stage(rows)
+    with cached(rows):
+        table = rows.limit(bound + 1).toArrow()
+        if table.num_rows <= bound and table.nbytes <= _SMALL_TABLE_BYTES:
+            return spark.createDataFrame(table, rows.schema)
+        return stage(rows)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a pinned or staged table measures few enough bytes to be broadcast."""
+    if table.isLocal():
+        return True
+    room = BROADCAST_BYTES.of(table.sparkSession) - table.count() * _FIELD_BYTES * (len(table.columns) + 1)
+    payloads = [_payload_bytes(table[place], field.dataType) for place, field in enumerate(table.schema)]
+    totals = [F.sum(payload) for payload in payloads if payload is not None]
+    if room >= 0 and totals:
+        room -= sum(total or 0 for total in table.agg(*totals).first())
+    return room >= 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A pinned or staged table, marked for broadcasting if :func:`is_small` allows it."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def unshuffled(pinned: DataFrame) -> DataFrame:
@@ -75,7 +103,11 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the duration of a ``with`` block."""
+    """Keep ``rows`` cached for the duration of a ``with`` block. A cache that exists already is left as it is."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -83,12 +115,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _payload_bytes(value: Column, data_type: DataType) -> Column | None:
+    """At least the bytes that a value takes beyond its fixed field, or None for a type of fixed width."""
+    if isinstance(data_type, StringType | BinaryType):
+        return F.octet_length(value)
+    if isinstance(data_type, AtomicType):
+        return None
+    return F.octet_length(value.cast("string")).cast("bigint") * _FIELD_BYTES
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    master = context.master.partition("[")[0]
+    if not root and master == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="termtrail-"))
+        return context.getCheckpointDir()
+    shares_disk = master in ("local", "local-cluster") or SHARED_MOUNT.of(spark)
+    if root and (shares_disk or not files.qualified(spark, root).startswith("file:")):
         return root
-    if context.master.partition("[")[0] != "local":
-        raise InvalidInputError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="termtrail-"))
-    return context.getCheckpointDir()
+    raise InvalidInputError(
+        f"Set spark.checkpoint.dir to a folder that all executors share; for a mounted one, also {SHARED_MOUNT.key}=1"
+    )

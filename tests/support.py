@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termtrail.session import CORES, SEGMENT_ROWS, SMALL_TABLE_ROWS
+from termtrail.session import BROADCAST_BYTES, SEGMENT_ROWS, SMALL_TABLE_ROWS
 
 # Settings under which a few rows take the paths meant for huge ones: histories are cut and no table is small.
-AS_IF_HUGE = {SEGMENT_ROWS.key: 3, CORES.key: 50_000, SMALL_TABLE_ROWS.key: 2}
+AS_IF_HUGE = {SEGMENT_ROWS.key: 3, SMALL_TABLE_ROWS.key: 2, BROADCAST_BYTES.key: 0}
 
 RAW_SCHEMA = (
     "record_id bigint, id string, periodo string, programa string, "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtrail.operators import measures, skew
 from termtrail.operators.histories import SEGMENT, Histories
 from termtrail.operators.numbering import number_rows
-from termtrail.session import CORES, SEGMENT_ROWS
+from termtrail.session import SEGMENT_ROWS
 from termtrail.sources.scratch import stage
 from tests.support import assert_same_rows, configured, frame
 
@@ -42,7 +42,7 @@ def test_every_measure_equals_a_walk_by_hand(spark, segment_rows):
     keys = ["hot"] * 12 + [None] * 6 + list("abcdefghijklmnop")
     rows = [(pick(keys), place, pick([None] * 5 + [0, 3, 3, 7, -2])) for place in range(-50, 550)]
     value = F.col("value")
-    with configured(spark, {SEGMENT_ROWS.key: segment_rows, CORES.key: 100}):
+    with configured(spark, {SEGMENT_ROWS.key: segment_rows}):
         histories = Histories.of(frame(spark, "key string, place bigint, value bigint", rows), ["key"], ["place"])
         measured = histories.measure(
             number=measures.row_number(),
@@ -67,6 +67,20 @@ def test_a_key_with_a_third_of_the_rows_is_cut_by_default(skewed):
     assert numbered.where(F.col("number") != F.col("n") / 3 + 1).isEmpty()
 
 
+def test_a_large_key_is_cut_however_small_its_share(spark):
+    n = F.col("id")
+    rows = spark.range(40_000_000).select(F.when(n % 160 == 0, -1).otherwise(n).alias("key"), n.alias("n"))
+    assert [row.key for row in skew.find_cuts(rows, ["key"], F.col("n")).collect()] == [-1]
+
+
+def test_carries_that_measure_too_large_are_not_broadcast(spark, as_if_huge):
+    rows = frame(spark, "key int, n int", [(n % 4, n) for n in range(200)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        numbered = Histories.of(rows, ["key"], ["n"]).measure(number=measures.row_number()).rows
+        assert_same_rows(numbered, [(n % 4, n, n // 4 + 1) for n in range(200)])
+        assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_histories_are_left_whole(skewed):
     assert Histories.of(skewed.where("key >= 0"), ["key"], ["term", "n"]).long is None
 
