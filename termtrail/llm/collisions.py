@@ -9,6 +9,7 @@ query is done when its last neighbour lies within the radius that the windows co
 import math
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,12 +21,15 @@ _QUERIES_AT_ONCE = 8
 
 @dataclass(frozen=True)
 class Hashing:
-    """``miss_rate`` is the chance that a vector at the very edge of the final radius stays below the threshold."""
+    """``miss_rate`` is the chance that a vector at the very edge of the final radius stays below the threshold.
+
+    Each rehashing multiplies the radius by ``growth`` at least, unless less is enough to finish.
+    """
 
     projections: int = 192
     first_radius: float = 0.25
-    growth: float = 1.35
-    miss_rate: float = 0.05
+    growth: float = 1.1
+    miss_rate: float = 0.1
     seed: int = 0
 
     @property
@@ -36,6 +40,14 @@ class Hashing:
         return max(1, math.floor(collisions.inv_cdf(self.miss_rate)))
 
 
+class Finds(NamedTuple):
+    """Ids and inner products, best first, and the number of candidates that were verified to find them."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    n_verified: int
+
+
 class CollisionIndex:
     """Inner products become distances by one more component, which brings all vectors onto the unit sphere.
 
@@ -58,28 +70,35 @@ class CollisionIndex:
         boundaries = np.arange(_PAGES + 1, dtype=np.uint8)[:, None]
         self._before = np.stack([np.packbits(row < boundaries, axis=1) for row in pages]).view(np.uint64)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and inner products of the ``k`` best vectors found other than its own."""
-        self.n_verified = 0
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Finds]:
+        """For each query, the ``k`` best vectors found other than its own."""
         norms = _norms(queries)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        best = [(self._ids[:0], np.empty(0))] * len(queries)
+        best = [Finds(self._ids[:0], np.empty(0), 0)] * len(queries)
         verified = query_ids[:, None] == self._ids
-        radii, active = np.full(len(queries), self._hashing.first_radius), np.arange(len(queries))
-        needed = np.full(len(queries), np.inf)
+        active = np.arange(len(queries))
+        radii, needed = np.full(len(queries), self._hashing.first_radius), np.full(len(queries), np.inf)
         while len(active):
-            fresh = (self._count_collisions(centres[:, active], radii[active]) >= self._hashing.threshold)
-            fresh &= ~verified[active]
+            collisions = self._count_collisions(centres[:, active], radii)
+            fresh = (collisions >= self._hashing.threshold) & ~verified[active]
             verified[active] |= fresh
             for place in np.flatnonzero(fresh.any(axis=1)):
                 query = active[place]
-                best[query] = _, scores = self._verify(queries[query], np.flatnonzero(fresh[place]), best[query], k)
-                if len(scores) == k:
-                    needed[query] = math.sqrt(max(0.0, 2 - 2 * scores[-1] / self._scale / norms[query]))
-            active = active[(needed[active] > radii[active]) & ~verified[active].all(axis=1)]
-            radii = np.minimum(radii * self._hashing.growth, needed)
+                best[query] = self._verify(queries[query], np.flatnonzero(fresh[place]), best[query], k)
+                if len(best[query].ids) == k:
+                    needed[query] = math.sqrt(max(0.0, 2 - 2 * best[query].scores[-1] / self._scale / norms[query]))
+            goes_on = (needed[active] > radii) & ~verified[active].all(axis=1)
+            active = active[goes_on]
+            radii = np.minimum(radii[goes_on] * self._widening(collisions[goes_on], k), needed[active])
         return best
 
+    def _widening(self, collisions: np.ndarray, k: int) -> np.ndarray:
+        """The factor at which the ``k`` most colliding vectors should pass, so that idle rehashings are skipped."""
+        place = max(collisions.shape[1] - k - 1, 0)
+        chances = (np.partition(collisions.astype(np.int32), place)[:, place] + 1) / (self._hashing.projections + 2)
+        reaches = np.array([NormalDist().inv_cdf((1 + chance) / 2) for chance in chances])
+        return np.maximum(_HALF_WIDTH / reaches, self._hashing.growth)
+
     def _count_collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of tables in whose window, widened to whole pages, the vector lies."""
         reach = _HALF_WIDTH * radii
@@ -93,14 +112,11 @@ class CollisionIndex:
             counts.append(_count_members(self._before[tables, end[:, some]] ^ self._before[tables, first[:, some]]))
         return np.concatenate(counts)[:, : len(self._ids)]
 
-    def _verify(
-        self, query: np.ndarray, candidates: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        self.n_verified += len(candidates)
-        ids = np.concatenate([best[0], self._ids[candidates]])
-        scores = np.concatenate([best[1], np.einsum("ij,j->i", self._vectors[candidates], query)])
+    def _verify(self, query: np.ndarray, candidates: np.ndarray, so_far: Finds, k: int) -> Finds:
+        ids = np.append(so_far.ids, self._ids[candidates])
+        scores = np.append(so_far.scores, np.einsum("ij,j->i", self._vectors[candidates], query))
         top = np.lexsort((ids, -scores))[:k]
-        return ids[top], scores[top]
+        return Finds(ids[top], scores[top], so_far.n_verified + len(candidates))
 
 
 def _count_members(sets: np.ndarray) -> np.ndarray:
@@ -109,9 +125,9 @@ def _count_members(sets: np.ndarray) -> np.ndarray:
     while len(digits[0]) > 1:
         if len(digits[0]) % 2:
             digits = [np.concatenate([digit, np.zeros_like(digit[:1])]) for digit in digits]
-        sums, carry = [], None
-        for left, right in (np.split(digit, 2) for digit in digits):
-            either, both = left ^ right, left & right
+        sums, carry, half = [], None, len(digits[0]) // 2
+        for digit in digits:
+            either, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
             sums.append(either if carry is None else either ^ carry)
             carry = both if carry is None else both | either & carry
         digits = [*sums, carry]

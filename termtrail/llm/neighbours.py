@@ -89,8 +89,8 @@ def _search_cell(rows: pa.Table, k: int, hashing: Hashing) -> pa.Table:
     return pa.table(
         {
             "query_id": query_ids[: len(finds)],
-            "vec_id": pa.array([found for found, _ in finds], pa.list_(pa.int64())),
-            "score": pa.array([scores for _, scores in finds], pa.list_(pa.float64())),
+            "vec_id": pa.array([found.ids for found in finds], pa.list_(pa.int64())),
+            "score": pa.array([found.scores for found in finds], pa.list_(pa.float64())),
         }
     )
 
