@@ -47,7 +47,8 @@ def replace_by(
             computed = [pa.array(values, kind) for values, kind in zip(compute(batch.column(0)), types, strict=True)]
             yield pa.record_batch([*batch.columns[1:], *computed], names=result.names)
 
-    return rows.select(column, *(rows[place] for place in kept)).mapInArrow(task, result)
+    by_place = rows.select(column, "*").toDF("value", *map(str, range(len(rows.columns))))
+    return by_place.select("value", *map(str, kept)).mapInArrow(task, result)
 
 
 def derive(value: Column, data_type: str, compute: Callable[[pa.Array], pa.Array], slice_bytes=SLICE_BYTES) -> Column:
