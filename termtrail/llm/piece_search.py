@@ -12,6 +12,8 @@ van der Merwe, 2023).
 """
 
 import math
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +24,24 @@ NO_PIECE = -1
 
 _CODE_BITS = 21
 _CHARACTER_CLASSES = 1024
-_REMEMBERED_PAIRS = 2_097_143
+_REMEMBERED_PAIRS = 999_983
+# Stretches longer than this are too rare to fill arrays, and are followed one at a time.
+_LONGEST_IN_LOCKSTEP = 256
+
+
+class Merges(NamedTuple):
+    """The states that each piece of a BPE model goes through, from ``starts[piece]`` on, as its characters merge.
+
+    A state has the priority of its next merge, minus infinity at the end, and its outermost parts. Two parts, packed
+    as in ``joinable_parts``, make the piece at the same place in ``joined``.
+    """
+
+    starts: np.ndarray
+    priorities: np.ndarray
+    first_parts: np.ndarray
+    last_parts: np.ndarray
+    joinable_parts: np.ndarray
+    joined: np.ndarray
 
 
 class Lattice(NamedTuple):
@@ -34,7 +53,7 @@ class Lattice(NamedTuple):
     spellings: list[str]
     lengths: np.ndarray
     scores: np.ndarray
-    is_bpe: bool
+    merges: Merges | None
     edges: np.ndarray
     node_pieces: np.ndarray
     node_depths: np.ndarray
@@ -43,6 +62,7 @@ class Lattice(NamedTuple):
 
 def build_lattice(spellings: list[str], scores: list[float], is_bpe: bool) -> Lattice:
     """Ids are positions in ``spellings``. A piece that is spelt as the empty string never matches."""
+    merges, spellings = _merges(spellings, scores) if is_bpe else (None, spellings)
     nodes, edges = {"": 0}, []
     joinable = np.zeros((_CHARACTER_CLASSES, _CHARACTER_CLASSES), bool)
     for spelling in spellings:
@@ -57,7 +77,7 @@ def build_lattice(spellings: list[str], scores: list[float], is_bpe: bool) -> La
         [*spellings, ""],
         np.array([*map(len, spellings), 0]),
         np.array([*scores, -math.inf]),
-        is_bpe,
+        merges,
         np.array(edges, np.int64),
         np.array([ids.get(prefix, NO_PIECE) for prefix in nodes]),
         np.array([len(prefix) for prefix in nodes]),
@@ -67,9 +87,9 @@ def build_lattice(spellings: list[str], scores: list[float], is_bpe: bool) -> La
 
 def forced_boundaries(lattice: Lattice, codes: np.ndarray) -> np.ndarray:
     """Whether all paths must pass before each character, and after the last, since no piece spans that place."""
-    classes = codes % _CHARACTER_CLASSES
+    classes = codes & (_CHARACTER_CLASSES - 1)
     is_forced = np.ones(len(codes) + 1, bool)
-    is_forced[1:-1] = ~lattice.joinable[classes[:-1] * _CHARACTER_CLASSES + classes[1:]]
+    is_forced[1:-1] = ~lattice.joinable.take(classes[:-1] * _CHARACTER_CLASSES + classes[1:])
     return is_forced
 
 
@@ -79,8 +99,15 @@ class PieceSearch:
     def __init__(self, lattice: Lattice) -> None:
         self._lattice = lattice
         self._edges = pd.Index(lattice.edges)
-        self._priorities = dict(zip(lattice.spellings, lattice.scores.tolist()))
+        self._joinable_parts = pd.Index(lattice.merges.joinable_parts if lattice.merges else [])
         self._known_pairs = np.full(_REMEMBERED_PAIRS, -1)
+        self._window = int(lattice.lengths.max())
+        self._weight = lru_cache(maxsize=1 << 17)(self._weigh)
+
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, int]]:
+        """The node that each edge leads to, with its piece."""
+        return dict(zip(self._lattice.edges.tolist(), enumerate(self._lattice.node_pieces[1:].tolist(), start=1)))
 
     def best_pieces(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character of the stretches between ``offsets``, the chosen piece that ends with it, if any.
@@ -88,13 +115,48 @@ class PieceSearch:
         Every character must be a piece by itself.
         """
         order = np.argsort(-np.diff(offsets), kind="stable")
-        starts, ends = offsets[order], np.diff(offsets)[order]
+        starts, lengths = offsets[order], np.diff(offsets)[order]
+        n_long, chosen = (lengths > _LONGEST_IN_LOCKSTEP).sum(), np.full(len(codes), NO_PIECE, np.int32)
+        self._search_in_lockstep(codes, starts[n_long:], lengths[n_long:], chosen)
+        for start, length in zip(starts[:n_long], lengths):
+            for boundary, piece in self._search_alone(codes[start : start + length]):
+                chosen[start + boundary - 1] = piece
+        return chosen
+
+    def _search_alone(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pieces of one stretch, each after the boundary at which it ends, as soon as they are committed."""
+        hypotheses, backpointers, total, last = [], {}, 0.0, NO_PIECE
+        next_commit = self._window
+        for end, code in enumerate(memoryview(codes), start=1):
+            hypotheses = [
+                (*step, start, before, score)
+                for node, _, start, before, score in (*hypotheses, (0, NO_PIECE, end - 1, last, total))
+                if (step := self._steps.get(node << _CODE_BITS | code))
+            ]
+            total, _, last = max(
+                (score + self._weight(before, piece), -start, piece)
+                for _, piece, start, before, score in hypotheses
+                if piece != NO_PIECE
+            )
+            backpointers[end] = end - len(self._lattice.spellings[last]), last
+            if end >= next_commit or end == len(codes):
+                heads = {end, *(start for _, _, start, *_ in hypotheses if end < len(codes))}
+                while len(heads) > 1:
+                    heads.remove(newest := max(heads))
+                    heads.add(backpointers[newest][0])
+                boundary = meeting = heads.pop()
+                while boundary in backpointers:
+                    yield boundary, backpointers[boundary][1]
+                    boundary = backpointers[boundary][0]
+                backpointers = {boundary: backpointers[boundary] for boundary in range(meeting + 1, end + 1)}
+                next_commit = end + max(self._window, len(backpointers))
+
+    def _search_in_lockstep(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> None:
+        """The same search with one lane per stretch, longest first. It records the pieces in ``chosen``."""
         n_running = (len(ends) - np.cumsum(np.bincount(ends))).tolist()
-        chosen = np.full(len(codes), NO_PIECE, np.int32)
         lane = node = before = np.empty(0, np.int64)
         score, last, total = np.empty(0), np.full(len(ends), NO_PIECE), np.zeros(len(ends))
-        backpointers, committed, window = [], 0, int(self._lattice.lengths.max())
-        next_commit = window
+        backpointers, committed, next_commit = [], 0, self._window
         for position, (width, next_width) in enumerate(pairwise(n_running)):
             lane, node = np.append(lane, np.arange(width)), np.append(node, np.zeros(width, np.int64))
             before, score = np.append(before, last[:width]), np.append(score, total[:width])
@@ -110,7 +172,7 @@ class PieceSearch:
                 meetings = self._commit(backpointers, paths, starts + committed, chosen)
                 settled = int(meetings[:next_width].min(initial=len(backpointers)))
                 del backpointers[:settled]
-                committed, next_commit = committed + settled, position + 1 + max(window, len(backpointers))
+                committed, next_commit = committed + settled, position + 1 + max(self._window, len(backpointers))
         return chosen
 
     def _compete(
@@ -119,7 +181,7 @@ class PieceSearch:
         """Each lane's winning piece and its path's score. Of equal paths, that with the longer last piece wins."""
         complete = np.flatnonzero(piece != NO_PIECE)
         last, total = np.empty(width, np.int64), np.zeros(width)
-        if self._lattice.is_bpe:
+        if self._lattice.merges:
             winners = complete[self._stay_apart(before[complete], piece[complete])]
         else:
             reached = score[complete] + self._lattice.scores[piece[complete]]
@@ -144,6 +206,11 @@ class PieceSearch:
             meetings[met] = np.maximum(meetings[met], boundary)
         return meetings
 
+    def _weigh(self, before: int, piece: int) -> float:
+        if not self._lattice.merges:
+            return float(self._lattice.scores[piece])
+        return 0.0 if self._stay_apart(np.array([before]), np.array([piece]))[0] else -math.inf
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two pieces gives just these pieces. Answers are remembered."""
         n_pieces = len(self._lattice.spellings)
@@ -152,18 +219,49 @@ class PieceSearch:
         unknown = np.flatnonzero(known >> 1 != pairs)
         if len(unknown):
             places, new = pd.factorize(pairs[unknown])
-            answers = new << 1 | [self._survive(pair // n_pieces - 1, pair % n_pieces) for pair in new.tolist()]
+            answers = new << 1 | self._merge_separately(new // n_pieces - 1, new % n_pieces)
             self._known_pairs[new % _REMEMBERED_PAIRS] = answers
             known[unknown] = answers[places]
         return known & 1 == 1
 
-    def _survive(self, left: int, right: int) -> bool:
-        pieces = [self._lattice.spellings[piece] for piece in (left, right) if piece != NO_PIECE]
-        parts = list("".join(pieces))
-        while len(parts) > 1:
-            priorities = [self._priorities.get(first + second, -math.inf) for first, second in pairwise(parts)]
-            if (best := max(priorities)) == -math.inf:
+    def _merge_separately(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Replay the merges of both pieces by priority, to see that none across their border ever comes first.
+
+        Of merges with equal priority, that further left does.
+        """
+        merges, scores = self._lattice.merges, self._lattice.scores
+        is_apart, pair = np.ones(len(left), bool), np.arange(len(left))
+        left, right = merges.starts[left], merges.starts[right]
+        while len(pair):
+            facing = merges.last_parts[left] * len(scores) + merges.first_parts[right]
+            across = scores[merges.joined[self._joinable_parts.get_indexer(facing)]]
+            on_left, on_right = merges.priorities[left], merges.priorities[right]
+            is_apart[pair] = (across <= on_left) | (across < on_right)
+            goes_on = is_apart[pair] & (np.maximum(on_left, on_right) > -math.inf)
+            left, right = left + (on_left >= on_right), right + (on_left < on_right)
+            pair, left, right = pair[goes_on], left[goes_on], right[goes_on]
+        return is_apart
+
+
+def _merges(spellings: list[str], scores: list[float]) -> tuple[Merges, list[str]]:
+    """How the pieces come about, and their spellings without those that merging never produces."""
+    ids = {spelling: piece for piece, spelling in enumerate(spellings)} | {"": NO_PIECE}
+    priority = {spelling: scores[piece] for spelling, piece in ids.items() if spelling}
+    starts, states, joins, reachable = [], [], {}, []
+    for piece, spelling in enumerate([*spellings, ""]):
+        starts.append(len(states))
+        parts = list(spelling) or [""]
+        while True:
+            offers = [priority.get(first + second, -math.inf) for first, second in pairwise(parts)]
+            best = max(offers, default=-math.inf)
+            states.append((best, ids.get(parts[0], NO_PIECE), ids.get(parts[-1], NO_PIECE)))
+            if best == -math.inf:
                 break
-            place = priorities.index(best)
+            place = offers.index(best)
             parts[place] += parts.pop(place + 1)
-        return parts == pieces
+        reachable.append(spelling if len(parts) == 1 else "")
+        for cut in range(1, len(spelling)):
+            if spelling[:cut] in ids and spelling[cut:] in ids:
+                joins[ids[spelling[:cut]] * (len(spellings) + 1) + ids[spelling[cut:]]] = piece
+    columns = (starts, *zip(*states), list(joins), [*joins.values(), NO_PIECE])
+    return Merges(*map(np.array, columns)), reachable[:-1]
