@@ -102,7 +102,6 @@ class PieceSearch:
         self._joinable_parts = pd.Index(lattice.merges.joinable_parts if lattice.merges else [])
         self._known_pairs = np.full(_REMEMBERED_PAIRS, -1)
         self._window = int(lattice.lengths.max())
-        self._weight = lru_cache(maxsize=1 << 17)(self._weigh)
 
     @cached_property
     def _steps(self) -> dict[int, tuple[int, int]]:
@@ -126,7 +125,7 @@ class PieceSearch:
     def _search_alone(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pieces of one stretch, each after the boundary at which it ends, as soon as they are committed."""
         hypotheses, backpointers, total, last = [], {}, 0.0, NO_PIECE
-        next_commit = self._window
+        next_commit, weight = self._window, lru_cache(maxsize=1 << 17)(self._weight)
         for end, code in enumerate(memoryview(codes), start=1):
             hypotheses = [
                 (*step, start, before, score)
@@ -134,7 +133,7 @@ class PieceSearch:
                 if (step := self._steps.get(node << _CODE_BITS | code))
             ]
             total, _, last = max(
-                (score + self._weight(before, piece), -start, piece)
+                (score + weight(before, piece), -start, piece)
                 for _, piece, start, before, score in hypotheses
                 if piece != NO_PIECE
             )
@@ -206,7 +205,7 @@ class PieceSearch:
             meetings[met] = np.maximum(meetings[met], boundary)
         return meetings
 
-    def _weigh(self, before: int, piece: int) -> float:
+    def _weight(self, before: int, piece: int) -> float:
         if not self._lattice.merges:
             return float(self._lattice.scores[piece])
         return 0.0 if self._stay_apart(np.array([before]), np.array([piece]))[0] else -math.inf

@@ -26,7 +26,7 @@ _SPACE_MARK = "▁"
 # A character outside the vocabulary is respelt byte by byte with these code points, which no valid text contains.
 _BYTE_MARKS = {byte: 0xDC00 + byte for byte in range(256)}
 _CODE = np.dtype("<i4")
-_TEXT_SLICE_BYTES = 3 << 20
+_TEXT_SLICE_BYTES = 1 << 20
 
 
 class PieceModel:
