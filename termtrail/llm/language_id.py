@@ -92,7 +92,8 @@ def identify_languages(pages: DataFrame, model: TextModel, settings: FusionSetti
 
     rows = join_per_key(evidence, stage(_host_counts(evidence, len(languages), settings.parent_pages)), ["host"])
     own_vote = (F.col("host") != "").cast("double")
-    prior = F.zip_with("host_counts", "vote", lambda count, vote: F.log(F.greatest(count - own_vote * vote, F.lit(1e-9))))
+    others = F.zip_with("host_counts", "vote", lambda count, vote: count - own_vote * vote)
+    prior = F.transform(others, lambda count: F.log(F.greatest(count, F.lit(1e-9))))
     rows, joint = rows.withColumn("prior", prior), _added(F.col("text"), F.col("prior"))
     for claim in ("declared_lang", "suffix_lang"):
         rows = rows.join(F.broadcast(_claim_likelihoods(evidence, claim, languages)), claim, "left")

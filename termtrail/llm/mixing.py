@@ -46,7 +46,8 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, epochs:
 def in_mixed_order(docs: DataFrame, weights: Weights, block_size: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
     """The rows to which :func:`mix_sources` gives a position, sorted by it, with all their columns unchanged."""
     wrapped = wrap(docs, ["doc_id", "source"], "mixing sources")
-    return unwrap(_placed(wrapped, weights, block_size, epochs, seed).where(F.isnotnull("position")).orderBy("position"))
+    placed = _placed(wrapped, weights, block_size, epochs, seed)
+    return unwrap(placed.where(F.isnotnull("position")).orderBy("position"))
 
 
 def damped_weights(docs: DataFrame, temperature: float = 2.0, period: int = 2_000) -> dict[str | None, int]:

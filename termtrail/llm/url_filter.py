@@ -128,7 +128,8 @@ def _compiled(rules: DataFrame, precedence: Column, name: Column, regex: Column,
         name.alias("name"),
         regex.alias("regex"),
     )
-    return rules.select(rule.alias("rule"), F.regexp_extract_all(_lower(outline), F.lit(_WHOLE_TOKEN), 0).alias("tokens"))
+    tokens = F.regexp_extract_all(_lower(outline), F.lit(_WHOLE_TOKEN), 0)
+    return rules.select(rule.alias("rule"), tokens.alias("tokens"))
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
