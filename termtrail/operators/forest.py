@@ -1,8 +1,8 @@
 """The class-balanced random forest that predicts a student's next state, on Spark ML.
 
 Distributed trees only split between quantile bins of a feature. Binning the grades beforehand makes many
-samples identical, so that training and evaluation can work on counts of identical samples, whose number
-levels off however many students there are.
+samples identical, so that they travel and are evaluated as counts, whose number levels off however many students
+there are. The trees themselves are grown on one row per sample, at every size.
 """
 
 from __future__ import annotations
@@ -27,20 +27,20 @@ from termtrail.operators.samples import MAX_CLASSES
 from termtrail.session import run_together
 from termtrail.sources.scratch import cached, collect_bounded, stage
 
-# Up to this many training samples, the bootstrap draws each on its own. Beyond, it draws identical samples
-# in bundles that carry their combined weight.
-SINGLY_DRAWN_SAMPLES = 100_000
 # Up to this many rows, scoring each is faster than first looking for identical ones.
 DIRECTLY_SCORED_ROWS = 400_000
 
 _MAX_BROADCAST_PROBABILITIES = 8_000_000
-# Every task sends statistics for every open node, so more tasks than this cost more than they save.
-_MAX_TASKS = 128
-_MIN_ROWS_PER_TASK = 2_000
+# Spark seeds the bootstrap per partition, so their number follows the samples alone and never the machine. A small
+# fit has up to ``_SMALL_FIT_TASKS`` tasks in all, and a large one as many as it needs.
+_SMALL_FIT_TASKS = 8
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
+# Spark adds the partition number to the seed, so the groves' seeds lie further apart than any such number.
+_SEED_STRIDE = 1 << 32
 # Trees deeper than this have so many nodes that handling them outweighs the work on the rows. They are grown
 # in several groves side by side, and remember each row's node instead of finding it again at every level.
 _SHALLOW_DEPTH = 5
-_DEEP_GROVES = 4
+MAX_GROVES = 4
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,9 @@ class ForestSettings:
     @property
     def groves(self) -> list[ForestSettings]:
         """The settings of the independently seeded groups of trees that together make up the forest."""
-        n = min(self.n_trees, _DEEP_GROVES if self.max_depth > _SHALLOW_DEPTH else 1)
+        n = min(self.n_trees, MAX_GROVES if self.max_depth > _SHALLOW_DEPTH else 1)
         sizes = [len(range(grove, self.n_trees, n)) for grove in range(n)]
-        # Spark adds the partition number to the seed, so the groves' seeds lie further apart than that.
-        return [replace(self, n_trees=size, seed=self.seed + grove * _MAX_TASKS) for grove, size in enumerate(sizes)]
+        return [replace(self, n_trees=size, seed=self.seed + grove * _SEED_STRIDE) for grove, size in enumerate(sizes)]
 
 
 SHALLOW_FOREST = ForestSettings()
@@ -173,17 +172,12 @@ def fit_forest(train: DataFrame, dictionary: DataFrame, settings: ForestSettings
     weight = translate(F.col(TARGET_COLUMN), {label: n_samples / (len(sizes) * n) for label, n in sizes.items()})
     edges = _bin_edges(train, weight, settings)
 
-    cells = _cells(train, edges, settings.columns)
-    rows = _bundles(cells, math.ceil(n_samples / SINGLY_DRAWN_SAMPLES))
-    # Spark seeds the bootstrap per partition. Fixing the rows and order of each makes the fit repeatable,
-    # also when a lost partition is computed again.
-    identity = [*reversed(settings.columns), TARGET_COLUMN, "bundle"]
-    tasks = min(math.ceil(_tasks(train) / len(settings.groves)), math.ceil(n_samples / _MIN_ROWS_PER_TASK))
+    n_tasks = min(math.ceil(_SMALL_FIT_TASKS / len(settings.groves)), math.ceil(n_samples / _MIN_ROWS_PER_TASK))
+    n_tasks = max(n_tasks, math.ceil(n_samples / _MAX_ROWS_PER_TASK))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-    rows = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    rows = rows.select(
+    rows = _single_samples(_cells(train, edges, settings.columns), settings.columns, n_tasks).select(
         position_in(F.col(TARGET_COLUMN), labels).cast("double").alias("label", metadata=classes),
-        (weight * F.col("samples")).alias("weight"),
+        weight.alias("weight"),
         _vector(settings.columns).alias("_features"),
     )
     with cached(rows):
@@ -239,16 +233,21 @@ def _cells(counted: DataFrame, edges: Mapping[str, Sequence[float]], columns: Se
     return _binned(counted, edges).groupBy(TARGET_COLUMN, *columns).agg(F.sum("count").alias("count"))
 
 
-def _bundles(cells: DataFrame, bundle_size: int) -> DataFrame:
-    """Divide each cell's ``count`` of identical samples evenly among numbered bundles of ``samples`` each."""
-    n_bundles = F.ceil(F.col("count") / bundle_size)
-    sized = cells.withColumn("samples", F.col("count") / n_bundles)
-    return sized.withColumn("bundle", F.explode(F.sequence(F.lit(1), n_bundles)))
+def _single_samples(cells: DataFrame, columns: Sequence[str], n_tasks: int) -> DataFrame:
+    """One row per sample. A cell is divided among the tasks first, and each task expands only its own shares.
+
+    Fixing the rows and the order of each partition makes the fit repeatable, also when a lost one is computed again.
+    """
+    n_shares = F.least("count", F.lit(4 * n_tasks))
+    shares = cells.withColumn("share", F.explode(F.sequence(F.lit(1), n_shares)))
+    identity = [*reversed(columns), TARGET_COLUMN, "share"]
+    dealt = shares.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+    return dealt.withColumn("sample", F.explode(F.sequence("share", "count", n_shares)))
 
 
 def _for_scoring(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scoring is slow per byte, so these rows must not be packed into few tasks for being small."""
-    return distinct.repartition(_tasks(distinct), *columns)
+    return distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def _masked(scored: DataFrame, only: Column | None) -> DataFrame:
@@ -260,7 +259,3 @@ def _masked(scored: DataFrame, only: Column | None) -> DataFrame:
 def _vector(columns: Sequence[str]) -> Column:
     """Features without metadata, so that the trees treat codes as ordered numbers."""
     return array_to_vector(F.array(*(F.col(name).cast("double") for name in columns)))
-
-
-def _tasks(rows: DataFrame) -> int:
-    return min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
