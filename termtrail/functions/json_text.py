@@ -6,12 +6,17 @@ number. Here documents are checked as a whole, and their leaves are read as vari
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BIGINT_RANGE = 2.0**63
 # A string member of this name in a schema is set if any other member could not be read.
 UNPARSED = "_unparsed"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# All text up to the opening quote of the next string that is not a key, and the rest of that string.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value; never null.
@@ -20,7 +25,7 @@ def is_json(text: Column) -> Column:
     place if the parser met one complete value and nothing else.
     """
     seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STANDARD_JSON)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STANDARD_JSON)
     return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
@@ -31,7 +36,28 @@ def opens_object(text: Column) -> Column:
 
 def parse_object(text: Column, schema: str) -> Column:
     """Read the members named in ``schema``. A member of the wrong shape is null; the others are kept."""
-    return F.from_json(text, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": UNPARSED})
+    return F.from_json(text, schema, STANDARD_JSON | {"columnNameOfCorruptRecord": UNPARSED})
+
+
+def parse_leaf_texts(text: Column, schema: str) -> Column:
+    """:func:`parse_object` with the text of each leaf in place of its variant, and a quote before that of a string.
+
+    This is slower, but copes with a leaf that holds an object with repeated keys, which no variant can.
+    """
+    return parse_object(F.regexp_replace(text, _UP_TO_STRING_VALUE, r'$1\\"$2'), schema.replace("variant", "string"))
+
+
+def leaves_as_variants(texts: Column, shape: DataType) -> Column:
+    """Turn a result of :func:`parse_leaf_texts` into the ``shape`` asked for. A nested leaf becomes an empty one."""
+    if isinstance(shape, StructType):
+        members = (leaves_as_variants(texts[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.when(texts.isNotNull(), F.struct(*members))
+    if isinstance(shape, ArrayType):
+        return F.transform(texts, lambda element: leaves_as_variants(element, shape.elementType))
+    if isinstance(shape, MapType):
+        return F.transform_values(texts, lambda _, value: leaves_as_variants(value, shape.valueType))
+    scalar = F.when(texts.rlike(r"\A[\[{]"), "{}").otherwise(texts)
+    return F.when(texts.startswith('"'), F.substr(texts, F.lit(2)).cast("variant")).otherwise(F.try_parse_json(scalar))
 
 
 def keys_and_values(text: Column) -> Column:
@@ -42,7 +68,7 @@ def keys_and_values(text: Column) -> Column:
     """
     for old, new in ("{[", "}]", ":,"):
         text = F.replace(text, F.lit(old), F.lit(new))
-    return F.from_json(text, "array<variant>", _STANDARD_JSON)
+    return F.from_json(text, "array<variant>", STANDARD_JSON)
 
 
 def last_value_of(members: Column, key: str) -> Column:
@@ -65,7 +91,9 @@ def as_integer(value: Column, number: Column | None = None) -> Column:
     number, whole = as_number(value) if number is None else number, F.try_variant_get(value, "$", "bigint")
     # A cast turns the double 2^63 into the largest bigint instead of failing.
     fits = (number < _BIGINT_RANGE) | (_kind(value) != "DOUBLE")
-    return F.when(number.isNotNull() & (number == whole) & fits, whole)
+    # A decimal can have a fraction that is too fine for a double to show.
+    is_exact = (_kind(value) != "DECIMAL") | ~value.cast("string").rlike(r"\.0*+[1-9]")
+    return F.when(number.isNotNull() & (number == whole) & fits & is_exact, whole)
 
 
 def as_text(value: Column) -> Column:

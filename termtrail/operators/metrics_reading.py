@@ -6,10 +6,12 @@ An unreadable one gives no rows, and a value of the wrong type counts as absent.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtrail.domain import FEATURES
+from termtrail.functions import json_text
 from termtrail.functions.evaluate_once import once
-from termtrail.functions.json_text import as_integer, as_number, as_text, is_json, opens_object, parse_object
+from termtrail.functions.json_text import UNPARSED, as_integer, as_number, as_text, is_json, opens_object, parse_object
 from termtrail.functions.lookups import translate
 from termtrail.operators.evaluation import matrix_cells
 
@@ -104,10 +106,20 @@ def confusion_cells(documents: DataFrame) -> DataFrame:
 
 
 def _members(documents: DataFrame, schema: str) -> DataFrame:
-    """The top-level members named in ``schema`` of each document that is one valid JSON object."""
+    """The top-level members named in ``schema`` of each document that is one valid JSON object.
+
+    Only the rare documents that the direct reading stumbles over are read a second time, leaf by leaf.
+    """
     text = F.col("document")
     readable = documents.where(opens_object(text) & is_json(text))
-    return readable.withColumn("members", once(parse_object(text, schema))).select("report_id", "members.*")
+    has_stumbled = F.col("direct")[UNPARSED].isNotNull()
+    by_leaf = json_text.leaves_as_variants(F.col("texts"), StructType.fromDDL(schema))
+    return (
+        readable.withColumn("direct", once(parse_object(text, f"{schema}, {UNPARSED} string")))
+        .withColumn("texts", once(F.when(has_stumbled, json_text.parse_leaf_texts(text, schema))))
+        .withColumn("members", once(F.when(has_stumbled, by_leaf).otherwise(F.col("direct").dropFields(UNPARSED))))
+        .select("report_id", "members.*")
+    )
 
 
 def _validation() -> Column:

@@ -78,3 +78,17 @@ def test_the_panel_reads_written_and_multi_line_documents(spark, awkward_tables,
     panel = metrics_reading.headline_figures(read_documents(spark, str(tmp_path)))
     expected = tuples(written.select("validacion.accuracy_test", "resultado.n_muestras_test"))
     assert_same_rows(panel.select("accuracy_test", "n_muestras_test"), [*expected, (0.125, 8)])
+
+
+def test_an_object_with_repeated_keys_spoils_no_other_entry(spark):
+    document = r"""{
+        "importancias_features": {"a": {"x": 1, "x": 2}, "b": 0.5, "c": 9, "q\\\"" : "1", "c": 0.25},
+        "validacion": {"cross_val_scores": [0.5, {"a": 1, "a": 2}, 0.7, "0.9", null], "accuracy_test": 0.75},
+        "reporte_clasificacion": "say \\\"x\": {1}"
+    }"""
+    documents = frame(spark, "report_id bigint, document string", [(1, document)])
+    assert tuples(metrics_reading.importances(documents)) == [(1, "b", "b", 0.5, 2), (1, "c", "c", 0.25, 1)]
+    scores = sorted(metrics_reading.fold_scores(documents).collect())
+    assert [row.score for row in scores] == [0.5, None, 0.7, None, None]
+    panel = metrics_reading.headline_figures(documents).first()
+    assert (panel.accuracy_test, panel.reporte_clasificacion) == (0.75, json.loads(document)["reporte_clasificacion"])

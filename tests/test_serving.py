@@ -166,3 +166,11 @@ def test_response_bodies_keep_the_ranking(spark, awkward_tables):
             assert list(bodies[output].values()) == [prediction, certainty, "Random Forest Classifier"]
         else:
             assert bodies[output] == {"error": outcome}
+
+
+def test_a_fraction_too_fine_for_a_double_is_no_whole_number(spark):
+    codes = {"9007199254740992.5": None, "2.00000000000000000001": None, "9007199254740993.000": 9007199254740993}
+    rows = [(n, "POST", f'{{"PPP": 4, "PPA": 4, "{STATE}": 0, "{PROGRAM}": {code}}}') for n, code in enumerate(codes)]
+    validated = requests.validate_requests(frame(spark, "request_id bigint, http_method string, body string", rows))
+    expected = [(n, "ok" if code else "not_integer", code) for n, code in enumerate(codes.values())]
+    assert tuples(validated.select("request_id", "outcome", "programa_encoded")) == expected
