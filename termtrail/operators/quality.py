@@ -97,13 +97,24 @@ def repeated_periods(typed: DataFrame) -> DataFrame:
 def implausible_cumulative_grades(typed: Histories, tolerance: float = 0.015) -> DataFrame:
     """The records whose cumulative grade does not lie between the previous one and their own term grade.
 
-    A weighted mean of the two must, so one of the three grades is wrong or a term is missing. ``tolerance``
-    allows for grades that were rounded to two decimals. Records that lack one of the three are left out.
+    A weighted mean of the two must. The ``reason`` names the first harmless explanation that applies: the previous
+    row is another person's under the all-zero placeholder id (``shared_id``), is of the ``same_term``, or lies before
+    a ``skipped_term``. The ``unexplained`` records are those in which one of the three grades is probably mistyped.
+    ``tolerance`` allows for grades that were rounded to two decimals. Records that lack one of the three are left out.
     """
-    rows = typed.measure(previous_ppa=previous_value(F.col("ppa"))).rows.dropna(subset=["previous_ppa", *GRADES])
+    term = F.floor(F.col("periodo") / 10) * 2 + F.col("periodo") % 10
+    measured = typed.measure(previous_ppa=previous_value(F.col("ppa")), previous_term=previous_value(term))
     above, below = F.col("ppa") - F.greatest("previous_ppa", "ppp"), F.least("previous_ppa", "ppp") - F.col("ppa")
-    shown = rows.select("record_id", "id", "periodo", "previous_ppa", *GRADES)
-    return shown.withColumn("excess", nan_to_null(F.greatest(above, below))).where(F.col("excess") > tolerance)
+    reason = (
+        F.when(F.col("id").rlike(r"\A0+\z"), "shared_id")
+        .when(term == F.col("previous_term"), "same_term")
+        .when(term > F.col("previous_term") + 1, "skipped_term")
+        .otherwise("unexplained")
+    )
+    rows = measured.rows.dropna(subset=["previous_ppa", *GRADES])
+    rows = rows.withColumns({"excess": nan_to_null(F.greatest(above, below)), "reason": reason})
+    shown = rows.select("record_id", "id", "periodo", "previous_ppa", *GRADES, "excess", "reason")
+    return shown.where(F.col("excess") > tolerance)
 
 
 def proxy_grades(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:

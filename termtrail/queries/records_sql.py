@@ -95,11 +95,14 @@ HAVING n_records > 1
 
 CUMULATIVE_GRADE_CHECK = f"""
 WITH steps AS (
-    SELECT record_id, id, periodo, lag(own_ppa) OVER (PARTITION BY id ORDER BY periodo, record_id) AS previous_ppa,
-           own_ppp AS ppp, own_ppa AS ppa
+    SELECT record_id, id, periodo, lag(own_ppa) OVER history AS previous_ppa, own_ppp AS ppp, own_ppa AS ppa,
+           periodo // 10 * 2 + periodo % 10 - lag(periodo // 10 * 2 + periodo % 10) OVER history AS terms_later
     FROM ({TYPED_RECORDS})
+    WINDOW history AS (PARTITION BY id ORDER BY periodo, record_id)
 )
-SELECT *, least(abs(ppa - previous_ppa), abs(ppa - ppp)) AS excess
+SELECT * EXCLUDE (terms_later), least(abs(ppa - previous_ppa), abs(ppa - ppp)) AS excess,
+       CASE WHEN trim(id, '0') = '' THEN 'shared_id' WHEN terms_later = 0 THEN 'same_term'
+            WHEN terms_later > 1 THEN 'skipped_term' ELSE 'unexplained' END AS reason
 FROM steps
 WHERE ((ppa > previous_ppa AND ppa > ppp) OR (ppa < previous_ppa AND ppa < ppp)) AND excess > 0.015
 """
