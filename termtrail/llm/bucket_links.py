@@ -15,38 +15,63 @@ from pyspark.sql import functions as F
 from termtrail.llm.batches import replace_by
 from termtrail.llm.shingles import Similarity
 from termtrail.operators.skew import join_per_key
-from termtrail.sources.scratch import stage
+from termtrail.sources.scratch import broadcast_if_small, stage
 
 # Stands for the component of all members that cannot be linked with one another. No node has this number.
 _APART = -1
 # A tile of ``n`` members also has at most about ``n`` times this many shingles, which bounds its bitmaps.
 _SHINGLES_PER_MEMBER = 4_000
-_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("has_more", pa.bool_())])
+_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("unfinished", pa.int64())])
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
-    """Pair each node, as ``b``, with the pivot ``a`` that leads the most of its buckets."""
-    shared = members.where("node != pivot").groupBy("node", "pivot").count()
-    favourite = F.min_by("pivot", F.struct(-F.col("count"), "pivot"))
-    return shared.groupBy(F.col("node").alias("b")).agg(favourite.alias("a"))
+    """Each node, as ``b``, with the other node ``a`` that is the pivot of most of its buckets, or else with itself."""
+    shared = members.select("node", "pivot").repartition("node").groupBy("node", "pivot").count()
+    favourite = F.min_by("pivot", F.struct(F.col("pivot") == F.col("node"), -F.col("count"), "pivot"))
+    return shared.groupBy("node").agg(favourite.alias("a")).withColumnRenamed("node", "b")
 
 
 def remaining_pairs(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, quota: int, tile_size: int
-) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a ``bucket``, differ in their ``root`` and may be linked.
+    members: DataFrame, texts: DataFrame, similarity: Similarity, quota: int | None, tile_size: int
+) -> DataFrame | None:
+    """Pairs ``a``, ``b`` that share a ``bucket``, differ in their ``root`` and may be linked; None if no roots differ.
 
-    A tile offers each member its ``quota`` nearest partners. ``has_more`` says that it held others back, so that the
-    caller must ask again once these are verified.
+    A tile offers each member its ``quota`` nearest partners, or all. If it held others back, ``unfinished`` names
+    the bucket, about which the caller must ask again once these are verified. A pair may be offered several times.
     """
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("root") < F.max("root")).alias("is_mixed"))
-    members = stage(join_per_key(members, stage(mixed.where("is_mixed").drop("is_mixed")), ["bucket"]))
-    is_crowded = F.col("size") > tile_size
-    if not members.where(is_crowded).isEmpty():
-        members = stage(members.where(~is_crowded).unionByName(_thinned(members.where(is_crowded), texts, similarity)))
+    mixed = stage(_mixed_buckets(members, tile_size))
+    n_mixed, n_crowded = mixed.agg(F.count("*"), F.count_if(F.col("minor_blocks") > 1)).first()
+    if not n_mixed:
+        return None
+    placed = join_per_key(members, mixed, ["bucket"])
+    if n_crowded:
+        placed, is_crowded = stage(placed), F.col("minor_blocks") > 1
+        thinned = placed.where(~is_crowded).unionByName(_thinned(placed.where(is_crowded), texts, similarity))
+        thinned = stage(thinned.select(members.columns))
+        placed = join_per_key(thinned, stage(_mixed_buckets(thinned, tile_size)), ["bucket"])
     compare = partial(_compare_tiles, percent=similarity.percent, quota=quota)
-    pairs = _tiles(members, texts, tile_size).mapInArrow(compare, "a bigint, b bigint, has_more boolean")
-    return pairs.groupBy("a", "b").agg(F.bool_or("has_more").alias("has_more"))
+    return stage(_tiles(placed, texts).mapInArrow(compare, "a bigint, b bigint, unfinished bigint"))
+
+
+def _mixed_buckets(members: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that span several components. Of buckets with the same members, one will do.
+
+    A bucket that does not fit one block has ``major_blocks`` for its ``largest`` component, and ``minor_blocks``
+    for all other members.
+    """
+    load = F.sum(F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_MEMBER)) / tile_size
+    components = members.groupBy("bucket", "root").agg(load.alias("load"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    is_divided = F.sum("load") > 1
+    buckets = components.groupBy("bucket").agg(
+        F.bit_xor("nodes").alias("nodes"),
+        F.min("root").alias("lowest"),
+        F.max("root").alias("highest"),
+        F.when(is_divided, F.max_by("root", "load")).alias("largest"),
+        F.when(is_divided, F.ceil(F.max("load"))).otherwise(0).alias("major_blocks"),
+        F.when(is_divided, F.ceil(F.sum("load") - F.max("load"))).otherwise(1).alias("minor_blocks"),
+    )
+    alike = buckets.where("lowest < highest").groupBy(*buckets.columns[1:])
+    return alike.agg(F.min("bucket").alias("bucket")).drop("nodes", "lowest", "highest")
 
 
 def _thinned(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,46 +100,35 @@ def _thinned(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return marked.withColumn("root", F.when(F.isnull("is_alone"), F.col("root")).otherwise(_APART)).drop("is_alone")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, tile_size: int) -> DataFrame:
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of blocks, ``own`` and ``other``, such that any two members of different components meet in one.
 
     The blocks of a bucket's largest component have negative numbers and are not paired among themselves, so one
     huge group of copies with a few strangers costs time in proportion to its size.
     """
-    members = stage(members.join(texts.select("node", "n_shingles", "bitmap"), "node"))
-    load = F.sum(F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_MEMBER)) / tile_size
-    loads = members.groupBy("bucket", "root").agg(load.alias("load")).groupBy("bucket")
-    divided = loads.agg(
-        F.max_by("root", F.struct("load", "root")).alias("largest"),
-        F.ceil(F.max("load")).alias("major_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("minor_blocks"),
-        F.sum("load").alias("load"),
-    )
     draw = F.xxhash64("node")
-    block = (
-        F.when(F.isnull("largest"), 0)
-        .when(F.col("root") == F.col("largest"), -1 - F.pmod(draw, "major_blocks"))
-        .otherwise(F.pmod(draw, "minor_blocks"))
-    )
+    block = F.when(F.col("root") == F.col("largest"), -1 - F.pmod(draw, "major_blocks"))
     blocks = stage(
-        join_per_key(members, stage(divided.where("load > 1").drop("load")), ["bucket"], "left")
-        .groupBy("bucket", block.alias("block"), "major_blocks")
+        members.withColumn("block", block.otherwise(F.pmod(draw, "minor_blocks")))
+        .join(broadcast_if_small(texts.select("node", "bitmap")), "node")
+        .groupBy("bucket", "block", "major_blocks")
         .agg(F.collect_list(F.struct("n_shingles", "node", "root", "bitmap")).alias("own"))
     )
-    minor = blocks.where("block >= 0")
+    minor, is_divided = blocks.where("block >= 0"), F.col("major_blocks") > 0
     earlier = F.explode(F.sequence(-F.col("major_blocks"), F.col("block") - 1)).alias("block")
-    others = blocks.where(F.isnotnull("major_blocks")).select("bucket", "block", F.col("own").alias("other"))
-    across = minor.where(F.isnotnull("major_blocks")).select("bucket", earlier, "own").join(others, ["bucket", "block"])
-    return minor.select("own").unionByName(across.select("own", "other"), allowMissingColumns=True)
+    others = blocks.where(is_divided).select("bucket", "block", F.col("own").alias("other"))
+    across = minor.where(is_divided).select("bucket", earlier, "own").join(others.hint("merge"), ["bucket", "block"])
+    return minor.select("bucket", "own").unionByName(across.drop("block"), allowMissingColumns=True)
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int, quota: int) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int, quota: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = []
-        for own, other in zip(_blocks(batch["own"]), _blocks(batch["other"])):
+        for bucket, own, other in zip(batch["bucket"].to_pylist(), _blocks(batch["own"]), _blocks(batch["other"])):
             for place, member in enumerate(own):
                 partners = sorted(_possible_partners(member, own[:place] if other is None else other, percent))
-                pairs += [(*sorted((member[1], node)), len(partners) > quota) for _, node in partners[:quota]]
+                unfinished = bucket if quota and len(partners) > quota else None
+                pairs += [(*sorted((member[1], node)), unfinished) for _, node in partners[:quota]]
         if pairs:
             yield pa.record_batch([list(column) for column in zip(*pairs)], _PAIRS)
 

@@ -34,7 +34,7 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", name: str =
 def _between_roots(links: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is not None:
         links = with_root(with_root(links, roots, "a", "a"), roots, "b", "b")
-    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _flattened(parents: DataFrame) -> DataFrame:

@@ -4,15 +4,14 @@
 2. A node has one half-key per small collection of minima, and each pair of its half-keys names a bucket. Only
    half-keys that another node has too can lead to a shared bucket, so only those are paired.
 3. ``bucket_links`` picks candidate pairs, and each is verified on the full shingle sets of its two texts.
-4. ``components`` merges the verified links. Steps 3 and 4 repeat until no bucket holds an unexamined pair of
-   different components.
+4. ``components`` merges the verified links. Steps 3 and 4 run up to three times: for one pair per node, for a few
+   in the buckets that still span several components, and for all that are then left between components.
 
 The result is that of verifying every pair in every bucket. Only the texts of candidates are ever shuffled.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -26,14 +25,14 @@ from termtrail.llm.columns import text_or_empty, tie_breaker, unwrap, wrap
 from termtrail.llm.components import connect, with_root
 from termtrail.llm.shingles import Similarity, parity_bitmap, require_sound
 from termtrail.operators.skew import join_per_key
-from termtrail.sources.scratch import stage, stage_result
+from termtrail.sources.scratch import is_small, stage, stage_result
 
 TILE_SIZE = 256
 
 # Two hashes that tell rows apart by id and text, so that ids may be null, repeated or of any type.
 _IDENTITY = ["id_hash", "text_hash"]
 _SKETCH = "n_shingles bigint, digest binary, half_keys array<bigint>"
-_PIVOT_SALTS = 256
+_FIRST_QUOTA = 4
 
 
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE) -> DataFrame:
@@ -82,7 +81,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
     texts = _identified(docs.select("doc_id", "text")).withColumn("text", text_or_empty().cast("binary"))
     sketched = replace_by(texts, "text", _SKETCH, partial(_sketch, similarity=similarity))
     sketches = stage(sketched.withColumn("node", F.monotonically_increasing_id()))
-    first = F.min(F.struct(_precedence().alias("precedence"), "node", "half_keys")).alias("first")
+    first = F.min(F.struct(_precedence().alias("precedence"), "node", "n_shingles", "half_keys")).alias("first")
     by_set = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("rows"))
     nodes = stage(by_set.select("digest", "rows", "first.*"))
 
@@ -95,43 +94,50 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """The roots of the components that verified links form among ``nodes``."""
     members = stage(_bucket_members(nodes))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "precedence.*")
+    favourites = stage(bucket_links.pivot_pairs(members))
+    wanted = join_per_key(nodes.select("node", "precedence.*"), favourites.selectExpr("b AS node"), ["node"])
     fetched = join_per_key(texts, stage(wanted.select("node", *_IDENTITY)), _IDENTITY).select("node", "text")
     outline = partial(_outline, similarity=similarity)
     texts = stage(replace_by(fetched.distinct(), "text", "text binary, n_shingles bigint, bitmap binary", outline))
 
-    roots = connect(_verified(stage(bucket_links.pivot_pairs(members)), texts, similarity))
-    for attempt in count(1):
-        labelled = with_root(members.select("bucket", "node"), roots)
-        pairs = stage(bucket_links.remaining_pairs(labelled, texts, similarity, 4**attempt, tile_size))
-        n_pairs, has_more = pairs.agg(F.count("*"), F.bool_or("has_more")).first()
-        if n_pairs:
-            roots = connect(stage(_verified(pairs, texts, similarity)), roots)
-        if not has_more:
+    roots = connect(_verified(favourites.where("a != b"), texts, similarity))
+    members, quota = members.drop("pivot"), _FIRST_QUOTA
+    while True:
+        offers = bucket_links.remaining_pairs(with_root(members, roots), texts, similarity, quota, tile_size)
+        if offers is None:
             return roots
+        n_offers, n_unfinished = offers.agg(F.count("*"), F.count("unfinished")).first()
+        if n_offers:
+            roots = connect(_verified(stage(offers.select("a", "b").distinct()), texts, similarity), roots)
+        if not n_unfinished:
+            return roots
+        unfinished = stage(offers.select(F.col("unfinished").alias("bucket")).distinct())
+        members, quota = stage(join_per_key(members, unfinished, ["bucket"])), None
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket`` and ``node`` for the buckets with several nodes, and the smallest of them as ``pivot``."""
-    halves = nodes.select("node", F.explode("half_keys").alias("half"))
+    """``bucket``, ``node`` and ``n_shingles`` for the buckets with several nodes, of which the least is ``pivot``."""
+    halves = nodes.select("node", "n_shingles", F.explode("half_keys").alias("half"))
     shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
-    useful = join_per_key(halves, shared, ["half"]).groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("of"))
+    by_node = join_per_key(halves, shared, ["half"]).groupBy("node", "n_shingles")
+    useful = by_node.agg(F.sort_array(F.collect_list("half")).alias("of"))
 
     def with_later(half: Column, place: Column) -> Column:
         return F.transform(F.slice("of", place + 2, F.size("of")), lambda later: F.xxhash64(half, later))
 
     buckets = F.explode(F.flatten(F.transform("of", with_later))).alias("bucket")
-    entries = stage(useful.where(F.size("of") > 1)).select("node", buckets)
+    entries = stage(useful.where(F.size("of") > 1)).select("node", "n_shingles", buckets)
     pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     return join_per_key(entries, stage(pivots.drop("size")), ["bucket"])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are links. A salt spreads the partners of one ``a`` over many tasks, each with its text."""
-    salted = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(_PIVOT_SALTS)).alias("salt"))
-    firsts = salted.select("a", "salt").distinct().join(texts.selectExpr("node AS a", "text AS first"), "a")
-    both = salted.join(texts.selectExpr("node AS b", "text AS second"), "b").join(firsts, ["a", "salt"])
-    return both.select("a", "b", "first", "second").mapInArrow(partial(_verify, similarity), "a bigint, b bigint")
+    """The stored pairs that are links. The two texts of a pair meet under the pair's own key, which is never hot."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    texts = texts.select("node", "text")
+    with_text = texts.join(F.broadcast(ends), "node") if is_small(ends) else join_per_key(ends, texts, ["node"])
+    both = with_text.groupBy("a", "b").agg(F.min("text").alias("first"), F.max("text").alias("second"))
+    return stage(both.mapInArrow(partial(_verify, similarity), "a bigint, b bigint"))
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
