@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtrail.operators import cleaning, quality
 from termtrail.plans import trajectories
+from termtrail.sources.records import read_records
 from termtrail.sources.scratch import new_folder
 from termtrail.sources.tables import read_table, table_path
 
@@ -12,7 +13,7 @@ RAW_COLUMNS = ("id", "periodo", "programa", "promedio", "promedio_acumulado", "e
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, trimmed student terms in which a missing grade is the student's last known one."""
-    raw = trajectories.read_records(spark, table_path(folder, "term_records"))
+    raw = read_records(spark, table_path(folder, "term_records"))
     return trajectories.clean_records(raw, new_folder(spark, "cleaning")).rows.select(*cleaning.CLEAN_COLUMNS)
 
 

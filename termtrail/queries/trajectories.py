@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrail.domain import GRADES, STATE_COLUMN, SYMBOL_COLUMN, Thresholds
@@ -10,12 +10,14 @@ from termtrail.functions.grades import period_class
 from termtrail.operators import automaton, cleaning, regulations
 from termtrail.operators.histories import Histories
 from termtrail.operators.measures import Measure
-from termtrail.plans import trajectories
+from termtrail.plans import merging, trajectories
+from termtrail.sources.records import read_records
 from termtrail.sources.scratch import new_folder
 from termtrail.sources.tables import read_table, table_path
 
 SWEPT_THRESHOLDS = (3.0, 3.2, 3.4)
 CHECKPOINT_CUTOFF = "2024-01-01 00:00:00"
+CHANGE_COLUMNS = ("action", "id", "periodo", *GRADES, STATE_COLUMN, SYMBOL_COLUMN, "previous_state")
 
 
 def classify_periods(spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -26,7 +28,7 @@ def classify_periods(spark: SparkSession, folder: str, thresholds: Thresholds =
 
 def build_trajectories(spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every cleaned term with the student's state and the transition into it, as saved in the checkpoint."""
-    raw = trajectories.read_records(spark, table_path(folder, "term_records"))
+    raw = read_records(spark, table_path(folder, "term_records"))
     checkpoint = trajectories.build_checkpoint(raw, new_folder(spark, "trajectories"), thresholds)
     return checkpoint.select(*automaton.TRAJECTORY_COLUMNS)
 
@@ -34,12 +36,21 @@ def build_trajectories(spark: SparkSession, folder: str, thresholds: Thresholds
 def merge_late_records(spark: SparkSession, folder: str, cutoff: str = CHECKPOINT_CUTOFF) -> DataFrame:
     """The rows that the records arriving from ``cutoff`` on add to, or change in, the checkpoint of that time."""
     raw, output = read_table(spark, folder, "term_records"), new_folder(spark, "trajectories")
-    is_old = F.col("arrived_at").cast("timestamp_ntz") < F.lit(cutoff).cast("timestamp_ntz")
-    trajectories.build_checkpoint(raw.where(is_old), output)
-    changes = trajectories.merge_records(raw.where(~is_old), output)
-    return changes.select(
-        "record_id", "action", "id", "periodo", *GRADES, STATE_COLUMN, SYMBOL_COLUMN, "previous_state"
-    )
+    trajectories.build_checkpoint(raw.where(arrived_before(cutoff)), output)
+    return merging.merge_records(raw.where(~arrived_before(cutoff)), output).select("record_id", *CHANGE_COLUMNS)
+
+
+def export_checkpoint(spark: SparkSession, folder: str, cutoff: str = CHECKPOINT_CUTOFF) -> DataFrame:
+    """What a CSV export holds after it was made at ``cutoff`` and renewed once the later records were merged."""
+    raw, output = read_table(spark, folder, "term_records"), new_folder(spark, "trajectories")
+    trajectories.build_checkpoint(raw.where(arrived_before(cutoff)), output)
+    trajectories.export_checkpoint(spark, output, output)
+    merging.merge_records(raw.where(~arrived_before(cutoff)), output)
+    return trajectories.export_checkpoint(spark, output, output)
+
+
+def arrived_before(cutoff: str) -> Column:
+    return F.col("arrived_at").cast("timestamp_ntz") < F.lit(cutoff).cast("timestamp_ntz")
 
 
 def rule_set_trajectories(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,11 @@ FROM ({TRAJECTORIES})
 
 _EARLY_RECORDS = f"SELECT * FROM ({TYPED_RECORDS}) WHERE arrived_at < TIMESTAMP '2024-01-01'"
 
+EXPORT_CHECKPOINT = f"""
+SELECT row_number() OVER (ORDER BY id, periodo, record_id) AS position, * EXCLUDE (record_id)
+FROM ({BUILD_TRAJECTORIES})
+"""
+
 MERGE_LATE_RECORDS = f"""
 SELECT record_id, if(was.state IS NULL, 'insert', 'update') AS action, now.id, now.periodo, now.ppp, now.ppa,
        now.state AS automata_estado_math, now.symbol AS transicion_math, was.state AS previous_state

@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -24,6 +25,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def unescaped(uri: str) -> str:
+    """The path of a file that Spark's ``_metadata.file_path`` names."""
+    return unquote(uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -41,8 +47,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -57,6 +64,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly in ``folder`` that match a glob ``pattern``, fetched from the JVM in one piece."""
+    file_system, location = locate(spark, join(literal(folder), pattern))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    braced = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{braced[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+
+
 def reader(spark: SparkSession, names: str) -> DataFrameReader:
     """A reader for the files, at any depth, whose names match the glob pattern ``names``."""
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)

@@ -5,7 +5,7 @@ name twice, so in a folder a corrected file goes below a new ``delivery=<anythin
 count as part of its ``path``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrail.operators.sheets import SheetFormat
@@ -20,7 +20,20 @@ def read_inbox(spark: SparkSession, path: str, kind: SheetFormat) -> DataFrame:
     if files.suffix(path) == ".parquet":
         return read_parquet(spark, path)
     files.require(spark, path, "inbox")
-    return _deliveries(files.reader(spark, "*").format("binaryFile").load(files.literal(path)), path, kind)
+    return loose_files(spark, path, kind, F.lit(True))
+
+
+def loose_files(spark: SparkSession, path: str, kind: SheetFormat, wanted: Column) -> DataFrame:
+    """The files at or below ``path`` whose ``_metadata`` meets ``wanted``. The others are not opened."""
+    loose = files.reader(spark, "*").format("binaryFile").load(files.literal(path))
+    return _deliveries(loose.where(wanted), path, kind)
+
+
+def relative_path(spark: SparkSession, file: Column, inbox: str) -> Column:
+    """The ``path`` by which an inbox knows a file. An inbox that is just one file knows it by its name."""
+    root = files.qualified(spark, inbox).rstrip("/")
+    relative = F.when(file == root, F.substring_index(file, "/", -1)).otherwise(F.replace(file, F.lit(f"{root}/")))
+    return F.regexp_replace(relative, r"(?<![^/])delivery=[^/]*/", "")
 
 
 def stream_inbox(spark: SparkSession, path: str, kind: SheetFormat, **options) -> DataFrame:
@@ -33,11 +46,9 @@ def stream_inbox(spark: SparkSession, path: str, kind: SheetFormat, **options) -
 
 
 def _deliveries(loose: DataFrame, folder: str, kind: SheetFormat) -> DataFrame:
-    root = files.qualified(loose.sparkSession, folder).rstrip("/") + "/"
-    relative = F.replace("path", F.lit(root))
     return loose.select(
-        F.xxhash64(relative, "modificationTime").alias(kind.id_column),
-        F.regexp_replace(relative, r"(?<![^/])delivery=[^/]*/", "").alias("path"),
+        F.xxhash64("path", "modificationTime").alias(kind.id_column),
+        relative_path(loose.sparkSession, F.col("path"), folder).alias("path"),
         F.col("modificationTime").alias("arrived_at"),
         "content",
     )

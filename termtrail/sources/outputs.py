@@ -15,6 +15,9 @@ _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommi
 _TABLE_PARTS = r"part-.*|\w+=.*"
 _MODEL_PARTS = "data|metadata|treesMetadata"
 
+# The result folders that this process has written. Only these may be discarded.
+_written_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Output:
@@ -32,6 +35,7 @@ class Output:
     def table(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Write ``rows`` as Parquet and return them as read back."""
         self._writer(name, rows).options(**options).parquet(self.path(name))
+        _written_in_this_run.add(self.path(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(self.path(name)))
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
@@ -43,13 +47,15 @@ class Output:
         """Write a single column of text, one line per row."""
         self._writer(name, lines).text(self.path(name))
 
-    def csv(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = (), **options) -> None:
-        """Write UTF-8 CSV with headers, quoted so that any text survives."""
+    def csv(
+        self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = (), quote_all: bool = True, **options
+    ) -> None:
+        """Write UTF-8 CSV with headers, quoting all fields or just those that need it, so that any text survives."""
         self._writer(name, rows).partitionBy(*partition_by).options(**options).csv(
             self.path(name),
             header=True,
             escape='"',
-            quoteAll=True,
+            quoteAll=quote_all,
             lineSep="\n",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
@@ -59,6 +65,14 @@ class Output:
         """Save a Spark ML tree ensemble."""
         self._check_replaceable(writer.sparkSession, name, _MODEL_PARTS)
         writer.overwrite().save(self.path(name))
+        _written_in_this_run.add(self.path(name))
+
+    def discard(self, spark: SparkSession, name: str) -> None:
+        """Remove a table or model that is no longer needed, provided that this run wrote it."""
+        if self.path(name) in _written_in_this_run:
+            _written_in_this_run.remove(self.path(name))
+            file_system, location = files.locate(spark, self.path(name))
+            file_system.delete(location, True)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         self._check_replaceable(rows.sparkSession, name, _TABLE_PARTS)

@@ -63,7 +63,7 @@ class StreamJob(ABC):
 
     def consume(self, stream: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
         """Follow any streaming DataFrame that has the job's input columns."""
-        require_sole_numbering(self.spark, self.folder, as_stream=True)
+        self.require_resumable()
 
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with temporary_stages(self.spark):
@@ -73,6 +73,10 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(process_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", files.join(self.folder, STREAM_PROGRESS)).start()
 
-    def table(self, name: str, *key: str) -> VersionedTable:
+    def table(self, name: str, *key: str, order: tuple[str, ...] = ()) -> VersionedTable:
         """One of the job's tables. Without a ``key`` it is only appended to."""
-        return VersionedTable(self.spark, files.join(self.folder, name), key)
+        return VersionedTable(self.spark, files.join(self.folder, name), key, order)
+
+    def require_resumable(self) -> None:
+        """Fail unless the job can carry on from what its folder holds."""
+        require_sole_numbering(self.spark, self.folder, as_stream=True)

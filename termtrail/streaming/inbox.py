@@ -11,6 +11,7 @@ from termtrail.operators import sheets
 from termtrail.operators.sheets import VALID, SheetFormat
 from termtrail.plans.ingestion import FAILED_FILES, REJECTED_LINES, TRAJECTORIES
 from termtrail.session import run_together
+from termtrail.sources.checkpoints import require_thresholds, with_thresholds
 from termtrail.sources.inbox import stream_inbox
 from termtrail.sources.scratch import stage
 from termtrail.sources.tables import spread
@@ -27,6 +28,10 @@ class InboxStream(StreamJob):
     def start(self, source: str, pace: Pace = Pace()) -> StreamingQuery:
         return self.consume(stream_inbox(self.spark, source, self.kind, **pace.source_options), pace)
 
+    def require_resumable(self) -> None:
+        super().require_resumable()
+        require_thresholds(self.table(TRAJECTORIES, "path"), self.thresholds)
+
     def trajectories(self) -> DataFrame:
         """The rows of the published files."""
         return self.table(TRAJECTORIES, "path").read().dropna(subset=["line_no"])
@@ -69,13 +74,15 @@ class InboxStream(StreamJob):
         rows = sheets.file_trajectories(chosen, self.kind, self.thresholds)
         # A file without usable lines keeps one empty row, so that it still replaces its earlier version.
         empty = chosen.where(~sheets.has_students()).select("path", file_id)
-        self.table(TRAJECTORIES, "path").write(rows.unionByName(empty, allowMissingColumns=True), batch_id)
+        rows = with_thresholds(rows.unionByName(empty, allowMissingColumns=True), self.thresholds)
+        self.table(TRAJECTORIES, "path").write(rows, batch_id)
 
     def _newly_published(self, received: DataFrame, batch_id: int) -> DataFrame:
         """The files of this batch that are now the latest valid version of their path."""
-        published, version = self.table("published", "path"), F.struct("arrived_at", self.kind.id_column)
+        published = self.table("published", "path", order=("path",))
+        version = F.struct("arrived_at", self.kind.id_column)
         latest = received.where(F.col("status") == VALID).groupBy("path").agg(F.max(version).alias("offered"))
-        if (earlier := published.before(batch_id)) is not None:
+        if (earlier := published.before(batch_id, near=received)) is not None:
             latest = latest.join(earlier.select("path", version.alias("held")), "path", "left")
             latest = latest.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
         return published.write(latest.select("path", "offered.*"), batch_id)

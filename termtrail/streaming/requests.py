@@ -9,12 +9,13 @@ from termtrail.operators import requests
 from termtrail.operators.forest import NextStateModel
 from termtrail.plans.scoring import REJECTED_REQUESTS, RESPONSES
 from termtrail.session import run_together
-from termtrail.sources.scratch import stage
+from termtrail.sources.scratch import broadcast_if_small, stage
 from termtrail.sources.tables import spread
 from termtrail.sources.versioned import VersionedTable
 from termtrail.streaming.batches import StreamJob
 
 _HOURLY_KEY = ("day", "hour", "outcome")
+_SEEN_ORDER = ("day", "request_id")
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class ScoringStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         validated = stage(requests.validate_deliveries(spread(batch)))
-        fresh = _first_deliveries(validated, self.table("seen"), batch_id)
+        fresh = _first_deliveries(validated, self.table("seen", order=_SEEN_ORDER), batch_id)
         responses = requests.answer_requests(fresh, self.model).where(F.col("status_code") != requests.REFUSED)
         run_together(
             self.spark,
@@ -50,12 +51,13 @@ class OutcomeStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         validated = requests.validate_deliveries(spread(batch))
         outcomes = stage(validated.select("request_id", "received_at", "outcome", "n_deliveries"))
-        fresh = _first_deliveries(outcomes, self.table("seen"), batch_id)
+        fresh = _first_deliveries(outcomes, self.table("seen", order=_SEEN_ORDER), batch_id)
         new_requests = _per_hour(fresh, n_requests=F.count("*"), n_deliveries=F.lit(0))
         deliveries = _per_hour(outcomes, n_requests=F.lit(0), n_deliveries=F.sum("n_deliveries"))
 
-        hourly, parts = self.table("hourly_outcomes", *_HOURLY_KEY), new_requests.unionByName(deliveries)
-        if (earlier := hourly.before(batch_id)) is not None:
+        hourly = self.table("hourly_outcomes", *_HOURLY_KEY, order=_HOURLY_KEY)
+        parts = new_requests.unionByName(deliveries)
+        if (earlier := hourly.before(batch_id, near=deliveries)) is not None:
             parts = parts.unionByName(earlier.join(deliveries, list(_HOURLY_KEY), "left_semi"))
         totals = (F.sum(name).alias(name) for name in ("n_requests", "n_deliveries"))
         hourly.write(parts.groupBy(*_HOURLY_KEY).agg(*totals), batch_id)
@@ -69,12 +71,12 @@ def _per_hour(outcomes: DataFrame, **counts: Column) -> DataFrame:
 def _first_deliveries(distinct: DataFrame, seen: VersionedTable, batch_id: int) -> DataFrame:
     """The requests that no earlier batch held. All requests of this batch are noted in ``seen``.
 
-    A repeated delivery carries the original ``received_at``, so the files of ``seen`` that lie outside this
-    batch's days are skipped by their statistics.
+    A repeated delivery carries the original ``received_at``, so only the parts of ``seen`` that hold one of this
+    batch's own days are read.
     """
     noted = seen.write(distinct.select("request_id", F.to_date("received_at").alias("day")), batch_id)
-    earlier = seen.before(batch_id)
-    if earlier is None:
+    same_days = seen.before(batch_id, near=noted)
+    if same_days is None:
         return distinct
-    same_days = earlier.where(F.col("day").between(*noted.agg(F.min("day"), F.max("day")).first()))
-    return stage(distinct.join(same_days, "request_id", "left_anti"))
+    repeated = same_days.join(broadcast_if_small(noted), "request_id", "left_semi")
+    return stage(distinct.join(repeated, "request_id", "left_anti"))

@@ -3,18 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termtrail.domain import GRADES, STATE_COLUMN, SYMBOL_COLUMN, Thresholds
 from termtrail.operators import cleaning
-from termtrail.operators.late_rows import INSERT, trajectory_changes
+from termtrail.plans.merging import apply_arrivals
 from termtrail.plans.trajectories import REJECTED_RECORDS
 from termtrail.session import run_together
-from termtrail.sources.checkpoints import trajectory_table
+from termtrail.sources.checkpoints import require_thresholds, trajectory_histories
 from termtrail.streaming.batches import StreamJob
 
-_LAST_ROW = ("record_id", "periodo", "programa", *GRADES, STATE_COLUMN, SYMBOL_COLUMN)
-
 
 @dataclass(frozen=True)
 class StudentStateStream(StreamJob):
@@ -24,27 +21,17 @@ class StudentStateStream(StreamJob):
 
     def students(self) -> DataFrame:
         """One row per student: the number of records and the last row of the trajectory."""
-        return self.table("students", "id").read().drop("record_id")
+        latest = trajectory_histories(self.spark, self.folder).latest.read()
+        return latest.select("id", "n_records", "periodo", "programa", *GRADES, STATE_COLUMN, SYMBOL_COLUMN)
+
+    def require_resumable(self) -> None:
+        super().require_resumable()
+        require_thresholds(trajectory_histories(self.spark, self.folder).rows, self.thresholds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        histories, aligned = trajectory_histories(self.spark, self.folder), cleaning.align_columns(batch)
         run_together(
             self.spark,
-            lambda: self._update_students(self._merge(batch, batch_id), batch_id),
+            lambda: apply_arrivals(histories, aligned, self.thresholds, batch_id),
             lambda: self.table(REJECTED_RECORDS).write(cleaning.rejected_records(batch), batch_id),
         )
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        checkpoint = trajectory_table(self.spark, self.folder)
-        typed = cleaning.typed_records(cleaning.align_columns(batch))
-        return checkpoint.write(trajectory_changes(checkpoint.before(batch_id), typed, self.thresholds), batch_id)
-
-    def _update_students(self, changes: DataFrame, batch_id: int) -> None:
-        students = self.table("students", "id")
-        inserted = (F.col("action") == INSERT).cast("bigint").alias("n_records")
-        candidates = changes.select("id", inserted, *_LAST_ROW, F.lit(True).alias("is_new"))
-        if (earlier := students.before(batch_id)) is not None:
-            touched = earlier.join(changes.select("id").distinct(), "id", "left_semi")
-            candidates = candidates.unionByName(touched.withColumn("is_new", F.lit(False)))
-        last_row = F.max_by(F.struct(*_LAST_ROW), F.struct(*cleaning.TERM_ORDER, "is_new"))
-        updated = candidates.groupBy("id").agg(F.sum("n_records").alias("n_records"), last_row.alias("last_row"))
-        students.write(updated.select("id", "n_records", "last_row.*"), batch_id)

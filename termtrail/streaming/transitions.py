@@ -8,6 +8,8 @@ from termtrail.domain import STATE_COLUMN
 from termtrail.operators import markov
 from termtrail.operators.cohorts import ROW_ORDER, student_histories
 from termtrail.operators.late_rows import updated_pair_counts
+from termtrail.sources import files
+from termtrail.sources.history_table import HistoryTable
 from termtrail.streaming.batches import StreamJob
 
 
@@ -20,10 +22,10 @@ class TransitionStream(StreamJob):
         return self.table("matrix").read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        states, matrix = self.table("states"), self.table("matrix")
-        arrivals = states.write(batch.select("id", *ROW_ORDER, STATE_COLUMN), batch_id)
-        if (known := states.before(batch_id)) is None:
+        states = HistoryTable(self.table("states", order=("id", *ROW_ORDER)), files.join(self.folder, "latest_states"))
+        arrivals, matrix = states.write(batch.select("id", *ROW_ORDER, STATE_COLUMN), batch_id), self.table("matrix")
+        if (tails := states.tails(arrivals, batch_id)) is None:
             counts = markov.pair_counts(student_histories(arrivals))
         else:
-            counts = updated_pair_counts(matrix.before(batch_id), known, arrivals)
+            counts = updated_pair_counts(matrix.before(batch_id), tails, arrivals)
         matrix.replace(markov.with_probabilities(counts), batch_id)

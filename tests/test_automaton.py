@@ -14,7 +14,7 @@ from termtrail.errors import InvalidInputError, MissingSourceError
 from termtrail.operators import regulations
 from termtrail.operators.automaton import TRAJECTORY_COLUMNS, run_automaton
 from termtrail.operators.cleaning import clean_histories, rejected_records
-from termtrail.plans import trajectories
+from termtrail.plans import merging, trajectories
 from termtrail.queries.trajectories import threshold_sweep
 from termtrail.queries.trajectories_sql import BUILD_TRAJECTORIES
 from termtrail.sources.checkpoints import trajectory_table
@@ -117,7 +117,7 @@ def test_a_history_resumes_from_every_state(spark, tmp_path):
     histories = [("pap", *rest) for rest in product(GRADES_OF, repeat=6)]
     raw, is_early = raw_records(spark, histories), F.col("periodo") < "4"
     trajectories.build_checkpoint(raw.where(is_early), str(tmp_path))
-    changes = trajectories.merge_records(raw.where(~is_early), str(tmp_path))
+    changes = merging.merge_records(raw.where(~is_early), str(tmp_path))
     assert_same_rows(changes.select(*RESULT), [row for row in by_hand(histories) if row[1] >= 4])
 
 
@@ -127,13 +127,13 @@ def test_merges_can_be_stopped_and_repeated(spark, awkward_tables, tmp_path):
     original = trajectories.build_checkpoint(raw.where(part == 0), folder)
 
     # A made-up remnant of a merge that was stopped while writing.
-    (tmp_path / "checkpoint" / "version=1").mkdir()
-    (tmp_path / "checkpoint" / "version=1" / "part-00000.parquet").write_bytes(b"cut off")
+    (tmp_path / "checkpoint" / "versions-1-1").mkdir()
+    (tmp_path / "checkpoint" / "versions-1-1" / "part-00000.parquet").write_bytes(b"cut off")
     assert_same_rows(table.read(), original)
 
-    trajectories.merge_records(raw.where(part == 2), folder)
-    trajectories.merge_records(raw.where(part > 0), folder)
-    assert trajectories.merge_records(raw.where(part == 1), folder).isEmpty()
+    merging.merge_records(raw.where(part == 2), folder)
+    merging.merge_records(raw.where(part > 0), folder)
+    assert merging.merge_records(raw.where(part == 1), folder).isEmpty()
     assert_same_rows(table.read().select(*TRAJECTORY_COLUMNS), run_sql(BUILD_TRAJECTORIES, awkward_tables))
     quarantine = VersionedTable(spark, str(tmp_path / "rejected_arrivals"), ("record_id",))
     assert_same_rows(quarantine.read(), rejected_records(raw.where(part > 0)))
@@ -141,4 +141,4 @@ def test_merges_can_be_stopped_and_repeated(spark, awkward_tables, tmp_path):
 
 def test_merging_needs_a_checkpoint(spark, tmp_path):
     with pytest.raises(MissingSourceError, match="No complete table"):
-        trajectories.merge_records(raw_records(spark, [["pap"]]), str(tmp_path))
+        merging.merge_records(raw_records(spark, [["pap"]]), str(tmp_path))

@@ -1,17 +1,18 @@
-"""Reading exports and checkpoints, and the safety of outputs, versioned tables and scratch space."""
+"""Reading exports and checkpoints, and the safety of outputs and scratch space."""
 
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from termtrail.errors import InvalidInputError, MissingSourceError
-from termtrail.sources import checkpoints, scratch, versioned
+from termtrail.session import BROADCAST_BYTES, SHARED_MOUNT
+from termtrail.sources import checkpoints, scratch
 from termtrail.sources.exports import read_export
 from termtrail.sources.outputs import Output
 from termtrail.sources.tables import read_table
-from termtrail.sources.versioned import VersionedTable
-from tests.support import CHECKPOINT_SCHEMA, assert_same_rows, configured, frame, tuples, workbook, write_table
+from tests.support import CHECKPOINT_SCHEMA, assert_same_rows, configured, tuples, workbook, write_table
 
 CHECKPOINT_CSV = "ID,PERIODO,PROGRAMA,PPP,PPA,AUTOMATA_ESTADO_MATH\n{},20191.0,A,3.5,3,PAP\n"
 
@@ -105,20 +106,6 @@ def test_an_output_never_replaces_foreign_files(spark, tmp_path):
     assert (tmp_path / "summary" / "thesis.txt").exists()
 
 
-def test_upserts_replace_whole_groups_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 3)
-    table, expected = VersionedTable(spark, str(tmp_path), ("key",)), []
-    for version, keys in enumerate(["aab", "b", "ccc", "a", "ca"]):
-        rows = [(version, key) for key in keys]
-        table.write(frame(spark, "value int, key string", rows), version)
-        expected.append([row for row in (expected[-1] if expected else []) if row[1] not in keys] + rows)
-    table.write(frame(spark, "value int, key string", [(99, "a")]), 4)
-    assert (tmp_path / "snapshot=2").is_dir()
-    assert table.before(0) is None
-    for version, rows in enumerate(expected):
-        assert_same_rows(table.before(version + 1), rows)
-
-
 def test_only_a_table_of_checked_size_is_kept_in_the_plan(spark, as_if_huge):
     assert scratch.pin(spark.range(2)).isLocal()
     large = scratch.pin(spark.range(3))
@@ -126,6 +113,32 @@ def test_only_a_table_of_checked_size_is_kept_in_the_plan(spark, as_if_huge):
     assert large.count() == 3
 
 
+def test_a_pin_that_proves_large_is_still_computed_once(spark, as_if_huge):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert scratch.pin(spark.range(500).mapInArrow(count_rows, "id bigint")).count() == computed.value == 500
+
+
+def test_a_few_long_values_make_a_table_too_large_to_broadcast(spark):
+    rows = scratch.stage(spark.range(3).withColumn("text", F.repeat(F.lit("x"), 1_000)))
+    with configured(spark, {BROADCAST_BYTES.key: 2_000}):
+        assert scratch.is_small(rows.select("id"))
+        assert not scratch.is_small(rows) and not scratch.is_small(rows.select(F.array("text")))
+
+
+def test_a_cluster_refuses_a_local_scratch_folder_unless_it_is_a_shared_mount(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(InvalidInputError, match="all executors share"):
+        scratch.new_folder(spark, "stage")
+    with configured(spark, {SHARED_MOUNT.key: 1}):
+        assert scratch.new_folder(spark, "stage")
+
+
 def test_a_block_removes_its_own_stages_and_no_others(spark):
     def location(staged):
         return Path(urlparse(staged.inputFiles()[0]).path)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termtrail.errors import InvalidInputError
-from termtrail.plans import scoring, trajectories
+from termtrail.plans import merging, scoring, trajectories
 from termtrail.queries import streams_sql
 from termtrail.queries.records_sql import REJECTED_RECORDS
+from termtrail.sources import versioned
 from termtrail.sources.model_store import load_model
 from termtrail.sources.outputs import Output
 from termtrail.sources.tables import read_table
@@ -59,6 +60,20 @@ def test_transition_counts(spark, awkward_tables, tmp_path, deliver_roughly, at_
     assert_same_rows(job.matrix(), run_sql(streams_sql.STREAM_TRANSITION_COUNTS, awkward_tables))
 
 
+def test_a_stream_restarts_after_its_folders_were_merged_and_removed(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_AT_ONCE", 2)
+    job, rows = TransitionStream(spark, str(tmp_path / "out")), awkward.rows_of("checkpoint_rows")
+    for part in range(5):
+        source = write_table(tmp_path / "feed.parquet", str(part), awkward.SCHEMAS["checkpoint_rows"], rows[part::5])
+    job.catch_up(source, files_per_batch=1)
+    assert not (tmp_path / "out" / "states" / "versions-0-0").exists()
+    assert len(list((tmp_path / "out" / "matrix").iterdir())) == 2
+    # Without its commit record, the last batch is repeated as after a crash.
+    for record in (tmp_path / "out" / "progress" / "commits").glob("*4*"):
+        record.unlink()
+    assert_same_rows(job.catch_up(source).matrix(), run_sql(streams_sql.STREAM_TRANSITION_COUNTS, awkward_tables))
+
+
 def test_request_outcomes(spark, awkward_tables, tmp_path, deliver_roughly):
     job = deliver_roughly(OutcomeStream(spark, str(tmp_path / "out")), "score_requests", "hourly_outcomes")
     assert_same_rows(job.counts(), run_sql(streams_sql.STREAM_REQUEST_OUTCOMES, awkward_tables))
@@ -114,4 +129,4 @@ def test_streams_and_batch_jobs_do_not_share_a_checkpoint(spark, awkward_tables,
         StudentStateStream(spark, str(tmp_path)).catch_up(f"{awkward_tables}/term_records.parquet")
     (tmp_path / "progress").mkdir()
     with pytest.raises(InvalidInputError, match="belong to a stream"):
-        trajectories.merge_records(raw, str(tmp_path))
+        merging.merge_records(raw, str(tmp_path))
