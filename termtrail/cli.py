@@ -13,15 +13,18 @@ from termtrail.errors import InvalidInputError, MissingSourceError
 from termtrail.operators import metrics_reading, sheets
 from termtrail.operators.forest import DEEP_FOREST, SHALLOW_FOREST, ForestSettings
 from termtrail.operators.splits import TEST_SHARE
-from termtrail.plans import ingestion, scoring, training, trajectories
+from termtrail.plans import ingestion, merging, scoring, training, trajectories
 from termtrail.queries.catalog import QUERIES
 from termtrail.session import build_session
+from termtrail.sources import files
 from termtrail.sources.documents import read_documents
 from termtrail.sources.inbox import read_inbox
 from termtrail.sources.model_store import load_model
 from termtrail.sources.outputs import Output
+from termtrail.sources.records import read_records
 from termtrail.sources.scratch import temporary_stages
-from termtrail.sources.tables import read_parquet
+from termtrail.sources.tables import read_parquet, table_path
+from termtrail.sources.versioned import obsolete_folders
 from termtrail.streaming.batches import Pace, StreamJob
 from termtrail.streaming.inbox import InboxStream
 from termtrail.streaming.requests import OutcomeStream, ScoringStream
@@ -60,15 +63,29 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Clean raw term records, run the automaton and replace the checkpoint."""
-    trajectories.build_checkpoint(trajectories.read_records(spark, args.input), args.output, _thresholds(args))
+    trajectories.build_checkpoint(read_records(spark, args.input), args.output, _thresholds(args))
 
 
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge a Parquet table of new and late term records into the checkpoint."""
-    changes = trajectories.merge_records(read_parquet(spark, args.input), args.output, _thresholds(args))
+    """Merge new and late term records into the checkpoint: a numbered Parquet table, or CSV files and workbooks."""
+    if _is_parquet(spark, args.input) and not files.exists(spark, table_path(args.input, "workbooks")):
+        changes = merging.merge_records(read_parquet(spark, args.input), args.output, _thresholds(args))
+    else:
+        changes = merging.merge_files(spark, args.input, args.output, _thresholds(args))
     return changes.groupBy("action").count()
 
 
+def export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the checkpoint of the input folder as plain CSV files, in student and term order."""
+    return trajectories.export_checkpoint(spark, args.input, args.output).groupBy().count()
+
+
+def obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of the output's tables that earlier runs left behind and that may be deleted."""
+    for folder in obsolete_folders(spark, args.output):
+        print(folder)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate and process every file of an inbox."""
     kind = FILE_FORMATS[args.format]
@@ -86,8 +103,12 @@ def train_folder(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer a table of JSON prediction requests with a saved model."""
-    return scoring.score_backlog(read_parquet(spark, args.input), args.model, args.output).groupBy("outcome").count()
+    """Answer prediction requests with a saved model: a Parquet table of bodies, or JSON files of events."""
+    if _is_parquet(spark, args.input):
+        responses = scoring.score_backlog(read_parquet(spark, args.input), args.model, args.output)
+    else:
+        responses = scoring.score_event_files(spark, args.input, args.model, args.output, args.whole_files)
+    return responses.groupBy("outcome").count()
 
 
 def score_forms(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -132,6 +153,14 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return Output(args.output).table(args.name, QUERIES[args.name](spark, args.input))
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is named like a Parquet table or holds nothing but Parquet files."""
+    files.require(spark, path, "source")
+    if files.suffix(path) == ".parquet":
+        return True
+    return files.listing(spark, path, "*").where("path NOT LIKE '%.parquet'").isEmpty()
+
+
 def _watch(job: StreamJob, args: Arguments) -> None:
     job.start(args.input, Pace(args.every, args.files_per_batch)).awaitTermination()
 
@@ -179,12 +208,16 @@ def _parser() -> argparse.ArgumentParser:
     add(run, thresholds, _forest_options(SHALLOW_FOREST))
     add(build, thresholds)
     add(merge, thresholds)
+    add(export)
+    add(obsolete, needs_input=False)
     add(ingest, file_format, thresholds)
     add(train, _forest_options(SHALLOW_FOREST), needs_input=False).add_argument(
         "--archive", default=".", help="folder or table in which to look for the latest checkpoint"
     )
     add(train_folder, _forest_options(DEEP_FOREST))
-    add(score, model)
+    add(score, model).add_argument(
+        "--whole-files", action="store_true", help="each JSON file is one event or one array, not one event per line"
+    )
     add(score_forms, model)
     add(panel)
     add(watch_inbox, file_format, thresholds, pace)

@@ -1,5 +1,7 @@
 """JSON prediction requests: validation into typed features, answers, and drift of their grades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,11 +75,13 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     return refused.drop(*(feature.column for feature in FEATURES))
 
 
-def answer_requests(validated: DataFrame, model: NextStateModel) -> DataFrame:
+def answer_requests(
+    validated: DataFrame, model: NextStateModel, keep: Sequence[str] = ("request_id", "outcome")
+) -> DataFrame:
     """A response to every stored, validated request. Accepted ones are scored with their codes as sent."""
     scored = with_ranking(model.predict_stored(validated, only=F.col("outcome") == ACCEPTED), model.labels)
     status = F.when(_is_refused(), REFUSED).otherwise(ANSWERED).alias("status_code")
-    return scored.select("request_id", "outcome", status, "prediccion", "certeza", "probabilidades")
+    return scored.select(*keep, status, "prediccion", "certeza", "probabilidades")
 
 
 def grade_drift(validated: DataFrame, samples: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Validating and answering backlogs of prediction requests and advisors' forms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from termtrail.operators import forms, requests
 from termtrail.session import run_together
+from termtrail.sources.events import read_events
 from termtrail.sources.model_store import load_model, require_model
 from termtrail.sources.outputs import Output
+from termtrail.sources.scratch import stage, temporary_stages
 
 RESPONSES, REJECTED_REQUESTS, REJECTED_FORMS = "responses", "rejected_requests", "rejected_forms"
+UNREADABLE_EVENTS = "unreadable_events"
 
 
 def validate_backlog(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -28,6 +31,27 @@ def score_backlog(deliveries: DataFrame, model_folder: str, folder: str) -> Data
     return Output(folder).json(RESPONSES, requests.answer_requests(validated, model))
 
 
+def score_event_files(
+    spark: SparkSession, source: str, model_folder: str, folder: str, whole_files: bool = False
+) -> DataFrame:
+    """Answer each distinct event of the JSON files at ``source`` with the saved model, as JSON.
+
+    Refused requests and unreadable events are quarantined with their reason, and stop nothing.
+    """
+    model, output = load_model(spark, model_folder), Output(folder)
+    with temporary_stages(spark):
+        events = read_events(spark, source, whole_files)
+        validated = stage(requests.validate_deliveries(events.requests))
+        keep = ("request_id", "form", *requests.VALIDATED_COLUMNS[1:])
+        responses, *_ = run_together(
+            spark,
+            lambda: output.json(RESPONSES, requests.answer_requests(validated, model, keep)),
+            lambda: output.table(REJECTED_REQUESTS, requests.rejected_requests(validated)),
+            lambda: output.table(UNREADABLE_EVENTS, events.unreadable),
+        )
+    return responses
+
+
 def score_forms(submitted: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer every form with the saved model and its own dictionary. Refused forms are also quarantined."""
     model = load_model(submitted.sparkSession, model_folder)

@@ -1,5 +1,6 @@
 """Whole jobs through the command line: their outputs and their exit status."""
 
+import csv
 import json
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from termtrail.cli import main
 from termtrail.queries.records_sql import TYPED_RECORDS
 from termtrail.queries.transitions_sql import TRANSITION_MATRIX
-from termtrail.sources.checkpoints import export_csv, trajectory_table
+from termtrail.sources.checkpoints import export_csv, read_checkpoint, trajectory_table
 from termtrail.sources.tables import read_table
+from termtrail.sources.versioned import VersionedTable
 from tests.support import RAW_SCHEMA, assert_same_rows, run_sql, tuples, workbook, write_table
 
 FEW_TREES = ("--trees", "15")
@@ -72,7 +74,7 @@ def test_a_checkpoint_is_built_from_a_workbook_and_merged_with_the_given_thresho
     rows = [["ID", "PERIODO", "PROGRAMA", "PROMEDIO", "PPA"], [7, 20192, "A", 3.4, None], [7, 20191, "A", 4, 4]]
     (tmp_path / "raw.xlsx").write_bytes(workbook(rows))
     assert run("build", "-i", tmp_path / "raw.xlsx", "-o", tmp_path, "--ppp-threshold", "3.5") == 0
-    checkpoint = spark.read.parquet(str(tmp_path / "checkpoint")).select("periodo", "ppa", "automata_estado_math")
+    checkpoint = trajectory_table(spark, str(tmp_path)).read().select("periodo", "ppa", "automata_estado_math")
     assert tuples(checkpoint) == [(20191, 4.0, "Primera vez en una carrera"), (20192, 4.0, "PAP")]
 
     write_table(tmp_path, "late", RAW_SCHEMA, [(3, "7", "20191", "A", 3.4, 4.5, None)])
@@ -81,6 +83,66 @@ def test_a_checkpoint_is_built_from_a_workbook_and_merged_with_the_given_thresho
     assert tuples(merged.select("ppa", "automata_estado_math")) == [(4.5, "PAT")]
 
 
+def test_late_files_are_merged_once_and_nothing_is_lost_silently(spark, tmp_path):
+    def table(name, *key):
+        return VersionedTable(spark, str(tmp_path / "out" / name), key).read()
+
+    write_table(tmp_path, "old", RAW_SCHEMA, [(n, str(n), "20191", "A", 4.0, 4.0, None) for n in (7, 8)])
+    assert run("build", "-i", tmp_path / "old.parquet", "-o", tmp_path / "out") == 0
+    # The faults in these files are made up for the test.
+    late = {
+        "b é.CSV": b"MATRICULA,PERIODO,PROGRAMA,PPP,PPA\n7,soon,A,1,1\n7,20191,A,2,NA\n7,20192,A,two,4\n",
+        "a.xlsx": workbook([["ID", "PERIODO", "PROGRAMA", "PPP", "PPA"], [7, 20191, "A", 1, 4.5]]),
+        "torn.csv": b'ID,PERIODO,PROGRAMA\n7,20192,"A\n8,20192,A\n',
+        "torn.xlsx": b"no workbook",
+    }
+    (tmp_path / "late").mkdir()
+    for name, content in late.items():
+        (tmp_path / "late" / name).write_bytes(content)
+    for _ in range(2):
+        assert run("merge", "-i", tmp_path / "late", "-o", tmp_path / "out") == 0
+    history = table("checkpoint", "record_id").where("id = '7'").orderBy("record_id")
+    expected = [(4.0, 4.0, "Primera vez en una carrera"), (1.0, 4.5, "PAP"), (2.0, 4.5, "PAT")]
+    assert history.select("ppp", "ppa", "automata_estado_math").collect() == expected
+    rejected = table("rejected_delivery_lines", "record_id").select("path", "line_no", "reason")
+    assert tuples(rejected) == [("b é.CSV", 1, "bad_period"), ("b é.CSV", 3, "bad_grade")]
+    failed = dict(tuples(table("failed_delivery_files", "path")))
+    assert failed == {"torn.csv": "unclosed_quote", "torn.xlsx": "unreadable"}
+
+
+def test_an_export_is_plain_csv_that_training_accepts(spark, tmp_path):
+    programs = ["a,b", 'say "é"', "two\nlines", "lone\rreturn", "", "#1", "back\\slash"]
+    rows = [(n, "007", "20191", program, 1 / 3, 4.0, None) for n, program in enumerate(programs)]
+    write_table(tmp_path, "raw", RAW_SCHEMA, rows[::-1])
+    assert run("export", "-i", tmp_path, "-o", tmp_path) == 1
+    assert run("build", "-i", tmp_path / "raw.parquet", "-o", tmp_path) == 0
+    assert run("export", "-i", tmp_path, "-o", tmp_path) == 0
+    (file,) = (tmp_path / "export").glob("*.csv")
+    with file.open(newline="", encoding="utf-8") as lines:
+        assert next(lines) == "ID,PERIODO,PROGRAMA,PPP,PPA,ESTADO_ORIGINAL,AUTOMATA_ESTADO_MATH,TRANSICION_MATH\n"
+        assert [(row[0], row[2], float(row[3])) for row in csv.reader(lines)] == [("007", p, 1 / 3) for p in programs]
+    for_training = read_checkpoint(spark, str(tmp_path / "export")).select("row_id", "programa")
+    assert tuples(for_training) == [(n, program or None) for n, program in enumerate(programs, start=1)]
+    assert run("obsolete", "-o", tmp_path) == 0
+
+
+def test_events_are_answered_whether_their_body_is_text_an_object_or_absent(spark, saved_model, tmp_path):
+    def outcomes(*options):
+        assert run("score", "--model", saved_model, "-i", tmp_path / "events.json", "-o", tmp_path, *options) == 0
+        return tuples(spark.read.json(str(tmp_path / "responses")).select("request_id", "outcome"))
+
+    body = '{"PPP": 4, "PPA": 4.5, "PPA": 4, "ESTADO_ACTUAL_ENCODED": 0, "PROGRAMA_ENCODED": %s}'
+    bodies = [json.dumps(body % 1), body % 1, body % "2.00000000000000000001", "null", "[1]"]
+    events = [f'{{"request_id": {n}, "body": {text}}}' for n, text in enumerate(bodies)] + ['{"request_id": 5}']
+    expected = list(enumerate(["ok", "ok", "not_integer", "not_object", "not_object", "missing_fields"]))
+    (tmp_path / "events.json").write_text("\n".join([*events, events[0], '{"request_id": 6, "bo', "{}"]))
+    assert outcomes() == expected
+    unreadable = spark.read.parquet(str(tmp_path / "unreadable_events"))
+    assert tuples(unreadable.select("reason")) == [("bad_event",), ("missing_request_id",)]
+    (tmp_path / "events.json").write_text("[\n" + ",\n".join(events) + "\n]")
+    assert outcomes("--whole-files") == expected
+
+
 @pytest.mark.parametrize(
     ("command", "table", "result"),
     [
@@ -96,7 +158,8 @@ def test_a_checkpoint_is_built_from_a_workbook_and_merged_with_the_given_thresho
 def test_other_commands_leave_their_results(spark, tables, saved_model, tmp_path, command, table, result):
     source = f"{tables('sf0.001')}/{table}.parquet"
     assert run(*command.format(model=saved_model).split(), "-i", source, "-o", tmp_path) == 0
-    assert not spark.read.parquet(str(tmp_path / result)).isEmpty()
+    path = str(tmp_path / result)
+    assert not (VersionedTable(spark, path).read() if "watch" in command else spark.read.parquet(path)).isEmpty()
 
 
 def test_a_query_is_run_by_name(spark, tables, tmp_path):
