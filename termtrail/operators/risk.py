@@ -1,23 +1,26 @@
-"""Which active students are most likely to be on probation or excluded next term."""
+"""Which active students are most likely to be on probation or excluded next term, and what would help them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.domain import ACTIVE_STATES, RISK_STATES, STATE_COLUMN
+from termtrail.domain import ACTIVE_STATES, CONTINUING, FEATURES, GRADES, RISK_STATES, STATE_COLUMN
 from termtrail.operators.cohorts import latest_rows
 from termtrail.operators.forest import NextStateModel
 from termtrail.operators.histories import Histories
 from termtrail.operators.measures import row_number
 from termtrail.operators.samples import NEEDED_COLUMNS, with_features
+from termtrail.operators.skew import join_per_key
 from termtrail.sources.scratch import stage
 
+# The dashboard's grade sliders run from 0 to 5 in tenths.
+_TOP_TENTH = 50
+
 
 def rank_by_risk(checkpoint: DataFrame, model: NextStateModel) -> DataFrame:
     """Score each active student's latest term and rank the students of each programme by falling risk."""
-    active = latest_rows(checkpoint.select("row_id", *NEEDED_COLUMNS)).where(F.col(STATE_COLUMN).isin(*ACTIVE_STATES))
     probabilities = F.col("probabilities")
     risk = sum((probabilities[n] for n, label in enumerate(model.labels) if label in RISK_STATES), F.lit(0.0))
-    scored = model.predict(with_features(active, model.dictionary)).select(
+    scored = model.predict(_active_students(checkpoint, model)).select(
         "id",
         "periodo",
         "programa",
@@ -28,3 +31,27 @@ def rank_by_risk(checkpoint: DataFrame, model: NextStateModel) -> DataFrame:
     )
     programs = Histories.of(stage(scored).withColumn("safety", -F.col("risk")), ["programa"], ["safety", "id"])
     return programs.measure(risk_rank=row_number()).rows.drop("safety")
+
+
+def needed_grades(checkpoint: DataFrame, model: NextStateModel) -> DataFrame:
+    """For each active student and grade, the least slider value from which on the forest predicts good standing.
+
+    It is null if not even 5.0 does. The slider is moved once for all students who agree in the other features.
+    """
+    students = stage(model.predict(_active_students(checkpoint, model)).drop("probabilities"))
+    answers = students
+    for grade in GRADES:
+        others, tenth = [feature.column for feature in FEATURES if feature.column != grade], F.col("tenth")
+        moved = stage(students.select(*others).distinct())
+        moved = moved.withColumn("tenth", F.explode(F.sequence(F.lit(0), F.lit(_TOP_TENTH))))
+        enough = F.max(F.when(F.col("prediccion") == CONTINUING, 0).otherwise(tenth + 1))
+        needed = F.when(enough <= _TOP_TENTH, enough / 10).alias(f"needed_{grade}")
+        by_others = model.predict_stored(moved.withColumn(grade, tenth / 10)).groupBy(*others).agg(needed)
+        answers = join_per_key(answers, stage(by_others), others, "left")
+    state = F.col(STATE_COLUMN).alias("state")
+    return answers.select("id", "periodo", "programa", state, *GRADES, "prediccion", *(f"needed_{g}" for g in GRADES))
+
+
+def _active_students(checkpoint: DataFrame, model: NextStateModel) -> DataFrame:
+    active = latest_rows(checkpoint.select("row_id", *NEEDED_COLUMNS)).where(F.col(STATE_COLUMN).isin(*ACTIVE_STATES))
+    return with_features(active, model.dictionary)

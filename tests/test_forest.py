@@ -7,12 +7,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from termtrail.domain import ACTIVE_STATES, GRADE_FEATURES
+from termtrail.domain import ACTIVE_STATES, CONTINUING
 from termtrail.errors import InvalidInputError, MissingSourceError
 from termtrail.operators import evaluation, forest, risk, validation
 from termtrail.operators.forest import ForestSettings, count_samples, fit_forest
 from termtrail.operators.samples import build_samples
 from termtrail.queries import models
+from termtrail.queries.checkpoints_sql import CHECKPOINT_DISCOVERY
 from termtrail.queries.cohorts_sql import CURRENT_STANDING
 from termtrail.sources.model_store import load_model, save_model
 from termtrail.sources.tables import read_table
@@ -42,28 +43,22 @@ def test_the_programme_matters_least(spark, tables):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_the_fit_does_not_depend_on_the_row_layout(spark, samples):
+def test_the_fit_depends_on_neither_the_row_layout_nor_the_number_of_cores(spark, samples, monkeypatch):
     counted = count_samples(samples.rows)
     first = fit_forest(counted, samples.dictionary, SMALL)
-    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with configured(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 2}):
         second = fit_forest(counted.repartition(5), samples.dictionary, SMALL)
     assert all(row.n_same == row.n_samples for row in validation.compare_copies(samples, first, second).collect())
 
 
-def test_bundling_identical_samples_keeps_the_accuracy(samples, monkeypatch):
-    def recall():
-        heavy = count_samples(samples.rows.where("row_id % 2 = 0")).withColumn("count", F.col("count") * 20)
-        tally = fit_forest(heavy, samples.dictionary, SMALL).tally(count_samples(samples.rows.where("row_id % 2 = 1")))
-        return (
-            evaluation.run_scores(tally.withColumns({"run_id": F.lit(0), "stage": F.lit("test")}))
-            .first()
-            .balanced_accuracy
-        )
-
-    monkeypatch.setattr(forest, "SINGLY_DRAWN_SAMPLES", 10**9)
-    singly = recall()
-    monkeypatch.setattr(forest, "SINGLY_DRAWN_SAMPLES", 100)
-    assert recall() == pytest.approx(singly, abs=0.03)
+def test_twenty_samples_among_a_million_still_get_their_own_leaf(spark, samples):
+    schema = "target_estado string, ppp double, ppa double, estado_actual_encoded int, programa_encoded int, count long"
+    cells = [("A", 4.0, 4.0, 0, 0, 450_000), ("B", 4.0, 4.0, 1, 0, 450_000), ("A", 4.0, 4.0, 2, 0, 20)]
+    counted = frame(spark, schema, cells)
+    model = fit_forest(counted, samples.dictionary, ForestSettings(n_trees=20, max_features="all"))
+    assert tuples(model.predict(counted).where("count = 20").select("prediccion", "probabilities")) == [("A", (1, 0))]
+    assert forest._single_samples(counted, model.settings.columns, 8).count() == 900_020
 
 
 def test_scoring_each_distinct_input_once_changes_no_answer(spark, samples, saved_model, monkeypatch):
@@ -94,6 +89,24 @@ def test_the_latest_terms_are_predicted_from_earlier_ones(samples):
     assert all(row.accuracy > 0.7 for row in scores)
 
 
+def test_a_state_that_only_the_latest_terms_have_cannot_be_predicted(samples):
+    cutoff = sorted(samples.rows.select("target_periodo").distinct().collect())[-2][0]
+    is_latest = F.col("target_periodo") >= cutoff
+    # A forest that had seen any of these samples would know them all by their grade.
+    marks = {"target_estado": "unheard of", "ppp": -7.0}
+    marked = samples.rows.withColumns({name: F.when(is_latest, marks[name]).otherwise(F.col(name)) for name in marks})
+    scores = validation.validate_on_latest_terms(replace(samples, rows=marked), 2, SMALL)
+    assert [row.accuracy for row in scores.collect()] == [0, 0]
+
+
+def test_training_from_the_latest_checkpoint_of_a_table_does_not_overfit(spark, tables):
+    summary = models.train_from_checkpoint(spark, tables("sf0.1")).first()
+    chosen = run_sql(f"SELECT path FROM ({CHECKPOINT_DISCOVERY}) WHERE chosen", tables("sf0.1"))
+    assert [(summary.path,)] == tuples(chosen)
+    assert 1_000 <= summary.n_muestras_test == -(-summary.n_muestras_totales // 5)
+    assert summary.recall_macro >= 0.6 and summary.brecha_overfitting <= 0.05
+
+
 def test_programme_scores_add_up_to_the_overall_ones(samples):
     programs = validation.program_scores(samples, SMALL).toPandas()
     overall = evaluation.run_scores(validation.hold_out(samples, SMALL).tally).first()
@@ -101,11 +114,11 @@ def test_programme_scores_add_up_to_the_overall_ones(samples):
     assert (programs.n_test * programs.accuracy).sum() == pytest.approx(overall.support * overall.accuracy)
 
 
-def test_all_features_beat_the_grades_alone(samples):
-    variants = {SMALL: "all", replace(SMALL, features=GRADE_FEATURES): "grades"}
-    scores = {row.features: row for row in validation.compare_variants(samples, variants).collect()}
-    assert scores["all"].recall_macro > max(scores["grades"].recall_macro, 0.6)
-    assert scores["all"].n_test == scores["grades"].n_test == -(-samples.size // 5)
+def test_all_features_beat_the_grades_alone_at_both_depths(spark, tables, samples):
+    scores = {row[:3]: row for row in models.forest_variant_comparison(spark, tables("sf0.01")).collect()}
+    assert len(scores) == 4 and {row.n_test for row in scores.values()} == {-(-samples.size // 5)}
+    for size in ((150, 5), (100, 10)):
+        assert scores[*size, "all"].recall_macro > max(scores[*size, "grades"].recall_macro, 0.6)
 
 
 def test_a_saved_model_replaces_an_older_one_and_predicts_the_same(spark, samples, saved_model, tmp_path):
@@ -123,6 +136,8 @@ def test_a_saved_model_replaces_an_older_one_and_predicts_the_same(spark, sample
     shutil.copytree(f"{saved_model}/dictionary", mixed / "dictionary")
     with pytest.raises(InvalidInputError, match="not saved completely"):
         load_model(spark, str(mixed))
+    save_model(load_model(spark, saved_model), folder)
+    assert [path.name for path in (tmp_path / "model").glob("trees-*")] == ["trees-0"]
 
 
 def test_loading_needs_a_saved_model(spark, tmp_path):
@@ -142,3 +157,22 @@ def test_active_students_are_ranked_within_their_programme(spark, awkward_tables
 def test_probation_is_riskier_than_good_standing(spark, tables):
     mean_risk = dict(models.student_risk_scores(spark, tables("sf0.01")).groupBy("state").avg("risk").collect())
     assert mean_risk["PAP"] > mean_risk["Continuo regular"]
+
+
+def test_needed_grades_equal_moving_each_students_slider(spark, tables, saved_model):
+    checkpoint, model = read_table(spark, tables("sf0.001"), "checkpoint_rows"), load_model(spark, saved_model)
+    needed = risk.needed_grades(checkpoint, model)
+    for grade in ("ppp", "ppa"):
+        slider = F.explode(F.lit([k / 10 for k in range(51)]))
+        moved = risk._active_students(checkpoint, model).withColumn(grade, slider)
+        expected = {}
+        for student, rows in groupby(tuples(model.predict(moved).select("id", grade, "prediccion")), lambda r: r[0]):
+            passing = {value for _, value, state in rows if state == CONTINUING}
+            expected[student] = next((k / 10 for k in range(51) if passing >= {n / 10 for n in range(k, 51)}), None)
+        assert_same_rows(needed.select("id", f"needed_{grade}"), expected.items())
+
+
+def test_most_students_need_about_a_passing_grade(spark, tables):
+    needed = models.grade_what_if(spark, tables("sf0.01")).toPandas()[["needed_ppp", "needed_ppa"]]
+    assert (needed.notna().mean() > 0.5).all()
+    assert 2.8 <= needed.needed_ppp.median() <= 3.2 and needed.needed_ppp.median() < needed.needed_ppa.median() <= 3.5
