@@ -11,21 +11,26 @@ out in sequence; every document finds its own slot by arithmetic. Only SQL funct
 
 import math
 from collections.abc import Mapping
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtrail.errors import InvalidInputError, require_columns
 from termtrail.llm.columns import tie_breaker, unwrap, wrap
-from termtrail.sources.scratch import broadcast_if_small, stage, stage_result
+from termtrail.sources.scratch import broadcast_if_small, stage, temporary_stages
 
 # Bounds the tables with one row per source or per slot of the period, which are broadcast.
 MAX_PERIOD = 20_000
 # A source is numbered in ranges of about this many documents, so that no task has to sort all of it.
 _RANGE_ROWS = 200_000
 _MIN_RANGE_BITS = 8
+# A source with fewer parts of the period than this would lose too much by the rounding of a weight of its own.
+_LEAST_OWN_PARTS = 10
 
-Weights = Mapping[str | None, int]
+# As a key of the weights, this stands for all sources together that no other key names.
+OTHERS = ...
+Weights = Mapping[str | None | EllipsisType, int]
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
@@ -50,26 +55,25 @@ def in_mixed_order(docs: DataFrame, weights: Weights, block_size: int = 1, epoch
     return unwrap(placed.where(F.isnotnull("position")).orderBy("position"))
 
 
-def damped_weights(docs: DataFrame, temperature: float = 2.0, period: int = 2_000) -> dict[str | None, int]:
+def damped_weights(docs: DataFrame, temperature: float = 2.0, period: int = 2_000) -> Weights:
     """Weights that hold back the sources that dominate a corpus, without asking more of any than it has.
 
     A source of at most average size keeps its natural share. One that is ``r`` times the average counts as
-    ``r ** (1 / temperature)`` times. Shares are rounded down to whole parts of ``period``, so a source below one
-    part has no weight. An empty table gives no weights.
+    ``r ** (1 / temperature)`` times. Shares are rounded down to whole parts of ``period``, and the smallest sources
+    share the weight of ``OTHERS``. An empty table gives no weights.
     """
     require_columns(docs, ["source"], "weighting sources")
     if temperature < 1 or not 1 <= period <= MAX_PERIOD:
         raise InvalidInputError(f"The temperature must be at least 1, and the period between 1 and {MAX_PERIOD:,}")
-
-    def weigh() -> DataFrame:
+    with temporary_stages(docs.sparkSession):
         sizes = stage(docs.groupBy("source").count())
         mean = sizes.agg(F.avg("count")).first()[0] or 1.0
         target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, 1 / temperature)))
-        total = max(sizes.agg(F.sum(target)).first()[0] or 0, period)
-        return sizes.select("source", _div(target * period, total).alias("parts")).where("parts > 0")
-
-    # The parts add up to at most ``period``, which therefore bounds the number of rows.
-    return dict(stage_result(docs.sparkSession, weigh).collect())
+        total = sizes.agg(F.sum(target)).first()[0] or 0
+        # Only a tenth of ``period`` sources can be this large, which bounds the number of rows.
+        targets = dict(sizes.where(target * period >= _LEAST_OWN_PARTS * total).select("source", target).collect())
+    targets[OTHERS] = total - sum(targets.values())
+    return {source: parts for source, size in targets.items() if (parts := size * period // max(total, period))}
 
 
 def period_schedule(spark: SparkSession, parts: list[int]) -> DataFrame:
@@ -108,11 +112,14 @@ def _placed(rows: DataFrame, weights: Weights, block_size: int, epochs: int, see
     period = max(sum(parts.values()), 1)
     streams = _streams(spark, parts)
     schedule = stage(period_schedule(spark, list(parts.values())))
-    rows = rows.join(F.broadcast(streams), F.col("source").eqNullSafe(F.col("name")), "left")
+    named = streams.where(F.col("stream") < len(parts) - (OTHERS in parts))
+    rows = rows.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name")), "left")
+    if OTHERS in parts:
+        rows = rows.fillna({"stream": len(parts) - 1, "parts": parts[OTHERS]})
 
-    sizes = dict(rows.where(F.col("stream").isNotNull()).groupBy("stream").count().collect())
+    sizes = dict(rows.groupBy("stream").count().collect())
     absent = [str(name) for stream, name in enumerate(parts) if stream not in sizes]
-    if absent and not rows.isEmpty():
+    if absent and sizes:
         raise InvalidInputError(f"No documents of these weighted sources: {', '.join(absent)}")
     full_blocks = F.lit([sizes.get(stream, 0) * epochs // block_size for stream in range(len(parts))])
     lacking = streams.withColumn("block", full_blocks.cast("array<bigint>")[F.col("stream")])
@@ -133,20 +140,21 @@ def _placed(rows: DataFrame, weights: Weights, block_size: int, epochs: int, see
     return placed.withColumns(results)
 
 
-def _reduced(weights: Weights) -> dict[str | None, int]:
-    """The positive weights in lowest terms, ordered by source."""
+def _reduced(weights: Weights) -> Weights:
+    """The positive weights in lowest terms, ordered by source, with ``OTHERS`` last."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise InvalidInputError("Weights must be whole numbers, and not negative")
     divisor = math.gcd(*weights.values())
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
-    parts = {name: weights[name] // divisor for name in names}
+    names = sorted(weights, key=lambda name: (name is OTHERS, name is None, name))
+    parts = {name: weights[name] // divisor for name in names if weights[name]}
     if sum(parts.values()) > MAX_PERIOD:
         raise InvalidInputError(f"In lowest terms, the weights may add up to {MAX_PERIOD:,} at most")
     return parts
 
 
-def _streams(spark: SparkSession, parts: dict[str | None, int]) -> DataFrame:
-    names = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(parts)).cast("array<string>")))
+def _streams(spark: SparkSession, parts: Weights) -> DataFrame:
+    listed = F.lit([None if name is OTHERS else name for name in parts]).cast("array<string>")
+    names = spark.range(1, numPartitions=1).select(F.posexplode(listed))
     shares = F.lit(list(parts.values())).cast("array<bigint>")
     return names.toDF("stream", "name").withColumn("parts", shares[F.col("stream")])
 

@@ -39,7 +39,7 @@ FROM documents
 NEAR_COPIES = f"""
 WITH RECURSIVE texts AS MATERIALIZED ({_WORDS}), shingles AS MATERIALIZED (
     SELECT DISTINCT document,
-           unnest(list_transform(range(1, greatest(len(words), 2)), i -> concat_ws(' ', words[i], words[i + 1])))
+           unnest(list_transform(range(1, greatest(len(words), 2)), lambda i: concat_ws(' ', words[i], words[i + 1])))
                AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (

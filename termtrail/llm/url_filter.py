@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termtrail.errors import require_columns
 from termtrail.functions.evaluate_once import once
-from termtrail.llm.columns import unwrap, wrap
+from termtrail.llm.columns import ORIGINAL, unwrap, wrap
 from termtrail.sources.scratch import broadcast_if_small, is_small, stage, stage_result
 
 ALLOW, BLOCK = "allow", "block"
@@ -111,7 +111,7 @@ def _decide_in_place(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 def _decide_by_join(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Judge each distinct address once per salt, which keeps the rows of a very common one in many tasks."""
-    rows = rows.withColumn("salt", F.pmod(F.xxhash64(F.col("original").cast("string")), F.lit(_SALTS)))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(F.col(ORIGINAL).cast("string")), F.lit(_SALTS)))
     keys = ["address", "salt"]
     lookups = rows.select(*keys).distinct().withColumn("token", F.explode(_tokens()))
     fitting = lookups.join(broadcast_if_small(index), "token").where(_fits(F.col("rule")))
