@@ -1,6 +1,9 @@
 """Choosing, among the members of MinHash buckets, the few pairs that have to be verified.
 
-A bucket may hold a third of a corpus, so its pairs are never listed. Most buckets are settled by one pair per member.
+The least node of a bucket is its *pivot*, and all buckets of one pivot together are its *circle*. Similar texts share
+most of their buckets, so circles cover the same pairs with far fewer rows.
+
+A circle may hold a third of a corpus, so its pairs are never listed. Most circles are settled by one pair per member.
 In those that still span several components, members of different components are compared in tiles of bounded size,
 by bounds that cannot exclude a true link.
 """
@@ -26,58 +29,53 @@ _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("unfinished", pa.int6
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
     """Each node, as ``b``, with the other node ``a`` that is the pivot of most of its buckets, or else with itself."""
-    shared = members.select("node", "pivot").repartition("node").groupBy("node", "pivot").count()
-    favourite = F.min_by("pivot", F.struct(F.col("pivot") == F.col("node"), -F.col("count"), "pivot"))
-    return shared.groupBy("node").agg(favourite.alias("a")).withColumnRenamed("node", "b")
+    favourite = F.min_by("pivot", F.struct(F.col("pivot") == F.col("node"), -F.col("n_buckets"), "pivot"))
+    return members.groupBy(F.col("node").alias("b")).agg(favourite.alias("a"))
 
 
 def remaining_pairs(
     members: DataFrame, texts: DataFrame, similarity: Similarity, quota: int | None, tile_size: int
 ) -> DataFrame | None:
-    """Pairs ``a``, ``b`` that share a ``bucket``, differ in their ``root`` and may be linked; None if no roots differ.
+    """Pairs ``a``, ``b`` that share a ``pivot``, differ in their ``root`` and may be linked; None if no roots differ.
 
     A tile offers each member its ``quota`` nearest partners, or all. If it held others back, ``unfinished`` names
-    the bucket, about which the caller must ask again once these are verified. A pair may be offered several times.
+    the pivot, about which the caller must ask again once these are verified. A pair may be offered several times.
     """
-    mixed = stage(_mixed_buckets(members, tile_size))
+    mixed = stage(_mixed_circles(members, tile_size))
     n_mixed, n_crowded = mixed.agg(F.count("*"), F.count_if(F.col("minor_blocks") > 1)).first()
     if not n_mixed:
         return None
-    placed = join_per_key(members, mixed, ["bucket"])
+    placed = join_per_key(members, mixed, ["pivot"])
     if n_crowded:
         placed, is_crowded = stage(placed), F.col("minor_blocks") > 1
         thinned = placed.where(~is_crowded).unionByName(_thinned(placed.where(is_crowded), texts, similarity))
         thinned = stage(thinned.select(members.columns))
-        placed = join_per_key(thinned, stage(_mixed_buckets(thinned, tile_size)), ["bucket"])
+        placed = join_per_key(thinned, stage(_mixed_circles(thinned, tile_size)), ["pivot"])
     compare = partial(_compare_tiles, percent=similarity.percent, quota=quota)
     return stage(_tiles(placed, texts).mapInArrow(compare, "a bigint, b bigint, unfinished bigint"))
 
 
-def _mixed_buckets(members: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets that span several components. Of buckets with the same members, one will do.
+def _mixed_circles(members: DataFrame, tile_size: int) -> DataFrame:
+    """The circles that span several components.
 
-    A bucket that does not fit one block has ``major_blocks`` for its ``largest`` component, and ``minor_blocks``
-    for all other members.
+    One that does not fit one block has ``major_blocks`` for its ``largest`` component, and ``minor_blocks`` for all
+    other members.
     """
     load = F.sum(F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_MEMBER)) / tile_size
-    components = members.groupBy("bucket", "root").agg(load.alias("load"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-    is_divided = F.sum("load") > 1
-    buckets = components.groupBy("bucket").agg(
-        F.bit_xor("nodes").alias("nodes"),
-        F.min("root").alias("lowest"),
-        F.max("root").alias("highest"),
+    components, is_divided = members.groupBy("pivot", "root").agg(load.alias("load")), F.sum("load") > 1
+    circles = components.groupBy("pivot").agg(
+        F.count("*").alias("n_components"),
         F.when(is_divided, F.max_by("root", "load")).alias("largest"),
         F.when(is_divided, F.ceil(F.max("load"))).otherwise(0).alias("major_blocks"),
         F.when(is_divided, F.ceil(F.sum("load") - F.max("load"))).otherwise(1).alias("minor_blocks"),
     )
-    alike = buckets.where("lowest < highest").groupBy(*buckets.columns[1:])
-    return alike.agg(F.min("bucket").alias("bucket")).drop("nodes", "lowest", "highest")
+    return circles.where("n_components > 1").drop("n_components")
 
 
 def _thinned(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spare crowded buckets the members that are there only for a passage or a template that they share.
+    """Spare crowded circles the members that are there only for a passage or a template that they share.
 
-    A shingle that no other member of any such bucket has is missing from every intersection. A member with too
+    A shingle that no other member of any such circle has is missing from every intersection. A member with too
     many of those is linked with none and leaves. Members with half as many are not linked with one another.
     """
 
@@ -103,7 +101,7 @@ def _thinned(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of blocks, ``own`` and ``other``, such that any two members of different components meet in one.
 
-    The blocks of a bucket's largest component have negative numbers and are not paired among themselves, so one
+    The blocks of a circle's largest component have negative numbers and are not paired among themselves, so one
     huge group of copies with a few strangers costs time in proportion to its size.
     """
     draw = F.xxhash64("node")
@@ -111,23 +109,23 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     blocks = stage(
         members.withColumn("block", block.otherwise(F.pmod(draw, "minor_blocks")))
         .join(broadcast_if_small(texts.select("node", "bitmap")), "node")
-        .groupBy("bucket", "block", "major_blocks")
+        .groupBy("pivot", "block", "major_blocks")
         .agg(F.collect_list(F.struct("n_shingles", "node", "root", "bitmap")).alias("own"))
     )
     minor, is_divided = blocks.where("block >= 0"), F.col("major_blocks") > 0
     earlier = F.explode(F.sequence(-F.col("major_blocks"), F.col("block") - 1)).alias("block")
-    others = blocks.where(is_divided).select("bucket", "block", F.col("own").alias("other"))
-    across = minor.where(is_divided).select("bucket", earlier, "own").join(others.hint("merge"), ["bucket", "block"])
-    return minor.select("bucket", "own").unionByName(across.drop("block"), allowMissingColumns=True)
+    others = blocks.where(is_divided).select("pivot", "block", F.col("own").alias("other"))
+    across = minor.where(is_divided).select("pivot", earlier, "own").join(others.hint("merge"), ["pivot", "block"])
+    return minor.select("pivot", "own").unionByName(across.drop("block"), allowMissingColumns=True)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int, quota: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = []
-        for bucket, own, other in zip(batch["bucket"].to_pylist(), _blocks(batch["own"]), _blocks(batch["other"])):
+        for pivot, own, other in zip(batch["pivot"].to_pylist(), _blocks(batch["own"]), _blocks(batch["other"])):
             for place, member in enumerate(own):
                 partners = sorted(_possible_partners(member, own[:place] if other is None else other, percent))
-                unfinished = bucket if quota and len(partners) > quota else None
+                unfinished = pivot if quota and len(partners) > quota else None
                 pairs += [(*sorted((member[1], node)), unfinished) for _, node in partners[:quota]]
         if pairs:
             yield pa.record_batch([list(column) for column in zip(*pairs)], _PAIRS)

@@ -7,7 +7,7 @@
 4. ``components`` merges the verified links. Steps 3 and 4 run up to three times: for one pair per node, for a few
    in the buckets that still span several components, and for all that are then left between components.
 
-The result is that of verifying every pair in every bucket. Only the texts of candidates are ever shuffled.
+No link that verifying every pair in every bucket would find is lost. Only candidates' texts are shuffled.
 """
 
 from collections.abc import Iterator
@@ -101,7 +101,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_size:
     texts = stage(replace_by(fetched.distinct(), "text", "text binary, n_shingles bigint, bitmap binary", outline))
 
     roots = connect(_verified(favourites.where("a != b"), texts, similarity))
-    members, quota = members.drop("pivot"), _FIRST_QUOTA
+    quota = _FIRST_QUOTA
     while True:
         offers = bucket_links.remaining_pairs(with_root(members, roots), texts, similarity, quota, tile_size)
         if offers is None:
@@ -111,12 +111,12 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_size:
             roots = connect(_verified(stage(offers.select("a", "b").distinct()), texts, similarity), roots)
         if not n_unfinished:
             return roots
-        unfinished = stage(offers.select(F.col("unfinished").alias("bucket")).distinct())
-        members, quota = stage(join_per_key(members, unfinished, ["bucket"])), None
+        unfinished = stage(offers.select(F.col("unfinished").alias("pivot")).distinct())
+        members, quota = stage(join_per_key(members, unfinished, ["pivot"])), None
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``n_shingles`` for the buckets with several nodes, of which the least is ``pivot``."""
+    """Each ``node`` that shares a bucket, with each ``pivot``, or least node, of such buckets and their number."""
     halves = nodes.select("node", "n_shingles", F.explode("half_keys").alias("half"))
     shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
     by_node = join_per_key(halves, shared, ["half"]).groupBy("node", "n_shingles")
@@ -128,7 +128,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     buckets = F.explode(F.flatten(F.transform("of", with_later))).alias("bucket")
     entries = stage(useful.where(F.size("of") > 1)).select("node", "n_shingles", buckets)
     pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return join_per_key(entries, stage(pivots.drop("size")), ["bucket"])
+    led = join_per_key(entries, stage(pivots.drop("size")), ["bucket"])
+    return led.groupBy("pivot", "node", "n_shingles").agg(F.count("*").alias("n_buckets"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
