@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return outside.run(stage, compute())
 
 
+def tidy(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query, which takes the session first, leave no stage behind but that of its result."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        return stage_result(spark, lambda: query(spark, *args, **options))
+
+    return run
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute, once, a table that is expected to be small.
 

@@ -17,7 +17,7 @@ from termtrail.queries.checkpoints_sql import CHECKPOINT_DISCOVERY
 from termtrail.queries.cohorts_sql import CURRENT_STANDING
 from termtrail.sources.model_store import load_model, save_model
 from termtrail.sources.tables import read_table
-from tests.support import assert_same_rows, configured, run_sql, tuples
+from tests.support import assert_same_rows, configured, frame, run_sql, tuples
 
 SMALL = ForestSettings(n_trees=20)
 
