@@ -30,14 +30,22 @@ _TEXT_SLICE_BYTES = 1 << 20
 
 
 class PieceModel:
-    """A unigram or BPE model with byte fallback. Its size, a few megabytes, is that of the vocabulary."""
+    """A unigram or BPE model. Its size, a few megabytes, is that of the vocabulary.
+
+    One without byte fallback could not spell every text, and user-defined pieces bypass the search. Both are refused.
+    """
 
     def __init__(self, serialized: bytes) -> None:
         self._serialized = serialized
         processor = SentencePieceProcessor(model_proto=serialized)
         ids = range(processor.get_piece_size())
         spellings, surfaces = zip(*(_spelling_and_surface(processor, piece) for piece in ids))
-        self.lattice = build_lattice(list(spellings), [processor.get_score(piece) for piece in ids], _is_bpe(processor))
+        scores = [processor.get_score(piece) for piece in ids]
+        # User-defined pieces have the score 0, which among the others only a BPE model's first merge can have.
+        n_unscored = sum(len(spelling) > 1 and not score for spelling, score in zip(spellings, scores))
+        if n_unscored > _is_bpe(processor) or not set(map(chr, _BYTE_MARKS.values())) <= set(spellings):
+            raise InvalidInputError("Only SentencePiece models with byte fallback and no user-defined pieces are read")
+        self.lattice = build_lattice(list(spellings), scores, _is_bpe(processor))
         alphabet = "".join(spelling for spelling in spellings if len(spelling) == 1)
         self._foreign = f"[^{re.escape(alphabet)}]+"
         self._surfaces, self._unknown = pa.array(surfaces, pa.large_binary()), processor.unk_id()
@@ -81,16 +89,13 @@ class PieceModel:
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a ``.model`` file; by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
-    Only the submitting process needs the file. A model that could not spell every text is refused.
+    Only the submitting process needs the file.
     """
     path = path or os.path.join(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_MODEL)
     if not os.path.isfile(path):
         raise MissingSourceError(f"No SentencePiece model at {path}; give its path or set TOKENIZER_DIR")
     with open(path, "rb") as file:
-        model = PieceModel(file.read())
-    if not set(map(chr, _BYTE_MARKS.values())) <= set(model.lattice.spellings):
-        raise InvalidInputError(f"The model at {path} has no byte fallback")
-    return model
+        return PieceModel(file.read())
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:

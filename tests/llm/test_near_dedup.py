@@ -12,8 +12,9 @@ from termtrail.llm import bucket_links, near_dedup, queries
 from termtrail.llm.components import connect
 from termtrail.llm.near_dedup import drop_near_copies, mark_near_copies
 from termtrail.llm.shingles import Similarity, parity_bitmap
+from termtrail.session import BROADCAST_BYTES, SEGMENT_ROWS
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document_rows, documents, prose, with_clashes, words
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples, write_table
+from tests.support import assert_matches_sql, assert_same_rows, configured, frame, tuples, write_table
 
 
 def edited(base, seed, n_edits):
@@ -57,6 +58,12 @@ def test_families_chains_and_shared_passages_lose_no_link(spark, size, tile_size
     assert_same_rows(mark_near_copies(documents(spark, texts), Similarity(words=size), tile_size), expected)
 
 
+def test_the_result_is_the_same_when_no_table_is_small_and_many_keys_are_hot(spark):
+    texts = [edited(words(n % 2, 120), n // 3, 1 + n % 7) for n in range(40)] * 2
+    with configured(spark, {BROADCAST_BYTES.key: 0, SEGMENT_ROWS.key: 4}):
+        assert_same_rows(mark_near_copies(documents(spark, texts), Similarity(words=2)), by_brute_force(texts, 2))
+
+
 def test_tiles_alone_find_all_links_even_if_they_must_hold_partners_back(spark, monkeypatch):
     pivot_pairs = bucket_links.pivot_pairs
     monkeypatch.setattr(bucket_links, "pivot_pairs", lambda members: pivot_pairs(members).selectExpr("b", "b AS a"))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from termtrail.errors import MissingSourceError
+from termtrail.errors import InvalidInputError, MissingSourceError
 from termtrail.llm import piece_search, queries, tokenizing
 from termtrail.llm.piece_search import PieceSearch, build_lattice
 from termtrail.llm.tokenizing import PieceModel, decode_ids, encode_texts, load_piece_model
@@ -83,6 +83,8 @@ def test_a_unigram_model_gets_the_ids_of_the_package(either_way):
     texts = [*(prose(n) for n in range(200)), "".join(words("unbroken", 300)), *ODD_TEXTS[1:]]
     model = PieceModel(serialized)
     assert model.lattice.merges is None
+    with pytest.raises(InvalidInputError, match="user-defined"):
+        PieceModel(serialized + piece("<mine>", 4))
     assert model.encode(texts).to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
 
 
