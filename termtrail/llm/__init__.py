@@ -20,5 +20,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from termtrail import errors
+
 # Tasks receive the code of these modules with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -51,6 +51,10 @@ class PieceModel:
         self._surfaces, self._unknown = pa.array(surfaces, pa.large_binary()), processor.unk_id()
         self._prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
 
+    def __getstate__(self) -> dict:
+        """Each task builds its own lookup tables."""
+        return {name: value for name, value in vars(self).items() if name not in ("_processor", "_search")}
+
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)

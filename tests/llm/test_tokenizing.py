@@ -3,11 +3,14 @@
 import os
 import random
 import struct
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 from termtrail.errors import InvalidInputError, MissingSourceError
@@ -124,6 +127,13 @@ def test_ids_that_no_text_has(spark, model):
     assert [text.strip() for _, text in tuples(decoded)] == ["", "", "a", "⁇", "⁇  ⁇", "\ufffd"]
 
 
+def test_a_model_works_in_a_process_that_cannot_import_the_library(serialized):
+    script = "import pickle, sys; sys.modules['termtrail'] = None; print(pickle.load(sys.stdin.buffer).encode(['a']))"
+    sent = cloudpickle.dumps(PieceModel(serialized))
+    task = subprocess.run([sys.executable, "-c", script], input=sent, capture_output=True)
+    assert b"264" in task.stdout, task.stderr
+
+
 def test_a_missing_model(tmp_path):
     with pytest.raises(MissingSourceError, match="No SentencePiece model"):
         load_piece_model(str(tmp_path / "absent.model"))
