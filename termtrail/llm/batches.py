@@ -78,7 +78,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all ``texts``, in order, and for each the index of its text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    words, owners = pieces.flatten(), pc.list_parent_indices(pieces)
-    is_word = pc.greater(pc.binary_length(words), 0)
-    return words.filter(is_word), owners.filter(is_word).to_numpy()
+    # Splitting would give an empty word for white space at either end, and for an empty text, but none for null.
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return words.flatten(), pc.list_parent_indices(words).to_numpy()

@@ -34,7 +34,7 @@ END = ENDINGS
 
 _SYMBOL = np.dtype("<u2")
 _FIRST_STICKINESS = 0.95
-_TRAINING_CELLS = 2 << 20
+_TRAINING_CELLS = 4 << 20
 _TEXT_SLICE_BYTES = 6 << 20
 _SCORED = "n_tokens bigint, n_listed bigint, listed_sum double, model_sum double, unlisted array<string>"
 
@@ -55,7 +55,7 @@ class HmmSettings:
 
 
 class Parameters(NamedTuple):
-    """``transition[i, j]`` is the probability of going from state i to j, ``emission[s, i]`` that of symbol s in i."""
+    """``transition[i, j]`` is the probability of going from state i to j, ``emission[i, s]`` that of symbol s in i."""
 
     initial: np.ndarray
     transition: np.ndarray
@@ -155,13 +155,13 @@ def _alphabet(counts: WordCounts, n_texts: int, own_symbols: int) -> tuple[Alpha
 def _first_guess(alphabet: Alphabet, settings: HmmSettings) -> Parameters:
     """States that persist and distort the symbols' frequencies at random, which gives them something to refine."""
     n = settings.states
-    noise = np.random.default_rng(settings.seed).exponential(size=(len(alphabet.symbol_mass), n))
+    noise = np.random.default_rng(settings.seed).exponential(size=(n, len(alphabet.symbol_mass)))
     transition = _FIRST_STICKINESS * np.eye(n) + (1 - _FIRST_STICKINESS) / n
-    return _normalised(np.ones(n), transition, alphabet.symbol_mass[:, None] * noise)
+    return _normalised(np.ones(n), transition, alphabet.symbol_mass * noise)
 
 
-def _normalised(initial: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> Parameters:
-    return Parameters(initial / initial.sum(), transition / transition.sum(1)[:, None], emission / emission.sum(0))
+def _normalised(*weights: np.ndarray) -> Parameters:
+    return Parameters(*(rows / rows.sum(axis=-1, keepdims=True) for rows in weights))
 
 
 def _reestimate(windows: DataFrame, parameters: Parameters) -> tuple[Parameters, float]:
@@ -171,30 +171,30 @@ def _reestimate(windows: DataFrame, parameters: Parameters) -> tuple[Parameters,
     schema = ", ".join(["entry int", *(f"{column} double" for column in columns)])
     expected = windows.mapInArrow(partial(_expected_counts, parameters=parameters, columns=columns), schema)
     sums = expected.groupBy("entry").agg(*(F.sum(column).alias(column) for column in columns)).toArrow()
-    table = np.zeros((2 + n + len(parameters.emission), n))
-    table[sums["entry"].to_numpy()] = np.column_stack([sums[column].to_numpy() for column in columns])
+    table = np.zeros((n, 2 + n + parameters.emission.shape[1]))
+    table[:, sums["entry"].to_numpy()] = [sums[column].to_numpy() for column in columns]
     counts = table + SMOOTHING
-    return _normalised(counts[1], counts[2 : 2 + n], counts[2 + n :]), float(table[0, 0])
+    return _normalised(counts[:, 1], counts[:, 2 : 2 + n], counts[:, 2 + n :]), float(table[0, 0])
 
 
 def _expected_counts(
     batches: Iterator[pa.RecordBatch], parameters: Parameters, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    initial, transition, emission = parameters
-    n = len(initial)
-    table = np.zeros((2 + n + len(emission), n))
+    """Scaling keeps all weights near 1, so single precision serves the recursions. Sums are kept in double."""
+    initial, transition, emission = (weights.astype(np.float32) for weights in parameters)
+    n, n_symbols = emission.shape
+    table = np.zeros((n, 2 + n + n_symbols))
     for batch in slices(batches, 0, _TRAINING_CELLS // n * _SYMBOL.itemsize):
         content, offsets = raw_bytes(batch.column(0))
         lanes = trellis.Lanes(np.diff(offsets) // _SYMBOL.itemsize)
         symbols = content.view(_SYMBOL)[lanes.items].astype(np.intp)
-        found = trellis.posteriors(lanes, initial, transition, emission.take(symbols, axis=0))
+        found = trellis.posteriors(lanes, initial, transition, emission.take(symbols, axis=1))
         table[0, 0] += found.log_weights.sum()
-        table[1] += found.starts
-        table[2 : 2 + n] += found.moves
-        for state in range(n):
-            table[2 + n :, state] += np.bincount(symbols, found.states[:, state], len(emission))
-    entries = np.flatnonzero(table.any(axis=1)).astype(np.int32)
-    yield pa.record_batch({"entry": entries, **dict(zip(columns, table[entries].T))})
+        table[:, 1] += found.starts
+        table[:, 2 : 2 + n] += found.moves
+        table[:, 2 + n :] += [np.bincount(symbols, shares, n_symbols) for shares in found.states]
+    entries = np.flatnonzero(table.any(axis=0)).astype(np.int32)
+    yield pa.record_batch({"entry": entries, **dict(zip(columns, table[:, entries]))})
 
 
 def _windows(batches: Iterator[pa.RecordBatch], own: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
@@ -217,9 +217,9 @@ def _score(texts: pa.Array, alphabet: Alphabet, parameters: Parameters, n_texts:
     word_symbols = _symbols(words, places, alphabet.n_own)
     symbols, lengths = _with_ends(word_symbols, owners, len(texts))
     lanes = trellis.Lanes(lengths)
-    packed = symbols[lanes.items]
+    packed = symbols[lanes.items].astype(np.intp)
     initial, transition, emission = parameters
-    chain = trellis.log_weights(lanes, initial, transition, lambda step: emission.take(packed[step], axis=0))
+    chain = trellis.log_weights(lanes, initial, transition, lambda step: emission.take(packed[step], axis=1))
 
     word_sums = np.bincount(owners, np.log10(np.append(alphabet.counts, 0) + SMOOTHING)[places], len(texts))
     symbol_sums = np.bincount(owners, np.log10(alphabet.symbol_mass)[word_symbols], len(texts))

@@ -54,7 +54,9 @@ class QualityModel(NamedTuple):
     moves: np.ndarray
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> QualityModel:
     """Fit the field to the texts of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     Null labels and null ids are ignored. Repeated labels decide by majority, and a tie leaves the document out. A
@@ -79,7 +81,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     """
     judgement = derive(text_or_empty(), _JUDGEMENT, partial(_judge, model=model), _SLICE_BYTES)
     judged = wrap(docs, ["text"], "scoring quality").withColumn("judgement", judgement).select("*", "judgement.*")
-    return unwrap(judged.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted", "lines")
+    predicted = (F.col("score") >= threshold).cast("int")
+    return unwrap(judged.withColumn("predicted", predicted), "score", "predicted", "lines")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -93,7 +96,7 @@ def _judge(texts: pa.Array, model: QualityModel) -> pa.Array:
     lanes = trellis.Lanes(n_lines)
     log_odds = (with_neighbours(lines.features, lines.owners) * model.weights).sum(axis=1, dtype=np.float64)
     good = np.empty(len(log_odds))
-    good[lanes.items] = _marginals(lanes, log_odds[lanes.items], model.moves).states[:, 1].clip(0, 1)
+    good[lanes.items] = _marginals(lanes, log_odds[lanes.items], model.moves).states[1].clip(0, 1)
     weight = np.maximum(np.bincount(lines.owners, lines.lengths, len(texts)), 1)
     scores = np.bincount(lines.owners, lines.lengths * good, len(texts)) / weight
     details = pa.StructArray.from_arrays([lines.numbers.astype(np.int32), good], ["line", "p_good"])
@@ -102,7 +105,7 @@ def _judge(texts: pa.Array, model: QualityModel) -> pa.Array:
 
 
 def _marginals(lanes: trellis.Lanes, log_odds: np.ndarray, moves: np.ndarray) -> trellis.Posteriors:
-    potentials = np.exp(np.outer(log_odds.clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS), [0.0, 1.0]))
+    potentials = np.exp(np.outer([0.0, 1.0], log_odds.clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS)))
     return trellis.posteriors(lanes, np.ones(2), np.exp(moves), potentials)
 
 
@@ -150,7 +153,7 @@ def _fit(features: np.ndarray, lengths: np.ndarray, is_good: np.ndarray, setting
         moves = point[:4].reshape(2, 2)
         found = _marginals(lanes, log_odds, moves)
         value = found.log_weights.sum() - log_odds[truth].sum() - (seen_moves * moves).sum()
-        errors = (found.states[:, 1] - truth).astype(np.float32)
+        errors = (found.states[1] - truth).astype(np.float32)
         slope = np.concatenate([(found.moves - seen_moves).ravel(), errors @ design])
         return value + settings.penalty * point @ point / 2, slope + settings.penalty * point
 

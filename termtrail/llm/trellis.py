@@ -1,6 +1,7 @@
 """Scaled forward and backward recursions over many sequences at once.
 
 They serve hidden Markov models and linear-chain random fields alike: the weights need not be probabilities.
+Arrays have one row per state and one column per item, so that every operation runs along long rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,7 +28,7 @@ class Lanes:
         self.items = offsets_of(lengths)[self.owners] + step
 
     def steps(self) -> Iterator[slice]:
-        return (slice(start, end) for start, end in pairwise(self._bounds))
+        return (slice(start, end) for start, end in pairwise(memoryview(self._bounds)))
 
     def totals(self, packed: np.ndarray) -> np.ndarray:
         """The sum of packed values for each sequence."""
@@ -54,31 +55,31 @@ def log_weights(
 
 
 def posteriors(lanes: Lanes, initial: np.ndarray, transition: np.ndarray, emissions: np.ndarray) -> Posteriors:
-    """Run both recursions over ``emissions``, which has one row per packed item and one column per state."""
-    states, scales = np.empty_like(emissions), np.empty(len(emissions))
-    for step, belief, scale in _forward(lanes, initial, transition, emissions.__getitem__):
-        states[step], scales[step] = belief, scale
-    moves = np.zeros_like(transition)
-    ahead = emissions[:0]
-    first = slice(0)
-    for first in reversed(list(lanes.steps())):
-        continuing = states[first][: len(ahead)]
-        moves += continuing.T @ ahead
-        backward = ahead @ transition.T
-        continuing *= backward
-        ahead = emissions[first] / scales[first, None]
-        ahead[: len(backward)] *= backward
-    return Posteriors(states, states[first].sum(axis=0), moves * transition, lanes.totals(np.log(scales)))
+    """Run both recursions over the packed ``emissions``."""
+    states, scales = np.empty_like(emissions), np.empty_like(emissions[0])
+    for step, belief, scale in _forward(lanes, initial, transition, lambda step: emissions[:, step]):
+        states[:, step], scales[step] = belief, scale
+    moves, scaled = np.zeros(transition.shape), emissions / scales
+    step = slice(0)
+    ahead = scaled[:, step]
+    for step in reversed(list(lanes.steps())):
+        n_continuing = ahead.shape[1]
+        forward, backward = states[:, step][:, :n_continuing], transition @ ahead
+        moves += forward @ ahead.T
+        forward *= backward
+        ahead = scaled[:, step]
+        ahead[:, :n_continuing] *= backward
+    return Posteriors(states, states[:, step].sum(axis=1), moves * transition, lanes.totals(np.log(scales)))
 
 
 def _forward(
     lanes: Lanes, initial: np.ndarray, transition: np.ndarray, emit: Callable[[slice], np.ndarray]
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Each step with its forward weights, scaled to add up to 1, and the factors that were taken out."""
-    expected, ones = initial[None, :], np.ones(len(initial))
+    expected, add_up, advance = initial[:, None], np.ones_like(initial).dot, transition.T.dot
     for step in lanes.steps():
-        belief = expected[: step.stop - step.start] * emit(step)
-        scale = belief @ ones
-        belief /= scale[:, None]
+        belief = expected[:, : step.stop - step.start] * emit(step)
+        scale = add_up(belief)
+        belief /= scale
         yield step, belief, scale
-        expected = belief @ transition
+        expected = advance(belief)

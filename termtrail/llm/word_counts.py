@@ -45,8 +45,8 @@ def endings(words: pa.Array) -> np.ndarray:
     content, offsets = raw_bytes(words)
     code = np.zeros(len(words), np.int32)
     for back in (3, 2, 1):
-        code = code * 37 + content[np.maximum(offsets[1:] - back, offsets[:-1])]
-    return code % ENDINGS
+        code = code * 37 + content.take(np.maximum(offsets[1:] - back, offsets[:-1]))
+    return code & (ENDINGS - 1)
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
