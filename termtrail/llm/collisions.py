@@ -51,8 +51,8 @@ class Finds(NamedTuple):
 class CollisionIndex:
     """Inner products become distances by one more component, which brings all vectors onto the unit sphere.
 
-    The sorted arrays are divided into pages. For each page boundary a bit set holds the vectors before it, so the
-    content of any window is the difference of two sets, however wide it has grown.
+    The sorted arrays are divided into pages. Each page has its first value and a bit set of the vectors before it, so
+    the content of any window is the difference of two sets, however wide it has grown.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
@@ -63,12 +63,12 @@ class CollisionIndex:
         self._directions = _directions(hashing, lifted.shape[1])
         projected = self._directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._page_size = -(-len(ids) // _PAGES)
+        page_size = -(-len(ids) // _PAGES)
+        self._page_starts = np.take_along_axis(projected, order[:, ::page_size], axis=1)
         pages = np.full((hashing.projections, -(-len(ids) // 64) * 64), _PAGES, np.uint8)
-        np.put_along_axis(pages, order, np.arange(len(ids)) // self._page_size, axis=1)
+        np.put_along_axis(pages, order, np.arange(len(ids)) // page_size, axis=1)
         boundaries = np.arange(_PAGES + 1, dtype=np.uint8)[:, None]
-        self._before = np.stack([np.packbits(row < boundaries, axis=1) for row in pages]).view(np.uint64)
+        self._before = np.concatenate([np.packbits(row < boundaries, axis=1) for row in pages]).view(np.uint64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Finds]:
         """For each query, the ``k`` best vectors found other than its own."""
@@ -102,39 +102,45 @@ class CollisionIndex:
     def _count_collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of tables in whose window, widened to whole pages, the vector lies."""
         reach = _HALF_WIDTH * radii
-        first = np.stack([row.searchsorted(centre - reach) for row, centre in zip(self._sorted, centres)])
-        end = np.stack([row.searchsorted(centre + reach, "right") for row, centre in zip(self._sorted, centres)])
-        first, end = first // self._page_size, -(-end // self._page_size)
-        tables = np.arange(len(centres))[:, None]
+        tables = list(zip(self._page_starts, centres))
+        origins = np.arange(len(tables))[:, None] * (_PAGES + 1)
+        first = origins + [starts[1:].searchsorted(centre - reach) for starts, centre in tables]
+        end = origins + [starts.searchsorted(centre + reach, "right") for starts, centre in tables]
         counts = []
         for start in range(0, len(radii), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            counts.append(_count_members(self._before[tables, end[:, some]] ^ self._before[tables, first[:, some]]))
+            windows = self._before.take(end[:, start : start + _QUERIES_AT_ONCE], axis=0)
+            windows ^= self._before.take(first[:, start : start + _QUERIES_AT_ONCE], axis=0)
+            counts.append(_count_members(windows))
         return np.concatenate(counts)[:, : len(self._ids)]
 
     def _verify(self, query: np.ndarray, candidates: np.ndarray, so_far: Finds, k: int) -> Finds:
         ids = np.append(so_far.ids, self._ids[candidates])
         scores = np.append(so_far.scores, np.einsum("ij,j->i", self._vectors[candidates], query))
-        top = np.lexsort((ids, -scores))[:k]
+        contenders = np.flatnonzero(~(scores < np.sort(scores)[-k:][0]))
+        top = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
         return Finds(ids[top], scores[top], so_far.n_verified + len(candidates))
 
 
 def _count_members(sets: np.ndarray) -> np.ndarray:
-    """In how many of the bit sets along the first axis each bit is set, by adding halves digit by binary digit."""
-    digits = [sets]
-    while len(digits[0]) > 1:
-        if len(digits[0]) % 2:
-            digits = [np.concatenate([digit, np.zeros_like(digit[:1])]) for digit in digits]
-        sums, carry, half = [], None, len(digits[0]) // 2
-        for digit in digits:
-            either, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
-            sums.append(either if carry is None else either ^ carry)
-            carry = both if carry is None else both | either & carry
-        digits = [*sums, carry]
+    """In how many of the bit sets along the first axis each bit is set. The sets are used up.
+
+    Carry-save addition turns three sets of one weight into one of that weight and one of twice the weight, until a
+    single set is left for each binary digit.
+    """
     counts = np.zeros((sets.shape[1], sets.shape[2] * 64), np.min_scalar_type(len(sets)))
-    for digit in reversed(digits):
-        counts += counts
-        counts += np.unpackbits(digit[0].view(np.uint8), axis=1)
+    for digit in range(len(sets).bit_length()):
+        carries, n_carried = np.empty_like(sets[: len(sets) // 2]), 0
+        while third := len(sets) // 3:
+            first, second, total = sets[:third], sets[third : 2 * third], sets[2 * third : 3 * third]
+            carry = np.bitwise_and(first, second, out=carries[n_carried : n_carried + third])
+            first ^= second
+            carry |= np.bitwise_and(first, total, out=second)
+            total ^= first
+            sets, n_carried = sets[2 * third :], n_carried + third
+        if len(sets) == 2:
+            carries[-1], sets[0] = sets[0] & sets[1], sets[0] ^ sets[1]
+        counts += np.unpackbits(sets[0].view(np.uint8), axis=1) * counts.dtype.type(1 << digit)
+        sets = carries
     return counts
 
 
