@@ -68,6 +68,12 @@ def has_base58_checksum(match: re.Match) -> bool:
     return hashlib.sha256(hashlib.sha256(content[:-4]).digest()).digest()[:4] == content[-4:]
 
 
+def has_luhn_digit(match: re.Match) -> bool:
+    """With every second digit from the right doubled, the digits add up to a multiple of ten."""
+    digits = [int(character) for character in reversed(match[0]) if character.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 # Secrets that are known by their shape alone: assigned values, access key ids and long hexadecimal strings.
 SHAPED_KINDS = (
     Kind(
@@ -86,8 +92,23 @@ CHECKSUMMED_KINDS = (
     Kind("age", ("AGE-SECRET-KEY-1",), rf"AGE-SECRET-KEY-1[{_BECH32.upper()}]{{58}}\b", has_bech32_checksum),
     Kind("nostr", ("nsec1",), rf"\bnsec1[{_BECH32}]{{58}}\b", has_bech32_checksum),
     Kind("wallet", ("xprv", "yprv", "zprv"), rf"\b[xyz]prv[{_BASE58}]{{107}}\b", has_base58_checksum),
+    Kind(
+        "card",
+        ("0000000000000", "0000 0000 0000", "0000-0000-0000", "0000 000000 0000", "0000-000000-0000"),
+        r"\b(?<!\d\.)(?=[2-6])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))\b",
+        has_luhn_digit,
+    ),
+)
+# Published formats without a checksum, but with distinctive fixed parts: PEM private keys and signed web tokens.
+FRAMED_KINDS = (
+    Kind(
+        "private_key",
+        ("-----BEGIN ",),
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[\w\s+/=:,.\\]|-(?!----)){40,}+(?:-----END \1-----)?",
+    ),
+    Kind("jwt", ("eyJ",), r"(?<![\w-])eyJ[\w-]{10,}+\.eyJ[\w-]{4,}+\.[\w-]{20,}"),
 )
-KINDS = SHAPED_KINDS + CHECKSUMMED_KINDS
+KINDS = SHAPED_KINDS + CHECKSUMMED_KINDS + FRAMED_KINDS
 
 
 def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
