@@ -172,7 +172,6 @@ class PieceSearch:
                 settled = int(meetings[:next_width].min(initial=len(backpointers)))
                 del backpointers[:settled]
                 committed, next_commit = committed + settled, position + 1 + max(self._window, len(backpointers))
-        return chosen
 
     def _compete(
         self, lane: np.ndarray, piece: np.ndarray, before: np.ndarray, score: np.ndarray, width: int

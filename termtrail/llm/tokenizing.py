@@ -25,6 +25,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 # A character outside the vocabulary is respelt byte by byte with these code points, which no valid text contains.
 _BYTE_MARKS = {byte: 0xDC00 + byte for byte in range(256)}
+# Without byte fallback, a whole run of such characters becomes this one, which spells the unknown piece.
+_UNKNOWN_MARK = "\udd00"
 _CODE = np.dtype("<i4")
 _TEXT_SLICE_BYTES = 1 << 20
 
@@ -32,7 +34,8 @@ _TEXT_SLICE_BYTES = 1 << 20
 class PieceModel:
     """A unigram or BPE model. Its size, a few megabytes, is that of the vocabulary.
 
-    One without byte fallback could not spell every text, and user-defined pieces bypass the search. Both are refused.
+    Characters outside the vocabulary become byte pieces or, in a model that has none, one unknown piece per run.
+    A model with user-defined pieces, which bypass the search, is refused.
     """
 
     def __init__(self, serialized: bytes) -> None:
@@ -43,11 +46,12 @@ class PieceModel:
         scores = [processor.get_score(piece) for piece in ids]
         # User-defined pieces have the score 0, which among the others only a BPE model's first merge can have.
         n_unscored = sum(len(spelling) > 1 and not score for spelling, score in zip(spellings, scores))
-        if n_unscored > _is_bpe(processor) or not set(map(chr, _BYTE_MARKS.values())) <= set(spellings):
-            raise InvalidInputError("Only SentencePiece models with byte fallback and no user-defined pieces are read")
+        if n_unscored > _is_bpe(processor):
+            raise InvalidInputError("SentencePiece models with user-defined pieces are not read")
         self.lattice = build_lattice(list(spellings), scores, _is_bpe(processor))
         alphabet = "".join(spelling for spelling in spellings if len(spelling) == 1)
         self._foreign = f"[^{re.escape(alphabet)}]+"
+        self._fallback = _as_byte_marks if any(map(processor.is_byte, ids)) else _UNKNOWN_MARK
         self._surfaces, self._unknown = pa.array(surfaces, pa.large_binary()), processor.unk_id()
         self._prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
 
@@ -64,7 +68,7 @@ class PieceModel:
         return PieceSearch(self.lattice)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        spelt = [re.sub(self._foreign, _as_byte_marks, self._processor.normalize(text)) for text in texts]
+        spelt = [re.sub(self._foreign, self._fallback, self._processor.normalize(text)) for text in texts]
         codes = np.frombuffer("".join(spelt).encode("utf-32-le", "surrogatepass"), _CODE)
         text_bounds = offsets_of([len(text) for text in spelt])
         is_bound = forced_boundaries(self.lattice, codes)
@@ -106,9 +110,9 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Replace each whole ``text`` by its ``ids``, their number ``n_tokens``, and ``round_trip``.
 
     ``round_trip`` tells whether decoding the ids gives the text back. It does unless the model's normalisation
-    changed the text, or the text holds U+2581, which SentencePiece takes for a space. A null text counts as empty
-    and has no ids. No start or end ids are added, and their names in a text are ordinary characters. Every row is
-    returned, with its other columns, except those that have a result's name.
+    changed the text, the model cannot spell it, or it holds U+2581, which SentencePiece takes for a space. A null
+    text counts as empty and has no ids. No start or end ids are added, and their names in a text are ordinary
+    characters. Every row is returned, with its other columns, except those that have a result's name.
     """
     require_columns(docs, ["text"], "encoding texts")
     schema = "ids array<int>, n_tokens bigint, round_trip boolean"
@@ -140,7 +144,7 @@ def _spelling_and_surface(processor: SentencePieceProcessor, piece: int) -> tupl
         byte = int(name[1:-1], 16)
         return chr(_BYTE_MARKS[byte]), bytes([byte])
     if processor.is_control(piece) or processor.is_unknown(piece):
-        return "", processor.decode([piece]).encode()
+        return _UNKNOWN_MARK if processor.is_unknown(piece) else "", processor.decode([piece]).encode()
     return "" if processor.is_unused(piece) else name, name.replace(_SPACE_MARK, " ").encode()
 
 

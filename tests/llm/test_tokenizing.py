@@ -20,6 +20,10 @@ from termtrail.llm.tokenizing import PieceModel, decode_ids, encode_texts, load_
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashes, words
 from tests.support import frame, tuples
 
+# The numbers by which a model file names its own type and those of its pieces.
+UNIGRAM, BPE = 1, 2
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+
 
 @pytest.fixture(scope="module")
 def serialized():
@@ -47,6 +51,24 @@ def search(spellings, scores, text):
     return chosen[chosen >= 0].tolist()
 
 
+def field(number, content):
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def piece_entry(name, kind, score=0.0):
+    return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+
+def handwritten_model(model_type, byte_fallback):
+    """A model file whose scores are sixteenths, so that their sums are exact and often tie."""
+    pick = random.Random(2)
+    names = sorted({*"▁adeghinorst", *words("pieces", 300), *(f"▁{word}" for word in words("starts", 100))})
+    entries = [piece_entry("<unk>", UNKNOWN)]
+    entries += [piece_entry(f"<0x{n:02X}>", BYTE) for n in range(256) if byte_fallback]
+    entries += [piece_entry(name, NORMAL, -pick.randint(40, 140) / 16) for name in names]
+    return b"".join(entries) + field(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
+
+
 def test_the_query_gives_the_ids_of_the_package(spark, tables, serialized):
     docs = pq.read_table(f"{tables('sf0.01')}/documents.parquet").sort_by("doc_id")
     encoded = queries.token_ids(spark, tables("sf0.01")).toArrow().sort_by("doc_id")
@@ -70,25 +92,21 @@ def test_pieces_from_all_over_the_vocabulary_side_by_side(model, serialized):
     assert model.encode(texts).to_pylist() == processor.encode(texts)
 
 
-def test_a_unigram_model_gets_the_ids_of_the_package(either_way):
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+@pytest.mark.parametrize("byte_fallback", [True, False], ids=["bytes", "unknown piece"])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE], ids=["unigram", "BPE"])
+def test_other_kinds_of_model_get_the_ids_of_the_package(model_type, byte_fallback, either_way):
+    serialized = handwritten_model(model_type, byte_fallback)
+    model, processor = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+    texts = [*(prose(n) for n in range(100)), "".join(words("unbroken", 300)), *ODD_TEXTS[1:], "中文 the😀😀an 中"]
+    assert (model.lattice.merges is None) == (model_type == UNIGRAM)
+    ids = model.encode(texts)
+    assert ids.to_pylist() == processor.encode(texts)
+    assert model.decode(ids) == [processor.decode(some) for some in ids.to_pylist()]
 
-    def piece(name, kind, score=0.0):
-        return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    # A model file written by hand. Its scores are sixteenths, whose sums are exact and often tie.
-    pick, normal, unknown, byte = random.Random(2), 1, 2, 6
-    names = sorted({*"▁adeghinorst", *words("pieces", 300), *(f"▁{word}" for word in words("starts", 100))})
-    serialized = piece("<unk>", unknown) + b"".join(piece(f"<0x{n:02X}>", byte) for n in range(256))
-    serialized += b"".join(piece(name, normal, -pick.randint(40, 140) / 16) for name in names)
-    serialized += field(2, b"\x18\x01\x98\x02\x01")
-    texts = [*(prose(n) for n in range(200)), "".join(words("unbroken", 300)), *ODD_TEXTS[1:]]
-    model = PieceModel(serialized)
-    assert model.lattice.merges is None
+def test_user_defined_pieces_are_refused():
     with pytest.raises(InvalidInputError, match="user-defined"):
-        PieceModel(serialized + piece("<mine>", 4))
-    assert model.encode(texts).to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+        PieceModel(handwritten_model(UNIGRAM, True) + piece_entry("<mine>", USER_DEFINED))
 
 
 def test_backpointers_are_dropped_as_the_paths_converge(model, monkeypatch):
