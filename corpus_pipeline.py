@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from termtrail.llm import exact_dedup, mixing, near_dedup, quality, queries, tokenizing
+from termtrail.llm.file_order import with_stored_positions
 from termtrail.llm.shingles import Similarity
 from termtrail.session import build_session
 from termtrail.sources.scratch import stage, stage_result, temporary_stages
@@ -38,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with SentencePiece ids in place of their texts, each checked by decoding it."""
-    return tokenizing.encode_texts(docs, tokenizing.load_piece_model())
+    """The documents with SentencePiece ids in place of their texts, each checked by decoding it.
+
+    ``position`` is a document's place in the mixture, which the stage before recorded in the order of its files.
+    """
+    return tokenizing.encode_texts(with_stored_positions(docs), tokenizing.load_piece_model())
 
 
 STAGES = [
