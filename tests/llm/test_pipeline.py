@@ -27,6 +27,12 @@ def test_planted_junk_copies_and_a_dominant_source(spark, tmp_path):
     assert Counter(row.source for row in encoded) == {"big": 54, "a": 10, "b": 10, None: 10}
     assert all(row.round_trip and row.n_tokens == len(row.ids) > 150 for row in encoded)
 
+    source_at, seen = {row.position: row.source for row in encoded}, Counter()
+    for position in range(len(encoded)):
+        seen[source_at[position]] += 1
+        shares = {"big": 52 / 82, "a": 10 / 82, "b": 10 / 82, None: 10 / 82}
+        assert all(abs(seen[source] - share * (position + 1)) < 1 for source, share in shares.items())
+
 
 def test_each_stage_passes_on_the_columns_even_of_an_empty_table(spark, tmp_path):
     write_table(tmp_path, "labels", LABELS, [])
