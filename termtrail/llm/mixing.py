@@ -6,40 +6,41 @@ slot goes to the released block with the earliest deadline. No deadline is then
 slots every source is less than one block away from ``w * t``.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one period is worked
-out in sequence; every document finds its own slot by arithmetic. Only SQL functions are used.
+out, spread over tasks; every document finds its own slot by arithmetic. Only SQL functions are used.
 """
 
 import math
 from collections.abc import Mapping
-from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtrail.errors import InvalidInputError, require_columns
 from termtrail.llm.columns import tie_breaker, unwrap, wrap
-from termtrail.sources.scratch import broadcast_if_small, stage, temporary_stages
+from termtrail.llm.file_order import with_stored_positions
+from termtrail.llm.slots import assign_slots, div
+from termtrail.sources.scratch import broadcast_if_small, stage, stage_result
 
-# Bounds the tables with one row per source or per slot of the period, which are broadcast.
+# Bounds weights that are given as a mapping, which becomes part of the plan. A table of weights has no bound.
 MAX_PERIOD = 20_000
 # A source is numbered in ranges of about this many documents, so that no task has to sort all of it.
 _RANGE_ROWS = 200_000
 _MIN_RANGE_BITS = 8
-# A source with fewer parts of the period than this would lose too much by the rounding of a weight of its own.
-_LEAST_OWN_PARTS = 10
+# A source's turns are listed in runs of this many, so that no task has to list all of them.
+_RUN_TURNS = 256
 
-# As a key of the weights, this stands for all sources together that no other key names.
-OTHERS = ...
-Weights = Mapping[str | None | EllipsisType, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
     """Add each document's ``weight``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and ``position``.
 
     ``weights`` gives sources their parts of the mixture, such as ``{"web": 7, "code": 3}``; None names the null
-    source. Every row is returned once per epoch. The mixture ends at the first slot whose source has no full block
-    left, so its positions run from 0 without gaps. Rows beyond that end have no slot or position. Rows of a source
-    without weight have no block either, and a weighted source without rows is an error.
+    source. It may also be a table with one row of ``source`` and ``parts`` for each of any number of sources.
+
+    Every row is returned once per epoch. The mixture ends at the first slot whose source has no full block left, so
+    its positions run from 0 without gaps. Rows beyond that end have no slot or position. Rows of a source without
+    weight have no block either, and a weighted source without rows is an error.
 
     Repeated rows count as documents of their own, and texts play no part. The order depends on the rows and the
     ``seed`` alone. Columns that have a result's name are replaced.
@@ -55,80 +56,64 @@ def in_mixed_order(docs: DataFrame, weights: Weights, block_size: int = 1, epoch
     return unwrap(placed.where(F.isnotnull("position")).orderBy("position"))
 
 
-def damped_weights(docs: DataFrame, temperature: float = 2.0, period: int = 2_000) -> Weights:
+def damped_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     """Weights that hold back the sources that dominate a corpus, without asking more of any than it has.
 
-    A source of at most average size keeps its natural share. One that is ``r`` times the average counts as
-    ``r ** (1 / temperature)`` times. Shares are rounded down to whole parts of ``period``, and the smallest sources
-    share the weight of ``OTHERS``. An empty table gives no weights.
+    Each ``source`` gets as ``parts`` the number of documents it is to give. One of at most average size gives all.
+    One that is ``r`` times the average counts as ``r ** (1 / temperature)`` times, rounded up to a whole document.
+    An empty table gives no weights.
     """
     require_columns(docs, ["source"], "weighting sources")
-    if temperature < 1 or not 1 <= period <= MAX_PERIOD:
-        raise InvalidInputError(f"The temperature must be at least 1, and the period between 1 and {MAX_PERIOD:,}")
-    with temporary_stages(docs.sparkSession):
-        sizes = stage(docs.groupBy("source").count())
-        mean = sizes.agg(F.avg("count")).first()[0] or 1.0
-        target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, 1 / temperature)))
-        total = sizes.agg(F.sum(target)).first()[0] or 0
-        # Only a tenth of ``period`` sources can be this large, which bounds the number of rows.
-        targets = dict(sizes.where(target * period >= _LEAST_OWN_PARTS * total).select("source", target).collect())
-    targets[OTHERS] = total - sum(targets.values())
-    return {source: parts for source, size in targets.items() if (parts := size * period // max(total, period))}
-
-
-def period_schedule(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """Earliest-deadline-first over one period: the ``offset`` at which each ``stream`` takes its ``nth`` turn.
-
-    Of equal deadlines, that of the earlier stream goes first.
-    """
-    period = sum(parts)
-    shares = F.lit(parts).cast("array<bigint>")
-
-    def take_slot(state: Column, slot: Column) -> Column:
-        def claim(served: Column, stream: Column) -> Column:
-            is_released = _release(served, shares[stream], period) <= slot
-            return F.when(is_released, F.array(_deadline(served, shares[stream], period), stream))
+    if temperature < 1:
+        raise InvalidInputError("The temperature must be at least 1")
+    sizes = stage(docs.groupBy("source").count())
+    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
+    target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, 1 / temperature)))
+    return sizes.select("source", target.alias("parts"))
 
-        def serve(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda count, other: count + (other == stream).cast("bigint"))
-            return F.struct(served.alias("served"), F.array_append(state["turns"], stream).alias("turns"))
 
-        return F.transform(F.slice(F.array_min(F.transform(state["served"], claim)), 2, 1), serve)[0]
+def period_schedule(spark: SparkSession, parts: list[int] | DataFrame) -> DataFrame:
+    """Earliest-deadline-first over one period: the ``offset`` at which each ``stream`` takes its ``nth`` turn.
 
-    start = F.struct(F.array_repeat(F.lit(0), len(parts)), F.array()).cast(
-        "struct<served: array<bigint>, turns: array<bigint>>"
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    turns = spark.range(1, numPartitions=1).select(F.posexplode(F.aggregate(slots, start, take_slot)["turns"]))
-    nth = F.row_number().over(Window.partitionBy("col").orderBy("pos")) - 1
-    return turns.select(F.col("col").cast("int").alias("stream"), nth.alias("nth"), F.col("pos").alias("offset"))
+    ``parts`` is a table of ``stream`` and ``parts``, or a list for streams numbered from 0. Of equal deadlines, that
+    of the earlier stream goes first.
+    """
+    if not isinstance(parts, DataFrame):
+        listed = F.posexplode(F.lit(parts).cast("array<bigint>"))
+        parts = spark.range(1, numPartitions=1).select(listed.alias("stream", "parts"))
+    period = parts.agg(F.sum("parts")).first()[0] or 0
+    nth, share = F.col("nth"), F.col("parts")
+    runs = parts.withColumn("first", F.explode(F.sequence(F.lit(0), share - 1, F.lit(_RUN_TURNS))))
+    run = F.sequence("first", F.least(F.col("first") + _RUN_TURNS, share) - 1)
+    turns = runs.repartition("stream", "first").withColumn("nth", F.explode(run))
+    by_urgency = turns.orderBy(_deadline(nth, share, period), "stream")
+    stored = stage(by_urgency.select("stream", "nth", _release(nth, share, period).alias("release")))
+    jobs = with_stored_positions(stored).withColumnRenamed("position", "priority")
+    return assign_slots(jobs, period).select("stream", "nth", F.col("slot").alias("offset"))
 
 
 def _placed(rows: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int) -> DataFrame:
     if block_size < 1 or epochs < 1:
         raise InvalidInputError("The block size and the number of epochs must be at least 1")
     spark = rows.sparkSession
-    parts = _reduced(weights)
-    period = max(sum(parts.values()), 1)
-    streams = _streams(spark, parts)
-    schedule = stage(period_schedule(spark, list(parts.values())))
-    named = streams.where(F.col("stream") < len(parts) - (OTHERS in parts))
-    rows = rows.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name")), "left")
-    if OTHERS in parts:
-        rows = rows.fillna({"stream": len(parts) - 1, "parts": parts[OTHERS]})
-
-    sizes = dict(rows.groupBy("stream").count().collect())
-    absent = [str(name) for stream, name in enumerate(parts) if stream not in sizes]
-    if absent and sizes:
-        raise InvalidInputError(f"No documents of these weighted sources: {', '.join(absent)}")
-    full_blocks = F.lit([sizes.get(stream, 0) * epochs // block_size for stream in range(len(parts))])
-    lacking = streams.withColumn("block", full_blocks.cast("array<bigint>")[F.col("stream")])
+    parts, period = _reduced(weights if isinstance(weights, DataFrame) else _as_table(spark, weights))
+    rows = rows.withColumn("stream", _stream())
+    streams = stage(parts.join(rows.groupBy("stream").count(), "stream", "full"))
+    largest, n_absent = streams.agg(F.max("count"), F.count_if(F.isnull("count"))).first()
+    if n_absent and largest:
+        absent = [str(row.source) for row in streams.where(F.isnull("count")).orderBy("stream").head(10)]
+        raise InvalidInputError(f"No documents of {n_absent:,} of the weighted sources, such as {', '.join(absent)}")
+
+    weighted = streams.where(F.isnotnull("parts"))
+    schedule = stage_result(spark, lambda: period_schedule(spark, weighted.select("stream", "parts")))
+    schedule = broadcast_if_small(schedule)
+    lacking = weighted.withColumn("block", div(F.col("count") * epochs, block_size))
     end = _with_slots(lacking, schedule, period).agg(F.min("slot")).first()[0] or 0
 
-    ranked = _with_ranks(rows, max(sizes.values(), default=0), seed)
+    ranked = _with_ranks(rows, weighted.select("stream", "parts"), largest or 0, seed)
     turn = F.col("epoch") * F.col("size") + F.col("rank")
     blocks = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    placed = _with_slots(blocks.withColumn("block", _div(turn, block_size)), schedule, period)
+    placed = _with_slots(blocks.withColumn("block", div(turn, block_size)), schedule, period)
     slot = F.when(F.col("slot") < end, F.col("slot"))
     results = {
         "weight": F.coalesce("parts", F.lit(0)) / period,
@@ -140,27 +125,39 @@ def _placed(rows: DataFrame, weights: Weights, block_size: int, epochs: int, see
     return placed.withColumns(results)
 
 
-def _reduced(weights: Weights) -> Weights:
-    """The positive weights in lowest terms, ordered by source, with ``OTHERS`` last."""
+def _as_table(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise InvalidInputError("Weights must be whole numbers, and not negative")
     divisor = math.gcd(*weights.values())
-    names = sorted(weights, key=lambda name: (name is OTHERS, name is None, name))
-    parts = {name: weights[name] // divisor for name in names if weights[name]}
+    parts = {name: weight // divisor for name, weight in weights.items() if weight}
     if sum(parts.values()) > MAX_PERIOD:
-        raise InvalidInputError(f"In lowest terms, the weights may add up to {MAX_PERIOD:,} at most")
-    return parts
+        raise InvalidInputError(f"In lowest terms, a mapping may add up to {MAX_PERIOD:,} at most; use a table")
+    names, shares = F.lit(list(parts)).cast("array<string>"), F.lit(list(parts.values())).cast("array<bigint>")
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, shares))).toDF("source", "parts")
+
+
+def _reduced(weights: DataFrame) -> tuple[DataFrame, int]:
+    """The positive weights in lowest terms, each with its ``stream``, and the period that they add up to."""
+    require_columns(weights, ["source", "parts"], "weighting sources")
+    # Different whole numbers are few: at most the square root of twice their sum.
+    tally = dict(weights.groupBy("parts").count().collect())
+    if any(not isinstance(parts, int) or parts < 0 for parts in tally):
+        raise InvalidInputError("Weights must be whole numbers, and not negative")
+    if weights.select("source").distinct().count() < sum(tally.values()):
+        raise InvalidInputError("A source may have only one weight")
+    divisor = math.gcd(*tally) or 1
+    period = sum(parts * n_sources for parts, n_sources in tally.items()) // divisor
+    reduced = weights.select("source", _stream().alias("stream"), div(F.col("parts"), divisor).alias("parts"))
+    return reduced.where(F.col("parts") > 0), max(period, 1)
 
 
-def _streams(spark: SparkSession, parts: Weights) -> DataFrame:
-    listed = F.lit([None if name is OTHERS else name for name in parts]).cast("array<string>")
-    names = spark.range(1, numPartitions=1).select(F.posexplode(listed))
-    shares = F.lit(list(parts.values())).cast("array<bigint>")
-    return names.toDF("stream", "name").withColumn("parts", shares[F.col("stream")])
+def _stream() -> Column:
+    """A key that is never null, and sorts sources by name with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
 
 
-def _with_ranks(rows: DataFrame, largest: int, seed: int) -> DataFrame:
-    """Add each row's ``rank`` from 0 in the shuffled order of its stream, and the stream's ``size``.
+def _with_ranks(rows: DataFrame, parts: DataFrame, largest: int, seed: int) -> DataFrame:
+    """Add each weighted row's ``rank`` from 0 in its shuffled stream, and the stream's ``size`` and ``parts``.
 
     The leading bits of the shuffle key divide a stream into ranges. Rows are numbered within their range, and a
     running total over the ranges' sizes gives each its first rank.
@@ -172,10 +169,11 @@ def _with_ranks(rows: DataFrame, largest: int, seed: int) -> DataFrame:
     rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
 
     stream = Window.partitionBy("stream")
-    sizes = rows.where(F.col("stream").isNotNull()).groupBy("stream", "range").count()
+    sizes = rows.groupBy("stream", "range").count().join(parts, "stream")
     ranges = sizes.select(
         "stream",
         "range",
+        "parts",
         (F.sum("count").over(stream.orderBy("range")) - F.col("count")).alias("first"),
         F.sum("count").over(stream).alias("size"),
     )
@@ -187,17 +185,18 @@ def _with_ranks(rows: DataFrame, largest: int, seed: int) -> DataFrame:
 
 def _with_slots(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
     turns = blocks.withColumn("nth", F.col("block") % F.col("parts"))
-    slot = _div(F.col("block"), F.col("parts")) * period + F.col("offset")
-    return turns.join(F.broadcast(schedule), ["stream", "nth"], "left").withColumn("slot", slot)
+    slot = div(F.col("block"), F.col("parts")) * period + F.col("offset")
+    return turns.join(schedule, ["stream", "nth"], "left").withColumn("slot", slot)
 
 
 def _release(block: Column, parts: Column, period: int) -> Column:
-    return _div(block * period, parts)
+    return div(_times(block, period), parts)
 
 
 def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return _div((block + 1) * period + parts - 1, parts)
+    return div(_times(block + 1, period) + parts - 1, parts)
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _times(block: Column, period: int) -> Column:
+    """Both factors can be as large as the corpus, so their product may outgrow 64 bits."""
+    return block.cast("decimal(19, 0)") * period

@@ -1,13 +1,14 @@
 """The schedule equals a plain simulation, and no prefix strays a whole block from its target."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from termtrail.errors import InvalidInputError
-from termtrail.llm import mixing, queries
+from termtrail.llm import mixing, queries, slots
 from tests.llm.corpus import assert_native, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
@@ -39,6 +40,12 @@ def test_one_period_equals_a_simulation(spark, parts):
     assert_same_rows(mixing.period_schedule(spark, parts), earliest_deadline_first(parts, sum(parts)))
 
 
+def test_a_deep_tree_with_crowded_slots_equals_a_simulation(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(slots, "_GROUP_CELLS", 6)
+    parts = [*[2] * 60, 401, 173, *random.Random(0).choices(range(1, 30), k=25)]
+    assert_same_rows(mixing.period_schedule(spark, parts), earliest_deadline_first(parts, sum(parts)))
+
+
 @pytest.mark.parametrize(("block_size", "epochs"), [(1, 1), (4, 3)])
 def test_the_mixture_is_fair_gapless_and_as_long_as_its_sources_allow(spark, block_size, epochs):
     # Sorting by deadline alone would let the heavy source run several blocks ahead of its share.
@@ -69,7 +76,7 @@ def test_the_order_depends_on_the_seed_but_not_on_partitions_or_ranges(spark, mo
 def test_only_dominant_sources_are_damped(spark):
     docs = corpus(spark, {"huge": 800, "a": 99, "b": 50, None: 50, "tiny": 1})
     weights = mixing.damped_weights(docs)
-    assert weights == {"huge": 400, "a": 99, "b": 50, None: 50, mixing.OTHERS: 1}
+    assert dict(weights.collect()) == {"huge": 400, "a": 99, "b": 50, None: 50, "tiny": 1}
     # The first two slots of the second period are the huge source's too; the third finds its source used up.
     mixed = Counter(row.source for row in mixing.in_mixed_order(docs, weights).collect())
     assert mixed == {"huge": 402, "a": 99, "b": 50, None: 50, "tiny": 1}
@@ -80,6 +87,25 @@ def test_more_sources_than_the_period_has_slots_are_all_kept(spark):
     assert mixing.in_mixed_order(docs, mixing.damped_weights(docs)).count() == 5_000
 
 
+def test_each_of_a_thousand_uneven_sources_keeps_its_own_weight_in_every_prefix(spark):
+    sizes = {f"host{n}": 60 + n % 7 if n < 100 else 1 + n % 5 for n in range(1_000)}
+    mean = sum(sizes.values()) / len(sizes)
+    targets = {name: min(size, math.ceil(math.sqrt(size * mean))) for name, size in sizes.items()}
+    docs, total = corpus(spark, sizes), sum(targets.values())
+    placed = mixing.mix_sources(docs, mixing.damped_weights(docs)).dropna(subset="position").sort("position").collect()
+    assert [row.position for row in placed] == list(range(len(placed)))
+
+    # A source is furthest behind just before one of its turns or at the end, and furthest ahead just after a turn.
+    served, shares = Counter(), {name: Fraction(target, total) for name, target in targets.items()}
+    for row in placed:
+        assert shares[row.source] * row.position - served[row.source] < 1
+        served[row.source] += 1
+        assert served[row.source] - shares[row.source] * (row.position + 1) < 1
+        assert row.weight == targets[row.source] / total
+    assert all(share * len(placed) - served[name] < 1 for name, share in shares.items())
+    assert served >= Counter(targets)
+
+
 def test_the_query_returns_every_document(spark, tables):
     rows = queries.source_mixture(spark, tables("sf0.01")).collect()
     placed = sorted((row for row in rows if row.selected), key=lambda row: row.position)
@@ -102,3 +128,9 @@ def test_empty_tables_and_impossible_weights(spark):
     for weights, message in [({"b": 1}, "No documents"), ({"a": 0.5}, "whole"), ({"a": 1, "b": 10**6}, "at most")]:
         with pytest.raises(InvalidInputError, match=message):
             mixing.mix_sources(corpus(spark, {"a": 1}), weights)
+
+
+def test_impossible_tables_of_weights(spark):
+    for rows, message in [([("a", -1)], "negative"), ([("a", None)], "whole"), ([("a", 1), ("a", 2)], "only one")]:
+        with pytest.raises(InvalidInputError, match=message):
+            mixing.mix_sources(corpus(spark, {"a": 1}), frame(spark, "source string, parts bigint", rows))
