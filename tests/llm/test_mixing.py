@@ -106,6 +106,15 @@ def test_each_of_a_thousand_uneven_sources_keeps_its_own_weight_in_every_prefix(
     assert served >= Counter(targets)
 
 
+def test_no_document_is_lost_to_the_rounding_of_a_weight(spark):
+    sizes = {"a": 5_000, "b": 5_001, "small": 38, None: 2}
+    docs = corpus(spark, sizes)
+    mixed = Counter(row.source for row in mixing.in_mixed_order(docs, mixing.damped_weights(docs)).collect())
+    assert (mixed[None], mixed["small"]) == (2, 38)
+    # Nor does the rare source end the mixture before the large ones have given their targets.
+    assert all(mixed[name] >= math.sqrt(sizes[name] * sum(sizes.values()) / len(sizes)) for name in "ab")
+
+
 def test_the_query_returns_every_document(spark, tables):
     rows = queries.source_mixture(spark, tables("sf0.01")).collect()
     placed = sorted((row for row in rows if row.selected), key=lambda row: row.position)
