@@ -42,15 +42,14 @@ _SCORED = "n_tokens bigint, n_listed bigint, listed_sum double, model_sum double
 @dataclass(frozen=True)
 class HmmSettings:
     """``own_symbols`` words are emitted directly. The counts of ``listed_words`` are sent to the tasks, and all
-    others are joined, which changes the plan but no result. Training reads every token, but restarts the chain
-    after ``training_window`` of them to bound its memory. Scoring never does.
+    others are joined, which changes the plan but no result. Training and scoring both follow each text from its
+    first token to its last, so a task's memory grows with the longest text.
     """
 
     states: int = 8
     iterations: int = 5
     own_symbols: int = 8_000
     listed_words: int = 250_000
-    training_window: int = 1_024
     seed: int = 0
 
 
@@ -86,8 +85,8 @@ class LanguageModel(NamedTuple):
 def fit_language_model(docs: DataFrame, settings: HmmSettings = HmmSettings()) -> LanguageModel:
     """Learn from every ``text``. Null counts as empty, a repeated row counts again, and no rows give a flat model."""
     require_columns(docs, ["text"], "training a language model")
-    if min(settings.states, settings.iterations, settings.training_window) < 1:
-        raise InvalidInputError("A language model needs at least one state, iteration and token per window")
+    if min(settings.states, settings.iterations) < 1:
+        raise InvalidInputError("A language model needs at least one state and one iteration")
     if not 0 <= settings.own_symbols <= min(settings.listed_words, np.iinfo(_SYMBOL).max - END):
         raise InvalidInputError("The words with their own symbol must be among the listed ones, and at most 64,000")
     counts = count_words(docs, settings.listed_words)
@@ -95,10 +94,12 @@ def fit_language_model(docs: DataFrame, settings: HmmSettings = HmmSettings()) -
     alphabet, n_words, n_distinct = _alphabet(counts, n_texts, settings.own_symbols)
     parameters, history = _first_guess(alphabet, settings), []
     with temporary_stages(docs.sparkSession):
-        encode = partial(_windows, own=alphabet.words.take(np.arange(alphabet.n_own)), size=settings.training_window)
-        windows = stage(docs.select(text_or_empty()).mapInArrow(encode, "symbols binary"))
+        encode = partial(_sequences, own=alphabet.words.take(np.arange(alphabet.n_own)))
+        encoded = docs.select(text_or_empty()).mapInArrow(encode, "symbols binary")
+        # A batch takes as many steps as its longest text has tokens, so texts of like length are stored together.
+        sequences = stage(encoded.sortWithinPartitions(F.length("symbols")))
         for _ in range(settings.iterations):
-            parameters, log_likelihood = _reestimate(windows, parameters)
+            parameters, log_likelihood = _reestimate(sequences, parameters)
             history.append(log_likelihood)
     sizes = (n_texts, n_words + n_texts, n_distinct + bool(n_texts))
     return LanguageModel(parameters, alphabet, counts.unlisted, *sizes, tuple(history))
@@ -164,12 +165,12 @@ def _normalised(*weights: np.ndarray) -> Parameters:
     return Parameters(*(rows / rows.sum(axis=-1, keepdims=True) for rows in weights))
 
 
-def _reestimate(windows: DataFrame, parameters: Parameters) -> tuple[Parameters, float]:
+def _reestimate(sequences: DataFrame, parameters: Parameters) -> tuple[Parameters, float]:
     """One Baum-Welch iteration. Its counts form one table: log likelihood, starts, moves and emissions, by state."""
     n = len(parameters.initial)
     columns = [f"state_{state}" for state in range(n)]
     schema = ", ".join(["entry int", *(f"{column} double" for column in columns)])
-    expected = windows.mapInArrow(partial(_expected_counts, parameters=parameters, columns=columns), schema)
+    expected = sequences.mapInArrow(partial(_expected_counts, parameters=parameters, columns=columns), schema)
     sums = expected.groupBy("entry").agg(*(F.sum(column).alias(column) for column in columns)).toArrow()
     table = np.zeros((n, 2 + n + parameters.emission.shape[1]))
     table[:, sums["entry"].to_numpy()] = [sums[column].to_numpy() for column in columns]
@@ -197,14 +198,13 @@ def _expected_counts(
     yield pa.record_batch({"entry": entries, **dict(zip(columns, table[:, entries]))})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], own: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
-    """The symbols of all texts, in stretches of at most ``size`` that do not cross from one text to the next."""
+def _sequences(batches: Iterator[pa.RecordBatch], own: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The symbols of each text, with its end."""
     for batch in slices(batches, 0):
         words, owners = lower_words(batch.column(0))
         places = pc.index_in(words, own).fill_null(len(own)).to_numpy()
         symbols, lengths = _with_ends(_symbols(words, places, len(own)), owners, len(batch))
-        within = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-        bounds = (np.append(np.flatnonzero(within % size == 0), len(symbols)) * _SYMBOL.itemsize).astype(np.int32)
+        bounds = (offsets_of(lengths) * _SYMBOL.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(symbols)]
         yield pa.record_batch({"symbols": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)})
 

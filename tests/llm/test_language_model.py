@@ -65,7 +65,7 @@ def test_the_query_counts_and_scores_as_by_hand(spark, tmp_path):
 
 def test_the_score_is_the_exact_likelihood_whichever_words_are_listed(spark, as_if_huge):
     docs = documents(spark, TEXTS)
-    few, every = (fit_language_model(docs, HmmSettings(3, 2, 10, listed, 16)) for listed in (20, 10_000))
+    few, every = (fit_language_model(docs, HmmSettings(3, 2, 10, listed)) for listed in (20, 10_000))
     assert 0 < few.alphabet.n_own <= 10 and len(few.alphabet.words) <= 20 and every.unlisted.isEmpty()
     initial, transition, emission = few.parameters
     counts = Counter(word for text in TEXTS for word in words_of(text))
@@ -98,6 +98,20 @@ def test_training_raises_the_likelihood_however_the_rows_are_partitioned(spark):
     assert parted.parameters.emission == pytest.approx(whole.parameters.emission, rel=1e-4)
 
 
+def test_a_long_text_is_trained_as_one_chain_with_one_start(spark):
+    text = prose("long", 5_000)
+    first, second = (fit_language_model(documents(spark, [text]), HmmSettings(3, n)) for n in (1, 2))
+    initial, transition, emission = first.parameters
+    words, own = words_of(text), first.alphabet.words.to_pylist()[: first.alphabet.n_own]
+    symbol_of = dict(zip(words, endings(pa.array(words)))) | {word: END + 1 + n for n, word in enumerate(own)}
+    symbols = [*map(symbol_of.get, words), END]
+    found = trellis.posteriors(trellis.Lanes(np.array([len(symbols)])), initial, transition, emission[:, symbols])
+    starts, moves = found.starts + 0.1, found.moves + 0.1
+    assert second.parameters.initial == pytest.approx(starts / starts.sum(), rel=1e-3)
+    assert second.parameters.transition == pytest.approx(moves / moves.sum(axis=1, keepdims=True), rel=1e-3)
+    assert second.log_likelihoods[1] == pytest.approx(found.log_weights[0])
+
+
 def test_held_out_texts_are_likelier_than_under_the_unigram_model(spark, tables):
     held_out = queries.text_likelihoods(spark, tables("sf0.01")).where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.8
