@@ -56,6 +56,13 @@ def test_only_a_small_share_of_the_vectors_is_verified():
     assert max(found.n_verified for found in finds) < 100
 
 
+def test_at_most_one_in_twenty_vectors_at_the_edge_of_the_radius_is_missed():
+    hashing, chance = Hashing(), math.erf(collisions._HALF_WIDTH / math.sqrt(2))
+    n = hashing.projections
+    missed = sum(math.comb(n, hits) * chance**hits * (1 - chance) ** (n - hits) for hits in range(hashing.threshold))
+    assert missed <= 0.05
+
+
 @pytest.mark.parametrize("n_sets", [1, 7, 192, 300])
 def test_bit_sets_are_counted_exactly(n_sets):
     bits = np.random.default_rng(n_sets).random((n_sets, 3, 128)) < 0.95
