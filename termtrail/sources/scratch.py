@@ -4,6 +4,7 @@ They live in the shared folder named by ``spark.checkpoint.dir``, in the plan it
 keeps its lineage, so the loss of an executor never loses one.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
@@ -19,10 +22,12 @@ from termtrail.errors import InvalidInputError
 from termtrail.session import BROADCAST_BYTES, SHARED_MOUNT, SMALL_TABLE_ROWS
 from termtrail.sources import files
 
+logger = logging.getLogger(__name__)
+
 _SMALL_TABLE_BYTES = 16 << 20
 _FIELD_BYTES = 8
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
-_proven_shared: set[tuple[str, str]] = set()
+_proven_shared: dict[tuple[str, ...], str] = {}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -142,36 +147,46 @@ def _unused_path(root: str, purpose: str) -> str:
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = [root for root in (spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()) if root]
     is_local = context.master.partition("[")[0] == "local"
-    if not root and is_local:
+    if not named and is_local:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="termtrail-"))
         return context.getCheckpointDir()
-    root = root or spark.conf.get("spark.sql.warehouse.dir")
-    if is_local or _is_shared(spark, root):
-        return root
-    raise InvalidInputError(
-        f"Set spark.checkpoint.dir to a folder that all executors share; files that they wrote to {root} are missing"
-    )
+    roots = list(dict.fromkeys([*named, spark.conf.get("spark.sql.warehouse.dir")]))
+    return roots[0] if is_local or SHARED_MOUNT.of(spark) else _first_shared(spark, roots)
+
+
+def _first_shared(spark: SparkSession, roots: list[str]) -> str:
+    """The first of ``roots`` that is one folder for the whole cluster. It is looked for once per application."""
+    key = (spark.sparkContext.applicationId, *roots)
+    if key not in _proven_shared:
+        shared = next((root for root in roots if _is_shared(spark, root)), None)
+        if shared is None:
+            raise InvalidInputError(
+                "Set spark.checkpoint.dir to a folder that all executors share; "
+                f"their files did not arrive in {' or '.join(roots)}"
+            )
+        if shared != roots[0]:
+            logger.warning("The executors do not share %s; intermediate results go to %s", roots[0], shared)
+        _proven_shared[key] = shared
+    return _proven_shared[key]
 
 
 def _is_shared(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` is one folder for the whole cluster. A ``file:`` path is tried out, once per application."""
-    key = (spark.sparkContext.applicationId, root)
-    if key in _proven_shared or SHARED_MOUNT.of(spark) or not files.qualified(spark, root).startswith("file:"):
-        return True
-    if _receives_task_files(spark, root):
-        _proven_shared.add(key)
-    return key in _proven_shared
+    return not files.qualified(spark, root).startswith("file:") or _receives_task_files(spark, root)
 
 
 def _receives_task_files(spark: SparkSession, root: str) -> bool:
-    """Whether a trial write of one file per core arrives whole.
+    """Whether a trial write of one file per core succeeds and arrives whole.
 
     Where each machine has its own folder of that name, Spark reports success and silently leaves their files out.
     """
     n_tasks, path = spark.sparkContext.defaultParallelism, _unused_path(root, "trial")
-    spark.range(n_tasks, numPartitions=n_tasks).write.mode("errorifexists").parquet(path)
+    try:
+        spark.range(n_tasks, numPartitions=n_tasks).write.mode("errorifexists").parquet(path)
+    except (Py4JJavaError, PySparkException) as error:
+        logger.warning("A trial write to %s failed: %s", root, error)
+        return False
     n_arrived = len(files.names(spark, path, "part-*"))
     file_system, location = files.locate(spark, path)
     file_system.delete(location, True)

@@ -49,15 +49,18 @@ def configured(spark, settings):
 
 
 @contextmanager
-def as_if_on_a_cluster(spark, checkpoint_folder, master="spark://head:7077"):
-    """Let the session name a made-up cluster master and a checkpoint folder, or none, within a ``with`` block."""
+def as_if_on_a_cluster(spark, checkpoint_folder, master="spark://head:7077", context_folder=None):
+    """Let the session name a made-up cluster master and a checkpoint folder, or none, within a ``with`` block.
+
+    ``context_folder`` stands for another folder that was given to ``setCheckpointDir``.
+    """
     get = RuntimeConfig.get
 
     def setting(conf, key, *default):
         return checkpoint_folder if key == "spark.checkpoint.dir" else get(conf, key, *default)
 
     with (
-        patch.multiple(spark.sparkContext, master=master, getCheckpointDir=lambda: checkpoint_folder),
+        patch.multiple(spark.sparkContext, master=master, getCheckpointDir=lambda: context_folder or checkpoint_folder),
         patch.object(RuntimeConfig, "get", setting),
     ):
         yield

@@ -167,6 +167,30 @@ def test_a_cluster_without_a_checkpoint_folder_uses_the_warehouse(spark):
         assert scratch.new_folder(spark, "stage").startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
+@pytest.mark.parametrize("fault", ["on each machine", "not writable"])
+def test_an_unshared_default_folder_gives_way_to_that_of_the_context(spark, monkeypatch, tmp_path, caplog, fault):
+    default, shared, write = tmp_path / "default", tmp_path / "shared", DataFrameWriter.parquet
+
+    def write_on_executor(writer, path):
+        write(writer, path.replace(str(default), str(tmp_path / "executor_disk")))
+
+    if fault == "not writable":
+        default.touch()
+    else:
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_on_executor)
+    with as_if_on_a_cluster(spark, str(default), context_folder=str(shared)):
+        assert tuples(scratch.stage(scratch.stage(spark.range(3)))) == [(0,), (1,), (2,)]
+    assert [path.name.partition("-")[0] for path in (shared / "termtrail").iterdir()] == ["stage", "stage"]
+    assert caplog.text.count(f"intermediate results go to {shared}") == 1
+
+
+def test_an_unshared_checkpoint_folder_gives_way_to_the_warehouse(spark, monkeypatch, tmp_path):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setattr(scratch, "_receives_task_files", lambda _, root: root == warehouse)
+    with as_if_on_a_cluster(spark, str(tmp_path)):
+        assert scratch.new_folder(spark, "stage").startswith(warehouse)
+
+
 def test_a_block_removes_its_own_stages_and_no_others(spark):
     def location(staged):
         return Path(urlparse(staged.inputFiles()[0]).path)
