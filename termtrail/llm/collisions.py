@@ -3,10 +3,12 @@
 Every hash table is a single random projection, kept as a sorted array. A vector collides with a query in a table
 if it lies in a window centred on the query's own projection. Virtual rehashing widens all windows step by step,
 without rebuilding anything. Vectors that collide in enough tables are verified on their original components, and a
-query is done when its last neighbour lies within the radius that the windows cover.
+query is done when its last neighbour lies within the radius that the windows cover. A query that brings its
+finds from other shards knows that radius beforehand, and needs one pass over the tables.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import NamedTuple
@@ -16,7 +18,7 @@ import numpy as np
 # A window reaches this many radii to either side, about where near and far vectors differ most in their collisions.
 _HALF_WIDTH = 1.5
 _PAGES = 128
-_QUERIES_AT_ONCE = 8
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,36 @@ class Finds(NamedTuple):
     n_verified: int
 
 
+class Shortlists:
+    """The ``k`` best finds so far of some queries, query by query and best first, which one shard hands to the next.
+
+    ``floors`` has for each query a score that ``k`` vectors are known to reach, or minus infinity.
+    """
+
+    def __init__(self, k: int, floors: np.ndarray) -> None:
+        self.k, self.floors = k, floors.copy()
+        self.owners, self.ids, self.scores = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
+        self.n_verified = np.zeros(len(floors), np.int64)
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """The places that delimit the queries' finds."""
+        return self.owners.searchsorted(np.arange(len(self.floors) + 1))
+
+    def add(self, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in verified vectors; ``owners`` numbers the query of each."""
+        self.n_verified += np.bincount(owners, minlength=len(self.floors))
+        contenders = np.flatnonzero(~(scores < self.floors[owners]))
+        owners = np.append(self.owners, owners[contenders])
+        ids, scores = np.append(self.ids, ids[contenders]), np.append(self.scores, scores[contenders])
+        order = np.lexsort((ids, -scores, owners))
+        sizes = np.bincount(owners)
+        ranks = np.arange(len(order)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        top, last = order[ranks < self.k], order[ranks == self.k - 1]
+        self.owners, self.ids, self.scores = owners[top], ids[top], scores[top]
+        self.floors[owners[last]] = scores[last]
+
+
 class CollisionIndex:
     """Inner products become distances by one more component, which brings all vectors onto the unit sphere.
 
@@ -68,29 +100,41 @@ class CollisionIndex:
         pages = np.full((hashing.projections, -(-len(ids) // 64) * 64), _PAGES, np.uint8)
         np.put_along_axis(pages, order, np.arange(len(ids)) // page_size, axis=1)
         boundaries = np.arange(_PAGES + 1, dtype=np.uint8)[:, None]
-        self._before = np.concatenate([np.packbits(row < boundaries, axis=1) for row in pages]).view(np.uint64)
+        self._before = np.stack([np.packbits(row < boundaries, axis=1) for row in pages]).view(np.uint64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Finds]:
         """For each query, the ``k`` best vectors found other than its own."""
+        best = Shortlists(k, np.full(len(queries), -np.inf))
+        self.improve(query_ids, queries, best)
+        cuts = best.offsets[1:-1]
+        return list(map(Finds, np.split(best.ids, cuts), np.split(best.scores, cuts), best.n_verified.tolist()))
+
+    def improve(self, query_ids: np.ndarray, queries: np.ndarray, best: Shortlists) -> None:
+        """Add to each query's shortlist the vectors found here, other than its own, that reach its floor."""
         norms = _norms(queries)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        best = [Finds(self._ids[:0], np.empty(0), 0)] * len(queries)
-        verified = query_ids[:, None] == self._ids
+
+        def needed() -> np.ndarray:
+            return np.sqrt(np.fmax(0.0, 2 - 2 * best.floors / self._scale / norms))
+
+        everything = self._before[0, _PAGES]
+        verified = np.zeros((len(queries), len(everything)), np.uint64)
         active = np.arange(len(queries))
-        radii, needed = np.full(len(queries), self._hashing.first_radius), np.full(len(queries), np.inf)
+        radii = np.maximum(np.nan_to_num(needed(), posinf=0.0), self._hashing.first_radius)
+        threshold = self._hashing.threshold
         while len(active):
-            collisions = self._count_collisions(centres[:, active], radii)
-            fresh = (collisions >= self._hashing.threshold) & ~verified[active]
+            passing = [_at_least(_add_up(sets), threshold) for sets in self._windows(centres[:, active], radii)]
+            fresh = np.concatenate(passing) & ~verified[active]
             verified[active] |= fresh
-            for place in np.flatnonzero(fresh.any(axis=1)):
-                query = active[place]
-                best[query] = self._verify(queries[query], np.flatnonzero(fresh[place]), best[query], k)
-                if len(best[query].ids) == k:
-                    needed[query] = math.sqrt(max(0.0, 2 - 2 * best[query].scores[-1] / self._scale / norms[query]))
-            goes_on = (needed[active] > radii) & ~verified[active].all(axis=1)
-            active = active[goes_on]
-            radii = np.minimum(radii[goes_on] * self._widening(collisions[goes_on], k), needed[active])
-        return best
+            places, candidates = np.divmod(np.flatnonzero(_bits(fresh).view(bool)), 64 * len(everything))
+            is_other = self._ids[candidates] != query_ids[active][places]
+            owners, candidates = active[places[is_other]], candidates[is_other]
+            best.add(owners, self._ids[candidates], self._verify(queries, owners, candidates))
+            goes_on = (needed()[active] > radii) & (verified[active] != everything).any(axis=1)
+            active, radii = active[goes_on], radii[goes_on]
+            if len(active):
+                collisions = self._count_collisions(centres[:, active], radii)
+                radii = np.minimum(radii * self._widening(collisions, best.k), needed()[active])
 
     def _widening(self, collisions: np.ndarray, k: int) -> np.ndarray:
         """The factor at which the ``k`` most colliding vectors should pass, so that idle rehashings are skipped."""
@@ -100,48 +144,81 @@ class CollisionIndex:
         return np.maximum(_HALF_WIDTH / reaches, self._hashing.growth)
 
     def _count_collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of tables in whose window, widened to whole pages, the vector lies."""
+        """For each query and vector, the number of tables in whose window the vector lies."""
+        return np.concatenate([_count_members(sets) for sets in self._windows(centres, radii)])[:, : len(self._ids)]
+
+    def _windows(self, centres: np.ndarray, radii: np.ndarray) -> Iterator[Iterator[np.ndarray]]:
+        """For a few queries at a time, table by table, the bit sets of their windows, widened to whole pages."""
         reach = _HALF_WIDTH * radii
         tables = list(zip(self._page_starts, centres))
-        origins = np.arange(len(tables))[:, None] * (_PAGES + 1)
-        first = origins + [starts[1:].searchsorted(centre - reach) for starts, centre in tables]
-        end = origins + [starts.searchsorted(centre + reach, "right") for starts, centre in tables]
-        counts = []
+        first = np.array([starts[1:].searchsorted(centre - reach) for starts, centre in tables])
+        end = np.array([starts.searchsorted(centre + reach, "right") for starts, centre in tables])
         for start in range(0, len(radii), _QUERIES_AT_ONCE):
-            windows = self._before.take(end[:, start : start + _QUERIES_AT_ONCE], axis=0)
-            windows ^= self._before.take(first[:, start : start + _QUERIES_AT_ONCE], axis=0)
-            counts.append(_count_members(windows))
-        return np.concatenate(counts)[:, : len(self._ids)]
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            yield map(_between, self._before, first[:, some], end[:, some])
+
+    def _verify(self, queries: np.ndarray, owners: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The exact inner products of candidates with the queries that ``owners`` numbers in ascending order."""
+        scores = np.empty(len(owners))
+        offsets = owners.searchsorted(np.arange(len(queries) + 1)).tolist()
+        for query, start, end in zip(queries, offsets, offsets[1:]):
+            if start < end:
+                scores[start:end] = np.einsum("ij,j->i", self._vectors.take(candidates[start:end], axis=0), query)
+        return scores
+
 
-    def _verify(self, query: np.ndarray, candidates: np.ndarray, so_far: Finds, k: int) -> Finds:
-        ids = np.append(so_far.ids, self._ids[candidates])
-        scores = np.append(so_far.scores, np.einsum("ij,j->i", self._vectors[candidates], query))
-        contenders = np.flatnonzero(~(scores < np.sort(scores)[-k:][0]))
-        top = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
-        return Finds(ids[top], scores[top], so_far.n_verified + len(candidates))
+def _between(before: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    windows = before.take(end, axis=0)
+    windows ^= before.take(first, axis=0)
+    return windows
 
 
-def _count_members(sets: np.ndarray) -> np.ndarray:
-    """In how many of the bit sets along the first axis each bit is set. The sets are used up.
+def _add_up(sets: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """In how many of the bit sets each bit is set, as one set per binary digit, lowest first. The sets are used up.
 
-    Carry-save addition turns three sets of one weight into one of that weight and one of twice the weight, until a
-    single set is left for each binary digit.
+    Carry-save addition turns three sets of one weight into one of that weight and one of twice the weight. At most
+    two sets of a weight are held at a time, so the sum stays in the processor's cache.
     """
-    counts = np.zeros((sets.shape[1], sets.shape[2] * 64), np.min_scalar_type(len(sets)))
-    for digit in range(len(sets).bit_length()):
-        carries, n_carried = np.empty_like(sets[: len(sets) // 2]), 0
-        while third := len(sets) // 3:
-            first, second, total = sets[:third], sets[third : 2 * third], sets[2 * third : 3 * third]
-            carry = np.bitwise_and(first, second, out=carries[n_carried : n_carried + third])
-            first ^= second
-            carry |= np.bitwise_and(first, total, out=second)
-            total ^= first
-            sets, n_carried = sets[2 * third :], n_carried + third
-        if len(sets) == 2:
-            carries[-1], sets[0] = sets[0] & sets[1], sets[0] ^ sets[1]
-        counts += np.unpackbits(sets[0].view(np.uint8), axis=1) * counts.dtype.type(1 << digit)
-        sets = carries
-    return counts
+    held: list[list[np.ndarray]] = []
+
+    def add(carry: np.ndarray, digit: int) -> None:
+        while digit < len(held) and len(held[digit]) == 2:
+            other, total = held[digit].pop(), held[digit][0]
+            carry ^= other
+            other ^= total
+            total ^= carry
+            carry |= other
+            carry ^= total
+            digit += 1
+        if digit == len(held):
+            held.append([])
+        held[digit].append(carry)
+
+    for members in sets:
+        add(members, 0)
+    for digit, left in enumerate(held):
+        if len(left) == 2:
+            add(np.zeros_like(left[0]), digit)
+    return [total for (total,) in held]
+
+
+def _at_least(digits: list[np.ndarray], threshold: int) -> np.ndarray:
+    """The bit set of the counts, given by their binary ``digits``, that reach ``threshold``."""
+    reached = ~np.zeros_like(digits[0])
+    for place, digit in enumerate(digits):
+        reached = reached & digit if threshold >> place & 1 else reached | digit
+    return np.zeros_like(reached) if threshold >> len(digits) else reached
+
+
+def _count_members(sets: Iterable[np.ndarray]) -> np.ndarray:
+    """:func:`_add_up` as numbers."""
+    digits = _add_up(sets)
+    number = np.min_scalar_type((1 << len(digits)) - 1).type
+    return sum(_bits(digit) * number(1 << place) for place, digit in enumerate(digits))
+
+
+def _bits(sets: np.ndarray) -> np.ndarray:
+    return np.unpackbits(sets.view(np.uint8), axis=1)
 
 
 def _directions(hashing: Hashing, dimensions: int) -> np.ndarray:

@@ -1,12 +1,11 @@
 """Approximate nearest neighbours by inner product.
 
-The vectors are dealt into shards and the queries into blocks, both by hashes of their ids, so equal vectors cannot
-crowd one task. Each task indexes one shard and searches it for one block; nothing is broadcast or collected. The
-shards' best finds are then merged per query.
+The vectors are dealt into stacks of shards and the queries into blocks, both by hashes of their ids, so equal vectors
+cannot crowd one task. Each task indexes the shards of one stack in turn and searches them for one block; nothing is
+broadcast or collected. The first stack is searched before the others. That gives every query a score to beat, and so
+the radius at which to search the rest. The stacks' best finds are then merged per query.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,15 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.errors import InvalidInputError, require_columns
-from termtrail.llm.collisions import CollisionIndex, Hashing
+from termtrail.llm.collisions import CollisionIndex, Hashing, Shortlists
 from termtrail.sources.scratch import stage
 
 SHARD_SIZE = 8_192
 
 _SHARD_COMPONENTS = 4 << 20
+# Every stack is sent all queries and every block all vectors, so both are as large as a task can easily hold.
+_SHARDS_PER_STACK, _SHARDS_PER_BLOCK = 8, 16
+_PART_COMPONENTS = 8 << 20
+# Few shards are not stacked, which leaves enough tasks.
+_LEAST_STACKS = 16
 _QUERIES_PER_SEARCH = 512
 _MOST_TASKS = 200_000
-_FINDS = "query_id bigint, vec_id array<bigint>, score array<double>"
+_FINDS = "query_id bigint, vec_id array<bigint>, score array<double>, floor double"
 
 
 def nearest_neighbours(
@@ -39,18 +43,18 @@ def nearest_neighbours(
     if min(k, shard_size, hashing.projections) < 1 or hashing.growth <= 1 or hashing.first_radius <= 0:
         raise InvalidInputError("A search needs positive sizes, a positive first radius and a growth above 1")
     queries, vectors = stage(_usable(queries)), stage(_usable(vectors))
-    n_blocks, n_shards = _n_parts(queries, shard_size), _n_parts(vectors, shard_size)
-    asked = queries.withColumns({"block": _part(n_blocks), "is_query": F.lit(True)})
-    indexed = vectors.withColumns({"shard": _part(n_shards), "is_query": F.lit(False)})
-    grid = asked.withColumn("shard", _every(n_shards)).unionByName(indexed.withColumn("block", _every(n_blocks)))
-    cell = ["shard", "block", "dimensions"]
-    # A cell is small but long to compute, so the number of tasks follows the cells rather than their bytes.
-    cells = grid.repartition(min(4 * n_shards * n_blocks, _MOST_TASKS), *cell).groupBy(*cell)
-
-    def search(rows: pa.Table) -> pa.Table:
-        return _search_cell(rows, k, hashing)
-
-    finds = cells.applyInArrow(search, _FINDS).select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+    n_vectors, n_components = _measure(vectors)
+    n_shards = max(_n_parts(n_vectors, shard_size), _n_parts(n_components, _SHARD_COMPONENTS))
+    n_stacks = max(
+        min(n_shards, _LEAST_STACKS), _n_parts(n_shards, _SHARDS_PER_STACK), _n_parts(n_components, _PART_COMPONENTS)
+    )
+    vectors = vectors.withColumn("stack", _part(n_stacks))
+    found = _search(queries.withColumn("floor", F.lit(-np.inf)), vectors, range(1), k, hashing, shard_size)
+    if n_stacks > 1:
+        found = stage(found)
+        informed = stage(queries.join(found.select(F.col("query_id").alias("vec_id"), "floor"), "vec_id"))
+        found = found.unionByName(_search(informed, vectors, range(1, n_stacks), k, hashing, shard_size))
+    finds = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finds.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -63,40 +67,82 @@ def _usable(rows: DataFrame) -> DataFrame:
     return distinct.agg(F.max("embedding").alias("embedding")).withColumn("dimensions", F.size("embedding"))
 
 
-def _n_parts(rows: DataFrame, size: int) -> int:
+def _search(
+    queries: DataFrame, vectors: DataFrame, stacks: range, k: int, hashing: Hashing, shard_size: int
+) -> DataFrame:
+    """For each query and each of ``stacks``, the best finds that reach the query's ``floor``, and the floor after."""
+    n_queries, n_components = _measure(queries)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(
+        _n_parts(n_queries, _SHARDS_PER_BLOCK * shard_size),
+        _n_parts(n_components + k * n_queries, _PART_COMPONENTS),
+        min(_n_parts(n_cores, len(stacks)), _n_parts(n_queries, _QUERIES_PER_SEARCH)),
+    )
+    n_blocks = min(n_blocks, max(n_queries, 1))
+    asked = queries.withColumns({"block": _part(n_blocks), "is_query": F.lit(True)})
+    indexed = vectors.where(F.col("stack").between(stacks[0], stacks[-1])).withColumn("is_query", F.lit(False))
+    grid = asked.withColumn("stack", _every(stacks)).unionByName(
+        indexed.withColumn("block", _every(range(n_blocks))), allowMissingColumns=True
+    )
+    # A cell is small but long to compute, so each gets a task of its own, whatever its bytes.
+    n_tasks = min(len(stacks) * n_blocks, _MOST_TASKS)
+    task = (F.col("stack").cast("bigint") * n_blocks + F.col("block")) % n_tasks
+    cells = grid.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+    def search(rows: pa.Table) -> pa.Table:
+        return _search_cell(rows, k, hashing, shard_size)
+
+    return cells.groupBy("task", "stack", "block", "dimensions").applyInArrow(search, _FINDS)
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
     n_rows, n_components = rows.agg(F.count("*"), F.sum("dimensions")).first()
-    return max(1, -(-n_rows // size), -(-(n_components or 0) // _SHARD_COMPONENTS))
+    return n_rows, n_components or 0
+
+
+def _n_parts(total: int, size: int) -> int:
+    return max(1, -(-total // size))
 
 
 def _part(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 
 
-def _every(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _every(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
-def _search_cell(rows: pa.Table, k: int, hashing: Hashing) -> pa.Table:
-    unpack = partial(_unpack, dimensions=rows["dimensions"][0].as_py())
-    query_ids, queries = unpack(rows.filter(rows["is_query"]))
-    ids, vectors = unpack(rows.filter(pc.invert(rows["is_query"])))
-    finds = []
-    if len(ids) and len(query_ids):
-        index = CollisionIndex(ids, vectors, hashing)
-        for start in range(0, len(query_ids), _QUERIES_PER_SEARCH):
-            some = slice(start, start + _QUERIES_PER_SEARCH)
-            finds += index.search(query_ids[some], queries[some], k)
-    return pa.table(
-        {
-            "query_id": query_ids[: len(finds)],
-            "vec_id": pa.array([found.ids for found in finds], pa.list_(pa.int64())),
-            "score": pa.array([found.scores for found in finds], pa.list_(pa.float64())),
-        }
-    )
+def _search_cell(rows: pa.Table, k: int, hashing: Hashing, shard_size: int) -> pa.Table:
+    dimensions = rows["dimensions"][0].as_py()
+    asked, indexed = _in_order(rows, rows["is_query"]), _in_order(rows, pc.invert(rows["is_query"]))
+    searches = [asked.slice(start, _QUERIES_PER_SEARCH) for start in range(0, len(asked) or 1, _QUERIES_PER_SEARCH)]
+    shortlists = [Shortlists(k, some["floor"].to_numpy()) for some in searches]
+    n_shards = max(_n_parts(len(indexed), shard_size), _n_parts(len(indexed) * dimensions, _SHARD_COMPONENTS))
+    for shard in range(min(n_shards, len(indexed)) if len(asked) else 0):
+        members = indexed.take(np.arange(shard, len(indexed), n_shards))
+        index = CollisionIndex(*_unpack(members, dimensions), hashing)
+        for some, best in zip(searches, shortlists):
+            index.improve(*_unpack(some, dimensions), best)
+    return pa.concat_tables(map(_as_finds, searches, shortlists))
+
+
+def _in_order(rows: pa.Table, wanted: pa.ChunkedArray) -> pa.Table:
+    """The wanted rows by their ids, so that the order in which a shuffle delivered them plays no part."""
+    return rows.filter(wanted).sort_by("vec_id")
 
 
 def _unpack(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in the order of the ids, so that the order in which a shuffle delivered them plays no part."""
-    rows = rows.sort_by("vec_id")
     components = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64)
     return rows["vec_id"].to_numpy(), components.reshape(-1, dimensions)
+
+
+def _as_finds(queries: pa.Table, best: Shortlists) -> pa.Table:
+    offsets = best.offsets.astype(np.int32)
+    return pa.table(
+        {
+            "query_id": queries["vec_id"],
+            "vec_id": pa.ListArray.from_arrays(offsets, best.ids),
+            "score": pa.ListArray.from_arrays(offsets, best.scores),
+            "floor": best.floors,
+        }
+    )

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from termtrail.llm import collisions, queries
 from termtrail.llm.collisions import CollisionIndex, Hashing
@@ -47,6 +48,34 @@ def test_recall_with_uneven_lengths_over_several_shards_and_blocks(spark, dimens
     assert recall_of(found, ids, vectors, ids[::2], 10) >= 0.95
 
 
+def test_many_shards_are_searched_without_sending_each_all_queries(spark, monkeypatch):
+    n_sent, apply = [], GroupedData.applyInArrow
+
+    def count_and_apply(cells, *arguments):
+        n_sent.extend(row["count"] for row in cells.count().collect())
+        return apply(cells, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", count_and_apply)
+    random, ids = np.random.default_rng(2), np.arange(900)
+    vectors = random.normal(size=(900, 24)) * random.lognormal(0, 0.5, (900, 1))
+    rows = frame(spark, VECTORS, list(zip(ids.tolist(), vectors.tolist())))
+    found = nearest_neighbours(rows.where("vec_id % 2 = 0"), rows, 10, shard_size=20)
+    assert sum(n_sent) <= 10 * len(ids)
+    assert recall_of(found, ids, vectors, ids[::2], 10) >= 0.98
+
+
+def test_finds_from_an_earlier_shard_spare_the_rehashing(monkeypatch):
+    ids, vectors = np.arange(2_000), np.random.default_rng(3).normal(size=(2_000, 32))
+    best = collisions.Shortlists(10, np.full(50, -np.inf))
+    CollisionIndex(ids[:1_000], vectors[:1_000], Hashing()).improve(ids[:50], vectors[:50], best)
+    monkeypatch.setattr(CollisionIndex, "_widening", lambda *_: pytest.fail("The radius was known"))
+    CollisionIndex(ids[1_000:], vectors[1_000:], Hashing()).improve(ids[:50], vectors[:50], best)
+    scores = vectors[:50] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [np.isin(found, true) for found, true in zip(best.ids.reshape(50, 10), scores.argsort()[:, -10:])]
+    assert np.mean(hits) >= 0.98
+
+
 def test_only_a_small_share_of_the_vectors_is_verified():
     random, ids = np.random.default_rng(1), np.arange(4_000)
     vectors = random.normal(size=(80, 32))[ids % 80] + 0.3 * random.normal(size=(4_000, 32))
@@ -69,6 +98,14 @@ def test_bit_sets_are_counted_exactly(n_sets):
     assert (collisions._count_members(np.packbits(bits, axis=2).view(np.uint64)) == bits.sum(axis=0)).all()
 
 
+@pytest.mark.parametrize("n_sets", [1, 2, 7, 12])
+def test_binary_counts_are_compared_exactly_with_any_threshold(n_sets):
+    bits = np.random.default_rng(n_sets).random((n_sets, 3, 128)) < np.linspace(0, 1, 128)
+    digits = collisions._add_up(np.packbits(bits, axis=2).view(np.uint64))
+    for threshold in range(20):
+        assert (collisions._bits(collisions._at_least(digits, threshold)) == (bits.sum(axis=0) >= threshold)).all()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (8, [2.0, 5.0]), (8, [2.0, 5.0]), (7, [-1e-300, 0.0]), (6, [1.0] * 3)]
